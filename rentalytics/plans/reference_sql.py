@@ -1,0 +1,247 @@
+"""DuckDB SQL stating what the weekly, fleet and payment reports return.
+
+Tests run these statements over the same Parquet tables (registered as views
+under their table names) and compare them with the Spark plans.  Placeholders
+in braces are filled from a :class:`ReportConfig` by :func:`render`.
+"""
+
+from __future__ import annotations
+
+from rentalytics.config import ReportConfig
+from rentalytics.functions.periods import previous_month, previous_week, week_before
+
+
+def params(cfg: ReportConfig) -> dict:
+    week = previous_week(cfg.as_of)
+    month = previous_month(cfg.as_of)
+
+    def ts(v):
+        return f"TIMESTAMP '{v.strftime('%Y-%m-%d %H:%M:%S')}'"
+
+    def strings(values):
+        return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+    e1, e2, e3 = cfg.duration_edges
+    return {
+        "cutover": ts(cfg.cutover),
+        "week_start": ts(week.start),
+        "week_end": ts(week.end),
+        "prev_week_start": ts(week_before(week).start),
+        "prev_week_end": ts(week_before(week).end),
+        "month_start": ts(month.start),
+        "month_end": ts(month.end),
+        "floor": ts(cfg.fleet_floor),
+        "excluded": strings(cfg.excluded_sites) if cfg.excluded_sites else "NULL",
+        "statuses": strings(cfg.bookable_statuses),
+        "as_of": f"DATE '{cfg.as_of.isoformat()}'",
+        "run_date": f"DATE '{cfg.report_date.isoformat()}'",
+        "e1": e1, "e2": e2, "e3": e3,
+    }
+
+
+def render(sql: str, cfg: ReportConfig) -> str:
+    return sql.format(**params(cfg))
+
+
+PLAN_VEHICLES_SQL = """
+SELECT cv.vehicle_id, cv.charge_id
+FROM chargevehicle cv JOIN charge c ON cv.charge_id = c.id
+WHERE cv.deleted_at IS NULL AND c.deleted_at IS NULL
+"""
+
+FIRST_BOOKED_SQL = """
+SELECT reservation_id, min(created_at) AS reservated_at
+FROM reservations
+WHERE created_at BETWEEN {cutover} AND {week_end}
+GROUP BY reservation_id
+"""
+
+_BOOKABLE = """
+SELECT r.id, r.reservation_id, r.group_id, r.reservation_start_time, r.reservation_end_time, fb.reservated_at
+FROM reservations r JOIN (""" + FIRST_BOOKED_SQL + """) fb ON fb.reservation_id = r.reservation_id
+WHERE r.deleted_at IS NULL AND r.reservation_status IN ({statuses})
+  AND fb.reservated_at BETWEEN {cutover} AND {week_end}
+"""
+
+_SITES = "SELECT id FROM locations WHERE name IS NOT NULL AND name NOT IN ({excluded})"
+
+_STANDARD = """
+SELECT v.vehicle_model_id AS model_id, s.vehicle_model_name AS model_name
+FROM (SELECT DISTINCT vehicle_model_id, standard_model_id, vehicle_model_name
+      FROM vehicle_models WHERE is_standard = 0) v
+JOIN (SELECT standard_model_id, vehicle_model_name FROM vehicle_models WHERE is_standard = 1) s
+  ON s.standard_model_id IS NOT DISTINCT FROM v.standard_model_id
+"""
+
+
+def _booking_facts(rv: str, veh: str) -> str:
+    return """
+SELECT b.id, b.reservation_id, rv.vehicle_id, rv.pickup_station_id, m.model_name,
+       b.reservation_start_time, b.reservation_end_time, b.reservated_at, b.group_id
+FROM (""" + _BOOKABLE + """) b
+JOIN (""" + rv + """) rv ON rv.reservation_id = b.reservation_id
+JOIN (""" + _SITES + """) site ON site.id = rv.pickup_station_id
+JOIN (""" + veh + """) veh ON veh.vehicle_id = rv.vehicle_id
+JOIN (""" + _STANDARD + """) m ON m.model_id = veh.model_id
+JOIN (""" + PLAN_VEHICLES_SQL + """) pv ON pv.vehicle_id = rv.vehicle_id
+"""
+
+
+_RV = "SELECT reservation_id, vehicle_id, pickup_station_id FROM rental_vehicles WHERE deleted_at IS NULL"
+_RV_DISTINCT = "SELECT DISTINCT reservation_id, vehicle_id, pickup_station_id FROM rental_vehicles WHERE deleted_at IS NULL"
+_VEH = "SELECT DISTINCT vehicle_id, model_id FROM vehicles"
+_VEH_LIVE = "SELECT DISTINCT vehicle_id, model_id FROM vehicles WHERE deleted_at IS NULL"
+
+BOOKING_FACTS_ROWS = _booking_facts(_RV, _VEH)
+REGIONAL_BOOKING_FACTS_ROWS = _booking_facts(_RV_DISTINCT, _VEH_LIVE)
+
+BOOKING_FACTS_SQL = """
+SELECT id, reservation_id, vehicle_id, pickup_station_id, model_name, reservation_start_time,
+       reservation_end_time, reservated_at
+FROM (""" + BOOKING_FACTS_ROWS + """) f
+"""
+
+REGIONAL_DURATION_ROWS = """
+SELECT b.reservation_start_time, b.reservation_end_time
+FROM (""" + _BOOKABLE + """) b
+JOIN (""" + _RV_DISTINCT + """) rv ON rv.reservation_id = b.reservation_id
+JOIN (""" + _SITES + """) site ON site.id = rv.pickup_station_id
+JOIN (""" + PLAN_VEHICLES_SQL + """) pv ON pv.vehicle_id = rv.vehicle_id
+"""
+
+
+def _buckets(rows: str) -> str:
+    return """
+SELECT count(*) FILTER (WHERE d BETWEEN 0 AND {e1} - 1) AS upto_1w,
+       count(*) FILTER (WHERE d BETWEEN {e1} AND {e2} - 1) AS upto_1m,
+       count(*) FILTER (WHERE d BETWEEN {e2} AND {e3} - 1) AS m1_to_m3,
+       count(*) FILTER (WHERE d >= {e3}) AS over_3m,
+       count(*) AS total
+FROM (SELECT date_diff('day', CAST(reservation_start_time AS DATE), CAST(reservation_end_time AS DATE)) AS d
+      FROM (""" + rows + """) f) x
+"""
+
+
+RENTAL_DURATION_BUCKETS_SQL = _buckets(BOOKING_FACTS_ROWS)
+RENTAL_DURATION_BUCKETS_REGIONAL_SQL = _buckets(REGIONAL_DURATION_ROWS)
+
+
+def _by_model(rows: str) -> str:
+    return """
+SELECT model_name,
+       count(*) FILTER (WHERE reservated_at BETWEEN {week_start} AND {week_end}) AS week_count,
+       count(*) AS total_count
+FROM (""" + rows + """) f WHERE model_name IS NOT NULL GROUP BY model_name
+"""
+
+
+BOOKINGS_BY_MODEL_SQL = _by_model(BOOKING_FACTS_ROWS)
+BOOKINGS_BY_MODEL_REGIONAL_SQL = _by_model(REGIONAL_BOOKING_FACTS_ROWS)
+
+BOOKINGS_BY_MODEL_DISTINCT_SQL = """
+SELECT model_name,
+       count(DISTINCT reservation_id) FILTER (WHERE reservated_at BETWEEN {week_start} AND {week_end}) AS week_count,
+       count(DISTINCT reservation_id) AS total_count
+FROM (""" + BOOKING_FACTS_ROWS + """) f WHERE model_name IS NOT NULL GROUP BY model_name
+"""
+
+
+def _by_regist_type(rows: str) -> str:
+    return """
+SELECT s.reservation_regist_type AS regist_type, count(*) AS reservation_count, count(*) AS reservated_count
+FROM (""" + rows + """) f
+JOIN reservation_short s ON s.reservation_id = f.reservation_id AND s.deleted_at IS NULL
+WHERE s.reservation_regist_type IS NOT NULL
+GROUP BY s.reservation_regist_type
+"""
+
+
+BOOKINGS_BY_REGIST_TYPE_SQL = _by_regist_type(BOOKING_FACTS_ROWS)
+BOOKINGS_BY_REGIST_TYPE_REGIONAL_SQL = _by_regist_type(REGIONAL_BOOKING_FACTS_ROWS)
+
+RESERVED_DAY_ROWS = """
+SELECT id, reservation_id, group_id,
+       date_sub('day', greatest(reservation_start_time, {week_start}), least(reservation_end_time, {week_end})) + 1 AS days
+FROM reservations
+WHERE deleted_at IS NULL AND reservation_status IN ({statuses})
+  AND reservation_start_time IS NOT NULL AND reservation_end_time IS NOT NULL
+  AND reservation_end_time >= reservation_start_time
+  AND reservation_start_time <= {week_end} AND reservation_end_time >= {week_start}
+"""
+
+WEEKLY_RESERVED_DAYS_SQL = """
+SELECT CAST(coalesce(sum(days), 0) AS BIGINT) AS reserved_days FROM (""" + RESERVED_DAY_ROWS + """) x
+"""
+
+WEEKLY_RESERVED_DAYS_BY_DEALER_SQL = """
+SELECT x.group_id, b.name AS business_name, CAST(sum(days) AS BIGINT) AS reserved_days
+FROM (""" + RESERVED_DAY_ROWS + """) x LEFT JOIN business b ON b.id = x.group_id
+GROUP BY x.group_id, b.name
+"""
+
+FLEET_RELATION_SQL = """
+SELECT DISTINCT b.id AS business_id, b.name AS business_name, b.created_at AS business_created_at,
+       l.id AS location_id, l.name AS location_name, l.created_at AS location_created_at,
+       v.id AS vehicle_row_id, m.vehicle_model_name AS variant_name, m.standard_model_id,
+       s.vehicle_model_name AS model_name, c.country_name
+FROM business b
+LEFT JOIN (SELECT * FROM locations WHERE name IS NOT NULL AND name NOT IN ({excluded})) l
+  ON l.business_id = b.id
+JOIN vehicles v ON v.group_id = b.id AND v.station_id IS NOT DISTINCT FROM l.id
+JOIN vehicle_models m ON m.vehicle_model_id = v.model_id
+JOIN (SELECT * FROM vehicle_models WHERE is_standard = 1) s
+  ON s.standard_model_id IS NOT DISTINCT FROM m.standard_model_id
+JOIN country c ON c.id = b.country_id
+WHERE b.deleted_at IS NULL AND v.deleted_at IS NULL AND (l.id IS NULL OR l.deleted_at IS NULL)
+"""
+
+FLEET_BY_COUNTRY_MODEL_SQL = """
+SELECT country_name, model_name, count(*) AS vehicle_count
+FROM (""" + FLEET_RELATION_SQL + """) f
+WHERE country_name IS NOT NULL AND model_name IS NOT NULL
+GROUP BY country_name, model_name
+"""
+
+FLEET_BY_DEALER_SQL = """
+SELECT country_name, business_name, business_created_at, location_name, location_created_at,
+       count(*) AS vehicle_count
+FROM (""" + FLEET_RELATION_SQL + """) f
+WHERE country_name IS NOT NULL AND business_name IS NOT NULL AND business_created_at IS NOT NULL
+  AND location_name IS NOT NULL AND location_created_at IS NOT NULL
+GROUP BY country_name, business_name, business_created_at, location_name, location_created_at
+"""
+
+PAYMENT_LABELS_SQL = """
+SELECT id, reservation_id, CASE WHEN pg_tid IS NULL THEN 'Offline' ELSE 'Online' END AS on_off
+FROM payment WHERE deleted_at IS NULL AND reservation_count IN (0, 1)
+"""
+
+PAYMENT_CHANNEL_DETAIL_SQL = """
+WITH fb AS (""" + FIRST_BOOKED_SQL + """),
+q AS (
+  SELECT DISTINCT r.reservation_id FROM reservations r JOIN business b ON b.id = r.group_id
+  WHERE r.deleted_at IS NULL AND b.deleted_at IS NULL AND r.reservation_status IN ({statuses})
+    AND r.created_at >= {cutover}),
+lab AS (SELECT reservation_id, arg_max(on_off, id) AS on_off FROM (""" + PAYMENT_LABELS_SQL + """) p
+        GROUP BY reservation_id)
+SELECT q.reservation_id, coalesce(lab.on_off, 'Offline') AS on_off
+FROM q JOIN fb ON fb.reservation_id = q.reservation_id
+LEFT JOIN lab ON lab.reservation_id = q.reservation_id
+WHERE fb.reservated_at BETWEEN {week_start} AND {week_end}
+"""
+
+PAYMENT_CHANNEL_COUNTS_SQL = """
+SELECT on_off, count(*) AS reservation_count FROM (""" + PAYMENT_CHANNEL_DETAIL_SQL + """) d GROUP BY on_off
+"""
+
+VEHICLES_WITHOUT_PLAN_SQL = """
+SELECT v.id, v.vehicle_id, v.group_id, v.station_id, l.name AS station_name
+FROM vehicles v LEFT JOIN locations l ON l.id = v.station_id
+WHERE v.deleted_at IS NULL
+  AND v.vehicle_id NOT IN (SELECT vehicle_id FROM (""" + PLAN_VEHICLES_SQL + """) p)
+"""
+
+LOCATION_NAME_INVENTORY_SQL = """
+SELECT name, count(*) AS sites, count(*) FILTER (WHERE deleted_at IS NULL) AS live_sites
+FROM locations WHERE name IS NOT NULL AND name NOT IN ({excluded}) GROUP BY name
+"""
