@@ -245,3 +245,138 @@ LOCATION_NAME_INVENTORY_SQL = """
 SELECT name, count(*) AS sites, count(*) FILTER (WHERE deleted_at IS NULL) AS live_sites
 FROM locations WHERE name IS NOT NULL AND name NOT IN ({excluded}) GROUP BY name
 """
+
+
+def _case(column: str, mapping: dict) -> str:
+    if not mapping:
+        return column
+    def q(v):
+        return "'" + v.replace("'", "''") + "'"
+    whens = " ".join(f"WHEN {column} = {q(k)} THEN {q(v)}" for k, v in mapping.items())
+    return f"(CASE {whens} ELSE {column} END)"
+
+
+def _iso(column: str) -> str:
+    head = f"substr({column}, 1, 10)"
+    return (f"(CASE WHEN regexp_full_match({head}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN CAST(try_strptime({head}, '%Y-%m-%d') AS DATE) END)")
+
+
+def render_issues(sql: str, cfg: ReportConfig) -> str:
+    """Issue-report SQL with the recoding maps of ``cfg`` filled in."""
+    return sql.replace("<STATUS>", _case("status", cfg.status_map)).replace(
+        "<REPORTER>", _case("reporter", cfg.reporter_map)).replace(
+        "<REPORTED_ON>", _iso("created")).replace("<UPDATED_ON>", _iso("updated"))
+
+
+_ISSUE_BASE = r"""
+SELECT issue_key, created, updated, summary, security_level, issue_type,
+       reporter AS raw_reporter, status AS raw_status,
+       CASE WHEN regexp_full_match(substr(issue_key, 6), '\s*[+-]?[0-9]+\s*')
+            THEN TRY_CAST(trim(substr(issue_key, 6)) AS BIGINT) END AS seq,
+       <REPORTER> AS reporter, <STATUS> AS status, <REPORTED_ON> AS reported_on,
+       CASE WHEN <STATUS> = 'Done' THEN <UPDATED_ON> END AS resolved_on
+FROM issues
+"""
+
+ISSUE_REPORT_ROWS = """
+SELECT security_level AS region, issue_type AS type, issue_key AS id, summary AS description,
+       reporter, status, strftime(reported_on, '%d-%b-%Y') AS reported_date,
+       strftime(resolved_on, '%d-%b-%Y') AS resolved_date, reported_on, resolved_on,
+       seq, issue_key, created, summary, security_level, issue_type, raw_reporter, raw_status, updated
+FROM (""" + _ISSUE_BASE + """) b
+"""
+
+ISSUE_STATUS_REPORT_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY seq ASC NULLS LAST, issue_key ASC NULLS FIRST,
+         created ASC NULLS FIRST, summary ASC NULLS FIRST, security_level ASC NULLS FIRST,
+         issue_type ASC NULLS FIRST, raw_reporter ASC NULLS FIRST, raw_status ASC NULLS FIRST,
+         updated ASC NULLS FIRST) AS BIGINT) AS row_no,
+       region, type, id, description, reporter, status, reported_date, resolved_date
+FROM (""" + ISSUE_REPORT_ROWS + """) r
+"""
+
+ISSUE_COLUMN_PROFILE_SQL = """
+WITH r AS (""" + ISSUE_REPORT_ROWS + """),
+u AS (
+  SELECT 'region' AS column_name, region AS value FROM r UNION ALL
+  SELECT 'type', type FROM r UNION ALL
+  SELECT 'id', id FROM r UNION ALL
+  SELECT 'description', description FROM r UNION ALL
+  SELECT 'reporter', reporter FROM r UNION ALL
+  SELECT 'status', status FROM r UNION ALL
+  SELECT 'reported_date', reported_date FROM r UNION ALL
+  SELECT 'resolved_date', resolved_date FROM r),
+g AS (SELECT column_name, value, count(*) AS n FROM u GROUP BY column_name, value)
+SELECT column_name,
+       CAST(coalesce(sum(n) FILTER (WHERE value IS NOT NULL), 0) AS BIGINT) AS count,
+       count(value) AS "unique",
+       first(value ORDER BY n DESC, value ASC) FILTER (WHERE value IS NOT NULL) AS top,
+       max(n) FILTER (WHERE value IS NOT NULL) AS freq
+FROM g GROUP BY column_name
+"""
+
+UNMAPPED_ISSUE_VALUES_SQL = """
+SELECT field, value, count(*) AS issues FROM (
+  SELECT 'reporter' AS field, reporter AS value FROM issues
+  WHERE reporter IS NULL OR <REPORTER> IS NOT DISTINCT FROM reporter AND reporter NOT IN (<REPORTER_KEYS>)
+  UNION ALL
+  SELECT 'status', status FROM issues
+  WHERE status IS NULL OR status NOT IN (<STATUS_KEYS>)
+) x GROUP BY field, value
+"""
+
+ISSUE_BACKLOG_BY_REGION_SQL = """
+SELECT region, status, count(*) AS issue_count FROM (""" + ISSUE_REPORT_ROWS + """) r GROUP BY region, status
+"""
+
+ISSUE_RESOLUTION_DAYS_SQL = """
+SELECT region, count(*) AS done_issues, avg(days) AS mean_days,
+       CAST(quantile_disc(days, 0.5) AS BIGINT) AS median_days, CAST(max(days) AS BIGINT) AS max_days
+FROM (SELECT region, date_diff('day', reported_on, resolved_on) AS days
+      FROM (""" + ISSUE_REPORT_ROWS + """) r
+      WHERE status = 'Done' AND reported_on IS NOT NULL AND resolved_on IS NOT NULL) x
+GROUP BY region
+"""
+
+ISSUE_WEEKLY_FLOW_SQL = """
+SELECT week_start, opened, resolved,
+       CAST(sum(opened - resolved) OVER (ORDER BY week_start) AS BIGINT) AS open_after
+FROM (SELECT week_start, CAST(sum(o) AS BIGINT) AS opened, CAST(sum(r) AS BIGINT) AS resolved FROM (
+        SELECT CAST(date_trunc('week', reported_on) AS DATE) AS week_start, 1 AS o, 0 AS r
+        FROM (""" + ISSUE_REPORT_ROWS + """) a WHERE reported_on IS NOT NULL
+        UNION ALL
+        SELECT CAST(date_trunc('week', resolved_on) AS DATE), 0, 1
+        FROM (""" + ISSUE_REPORT_ROWS + """) b WHERE resolved_on IS NOT NULL) u
+      GROUP BY week_start) w
+"""
+
+ISSUE_TYPE_MIX_BY_REGION_SQL = """
+SELECT region, issue_type, issue_count,
+       issue_count / sum(issue_count) OVER (PARTITION BY region) AS share
+FROM (SELECT security_level AS region, issue_type, count(*) AS issue_count
+      FROM issues GROUP BY security_level, issue_type) g
+"""
+
+ISSUE_EXPORT_VALIDATION_SQL = """
+WITH k AS (SELECT issue_key, count(*) AS n FROM issues GROUP BY issue_key),
+i AS (SELECT i.*, k.n FROM issues i JOIN k ON k.issue_key = i.issue_key)
+SELECT issue_key, 'bad_key' AS "check" FROM i WHERE NOT regexp_full_match(issue_key, '[A-Z]{4}-[0-9]+')
+UNION ALL SELECT issue_key, 'repeated_key' FROM i WHERE n > 1
+UNION ALL SELECT issue_key, 'bad_created' FROM i WHERE <REPORTED_ON> IS NULL
+UNION ALL SELECT issue_key, 'bad_updated' FROM i
+  WHERE updated IS NOT NULL AND updated <> '' AND <UPDATED_ON> IS NULL
+"""
+
+
+def render_unmapped(cfg: ReportConfig) -> str:
+    def keys(m):
+        return ", ".join("'" + k.replace("'", "''") + "'" for k in m) if m else None
+
+    sql = UNMAPPED_ISSUE_VALUES_SQL
+    rk, sk = keys(cfg.reporter_map), keys(cfg.status_map)
+    sql = sql.replace("reporter IS NULL OR <REPORTER> IS NOT DISTINCT FROM reporter AND reporter NOT IN (<REPORTER_KEYS>)",
+                      f"reporter IS NULL OR reporter NOT IN ({rk})" if rk else "TRUE")
+    sql = sql.replace("status IS NULL OR status NOT IN (<STATUS_KEYS>)",
+                      f"status IS NULL OR status NOT IN ({sk})" if sk else "TRUE")
+    return sql

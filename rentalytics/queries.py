@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentalytics.config import ReportConfig
 from rentalytics.plans import bookings as _bookings
 from rentalytics.plans import fleet as _fleet
+from rentalytics.plans import issues as _issues
 from rentalytics.plans import payments as _payments
 from rentalytics.plans import weekly as _weekly
 from rentalytics.sources.tables import Tables
@@ -103,3 +104,36 @@ def payment_channel_detail(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_channel_counts(spark: SparkSession, root: str) -> DataFrame:
     return _payments.payment_channel_counts(_t(spark, root), DEFAULT)
+
+
+# Issue-tracker report and its summaries.
+def issue_status_report(spark: SparkSession, root: str) -> DataFrame:
+    return _issues.issue_status_report(_t(spark, root).issues, DEFAULT)
+
+
+def issue_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    return _issues.issue_column_profile(_t(spark, root).issues, DEFAULT)
+
+
+def unmapped_issue_values(spark: SparkSession, root: str) -> DataFrame:
+    return _issues.unmapped_issue_values(_t(spark, root).issues, DEFAULT)
+
+
+def issue_backlog_by_region(spark: SparkSession, root: str) -> DataFrame:
+    return _issues.issue_backlog_by_region(_t(spark, root).issues, DEFAULT)
+
+
+def issue_resolution_days(spark: SparkSession, root: str) -> DataFrame:
+    return _issues.issue_resolution_days(_t(spark, root).issues, DEFAULT)
+
+
+def issue_weekly_flow(spark: SparkSession, root: str) -> DataFrame:
+    return _issues.issue_weekly_flow(_t(spark, root).issues, DEFAULT)
+
+
+def issue_type_mix_by_region(spark: SparkSession, root: str) -> DataFrame:
+    return _issues.issue_type_mix_by_region(_t(spark, root).issues, DEFAULT)
+
+
+def issue_export_validation(spark: SparkSession, root: str) -> DataFrame:
+    return _issues.issue_export_validation(_t(spark, root).issues, DEFAULT)
