@@ -380,3 +380,150 @@ def render_unmapped(cfg: ReportConfig) -> str:
     sql = sql.replace("status IS NULL OR status NOT IN (<STATUS_KEYS>)",
                       f"status IS NULL OR status NOT IN ({sk})" if sk else "TRUE")
     return sql
+
+
+MONTHLY_FLEET_ROWS = """
+SELECT v.id, v.vehicle_id, v.group_id,
+       date_sub('minute', greatest(v.created_at, {month_start}), {month_end}) AS minutes
+FROM vehicles v
+WHERE v.deleted_at IS NULL AND v.created_at BETWEEN {floor} AND {month_end}
+  AND v.station_id IN (SELECT id FROM locations WHERE deleted_at IS NULL AND name IS NOT NULL
+                       AND name NOT IN ({excluded}))
+"""
+
+MONTHLY_RESERVED_ROWS = """
+SELECT id, reservation_id, group_id,
+       date_sub('minute', greatest(reservation_start_time, {month_start}),
+                least(reservation_end_time, {month_end})) AS minutes
+FROM reservations
+WHERE deleted_at IS NULL AND reservation_status IS NOT NULL
+  AND reservation_status NOT IN ('DELETED', 'CANCELED')
+  AND reservation_start_time IS NOT NULL AND reservation_end_time IS NOT NULL
+  AND reservation_end_time >= reservation_start_time
+  AND reservation_start_time <= {month_end} AND reservation_end_time >= {month_start}
+"""
+
+MONTHLY_FLEET_SIZE_SQL = "SELECT count(*) AS vehicle_count FROM (" + MONTHLY_FLEET_ROWS + ") f"
+
+MONTHLY_FLEET_SIZE_WITH_PLAN_SQL = """
+SELECT count(*) AS vehicle_count FROM (""" + MONTHLY_FLEET_ROWS + """) f
+JOIN chargevehicle cv ON cv.vehicle_id = f.vehicle_id AND cv.deleted_at IS NULL
+"""
+
+MONTHLY_AVAILABLE_MINUTES_SQL = """
+SELECT CAST(coalesce(sum(minutes), 0) AS BIGINT) AS available_minutes FROM (""" + MONTHLY_FLEET_ROWS + """) f
+"""
+
+MONTHLY_RESERVED_MINUTES_SQL = """
+SELECT CAST(coalesce(sum(minutes), 0) AS BIGINT) AS reserved_minutes FROM (""" + MONTHLY_RESERVED_ROWS + """) r
+"""
+
+MONTHLY_FLEET_UTILISATION_SQL = """
+SELECT a.available_minutes, r.reserved_minutes,
+       CASE WHEN a.available_minutes <> 0 THEN r.reserved_minutes / a.available_minutes END AS utilisation
+FROM (""" + MONTHLY_AVAILABLE_MINUTES_SQL + """) a, (""" + MONTHLY_RESERVED_MINUTES_SQL + """) r
+"""
+
+MONTHLY_FLEET_SUMMARY_SQL = """
+SELECT {month_start} AS month_start, {month_end} AS month_end, s.vehicle_count,
+       p.vehicle_count AS vehicle_count_with_plan, a.available_minutes, r.reserved_minutes
+FROM (""" + MONTHLY_FLEET_SIZE_SQL + """) s, (""" + MONTHLY_FLEET_SIZE_WITH_PLAN_SQL + """) p,
+     (""" + MONTHLY_AVAILABLE_MINUTES_SQL + """) a, (""" + MONTHLY_RESERVED_MINUTES_SQL + """) r
+"""
+
+_GROUP_COUNTRY = "SELECT b.id AS group_id, c.country_name FROM business b LEFT JOIN country c ON c.id = b.country_id"
+
+MONTHLY_UTILISATION_BY_COUNTRY_SQL = """
+SELECT country_name, CAST(sum(am) AS BIGINT) AS available_minutes, CAST(sum(rm) AS BIGINT) AS reserved_minutes,
+       CASE WHEN sum(am) <> 0 THEN sum(rm) / sum(am) END AS utilisation
+FROM (SELECT g.country_name, f.minutes AS am, 0 AS rm FROM (""" + MONTHLY_FLEET_ROWS + """) f
+        LEFT JOIN (""" + _GROUP_COUNTRY + """) g ON g.group_id = f.group_id
+      UNION ALL
+      SELECT g.country_name, 0, r.minutes FROM (""" + MONTHLY_RESERVED_ROWS + """) r
+        LEFT JOIN (""" + _GROUP_COUNTRY + """) g ON g.group_id = r.group_id) x
+GROUP BY country_name
+"""
+
+MONTHLY_RESERVED_MINUTES_BY_DEALER_SQL = """
+SELECT group_id, business_name, reserved_minutes,
+       CAST(row_number() OVER (ORDER BY reserved_minutes DESC, group_id ASC NULLS LAST) AS INTEGER) AS rank
+FROM (SELECT r.group_id, b.name AS business_name, CAST(sum(r.minutes) AS BIGINT) AS reserved_minutes
+      FROM (""" + MONTHLY_RESERVED_ROWS + """) r LEFT JOIN business b ON b.id = r.group_id
+      GROUP BY r.group_id, b.name) g
+"""
+
+CURRENT_STATE_SQL = """
+SELECT reservation_id, s.id, s.group_id, s.reservation_status, s.reservation_start_time,
+       s.reservation_end_time, s.created_at, s.deleted_at IS NOT NULL AS is_deleted, revision_count
+FROM (SELECT reservation_id,
+             arg_max({'id': id, 'group_id': group_id, 'reservation_status': reservation_status,
+                      'reservation_start_time': reservation_start_time,
+                      'reservation_end_time': reservation_end_time, 'created_at': created_at,
+                      'deleted_at': deleted_at}, (created_at, id)) AS s,
+             count(DISTINCT id) AS revision_count
+      FROM reservations GROUP BY reservation_id) x
+""".replace("{", "{{").replace("}", "}}")
+
+DAILY_ACTIVE_RENTALS_SQL = """
+WITH cs AS (""" + CURRENT_STATE_SQL.replace("s.deleted_at IS NOT NULL AS is_deleted", "s.deleted_at") + """),
+days AS (SELECT CAST(d AS DATE) AS day FROM range(CAST({month_start} AS DATE),
+           CAST({month_end} AS DATE) + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d))
+SELECT days.day, count(cs.reservation_id) AS active_bookings
+FROM days LEFT JOIN cs
+  ON cs.deleted_at IS NULL AND cs.reservation_status IN ({statuses})
+ AND cs.reservation_start_time IS NOT NULL AND cs.reservation_end_time IS NOT NULL
+ AND cs.reservation_end_time >= cs.reservation_start_time
+ AND cs.reservation_start_time <= days.day + INTERVAL 1 DAY - INTERVAL 1 SECOND
+ AND cs.reservation_end_time >= days.day
+GROUP BY days.day
+"""
+
+FLEET_GROWTH_BY_MONTH_SQL = """
+WITH v AS (SELECT v.*, g.country_name, CAST(date_trunc('month', v.created_at) AS DATE) AS cm
+           FROM vehicles v LEFT JOIN (""" + _GROUP_COUNTRY + """) g ON g.group_id = v.group_id),
+spans AS (SELECT country_name, min(cm) AS first_month FROM v GROUP BY country_name),
+grid AS (SELECT s.country_name, CAST(m AS DATE) AS month
+         FROM spans s, LATERAL (SELECT unnest(generate_series(s.first_month, (SELECT max(cm) FROM v),
+                                INTERVAL 1 MONTH)) AS m) x)
+SELECT grid.country_name, grid.month,
+       count(*) FILTER (WHERE v.cm = grid.month) AS registered,
+       count(*) FILTER (WHERE v.cm <= grid.month) AS cumulative,
+       count(*) FILTER (WHERE v.cm <= grid.month AND (v.deleted_at IS NULL OR
+             v.deleted_at > grid.month + INTERVAL 1 MONTH - INTERVAL 1 SECOND)) AS live_at_end
+FROM grid LEFT JOIN v ON v.country_name IS NOT DISTINCT FROM grid.country_name
+GROUP BY grid.country_name, grid.month
+"""
+
+RESERVATION_STATUS_PATH_SQL = """
+SELECT reservation_id, count(DISTINCT id) AS revisions,
+       arg_min(reservation_status, (created_at, id)) AS first_status,
+       arg_max(reservation_status, (created_at, id)) AS last_status,
+       min(created_at) AS first_created_at, max(created_at) AS last_created_at,
+       coalesce(bool_or(reservation_status = 'INUSE'), false) AS was_in_use
+FROM reservations GROUP BY reservation_id
+"""
+
+RESERVATION_STATE_HISTORY_SQL = """
+SELECT id, reservation_id, reservation_status, reservation_start_time, reservation_end_time,
+       created_at AS valid_from,
+       lead(created_at) OVER (PARTITION BY reservation_id ORDER BY created_at, id) AS valid_to,
+       lead(created_at) OVER (PARTITION BY reservation_id ORDER BY created_at, id) IS NULL AS is_current
+FROM (SELECT DISTINCT * FROM reservations) r
+"""
+
+RESERVATION_DURATIONS_SQL = """
+SELECT id, reservation_id,
+       CAST(date_diff('day', CAST(reservation_start_time AS DATE), CAST(reservation_end_time AS DATE)) AS INTEGER)
+         AS calendar_days,
+       date_sub('day', reservation_start_time, reservation_end_time) + 1 AS elapsed_days,
+       date_sub('minute', reservation_start_time, reservation_end_time) AS minutes
+FROM (SELECT DISTINCT * FROM reservations) r
+WHERE reservation_start_time IS NOT NULL AND reservation_end_time IS NOT NULL
+"""
+
+LATE_SYNCED_REVISIONS_SQL = """
+SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, count(*) AS rows,
+       count(*) FILTER (WHERE synced_at > created_at + INTERVAL 24 HOUR) AS late_rows,
+       max(date_sub('hour', created_at, synced_at)) AS max_lag_hours
+FROM (SELECT DISTINCT * FROM reservations) r GROUP BY 1
+"""

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rentalytics.config import ReportConfig
 from rentalytics.plans import bookings as _bookings
 from rentalytics.plans import fleet as _fleet
+from rentalytics.plans import history as _history
 from rentalytics.plans import issues as _issues
+from rentalytics.plans import monthly as _monthly
 from rentalytics.plans import payments as _payments
 from rentalytics.plans import weekly as _weekly
 from rentalytics.sources.tables import Tables
@@ -137,3 +139,53 @@ def issue_type_mix_by_region(spark: SparkSession, root: str) -> DataFrame:
 
 def issue_export_validation(spark: SparkSession, root: str) -> DataFrame:
     return _issues.issue_export_validation(_t(spark, root).issues, DEFAULT)
+
+
+# Monthly fleet and utilisation.
+def monthly_fleet_size(spark: SparkSession, root: str) -> DataFrame:
+    return _monthly.monthly_fleet_size(_t(spark, root), DEFAULT)
+
+
+def monthly_fleet_size_with_plan(spark: SparkSession, root: str) -> DataFrame:
+    return _monthly.monthly_fleet_size_with_plan(_t(spark, root), DEFAULT)
+
+
+def monthly_available_minutes(spark: SparkSession, root: str) -> DataFrame:
+    return _monthly.monthly_available_minutes(_t(spark, root), DEFAULT)
+
+
+def monthly_reserved_minutes(spark: SparkSession, root: str) -> DataFrame:
+    return _monthly.monthly_reserved_minutes(_t(spark, root), DEFAULT)
+
+
+def monthly_fleet_utilisation(spark: SparkSession, root: str) -> DataFrame:
+    return _monthly.monthly_fleet_utilisation(_t(spark, root), DEFAULT)
+
+
+def monthly_utilisation_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return _monthly.monthly_utilisation_by_country(_t(spark, root), DEFAULT)
+
+
+def monthly_reserved_minutes_by_dealer(spark: SparkSession, root: str) -> DataFrame:
+    return _monthly.monthly_reserved_minutes_by_dealer(_t(spark, root), DEFAULT)
+
+
+def daily_active_rentals(spark: SparkSession, root: str) -> DataFrame:
+    return _monthly.daily_active_rentals(_t(spark, root), DEFAULT)
+
+
+def fleet_growth_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return _monthly.fleet_growth_by_month(_t(spark, root), DEFAULT)
+
+
+# Booking revision history.
+def reservation_status_path(spark: SparkSession, root: str) -> DataFrame:
+    return _history.reservation_status_path(_t(spark, root).reservations)
+
+
+def reservation_durations(spark: SparkSession, root: str) -> DataFrame:
+    return _history.reservation_durations(_t(spark, root).reservations)
+
+
+def late_synced_revisions(spark: SparkSession, root: str) -> DataFrame:
+    return _history.late_synced_revisions(_t(spark, root).reservations)
