@@ -527,3 +527,215 @@ SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, count(*) AS rows,
        max(date_sub('hour', created_at, synced_at)) AS max_lag_hours
 FROM (SELECT DISTINCT * FROM reservations) r GROUP BY 1
 """
+
+
+WEEKLY_BOOKINGS_TREND_SQL = """
+SELECT week_start, model_name, bookings,
+       CAST(sum(bookings) OVER (PARTITION BY model_name ORDER BY week_start) AS BIGINT) AS cumulative
+FROM (SELECT CAST(date_trunc('week', reservated_at) AS DATE) AS week_start, model_name, count(*) AS bookings
+      FROM (""" + BOOKING_FACTS_ROWS + """) f WHERE model_name IS NOT NULL GROUP BY 1, 2) g
+"""
+
+BOOKINGS_WEEK_OVER_WEEK_SQL = """
+SELECT model_name, this_week, previous_week, this_week - previous_week AS change,
+       CASE WHEN previous_week <> 0 THEN (this_week - previous_week) / previous_week END AS change_ratio
+FROM (SELECT model_name,
+             count(*) FILTER (WHERE reservated_at BETWEEN {week_start} AND {week_end}) AS this_week,
+             count(*) FILTER (WHERE reservated_at BETWEEN {prev_week_start} AND {prev_week_end}) AS previous_week
+      FROM (""" + BOOKING_FACTS_ROWS + """) f WHERE model_name IS NOT NULL GROUP BY model_name) g
+WHERE this_week <> 0 OR previous_week <> 0
+"""
+
+DEALER_WEEKLY_SCORECARD_SQL = """
+SELECT b.id AS business_id, b.name AS business_name,
+       coalesce(fl.n, 0) AS fleet, coalesce(bk.w, 0) AS week_bookings, coalesce(bk.t, 0) AS total_bookings,
+       CAST(coalesce(d.days, 0) AS BIGINT) AS reserved_days
+FROM business b
+LEFT JOIN (SELECT business_id, count(*) AS n FROM (""" + FLEET_RELATION_SQL + """) f GROUP BY 1) fl
+  ON fl.business_id = b.id
+LEFT JOIN (SELECT group_id, count(*) FILTER (WHERE reservated_at BETWEEN {week_start} AND {week_end}) AS w,
+                  count(*) AS t FROM (""" + BOOKING_FACTS_ROWS + """) f GROUP BY 1) bk ON bk.group_id = b.id
+LEFT JOIN (SELECT group_id, sum(days) AS days FROM (""" + RESERVED_DAY_ROWS + """) r GROUP BY 1) d
+  ON d.group_id = b.id
+WHERE b.deleted_at IS NULL
+"""
+
+STATION_BOOKING_TOP10_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY bookings DESC, pickup_station_id) AS INTEGER) AS rank,
+       pickup_station_id, location_name, bookings, week_bookings
+FROM (SELECT f.pickup_station_id, l.name AS location_name, count(*) AS bookings,
+             count(*) FILTER (WHERE reservated_at BETWEEN {week_start} AND {week_end}) AS week_bookings
+      FROM (""" + BOOKING_FACTS_ROWS + """) f LEFT JOIN locations l ON l.id = f.pickup_station_id
+      GROUP BY f.pickup_station_id, l.name) g
+ORDER BY bookings DESC, pickup_station_id LIMIT 10
+"""
+
+REGIST_TYPE_BY_COUNTRY_SQL = """
+SELECT g.country_name, s.reservation_regist_type AS regist_type, count(*) AS rows
+FROM (""" + BOOKING_FACTS_ROWS + """) f
+JOIN reservation_short s ON s.reservation_id = f.reservation_id AND s.deleted_at IS NULL
+LEFT JOIN (""" + _GROUP_COUNTRY + """) g ON g.group_id = f.group_id
+WHERE s.reservation_regist_type IS NOT NULL
+GROUP BY 1, 2
+"""
+
+CANCELLATION_RATE_BY_MODEL_SQL = """
+WITH cs AS (SELECT reservation_id, arg_max(reservation_status, (created_at, id)) AS status
+            FROM reservations GROUP BY reservation_id),
+bm AS (SELECT DISTINCT rv.reservation_id, m.model_name
+       FROM rental_vehicles rv JOIN (SELECT DISTINCT vehicle_id, model_id FROM vehicles) v ON v.vehicle_id = rv.vehicle_id
+       JOIN (""" + _STANDARD + """) m ON m.model_id = v.model_id
+       WHERE rv.deleted_at IS NULL)
+SELECT model_name, count(*) AS bookings, count(*) FILTER (WHERE cs.status = 'CANCELED') AS cancelled,
+       count(*) FILTER (WHERE cs.status = 'CANCELED') / count(*) AS rate
+FROM bm JOIN cs ON cs.reservation_id = bm.reservation_id GROUP BY model_name
+"""
+
+BOOKING_LEAD_TIME_BUCKETS_SQL = """
+WITH cs AS (SELECT reservation_id, arg_max(reservation_start_time, (created_at, id)) AS start_time
+            FROM reservations GROUP BY reservation_id),
+l AS (SELECT date_sub('hour', fb.reservated_at, cs.start_time) AS lead
+      FROM (""" + FIRST_BOOKED_SQL + """) fb LEFT JOIN cs ON cs.reservation_id = fb.reservation_id)
+SELECT 'same_day' AS bucket, count(*) FILTER (WHERE lead < 24) AS bookings FROM l
+UNION ALL SELECT 'd1_to_d6', count(*) FILTER (WHERE lead >= 24 AND lead < 168) FROM l
+UNION ALL SELECT 'w1_to_w4', count(*) FILTER (WHERE lead >= 168 AND lead < 672) FROM l
+UNION ALL SELECT 'over_4w', count(*) FILTER (WHERE lead >= 672) FROM l
+UNION ALL SELECT 'unknown', count(*) FILTER (WHERE lead IS NULL) FROM l
+"""
+
+MODEL_FLEET_VS_BOOKINGS_SQL = """
+WITH fl AS (SELECT model_name, count(*) AS fleet FROM (""" + FLEET_RELATION_SQL + """) f GROUP BY 1),
+wk AS (SELECT model_name, count(*) AS week_bookings FROM (""" + BOOKING_FACTS_ROWS + """) f
+       WHERE model_name IS NOT NULL AND reservated_at BETWEEN {week_start} AND {week_end} GROUP BY 1)
+SELECT coalesce(fl.model_name, wk.model_name) AS model_name, coalesce(fleet, 0) AS fleet,
+       coalesce(week_bookings, 0) AS week_bookings,
+       CASE WHEN coalesce(fleet, 0) <> 0 THEN coalesce(week_bookings, 0) / fleet END AS bookings_per_vehicle
+FROM fl FULL OUTER JOIN wk ON fl.model_name = wk.model_name
+"""
+
+ONE_WAY_RENTAL_SHARE_SQL = """
+SELECT l.business_id, count(*) AS assignments,
+       count(*) FILTER (WHERE rv.return_station_id <> rv.pickup_station_id) AS one_way,
+       count(*) FILTER (WHERE rv.return_station_id <> rv.pickup_station_id) / count(*) AS share
+FROM (SELECT DISTINCT * FROM rental_vehicles
+      WHERE deleted_at IS NULL AND pickup_station_id IS NOT NULL AND return_station_id IS NOT NULL) rv
+LEFT JOIN locations l ON l.id = rv.pickup_station_id
+GROUP BY l.business_id
+"""
+
+PAYMENT_CHANNEL_SHARE_BY_COUNTRY_SQL = """
+WITH d AS (""" + PAYMENT_CHANNEL_DETAIL_SQL + """),
+lg AS (SELECT r.reservation_id, arg_max(r.group_id, (r.created_at, r.id)) AS group_id
+       FROM reservations r JOIN business b ON b.id = r.group_id
+       WHERE r.deleted_at IS NULL AND b.deleted_at IS NULL AND r.reservation_status IN ({statuses})
+         AND r.created_at >= {cutover}
+       GROUP BY r.reservation_id)
+SELECT g.country_name, count(*) AS bookings, count(*) FILTER (WHERE d.on_off = 'Online') AS online,
+       count(*) FILTER (WHERE d.on_off = 'Online') / count(*) AS online_share
+FROM d JOIN lg ON lg.reservation_id = d.reservation_id
+LEFT JOIN (""" + _GROUP_COUNTRY + """) g ON g.group_id = lg.group_id
+GROUP BY g.country_name
+"""
+
+DOUBLE_BOOKED_VEHICLES_SQL = """
+WITH cs AS (SELECT reservation_id, s.* FROM (
+              SELECT reservation_id,
+                     arg_max({{'st': reservation_status, 's': reservation_start_time, 'e': reservation_end_time,
+                              'd': deleted_at}}, (created_at, id)) AS s
+              FROM reservations GROUP BY reservation_id) x),
+cur AS (SELECT reservation_id, s AS start_time, e AS end_time FROM cs
+        WHERE d IS NULL AND st IN ('CONFIRMED', 'INUSE') AND s IS NOT NULL AND e IS NOT NULL AND e >= s),
+h AS (SELECT DISTINCT rv.reservation_id, rv.vehicle_id, cur.start_time, cur.end_time
+      FROM rental_vehicles rv JOIN cur ON cur.reservation_id = rv.reservation_id WHERE rv.deleted_at IS NULL)
+SELECT a.vehicle_id, a.reservation_id AS first_reservation_id, b.reservation_id AS second_reservation_id,
+       greatest(a.start_time, b.start_time) AS overlap_start, least(a.end_time, b.end_time) AS overlap_end
+FROM h a JOIN h b ON a.vehicle_id = b.vehicle_id AND a.reservation_id < b.reservation_id
+WHERE a.start_time <= b.end_time AND b.start_time <= a.end_time
+"""
+
+RESERVATION_QUARANTINE_SQL = """
+WITH d AS (SELECT *, count(*) AS copies FROM reservations GROUP BY ALL)
+SELECT id, reservation_id, 'bad_status' AS rule FROM d
+  WHERE reservation_status IS NULL OR reservation_status NOT IN
+        ('CONFIRMED', 'INUSE', 'RETURNED', 'CANCELED', 'DELETED', 'PENDING')
+UNION ALL SELECT id, reservation_id, 'null_end' FROM d WHERE reservation_end_time IS NULL
+UNION ALL SELECT id, reservation_id, 'end_before_start' FROM d WHERE reservation_end_time < reservation_start_time
+UNION ALL SELECT id, reservation_id, 'null_group' FROM d WHERE group_id IS NULL
+UNION ALL SELECT id, reservation_id, 'unknown_group' FROM d
+  WHERE group_id IS NOT NULL AND group_id NOT IN (SELECT id FROM business)
+UNION ALL SELECT id, reservation_id, 'repeated_row' FROM d WHERE copies > 1
+"""
+
+STATUS_VALUE_INVENTORY_SQL = """
+SELECT table_name, status, count(*) AS rows,
+       coalesce(status IN ('CONFIRMED', 'INUSE', 'RETURNED', 'CANCELED', 'DELETED', 'PENDING'), false) AS canonical
+FROM (SELECT 'reservations' AS table_name, reservation_status AS status FROM reservations
+      UNION ALL SELECT 'reservation_short', reservation_status FROM reservation_short) x
+GROUP BY table_name, status
+"""
+
+STANDARD_MODEL_RESOLUTION_SQL = """
+SELECT v.vehicle_model_id, v.standard_model_id, v.vehicle_model_name AS variant_name,
+       s.vehicle_model_name AS standard_name
+FROM (SELECT DISTINCT vehicle_model_id, standard_model_id, vehicle_model_name FROM vehicle_models
+      WHERE is_standard = 0) v
+JOIN vehicle_models s ON s.is_standard = 1 AND s.standard_model_id IS NOT DISTINCT FROM v.standard_model_id
+"""
+
+_ORPHAN_RELATIONSHIPS = [
+    ("rental_vehicles", "reservation_id", "reservations", "reservation_id"),
+    ("reservation_short", "reservation_id", "reservations", "reservation_id"),
+    ("payment", "reservation_id", "reservations", "reservation_id"),
+    ("rental_vehicles", "vehicle_id", "vehicles", "vehicle_id"),
+    ("chargevehicle", "vehicle_id", "vehicles", "vehicle_id"),
+    ("rental_vehicles", "pickup_station_id", "locations", "id"),
+    ("vehicles", "station_id", "locations", "id"),
+    ("reservations", "group_id", "business", "id"),
+    ("vehicles", "group_id", "business", "id"),
+    ("locations", "business_id", "business", "id"),
+    ("vehicles", "model_id", "vehicle_models", "vehicle_model_id"),
+    ("chargevehicle", "charge_id", "charge", "id"),
+    ("business", "country_id", "country", "id"),
+]
+
+ORPHAN_REFERENCE_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}.{col}' AS relationship, count(*) AS child_rows, "
+    f"count(*) FILTER (WHERE {col} IS NULL) AS null_refs, "
+    f"count(*) FILTER (WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {k} FROM {p} WHERE {k} IS NOT NULL)) "
+    f"AS orphan_rows FROM {c}"
+    for c, col, p, k in _ORPHAN_RELATIONSHIPS)
+
+_AUDITED = ["reservations", "rental_vehicles", "reservation_short", "payment", "vehicles", "vehicle_models",
+            "chargevehicle", "charge", "business", "locations", "country", "issues"]
+
+EXACT_DUPLICATE_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, (SELECT count(*) FROM {n}) AS rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {n})) AS distinct_rows, "
+    f"(SELECT count(*) FROM {n}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {n})) AS repeated"
+    for n in _AUDITED)
+
+JOIN_STAGE_AUDIT_SQL = """
+WITH fb AS (""" + FIRST_BOOKED_SQL + """),
+s2 AS (SELECT r.*, rv.vehicle_id, rv.pickup_station_id FROM reservations r
+       LEFT JOIN (""" + _RV + """) rv ON rv.reservation_id = r.reservation_id),
+s3 AS (SELECT * FROM s2 WHERE pickup_station_id IN (""" + _SITES + """)),
+s4 AS (SELECT s3.*, v.model_id FROM s3 JOIN (""" + _VEH + """) v ON v.vehicle_id = s3.vehicle_id),
+s5 AS (SELECT s4.*, m.standard_model_id FROM s4
+       JOIN (SELECT DISTINCT vehicle_model_id, standard_model_id, vehicle_model_name FROM vehicle_models
+             WHERE is_standard = 0) m ON m.vehicle_model_id = s4.model_id),
+s6 AS (SELECT s5.* FROM s5 JOIN vehicle_models sm ON sm.is_standard = 1
+       AND sm.standard_model_id IS NOT DISTINCT FROM s5.standard_model_id),
+s7 AS (SELECT s6.* FROM s6 JOIN (""" + PLAN_VEHICLES_SQL + """) p ON p.vehicle_id = s6.vehicle_id),
+s8 AS (SELECT s7.*, fb.reservated_at FROM s7 JOIN fb ON fb.reservation_id = s7.reservation_id),
+s9 AS (SELECT * FROM s8 WHERE deleted_at IS NULL AND reservation_status IN ({statuses})
+       AND reservated_at BETWEEN {cutover} AND {week_end})
+SELECT 1 AS step, 'reservations' AS stage, (SELECT count(*) FROM reservations) AS rows
+UNION ALL SELECT 2, 'left join live vehicle assignments', (SELECT count(*) FROM s2)
+UNION ALL SELECT 3, 'pickup site rule', (SELECT count(*) FROM s3)
+UNION ALL SELECT 4, 'vehicle model pairs', (SELECT count(*) FROM s4)
+UNION ALL SELECT 5, 'variant catalogue rows', (SELECT count(*) FROM s5)
+UNION ALL SELECT 6, 'standard model rows', (SELECT count(*) FROM s6)
+UNION ALL SELECT 7, 'live plan assignments', (SELECT count(*) FROM s7)
+UNION ALL SELECT 8, 'first-booked time', (SELECT count(*) FROM s8)
+UNION ALL SELECT 9, 'reservation filters', (SELECT count(*) FROM s9)
+"""

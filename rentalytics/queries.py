@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rentalytics.config import ReportConfig
+from rentalytics.plans import analytics as _analytics
 from rentalytics.plans import bookings as _bookings
 from rentalytics.plans import fleet as _fleet
 from rentalytics.plans import history as _history
 from rentalytics.plans import issues as _issues
 from rentalytics.plans import monthly as _monthly
 from rentalytics.plans import payments as _payments
+from rentalytics.plans import quality as _quality
 from rentalytics.plans import weekly as _weekly
 from rentalytics.sources.tables import Tables
 
@@ -189,3 +191,90 @@ def reservation_durations(spark: SparkSession, root: str) -> DataFrame:
 
 def late_synced_revisions(spark: SparkSession, root: str) -> DataFrame:
     return _history.late_synced_revisions(_t(spark, root).reservations)
+
+
+# Reports on the booking and fleet relations.
+def weekly_bookings_trend(spark: SparkSession, root: str) -> DataFrame:
+    return _analytics.weekly_bookings_trend(_t(spark, root), DEFAULT)
+
+
+def bookings_week_over_week(spark: SparkSession, root: str) -> DataFrame:
+    return _analytics.bookings_week_over_week(_t(spark, root), DEFAULT)
+
+
+def dealer_weekly_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    return _analytics.dealer_weekly_scorecard(_t(spark, root), DEFAULT)
+
+
+def weekly_reserved_days_by_dealer(spark: SparkSession, root: str) -> DataFrame:
+    return _analytics.weekly_reserved_days_by_dealer(_t(spark, root), DEFAULT)
+
+
+def station_booking_top10(spark: SparkSession, root: str) -> DataFrame:
+    return _analytics.station_booking_top10(_t(spark, root), DEFAULT)
+
+
+def regist_type_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return _analytics.regist_type_by_country(_t(spark, root), DEFAULT)
+
+
+def cancellation_rate_by_model(spark: SparkSession, root: str) -> DataFrame:
+    return _analytics.cancellation_rate_by_model(_t(spark, root), DEFAULT)
+
+
+def booking_lead_time_buckets(spark: SparkSession, root: str) -> DataFrame:
+    return _analytics.booking_lead_time_buckets(_t(spark, root), DEFAULT)
+
+
+def model_fleet_vs_bookings(spark: SparkSession, root: str) -> DataFrame:
+    return _analytics.model_fleet_vs_bookings(_t(spark, root), DEFAULT)
+
+
+def one_way_rental_share(spark: SparkSession, root: str) -> DataFrame:
+    return _analytics.one_way_rental_share(_t(spark, root), DEFAULT)
+
+
+def payment_channel_share_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return _analytics.payment_channel_share_by_country(_t(spark, root), DEFAULT)
+
+
+def double_booked_vehicles(spark: SparkSession, root: str) -> DataFrame:
+    return _analytics.double_booked_vehicles(_t(spark, root), DEFAULT)
+
+
+# Data-quality audits.
+def reservation_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return _quality.reservation_quarantine(t.reservations, t.business)
+
+
+def orphan_reference_audit(spark: SparkSession, root: str) -> DataFrame:
+    return _quality.orphan_reference_audit(_t(spark, root))
+
+
+def exact_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    return _quality.exact_duplicate_rows(_t(spark, root))
+
+
+def status_value_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return _quality.status_value_inventory(_t(spark, root))
+
+
+def latest_model_variants(spark: SparkSession, root: str) -> DataFrame:
+    return _quality.latest_model_variants(_t(spark, root))
+
+
+def standard_model_resolution(spark: SparkSession, root: str) -> DataFrame:
+    return _quality.standard_model_resolution(_t(spark, root))
+
+
+def join_stage_audit(spark: SparkSession, root: str) -> DataFrame:
+    return _quality.join_stage_audit(_t(spark, root), DEFAULT)
+
+
+def reservation_state_history(spark: SparkSession, root: str) -> DataFrame:
+    return _history.reservation_state_history(_t(spark, root).reservations)
+
+
+def reservation_current_state(spark: SparkSession, root: str) -> DataFrame:
+    return _history.current_state(_t(spark, root).reservations)
