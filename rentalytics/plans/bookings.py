@@ -110,6 +110,9 @@ def booking_facts(t: Tables, cfg: ReportConfig) -> DataFrame:
     Under the regional profile, assignments are distinct ``(reservation,
     vehicle, site)`` triples and only live vehicles resolve a model.
     """
+    cached = t.derived.get(("booking_facts", cfg))
+    if cached is not None:
+        return cached
     regional = cfg.regional
     vehicles = (vehicle_models_of(t, live_vehicles_only=regional)
                 .join(plan_vehicles(t).select("vehicle_id"), "vehicle_id", "inner"))

@@ -739,3 +739,37 @@ UNION ALL SELECT 7, 'live plan assignments', (SELECT count(*) FROM s7)
 UNION ALL SELECT 8, 'first-booked time', (SELECT count(*) FROM s8)
 UNION ALL SELECT 9, 'reservation filters', (SELECT count(*) FROM s9)
 """
+
+
+def _manifest(sections: list[tuple[str, str]]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT {{run_date}} AS run_date, '{name}' AS section, CAST({i} AS INTEGER) AS position, "
+        f"(SELECT count(*) FROM ({sql}) s{i}) AS row_count"
+        for i, (name, sql) in enumerate(sections, start=1))
+
+
+WEEKLY_STATISTICS_RUN_SQL = _manifest([
+    ("rental_duration_buckets", RENTAL_DURATION_BUCKETS_SQL),
+    ("bookings_by_model", BOOKINGS_BY_MODEL_SQL),
+    ("fleet_by_country_model", FLEET_BY_COUNTRY_MODEL_SQL),
+    ("fleet_by_dealer", FLEET_BY_DEALER_SQL),
+    ("payment_channel_counts", PAYMENT_CHANNEL_COUNTS_SQL),
+    ("bookings_by_regist_type", BOOKINGS_BY_REGIST_TYPE_SQL),
+    ("weekly_reserved_days", WEEKLY_RESERVED_DAYS_SQL),
+])
+
+REGIONAL_WEEKLY_STATISTICS_RUN_SQL = _manifest([
+    ("rental_duration_buckets_regional", RENTAL_DURATION_BUCKETS_REGIONAL_SQL),
+    ("bookings_by_model_regional", BOOKINGS_BY_MODEL_REGIONAL_SQL),
+    ("fleet_by_country_model", FLEET_BY_COUNTRY_MODEL_SQL),
+    ("fleet_by_dealer", FLEET_BY_DEALER_SQL),
+    ("payment_channel_counts", PAYMENT_CHANNEL_COUNTS_SQL),
+    ("bookings_by_regist_type_regional", BOOKINGS_BY_REGIST_TYPE_REGIONAL_SQL),
+    ("weekly_reserved_days", WEEKLY_RESERVED_DAYS_SQL),
+])
+
+RESERVATIONS_SNAPSHOT_LANDING_SQL = """
+SELECT id, reservation_id, group_id, reservation_status, reservation_start_time, reservation_end_time,
+       created_at, deleted_at, synced_at, note, {run_date} AS snapshot_date
+FROM reservations
+"""

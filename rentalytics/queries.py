@@ -8,9 +8,18 @@ take tables and a configuration and can be reused with other parameters.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rentalytics.config import ReportConfig
+from rentalytics.jobs import landing as _landing
+from rentalytics.jobs import monthly_run as _monthly_run
+from rentalytics.jobs import quarantine as _quarantine
+from rentalytics.jobs import revisions as _revisions
+from rentalytics.jobs import storage as _storage
+from rentalytics.jobs import weekly_run as _weekly_run
 from rentalytics.plans import analytics as _analytics
 from rentalytics.plans import bookings as _bookings
 from rentalytics.plans import fleet as _fleet
@@ -278,3 +287,45 @@ def reservation_state_history(spark: SparkSession, root: str) -> DataFrame:
 
 def reservation_current_state(spark: SparkSession, root: str) -> DataFrame:
     return _history.current_state(_t(spark, root).reservations)
+
+
+# Runs that land and publish (written under the session's output root).
+def _run_folder(spark: SparkSession, name: str, root: str) -> str:
+    """A folder per run name and source root, so runs over different sources never mix."""
+    tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+    return os.path.join(_storage.output_root(spark), f"{name}-{tag}")
+
+
+def weekly_statistics_run(spark: SparkSession, root: str) -> DataFrame:
+    return _weekly_run.weekly_statistics_run(spark, _t(spark, root), _run_folder(spark, "weekly", root), DEFAULT)
+
+
+def regional_weekly_statistics_run(spark: SparkSession, root: str) -> DataFrame:
+    return _weekly_run.weekly_statistics_run(spark, _t(spark, root), _run_folder(spark, "weekly", root), REGIONAL)
+
+
+def monthly_fleet_summary(spark: SparkSession, root: str) -> DataFrame:
+    return _monthly_run.monthly_fleet_summary_run(spark, _t(spark, root), _run_folder(spark, "monthly", root), DEFAULT)
+
+
+def reservations_snapshot_landing(spark: SparkSession, root: str) -> DataFrame:
+    return _landing.reservations_snapshot_landing(
+        spark, _t(spark, root).reservations, _run_folder(spark, "extracts", root), DEFAULT.report_date)
+
+
+def reservation_quarantine_run(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return _quarantine.quarantine_run(spark, t.reservations, t.business, _run_folder(spark, "quarantine", root))
+
+
+def _revision_store(spark: SparkSession, root: str):
+    store = _revisions.RevisionStore(spark, _run_folder(spark, "bookings", root))
+    return _revisions.merge_by_sync_year(spark, _t(spark, root).reservations, store)
+
+
+def reservation_current_state_upsert(spark: SparkSession, root: str) -> DataFrame:
+    return _revision_store(spark, root).current_state()
+
+
+def reservation_state_history_merge(spark: SparkSession, root: str) -> DataFrame:
+    return _revision_store(spark, root).state_history()

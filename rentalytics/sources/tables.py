@@ -79,6 +79,9 @@ class Tables:
         self.spark = spark
         self.root = root
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        # Relations a run has already materialised (e.g. the booking relation),
+        # keyed by (name, configuration), so reports of the run reuse them.
+        self.derived: dict = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
