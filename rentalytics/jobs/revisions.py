@@ -39,8 +39,11 @@ class RevisionStore:
             return set()
         return {r.batch_id for r in self.spark.read.parquet(self.batches_path).select("batch_id").collect()}
 
-    def merge(self, batch: DataFrame, batch_id: str | None = None) -> None:
-        """Merge one batch of revision rows; a batch already merged is skipped."""
+    def merge(self, batch: DataFrame, batch_id: str | None = None, derive: bool = True) -> None:
+        """Merge one batch of revision rows; a batch already merged is skipped.
+
+        ``derive=False`` only lands the revisions (the ingest path).
+        """
         if batch_id is not None and batch_id in self.merged_batches():
             return
         checkpoint_dir(self.spark)
@@ -57,6 +60,7 @@ class RevisionStore:
             # Cut lineage before overwriting the partitions the merge read from.
             merged = merged.dropDuplicates(["id"]).checkpoint(eager=True)
             replace_buckets(merged, self.log_path)
+        if touched and derive:
             state = current_state(merged.drop("bucket")).withColumn(
                 "bucket", bucket_of(F.col("reservation_id"), self.buckets))
             replace_buckets(state, self.state_path)

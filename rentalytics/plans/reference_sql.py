@@ -773,3 +773,21 @@ SELECT id, reservation_id, group_id, reservation_status, reservation_start_time,
        created_at, deleted_at, synced_at, note, {run_date} AS snapshot_date
 FROM reservations
 """
+
+
+STREAMING_FIRST_BOOKED_SQL = """
+SELECT reservation_id, min(created_at) AS reservated_at FROM reservations
+WHERE created_at >= {cutover} GROUP BY reservation_id
+"""
+
+STREAMING_WEEKLY_FIRST_BOOKINGS_SQL = """
+SELECT CAST(date_trunc('week', reservated_at) AS DATE) AS week_start, count(*) AS bookings
+FROM (""" + STREAMING_FIRST_BOOKED_SQL + """) f GROUP BY 1
+"""
+
+STREAMING_PAYMENT_CHANNEL_LATEST_SQL = """
+SELECT reservation_id, max(id) AS payment_id, arg_max(on_off, id) AS on_off
+FROM (""" + PAYMENT_LABELS_SQL + """) p GROUP BY reservation_id
+"""
+
+STREAMING_RESERVATION_INGEST_SQL = "SELECT DISTINCT * FROM reservations"

@@ -30,6 +30,8 @@ from rentalytics.plans import payments as _payments
 from rentalytics.plans import quality as _quality
 from rentalytics.plans import weekly as _weekly
 from rentalytics.sources.tables import Tables
+from rentalytics.streaming import jobs as _streaming
+from rentalytics.streaming import sources as _stream_sources
 
 DEFAULT = ReportConfig()
 REGIONAL = DEFAULT.with_profile("regional")
@@ -329,3 +331,40 @@ def reservation_current_state_upsert(spark: SparkSession, root: str) -> DataFram
 
 def reservation_state_history_merge(spark: SparkSession, root: str) -> DataFrame:
     return _revision_store(spark, root).state_history()
+
+
+# Streaming jobs: each reads its table under ``root`` as a file stream, runs
+# until the available files are processed, and returns the maintained table.
+def streaming_reservation_ingest(spark: SparkSession, root: str) -> DataFrame:
+    folder = _run_folder(spark, "stream-ingest", root)
+    _streaming.start_revision_ingest(_stream_sources.table_stream(spark, root, "reservations"), folder).awaitTermination()
+    return _revisions.RevisionStore(spark, folder).revisions()
+
+
+def _first_booked_stream(spark: SparkSession, root: str) -> str:
+    folder = _run_folder(spark, "stream-first-booked", root)
+    stream = _stream_sources.table_stream(spark, root, "reservations")
+    _streaming.start_first_booked(stream, folder, DEFAULT).awaitTermination()
+    return folder
+
+
+def streaming_first_booked(spark: SparkSession, root: str) -> DataFrame:
+    return _streaming.first_booked_table(spark, _first_booked_stream(spark, root))
+
+
+def streaming_weekly_first_bookings(spark: SparkSession, root: str) -> DataFrame:
+    return _streaming.weekly_first_bookings_table(spark, _first_booked_stream(spark, root))
+
+
+def streaming_payment_channel_latest(spark: SparkSession, root: str) -> DataFrame:
+    folder = _run_folder(spark, "stream-payment", root)
+    stream = _stream_sources.table_stream(spark, root, "payment")
+    _streaming.start_payment_channel_latest(stream, folder).awaitTermination()
+    return _streaming.payment_channel_latest_table(spark, folder)
+
+
+def streaming_reservation_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    folder = _run_folder(spark, "stream-quarantine", root)
+    stream = _stream_sources.table_stream(spark, root, "reservations")
+    _streaming.start_reservation_quarantine(stream, _t(spark, root).business, folder).awaitTermination()
+    return _streaming.quarantine_table(spark, folder)
