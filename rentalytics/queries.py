@@ -21,6 +21,7 @@ from rentalytics.jobs import revisions as _revisions
 from rentalytics.jobs import storage as _storage
 from rentalytics.jobs import weekly_run as _weekly_run
 from rentalytics.plans import analytics as _analytics
+from rentalytics.plans import approximate as _approximate
 from rentalytics.plans import bookings as _bookings
 from rentalytics.plans import fleet as _fleet
 from rentalytics.plans import history as _history
@@ -368,3 +369,20 @@ def streaming_reservation_quarantine(spark: SparkSession, root: str) -> DataFram
     stream = _stream_sources.table_stream(spark, root, "reservations")
     _streaming.start_reservation_quarantine(stream, _t(spark, root).business, folder).awaitTermination()
     return _streaming.quarantine_table(spark, folder)
+
+
+# Approximate dashboards.
+def approx_distinct_vehicles_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return _approximate.approx_distinct_vehicles_by_country(_t(spark, root), DEFAULT)
+
+
+def approx_distinct_bookings_by_week(spark: SparkSession, root: str) -> DataFrame:
+    return _approximate.approx_distinct_bookings_by_week(_t(spark, root), DEFAULT)
+
+
+def approx_rental_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return _approximate.approx_rental_duration_quantiles(_t(spark, root), DEFAULT)
+
+
+def approx_top_rented_vehicles(spark: SparkSession, root: str) -> DataFrame:
+    return _approximate.approx_top_rented_vehicles(_t(spark, root), DEFAULT)
