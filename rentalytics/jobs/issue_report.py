@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from rentalytics.config import ReportConfig
+from rentalytics.jobs.publish import write_ordered_report
 from rentalytics.plans.issues import REPORT_COLUMNS, issue_export_validation, issue_status_report
 
 
@@ -24,10 +25,7 @@ def publish_issue_report(spark: SparkSession, issues: DataFrame, root: str, cfg:
     """Write the numbered report and return it as read back from the published CSV."""
     folder = _dated_folder(root, "issue_status_report", cfg)
     report = issue_status_report(issues, cfg)
-    (report.orderBy("row_no").write.mode("overwrite")
-     .option("header", "true").option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .csv(folder))
+    write_ordered_report(report, folder, "row_no")
     return (spark.read.schema(report.schema).option("header", "true").option("multiLine", "true")
             .option("escape", '"').csv(folder).select(*REPORT_COLUMNS))
 

@@ -9,6 +9,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,3 +59,11 @@ def replace_buckets(df: DataFrame, path: str) -> None:
     """Overwrite the ``bucket`` partitions present in ``df``, leaving the others."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(path))
+
+
+def run_concurrently(tasks, parallelism: int = 4) -> list:
+    """Run independent Spark actions from a small thread pool; results keep task order."""
+    if parallelism <= 1 or len(tasks) <= 1:
+        return [task() for task in tasks]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return list(pool.map(lambda task: task(), tasks))

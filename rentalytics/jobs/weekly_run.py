@@ -10,13 +10,11 @@ unlike a cache).
 from __future__ import annotations
 
 import os
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rentalytics.config import ReportConfig
 from rentalytics.jobs.landing import land_tables
+from rentalytics.jobs.publish import write_report_bundle
 from rentalytics.jobs.storage import read_dated, write_dated
 from rentalytics.plans import fleet, payments, weekly
 from rentalytics.plans.bookings import booking_facts
@@ -25,6 +23,23 @@ from rentalytics.sources.tables import Tables
 SOURCE_TABLES = ["reservations", "rental_vehicles", "reservation_short", "payment", "vehicles",
                  "vehicle_models", "charge", "chargevehicle", "business", "locations", "country"]
 
+# Columns the seven sections read; landing only these keeps free-text columns
+# (reservation notes run to thousands of characters) out of the weekly copy.
+SECTION_COLUMNS = {
+    "reservations": ["id", "reservation_id", "group_id", "reservation_status", "reservation_start_time",
+                     "reservation_end_time", "created_at", "deleted_at"],
+    "rental_vehicles": ["reservation_id", "vehicle_id", "pickup_station_id", "deleted_at"],
+    "reservation_short": ["reservation_id", "reservation_regist_type", "deleted_at"],
+    "payment": ["id", "reservation_id", "pg_tid", "reservation_count", "deleted_at"],
+    "vehicles": ["id", "vehicle_id", "model_id", "group_id", "station_id", "deleted_at"],
+    "vehicle_models": ["vehicle_model_id", "standard_model_id", "vehicle_model_name", "is_standard"],
+    "charge": ["id", "deleted_at"],
+    "chargevehicle": ["vehicle_id", "charge_id", "deleted_at"],
+    "business": ["id", "name", "country_id", "created_at", "deleted_at"],
+    "locations": ["id", "name", "business_id", "created_at", "deleted_at"],
+    "country": ["id", "country_name"],
+}
+
 
 def sections(cfg: ReportConfig):
     """``(position, section name, plan)`` in bundle order for the profile of ``cfg``."""
@@ -40,7 +55,8 @@ def sections(cfg: ReportConfig):
     ]
 
 
-def weekly_statistics_run(spark: SparkSession, source: Tables, root: str, cfg: ReportConfig) -> DataFrame:
+def weekly_statistics_run(spark: SparkSession, source: Tables, root: str, cfg: ReportConfig,
+                          parallelism: int = 4) -> DataFrame:
     """Run the bundle for ``cfg`` into ``root`` and return its manifest.
 
     Layout under ``root``: ``extracts/<table>/snapshot_date=...``,
@@ -48,21 +64,14 @@ def weekly_statistics_run(spark: SparkSession, source: Tables, root: str, cfg: R
     and ``manifest_<profile>/run_date=...``.
     """
     run_date = cfg.report_date
-    landed = land_tables(spark, source, SOURCE_TABLES, os.path.join(root, "extracts"), run_date)
+    landed = land_tables(spark, source, SOURCE_TABLES, os.path.join(root, "extracts"), run_date,
+                         columns=SECTION_COLUMNS, parallelism=parallelism)
     facts_path = os.path.join(root, "work", f"booking_facts_{cfg.profile}")
     write_dated(booking_facts(landed, cfg), facts_path, "run_date", run_date)
     landed.derived[("booking_facts", cfg)] = read_dated(spark, facts_path, "run_date", run_date).drop("run_date")
-    counts = []
-    for position, name, plan in sections(cfg):
-        path = os.path.join(root, name)
-        write_dated(plan(landed, cfg), path, "run_date", run_date)
-        counts.append(read_dated(spark, path, "run_date", run_date)
-                      .agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("section"), F.lit(position).cast("int").alias("position"),
-                              "row_count"))
-    manifest_path = os.path.join(root, f"manifest_{cfg.profile}")
-    write_dated(reduce(DataFrame.unionByName, counts), manifest_path, "run_date", run_date)
-    return read_dated(spark, manifest_path, "run_date", run_date).select("run_date", "section", "position", "row_count")
+
+    published = [(name, plan(landed, cfg)) for _, name, plan in sections(cfg)]
+    return write_report_bundle(spark, published, root, run_date, f"manifest_{cfg.profile}", parallelism)
 
 
 def read_section(spark: SparkSession, root: str, section: str, run_date) -> DataFrame:

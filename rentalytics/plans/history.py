@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentalytics.functions.durations import calendar_days, elapsed_days_inclusive, whole_hours, whole_minutes
+from rentalytics.operators.relational import latest_per_key
 
 STATE_COLUMNS = ["reservation_id", "id", "group_id", "reservation_status", "reservation_start_time",
                  "reservation_end_time", "created_at", "is_deleted", "revision_count"]
@@ -37,11 +38,9 @@ def current_state(reservations: DataFrame) -> DataFrame:
 
 def current_state_with_deleted_at(reservations: DataFrame) -> DataFrame:
     """Latest revision per booking with its ``deleted_at`` (for filters on liveness)."""
-    value = F.struct("id", "group_id", "reservation_status", "reservation_start_time",
-                     "reservation_end_time", "created_at", "deleted_at")
-    return (reservations.groupBy("reservation_id")
-            .agg(F.max_by(value, F.struct("created_at", "id")).alias("s"))
-            .select("reservation_id", "s.*"))
+    rows = reservations.select("reservation_id", "id", "group_id", "reservation_status", "reservation_start_time",
+                               "reservation_end_time", "created_at", "deleted_at")
+    return latest_per_key(rows, ["reservation_id"], [F.col("created_at"), F.col("id")])
 
 
 def reservation_status_path(reservations: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from rentalytics.config import ReportConfig
 from rentalytics.functions.periods import week_start
 from rentalytics.functions.text import ISSUE_KEY_PATTERN, iso_date_prefix, key_sequence, recode, report_date
 from rentalytics.operators.numbering import number_rows
+from rentalytics.operators.profile import profile_columns
 from rentalytics.operators.relational import safe_ratio
 
 REPORT_COLUMNS = ["row_no", "region", "type", "id", "description", "reporter", "status",
@@ -72,22 +73,8 @@ def _unnumbered_report(issues: DataFrame, cfg: ReportConfig) -> DataFrame:
 
 
 def issue_column_profile(issues: DataFrame, cfg: ReportConfig) -> DataFrame:
-    """count, unique, top and freq of every report column (``describe`` on text).
-
-    Values are counted per (column, value) first, so the per-column step only
-    sees distinct values and aggregates them map-side.
-    """
-    report = _unnumbered_report(issues, cfg)
-    long = report.unpivot([], PROFILED_COLUMNS, "column_name", "value")
-    per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    filled = F.col("value").isNotNull()
-    best = F.min(F.when(filled, F.struct((-F.col("n")).alias("neg_n"), F.col("value").alias("v"))))
-    return (per_value.groupBy("column_name")
-            .agg(F.coalesce(F.sum(F.when(filled, F.col("n"))), F.lit(0)).cast("long").alias("count"),
-                 F.count(F.when(filled, 1)).alias("unique"),
-                 best.alias("best"))
-            .select("column_name", "count", "unique", F.col("best.v").alias("top"),
-                    (-F.col("best.neg_n")).alias("freq")))
+    """count, unique, top and freq of every report column (``describe`` on text)."""
+    return profile_columns(_unnumbered_report(issues, cfg), PROFILED_COLUMNS)
 
 
 def unmapped_issue_values(issues: DataFrame, cfg: ReportConfig) -> DataFrame:
