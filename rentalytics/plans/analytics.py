@@ -183,14 +183,14 @@ def double_booked_vehicles(t: Tables, cfg: ReportConfig) -> DataFrame:
             .join(current, "reservation_id", "inner")
             .withColumn("bucket", F.explode(F.sequence(week_start(start), week_start(end),
                                                        F.expr("INTERVAL 7 DAYS")))))
-    a = held.select(*[F.col(c).alias(f"a_{c}") for c in held.columns])
-    b = held.select(*[F.col(c).alias(f"b_{c}") for c in held.columns])
-    overlap_start = F.greatest(F.col("a_reservation_start_time"), F.col("b_reservation_start_time"))
-    overlap_end = F.least(F.col("a_reservation_end_time"), F.col("b_reservation_end_time"))
-    pairs = a.join(b, (F.col("a_vehicle_id") == F.col("b_vehicle_id")) & (F.col("a_bucket") == F.col("b_bucket"))
-                   & (F.col("a_reservation_id") < F.col("b_reservation_id")), "inner")
-    return (pairs.filter((overlap_start <= overlap_end) & (week_start(overlap_start) == F.col("a_bucket")))
-            .select(F.col("a_vehicle_id").alias("vehicle_id"),
-                    F.col("a_reservation_id").alias("first_reservation_id"),
-                    F.col("b_reservation_id").alias("second_reservation_id"),
+    a, b = held.alias("a"), held.alias("b")
+    overlap_start = F.greatest(F.col("a.reservation_start_time"), F.col("b.reservation_start_time"))
+    overlap_end = F.least(F.col("a.reservation_end_time"), F.col("b.reservation_end_time"))
+    # Both sides are the same plan, so the shuffle on (vehicle, bucket) is computed once and reused.
+    pairs = a.join(b, (F.col("a.vehicle_id") == F.col("b.vehicle_id")) & (F.col("a.bucket") == F.col("b.bucket"))
+                   & (F.col("a.reservation_id") < F.col("b.reservation_id")), "inner")
+    return (pairs.filter((overlap_start <= overlap_end) & (week_start(overlap_start) == F.col("a.bucket")))
+            .select(F.col("a.vehicle_id").alias("vehicle_id"),
+                    F.col("a.reservation_id").alias("first_reservation_id"),
+                    F.col("b.reservation_id").alias("second_reservation_id"),
                     overlap_start.alias("overlap_start"), overlap_end.alias("overlap_end")))

@@ -20,9 +20,16 @@ def payment_labels(t: Tables) -> DataFrame:
 
 
 def latest_payment_label(t: Tables) -> DataFrame:
-    """Label of each booking's payment with the greatest id (ids are unique)."""
+    """Label of each booking's payment with the greatest id (ids are unique).
+
+    The label is carried as a 0/1 flag through the aggregate so that it stays
+    a fixed-width hash aggregate.
+    """
+    online = (F.col("on_off") == "Online").cast("int")
     return (payment_labels(t).groupBy("reservation_id")
-            .agg(F.max_by("on_off", "id").alias("on_off"), F.max("id").alias("payment_id")))
+            .agg(F.max_by(online, F.col("id")).alias("_online"), F.max("id").alias("payment_id"))
+            .select("reservation_id", "payment_id",
+                    F.when(F.col("_online") == 1, F.lit("Online")).otherwise(F.lit("Offline")).alias("on_off")))
 
 
 def week_bookings(t: Tables, cfg: ReportConfig) -> DataFrame:
