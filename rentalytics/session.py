@@ -7,12 +7,16 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings the plans rely on: zone-less UTC time, AQE for runtime join
-# strategy, partition coalescing and skew splitting.
+# strategy, partition coalescing to the advisory size and skew splitting, and
+# a RocksDB state store so streaming state can outgrow executor heap.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
