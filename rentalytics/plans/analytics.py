@@ -194,3 +194,41 @@ def double_booked_vehicles(t: Tables, cfg: ReportConfig) -> DataFrame:
                     F.col("a.reservation_id").alias("first_reservation_id"),
                     F.col("b.reservation_id").alias("second_reservation_id"),
                     overlap_start.alias("overlap_start"), overlap_end.alias("overlap_end")))
+
+
+def bookings_by_country(t: Tables, cfg: ReportConfig) -> DataFrame:
+    """Bookable rows per country of the booking's dealer group: first booked in the week, and cumulative.
+
+    Rows are counted per dealer group first, then the small group-to-country
+    map is joined; a booking without a known group or country counts under a
+    null country.
+    """
+    week = previous_week(cfg.as_of)
+    per_group = (booking_facts(t, cfg).groupBy("group_id")
+                 .agg(F.count(F.when(_between(F.col("reservated_at"), week), 1)).alias("week_count"),
+                      F.count(F.lit(1)).alias("total_count")))
+    return (per_group.join(_country_of_group(t), "group_id", "left")
+            .groupBy("country_name")
+            .agg(F.sum("week_count").cast("long").alias("week_count"),
+                 F.sum("total_count").cast("long").alias("total_count")))
+
+
+def monthly_reserved_minutes_by_model(t: Tables, cfg: ReportConfig) -> DataFrame:
+    """Reserved vehicle-minutes of the previous month per standard model.
+
+    Each counted revision (as in the monthly reserved minutes) lends its
+    clipped minutes to every vehicle of its booking's live assignments, and
+    each vehicle to every standard model it resolves to; minutes are summed
+    per booking first, so revisions and assignments meet once per booking.
+    """
+    from rentalytics.plans.monthly import monthly_reserved_rows
+
+    per_booking = (monthly_reserved_rows(t, cfg).groupBy("reservation_id")
+                   .agg(F.sum("minutes").cast("long").alias("minutes")))
+    models = vehicle_models_of(t).distinct()
+    booking_models = (live(t.rental_vehicles).select("reservation_id", "vehicle_id")
+                      .join(models, "vehicle_id", "inner"))
+    return (booking_models.join(per_booking, "reservation_id", "inner")
+            .groupBy("model_name")
+            .agg(F.sum("minutes").cast("long").alias("reserved_minutes"),
+                 F.count_distinct("reservation_id").alias("bookings")))

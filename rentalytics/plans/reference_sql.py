@@ -791,3 +791,25 @@ FROM (""" + PAYMENT_LABELS_SQL + """) p GROUP BY reservation_id
 """
 
 STREAMING_RESERVATION_INGEST_SQL = "SELECT DISTINCT * FROM reservations"
+
+
+BOOKINGS_BY_COUNTRY_SQL = """
+SELECT g.country_name,
+       count(*) FILTER (WHERE f.reservated_at BETWEEN {week_start} AND {week_end}) AS week_count,
+       count(*) AS total_count
+FROM (""" + BOOKING_FACTS_ROWS + """) f LEFT JOIN (""" + _GROUP_COUNTRY + """) g ON g.group_id = f.group_id
+GROUP BY g.country_name
+"""
+
+MONTHLY_RESERVED_MINUTES_BY_MODEL_SQL = """
+WITH pb AS (SELECT reservation_id, sum(minutes) AS minutes FROM (""" + MONTHLY_RESERVED_ROWS + """) r
+            GROUP BY reservation_id),
+vm AS (SELECT DISTINCT v.vehicle_id, m.model_name FROM (SELECT DISTINCT vehicle_id, model_id FROM vehicles) v
+       JOIN (""" + _STANDARD + """) m ON m.model_id = v.model_id)
+SELECT vm.model_name, CAST(sum(pb.minutes) AS BIGINT) AS reserved_minutes,
+       count(DISTINCT rv.reservation_id) AS bookings
+FROM rental_vehicles rv JOIN vm ON vm.vehicle_id = rv.vehicle_id
+JOIN pb ON pb.reservation_id = rv.reservation_id
+WHERE rv.deleted_at IS NULL
+GROUP BY vm.model_name
+"""

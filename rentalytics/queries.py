@@ -386,3 +386,11 @@ def approx_rental_duration_quantiles(spark: SparkSession, root: str) -> DataFram
 
 def approx_top_rented_vehicles(spark: SparkSession, root: str) -> DataFrame:
     return _approximate.approx_top_rented_vehicles(_t(spark, root), DEFAULT)
+
+
+def bookings_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return _analytics.bookings_by_country(_t(spark, root), DEFAULT)
+
+
+def monthly_reserved_minutes_by_model(spark: SparkSession, root: str) -> DataFrame:
+    return _analytics.monthly_reserved_minutes_by_model(_t(spark, root), DEFAULT)

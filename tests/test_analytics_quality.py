@@ -32,6 +32,8 @@ CASES = [
     (q.join_stage_audit, ref.JOIN_STAGE_AUDIT_SQL),
     (q.reservation_state_history, ref.RESERVATION_STATE_HISTORY_SQL),
     (q.reservation_current_state, ref.CURRENT_STATE_SQL),
+    (q.bookings_by_country, ref.BOOKINGS_BY_COUNTRY_SQL),
+    (q.monthly_reserved_minutes_by_model, ref.MONTHLY_RESERVED_MINUTES_BY_MODEL_SQL),
 ]
 
 
@@ -78,3 +80,9 @@ def test_double_booking_spanning_weeks(spark):
     got = rows_of_spark(analytics.double_booked_vehicles(t, ReportConfig()))
     assert got == sorted([(7, 1, 2, T(2021, 4, 30), T(2021, 4, 30)),
                           (7, 2, 3, T(2021, 4, 30, 0, 0, 1), T(2021, 5, 2))], key=repr)
+
+
+def test_country_split_sums_to_model_counts(spark, sf001):
+    by_country = q.bookings_by_country(spark, sf001).collect()
+    facts = q.booking_facts(spark, sf001)
+    assert sum(r.total_count for r in by_country) == facts.count()
