@@ -496,8 +496,8 @@ GROUP BY grid.country_name, grid.month
 
 RESERVATION_STATUS_PATH_SQL = """
 SELECT reservation_id, count(DISTINCT id) AS revisions,
-       arg_min(reservation_status, (created_at, id)) AS first_status,
-       arg_max(reservation_status, (created_at, id)) AS last_status,
+       arg_min_null(reservation_status, (created_at, id)) AS first_status,
+       arg_max_null(reservation_status, (created_at, id)) AS last_status,
        min(created_at) AS first_created_at, max(created_at) AS last_created_at,
        coalesce(bool_or(reservation_status = 'INUSE'), false) AS was_in_use
 FROM reservations GROUP BY reservation_id
@@ -580,7 +580,7 @@ GROUP BY 1, 2
 """
 
 CANCELLATION_RATE_BY_MODEL_SQL = """
-WITH cs AS (SELECT reservation_id, arg_max(reservation_status, (created_at, id)) AS status
+WITH cs AS (SELECT reservation_id, arg_max_null(reservation_status, (created_at, id)) AS status
             FROM reservations GROUP BY reservation_id),
 bm AS (SELECT DISTINCT rv.reservation_id, m.model_name
        FROM rental_vehicles rv JOIN (SELECT DISTINCT vehicle_id, model_id FROM vehicles) v ON v.vehicle_id = rv.vehicle_id
@@ -592,7 +592,7 @@ FROM bm JOIN cs ON cs.reservation_id = bm.reservation_id GROUP BY model_name
 """
 
 BOOKING_LEAD_TIME_BUCKETS_SQL = """
-WITH cs AS (SELECT reservation_id, arg_max(reservation_start_time, (created_at, id)) AS start_time
+WITH cs AS (SELECT reservation_id, arg_max_null(reservation_start_time, (created_at, id)) AS start_time
             FROM reservations GROUP BY reservation_id),
 l AS (SELECT date_sub('hour', fb.reservated_at, cs.start_time) AS lead
       FROM (""" + FIRST_BOOKED_SQL + """) fb LEFT JOIN cs ON cs.reservation_id = fb.reservation_id)

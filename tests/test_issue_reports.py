@@ -7,7 +7,7 @@ import pytest
 from rentalytics import queries as q
 from rentalytics.config import ReportConfig
 from rentalytics.plans import issues as iss
-from rentalytics.plans import reference_sql as ref
+from rentalytics.plans import report_sql as ref
 from rentalytics.sources.tables import SCHEMAS
 from tests.conftest import assert_same
 

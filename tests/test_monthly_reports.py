@@ -8,7 +8,7 @@ from rentalytics import queries as q
 from rentalytics.config import ReportConfig
 from rentalytics.functions.periods import previous_month
 from rentalytics.plans import history, monthly
-from rentalytics.plans import reference_sql as ref
+from rentalytics.plans import report_sql as ref
 from rentalytics.sources.tables import SCHEMAS, Tables
 from tests.conftest import assert_same
 

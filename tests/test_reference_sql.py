@@ -3,7 +3,7 @@
 import pytest
 
 from rentalytics import queries as q
-from rentalytics.plans import reference_sql as ref
+from rentalytics.plans import report_sql as ref
 from tests.conftest import assert_same
 
 CASES = [

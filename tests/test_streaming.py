@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rentalytics import queries as q
 from rentalytics.config import ReportConfig
 from rentalytics.jobs.revisions import RevisionStore
-from rentalytics.plans import reference_sql as ref
+from rentalytics.plans import report_sql as ref
 from rentalytics.sources.tables import SCHEMAS, Tables
 from rentalytics.streaming import jobs, sources
 from tests.conftest import assert_same, rows_of_spark
