@@ -1,4 +1,4 @@
-"""Each report against DuckDB SQL that states what it returns, at sf0.01."""
+"""Booking relation, weekly sections, fleet and payment reports against DuckDB SQL, at sf0.01."""
 
 import pytest
 
