@@ -524,7 +524,7 @@ WHERE reservation_start_time IS NOT NULL AND reservation_end_time IS NOT NULL
 LATE_SYNCED_REVISIONS_SQL = """
 SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, count(*) AS rows,
        count(*) FILTER (WHERE synced_at > created_at + INTERVAL 24 HOUR) AS late_rows,
-       max(date_sub('hour', created_at, synced_at)) AS max_lag_hours
+       CAST(floor(max(epoch_us(synced_at) - epoch_us(created_at)) / 3600000000) AS BIGINT) AS max_lag_hours
 FROM (SELECT DISTINCT * FROM reservations) r GROUP BY 1
 """
 
