@@ -49,9 +49,14 @@ def date_lit(value: date) -> Column:
 
 
 def week_start(col: Column) -> Column:
-    """Monday of the Monday-Sunday week containing a date or timestamp."""
-    return F.to_date(F.date_trunc("week", col))
+    """Monday of the Monday-Sunday week containing a date or zone-less timestamp.
+
+    Pure date arithmetic, so the result never depends on the session time zone.
+    """
+    d = F.to_date(col)
+    return F.date_sub(d, (F.dayofweek(d) + 5) % 7)
 
 
 def month_start(col: Column) -> Column:
-    return F.to_date(F.date_trunc("month", col))
+    """First day of the calendar month of a date or zone-less timestamp."""
+    return F.trunc(F.to_date(col), "month")

@@ -23,8 +23,7 @@ def key_sequence(key: Column) -> Column:
 def iso_date_prefix(text: Column) -> Column:
     """First ten characters read strictly as ``yyyy-MM-dd``; null if unreadable."""
     head = F.substring(text, 1, 10)
-    parsed = F.try_to_timestamp(head, F.lit("yyyy-MM-dd"))
-    return F.when(head.rlike(_ISO_DATE_PATTERN), F.to_date(parsed))
+    return F.when(head.rlike(_ISO_DATE_PATTERN), F.try_to_date(head, "yyyy-MM-dd"))
 
 
 def report_date(d: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentalytics.functions.durations import calendar_days, elapsed_days_inclusive, whole_minutes
+from rentalytics.functions.periods import month_start
 from rentalytics.operators.relational import latest_per_key
 
 STATE_COLUMNS = ["reservation_id", "id", "group_id", "reservation_status", "reservation_start_time",
@@ -88,7 +89,7 @@ def late_synced_revisions(reservations: DataFrame) -> DataFrame:
     rows = reservations.dropDuplicates(["id"])
     lag_us = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("synced_at"))
     late = F.col("synced_at") > F.col("created_at") + F.expr("INTERVAL 24 HOURS")
-    return (rows.groupBy(F.to_date(F.date_trunc("month", "created_at")).alias("month"))
+    return (rows.groupBy(month_start(F.col("created_at")).alias("month"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count(F.when(late, 1)).alias("late_rows"),
                  F.floor(F.max(lag_us) / F.lit(3_600_000_000)).cast("long").alias("max_lag_hours")))

@@ -122,3 +122,16 @@ def test_issue_backlog_sums_to_issue_rows(spark, sf001):
 def test_streaming_weekly_bookings_sum_to_first_booked(spark, sf0001):
     weekly = sum(r.bookings for r in q.streaming_weekly_first_bookings(spark, sf0001).collect())
     assert weekly == q.streaming_first_booked(spark, sf0001).count()
+
+
+@pytest.mark.parametrize("fn", [q.weekly_bookings_trend, q.issue_weekly_flow, q.fleet_growth_by_month,
+                                q.issue_status_report, q.daily_active_rentals, q.weekly_reserved_days],
+                         ids=lambda f: f.__name__)
+def test_results_do_not_depend_on_session_time_zone(spark, sf001, fn):
+    utc = sorted(tuple(r) for r in fn(spark, sf001).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/Santiago")
+    try:
+        other = sorted(tuple(r) for r in fn(spark, sf001).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other
