@@ -128,10 +128,10 @@ def test_streaming_weekly_bookings_sum_to_first_booked(spark, sf0001):
                                 q.issue_status_report, q.daily_active_rentals, q.weekly_reserved_days],
                          ids=lambda f: f.__name__)
 def test_results_do_not_depend_on_session_time_zone(spark, sf001, fn):
-    utc = sorted(tuple(r) for r in fn(spark, sf001).collect())
+    utc = sorted((tuple(r) for r in fn(spark, sf001).collect()), key=repr)
     spark.conf.set("spark.sql.session.timeZone", "America/Santiago")
     try:
-        other = sorted(tuple(r) for r in fn(spark, sf001).collect())
+        other = sorted((tuple(r) for r in fn(spark, sf001).collect()), key=repr)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc == other
