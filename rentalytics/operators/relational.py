@@ -37,11 +37,6 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataF
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in value_cols])
 
 
-def count_rows(df: DataFrame, name: str) -> DataFrame:
-    """One-row count, 0 for empty input."""
-    return df.agg(F.count(F.lit(1)).alias(name))
-
-
 def sum_or_zero(col: Column, name: str) -> Column:
     return F.coalesce(F.sum(col), F.lit(0)).cast("long").alias(name)
 

@@ -18,7 +18,7 @@ from rentalytics.operators.relational import live, safe_ratio
 from rentalytics.plans.bookings import booking_facts, first_booked, vehicle_models_of
 from rentalytics.plans.fleet import fleet_relation
 from rentalytics.plans.history import current_state_with_deleted_at
-from rentalytics.plans.monthly import _country_of_group
+from rentalytics.plans.monthly import country_of_group
 from rentalytics.plans.payments import payment_channel_detail
 from rentalytics.plans.weekly import regist_type_rows, reserved_day_rows
 from rentalytics.sources.tables import Tables
@@ -91,7 +91,7 @@ def station_booking_top10(t: Tables, cfg: ReportConfig, k: int = 10) -> DataFram
 def regist_type_by_country(t: Tables, cfg: ReportConfig) -> DataFrame:
     per_group = (regist_type_rows(t, cfg).groupBy("group_id", "regist_type")
                  .agg(F.count(F.lit(1)).alias("rows")))
-    return (per_group.join(_country_of_group(t), "group_id", "left")
+    return (per_group.join(country_of_group(t), "group_id", "left")
             .groupBy("country_name", "regist_type").agg(F.sum("rows").cast("long").alias("rows")))
 
 
@@ -157,7 +157,7 @@ def one_way_rental_share(t: Tables, cfg: ReportConfig) -> DataFrame:
 
 def payment_channel_share_by_country(t: Tables, cfg: ReportConfig) -> DataFrame:
     detail = payment_channel_detail(t, cfg, with_group=True)
-    return (detail.join(_country_of_group(t), "group_id", "left")
+    return (detail.join(country_of_group(t), "group_id", "left")
             .groupBy("country_name")
             .agg(F.count(F.lit(1)).alias("bookings"),
                  F.count(F.when(F.col("on_off") == "Online", 1)).alias("online"))
@@ -207,7 +207,7 @@ def bookings_by_country(t: Tables, cfg: ReportConfig) -> DataFrame:
     per_group = (booking_facts(t, cfg).groupBy("group_id")
                  .agg(F.count(F.when(_between(F.col("reservated_at"), week), 1)).alias("week_count"),
                       F.count(F.lit(1)).alias("total_count")))
-    return (per_group.join(_country_of_group(t), "group_id", "left")
+    return (per_group.join(country_of_group(t), "group_id", "left")
             .groupBy("country_name")
             .agg(F.sum("week_count").cast("long").alias("week_count"),
                  F.sum("total_count").cast("long").alias("total_count")))

@@ -18,7 +18,7 @@ from rentalytics.functions.durations import calendar_days
 from rentalytics.functions.periods import week_start
 from rentalytics.operators.relational import live
 from rentalytics.plans.bookings import booking_facts
-from rentalytics.plans.monthly import _country_of_group
+from rentalytics.plans.monthly import country_of_group
 from rentalytics.sources.tables import Tables
 
 # HLL sketch size: 2^14 registers, about 0.8% relative standard error.
@@ -30,7 +30,7 @@ QUANTILE_ACCURACY = 10000
 def approx_distinct_vehicles_by_country(t: Tables, cfg: ReportConfig) -> DataFrame:
     per_group = (live(t.vehicles).groupBy("group_id")
                  .agg(F.hll_sketch_agg("vehicle_id", HLL_LG_K).alias("sketch")))
-    return (per_group.join(_country_of_group(t), "group_id", "left")
+    return (per_group.join(country_of_group(t), "group_id", "left")
             .groupBy("country_name")
             .agg(F.hll_union_agg("sketch", True).alias("sketch"))
             .select("country_name", F.hll_sketch_estimate("sketch").cast("double").alias("approx_vehicles")))

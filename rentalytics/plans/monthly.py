@@ -100,7 +100,7 @@ def monthly_fleet_utilisation(t: Tables, cfg: ReportConfig) -> DataFrame:
                          safe_ratio(F.col("reserved_minutes"), F.col("available_minutes")).alias("utilisation"))
 
 
-def _country_of_group(t: Tables) -> DataFrame:
+def country_of_group(t: Tables) -> DataFrame:
     """``group_id -> country_name`` over all dealer groups, deleted ones included."""
     country = t.country.select(F.col("id").alias("country_id"), "country_name")
     return (t.business.select(F.col("id").alias("group_id"), "country_id")
@@ -114,7 +114,7 @@ def monthly_utilisation_by_country(t: Tables, cfg: ReportConfig) -> DataFrame:
     reserved = (monthly_reserved_rows(t, cfg).groupBy("group_id")
                 .agg(F.sum("minutes").cast("long").alias("rm")).withColumn("am", zero))
     per_group = avail.unionByName(reserved)
-    return (per_group.join(_country_of_group(t), "group_id", "left")
+    return (per_group.join(country_of_group(t), "group_id", "left")
             .groupBy("country_name")
             .agg(F.sum("am").cast("long").alias("available_minutes"),
                  F.sum("rm").cast("long").alias("reserved_minutes"))
@@ -168,7 +168,7 @@ def fleet_growth_by_month(t: Tables, cfg: ReportConfig) -> DataFrame:
     month and -1 at the month its deletion takes effect, so the per-country
     month grid only carries sums.
     """
-    veh = t.vehicles.join(_country_of_group(t), "group_id", "left")
+    veh = t.vehicles.join(country_of_group(t), "group_id", "left")
     created = month_start(F.col("created_at"))
     # A deletion in the month's final fractional second still leaves the row live at that month's end.
     deleted = month_start(F.col("deleted_at") + F.expr("INTERVAL 999999 MICROSECONDS"))

@@ -6,7 +6,7 @@ import pytest
 
 from rentalytics import queries as q
 from rentalytics.config import ReportConfig
-from rentalytics.plans import analytics, quality
+from rentalytics.plans import analytics
 from rentalytics.plans import report_sql as ref
 from rentalytics.sources.tables import SCHEMAS, Tables
 from tests.conftest import assert_same, rows_of_spark

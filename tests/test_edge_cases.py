@@ -5,11 +5,10 @@ The reported week is 2021-10-04 00:00:00 to 2021-10-10 23:59:59 (as of 2021-10-1
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from rentalytics.config import ReportConfig
 from rentalytics.plans import bookings, fleet, monthly, payments, weekly
-from tests.builders import T, booking_world, frame, revision
+from tests.builders import T, booking_world, revision
 
 CFG = ReportConfig(as_of=dt.date(2021, 10, 11))
 REGIONAL = CFG.with_profile("regional")

@@ -1,6 +1,5 @@
 """Issue-tracker report and summaries against DuckDB SQL, plus hand-built cases."""
 
-import datetime as dt
 
 import pytest
 
