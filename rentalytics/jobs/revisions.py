@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentalytics.jobs.storage import DEFAULT_BUCKETS, bucket_of, replace_buckets, table_exists
+from rentalytics.jobs.storage import DEFAULT_BUCKETS, Buckets, as_buckets, bucket_of, replace_buckets, table_exists
 from rentalytics.plans.history import STATE_COLUMNS, current_state, reservation_state_history
 from rentalytics.session import checkpoint_dir
 from rentalytics.sources.tables import SCHEMAS
@@ -25,10 +25,10 @@ from rentalytics.sources.tables import SCHEMAS
 class RevisionStore:
     """Revision log, current state and state history of bookings under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, buckets: Buckets | int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root
-        self.buckets = buckets
+        self.buckets = as_buckets(buckets)
         self.log_path = os.path.join(root, "revisions")
         self.state_path = os.path.join(root, "current_state")
         self.history_path = os.path.join(root, "state_history")
@@ -50,7 +50,7 @@ class RevisionStore:
         cols = [f.name for f in SCHEMAS["reservations"].fields]
         incoming = (batch.select(*cols).dropDuplicates(["id"])
                     .withColumn("bucket", bucket_of(F.col("reservation_id"), self.buckets)))
-        # The touched buckets are at most ``buckets`` small integers.
+        # The touched bucket numbers: one small integer per bucket the batch reaches.
         touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
         if touched:
             merged = incoming

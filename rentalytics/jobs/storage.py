@@ -2,14 +2,18 @@
 
 * Dated tables: each run writes its rows under a ``run_date``-style partition
   with dynamic partition overwrite, so a rerun replaces only its own date.
-* Keyed tables: rows are spread over ``bucket = pmod(xxhash64(key), B)``
-  partitions; a merge rewrites only the buckets its batch touches.
+* Keyed tables: rows are spread over ``bucket`` partitions of their key; a
+  merge rewrites only the buckets its batch touches.  Hash buckets spread any
+  key evenly; range buckets (consecutive blocks of ``width`` key values) keep
+  an append-mostly feed, where new rows carry new keys, inside the newest few
+  buckets, so a batch rewrites little besides the buckets it appends to.
 """
 
 from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,8 +48,30 @@ def read_dated(spark: SparkSession, path: str, column: str, value: date) -> Data
     return spark.read.parquet(path).filter(F.col(column) == F.lit(value.isoformat()).cast("date"))
 
 
-def bucket_of(key: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+@dataclass(frozen=True)
+class Buckets:
+    """How a keyed table is split into ``bucket`` partitions.
+
+    ``count`` hash buckets by default; with ``width`` set, range buckets of
+    ``width`` consecutive integer keys (the bucket count then grows with the
+    key range, and the number a batch touches with the key spread it covers).
+    """
+
+    count: int = DEFAULT_BUCKETS
+    width: int | None = None
+
+    def of(self, key: Column) -> Column:
+        if self.width:
+            return F.floor(key / F.lit(self.width)).cast("long")
+        return F.pmod(F.xxhash64(key), F.lit(self.count)).cast("long")
+
+
+def as_buckets(spec) -> Buckets:
+    return spec if isinstance(spec, Buckets) else Buckets(count=int(spec))
+
+
+def bucket_of(key: Column, buckets=DEFAULT_BUCKETS) -> Column:
+    return as_buckets(buckets).of(key)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rentalytics.config import ReportConfig
 from rentalytics.functions.periods import ts_lit, week_start
 from rentalytics.jobs.revisions import RevisionStore
-from rentalytics.jobs.storage import DEFAULT_BUCKETS, bucket_of, replace_buckets, table_exists
+from rentalytics.jobs.storage import DEFAULT_BUCKETS, Buckets, bucket_of, replace_buckets, table_exists
 from rentalytics.plans.quality import reservation_rule_checks
 from rentalytics.session import checkpoint_dir
 
@@ -32,7 +32,7 @@ def _start(df: DataFrame, fn, checkpoint: str, output_mode: str = "append", once
     return writer.start()
 
 
-def _upsert(spark: SparkSession, updates: DataFrame, path: str, key: str, buckets: int) -> DataFrame | None:
+def _upsert(spark: SparkSession, updates: DataFrame, path: str, key: str, buckets) -> DataFrame | None:
     """Replace the rows of ``updates``' keys in a bucketed table; returns the rewritten buckets."""
     updates = updates.withColumn("bucket", bucket_of(F.col(key), buckets))
     touched = [r.bucket for r in updates.select("bucket").distinct().collect()]
@@ -60,7 +60,7 @@ def start_revision_ingest(stream: DataFrame, root: str, once: bool = True) -> St
     return _start(stream, land, os.path.join(root, "_checkpoint_ingest"), once=once)
 
 
-def start_first_booked(stream: DataFrame, root: str, cfg: ReportConfig, buckets: int = DEFAULT_BUCKETS,
+def start_first_booked(stream: DataFrame, root: str, cfg: ReportConfig, buckets: Buckets | int = DEFAULT_BUCKETS,
                        once: bool = True) -> StreamingQuery:
     """Keep first-booked times and bookings per week of first booking current.
 
@@ -95,7 +95,7 @@ def weekly_first_bookings_table(spark: SparkSession, root: str) -> DataFrame:
             .groupBy("week_start").agg(F.sum("bookings").cast("long").alias("bookings")))
 
 
-def start_payment_channel_latest(stream: DataFrame, root: str, buckets: int = DEFAULT_BUCKETS,
+def start_payment_channel_latest(stream: DataFrame, root: str, buckets: Buckets | int = DEFAULT_BUCKETS,
                                  once: bool = True) -> StreamingQuery:
     """Keep the channel of each booking's latest live first or second payment."""
     spark = stream.sparkSession
@@ -119,7 +119,7 @@ def payment_channel_latest_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def start_reservation_quarantine(stream: DataFrame, business: DataFrame, root: str,
-                                 buckets: int = DEFAULT_BUCKETS, once: bool = True) -> StreamingQuery:
+                                 buckets: Buckets | int = DEFAULT_BUCKETS, once: bool = True) -> StreamingQuery:
     """Validate revisions as they arrive into ``validated`` and ``quarantine`` sinks.
 
     A ``seen`` table keeps, per id and batch, the copies that batch brought;

@@ -111,3 +111,15 @@ def test_issue_export_keeps_multiline_quotes(spark):
     assert len(rows) == 1
     assert rows[0].summary == 'Say "hi"\nthen, leave'
     assert rows[0].issue_key == "TASK-1"
+
+
+def test_revision_store_with_range_buckets(spark, sf0001):
+    from rentalytics.jobs.storage import Buckets
+
+    res = Tables(spark, sf0001).reservations
+    store = revisions.merge_by_sync_year(
+        spark, res, revisions.RevisionStore(spark, tempfile.mkdtemp(), Buckets(width=500)))
+    assert rows_of_spark(store.current_state()) == rows_of_spark(history.current_state(res))
+    buckets = spark.read.parquet(store.state_path).select("bucket").distinct().count()
+    max_id = res.agg(F.max("reservation_id")).collect()[0][0]
+    assert buckets <= max_id // 500 + 1
