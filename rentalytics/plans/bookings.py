@@ -3,8 +3,9 @@
 A bookable row is a live reservation revision with a booking status, whose
 booking was first made between the cutover and the end of the reported week,
 joined to its vehicle assignment, pickup site, standard model and live rate
-plan.  Like the spreadsheets it replaces, the relation keeps join fan-out:
-a booking whose vehicle has two plans gives two rows ("rows" count mode).
+plan.  The relation keeps join fan-out on purpose: a booking whose vehicle
+has two plans gives two rows, and the weekly counts count rows ("rows" count
+mode); ``count_mode="distinct"`` reports count bookings instead.
 
 Plan shape: the dimension side (vehicle -> model -> plan) is built at fleet
 scale and joined once to the assignments; reservations are shuffled once by
