@@ -167,11 +167,13 @@ def payment_channel_share_by_country(t: Tables, cfg: ReportConfig) -> DataFrame:
 def double_booked_vehicles(t: Tables, cfg: ReportConfig) -> DataFrame:
     """Pairs of current bookings holding one vehicle over overlapping times.
 
-    An interval join bucketed by week: each booking is listed under every
-    Monday-Sunday week it touches, candidates are bookings sharing a vehicle
-    and a week, and a pair is kept only in the week where its overlap starts,
-    so it is reported once.  Work grows with bookings per vehicle-week, never
-    with all pairs of a vehicle's bookings.
+    Two intervals overlap exactly when the later-starting one starts inside the
+    other.  So every booking probes the days it spans, every booking is listed
+    once under the day it starts, and the equi-join on (vehicle, day) pairs a
+    booking only with bookings that start on one of its days; the start test
+    then keeps each overlapping pair once.  Candidates beyond the result are
+    only bookings starting on a booking's first or last day outside its hours,
+    never all pairs of a vehicle's bookings.
     """
     state = current_state_with_deleted_at(t.reservations)
     start, end = F.col("reservation_start_time"), F.col("reservation_end_time")
@@ -180,20 +182,25 @@ def double_booked_vehicles(t: Tables, cfg: ReportConfig) -> DataFrame:
                             & start.isNotNull() & end.isNotNull() & (end >= start))
                .select("reservation_id", "reservation_start_time", "reservation_end_time"))
     held = (live(t.rental_vehicles).select("reservation_id", "vehicle_id").distinct()
-            .join(current, "reservation_id", "inner")
-            .withColumn("bucket", F.explode(F.sequence(week_start(start), week_start(end),
-                                                       F.expr("INTERVAL 7 DAYS")))))
-    a, b = held.alias("a"), held.alias("b")
-    overlap_start = F.greatest(F.col("a.reservation_start_time"), F.col("b.reservation_start_time"))
-    overlap_end = F.least(F.col("a.reservation_end_time"), F.col("b.reservation_end_time"))
-    # Both sides are the same plan, so the shuffle on (vehicle, bucket) is computed once and reused.
-    pairs = a.join(b, (F.col("a.vehicle_id") == F.col("b.vehicle_id")) & (F.col("a.bucket") == F.col("b.bucket"))
-                   & (F.col("a.reservation_id") < F.col("b.reservation_id")), "inner")
-    return (pairs.filter((overlap_start <= overlap_end) & (week_start(overlap_start) == F.col("a.bucket")))
-            .select(F.col("a.vehicle_id").alias("vehicle_id"),
-                    F.col("a.reservation_id").alias("first_reservation_id"),
-                    F.col("b.reservation_id").alias("second_reservation_id"),
-                    overlap_start.alias("overlap_start"), overlap_end.alias("overlap_end")))
+            .join(current, "reservation_id", "inner"))
+    probes = held.select(
+        F.col("vehicle_id"), F.explode(F.sequence(F.to_date(start), F.to_date(end))).alias("day"),
+        F.col("reservation_id").alias("b_id"), F.col("reservation_start_time").alias("b_start"),
+        F.col("reservation_end_time").alias("b_end"))
+    starts = held.select(
+        F.col("vehicle_id"), F.to_date(start).alias("day"),
+        F.col("reservation_id").alias("a_id"), F.col("reservation_start_time").alias("a_start"),
+        F.col("reservation_end_time").alias("a_end"))
+    a_start, b_start = F.col("a_start"), F.col("b_start")
+    later_start = (a_start > b_start) | ((a_start == b_start) & (F.col("a_id") > F.col("b_id")))
+    pairs = (probes.join(starts, ["vehicle_id", "day"], "inner")
+             .filter(later_start & (a_start <= F.col("b_end"))))
+    return pairs.select(
+        "vehicle_id",
+        F.least("a_id", "b_id").alias("first_reservation_id"),
+        F.greatest("a_id", "b_id").alias("second_reservation_id"),
+        a_start.alias("overlap_start"),
+        F.least("a_end", "b_end").alias("overlap_end"))
 
 
 def bookings_by_country(t: Tables, cfg: ReportConfig) -> DataFrame:

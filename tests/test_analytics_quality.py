@@ -86,3 +86,20 @@ def test_country_split_sums_to_model_counts(spark, sf001):
     by_country = q.bookings_by_country(spark, sf001).collect()
     facts = q.booking_facts(spark, sf001)
     assert sum(r.total_count for r in by_country) == facts.count()
+
+
+def test_double_booking_equal_starts_reported_once(spark):
+    T = dt.datetime
+    res = _frame(spark, "reservations", [
+        dict(id=i, reservation_id=i, reservation_status="CONFIRMED", created_at=T(2021, 1, 1),
+             reservation_start_time=T(2021, 3, 1, 10), reservation_end_time=T(2021, 3, 1, 10 + i))
+        for i in (1, 2, 3)] + [
+        dict(id=4, reservation_id=4, reservation_status="INUSE", created_at=T(2021, 1, 1),
+             reservation_start_time=T(2021, 3, 1, 20), reservation_end_time=T(2021, 3, 2, 1))])
+    rv = _frame(spark, "rental_vehicles", [
+        dict(id=i, reservation_id=i, vehicle_id=9, created_at=T(2021, 1, 1)) for i in (1, 2, 3, 4)]
+        + [dict(id=5, reservation_id=1, vehicle_id=9, created_at=T(2021, 1, 1))])
+    t = Tables(spark, None, dict(reservations=res, rental_vehicles=rv))
+    got = sorted((r.first_reservation_id, r.second_reservation_id, r.overlap_end.hour)
+                 for r in analytics.double_booked_vehicles(t, ReportConfig()).collect())
+    assert got == [(1, 2, 11), (1, 3, 11), (2, 3, 12)]
