@@ -239,3 +239,29 @@ def monthly_reserved_minutes_by_model(t: Tables, cfg: ReportConfig) -> DataFrame
             .groupBy("model_name")
             .agg(F.sum("minutes").cast("long").alias("reserved_minutes"),
                  F.count_distinct("reservation_id").alias("bookings")))
+
+
+def monthly_utilisation_by_model(t: Tables, cfg: ReportConfig) -> DataFrame:
+    """Available and reserved vehicle-minutes of the previous month per standard model.
+
+    Available minutes come from the monthly fleet rows, each vehicle row under
+    every standard model its model id resolves to; reserved minutes are those
+    of :func:`monthly_reserved_minutes_by_model`.  Minutes are summed per
+    model id (fleet) and per model (reservations) before the small model map
+    is joined.  ``utilisation`` is reserved over available, null when nothing
+    was available.
+    """
+    from rentalytics.plans.bookings import standard_models
+    from rentalytics.plans.monthly import monthly_fleet_rows
+
+    fleet = monthly_fleet_rows(t, cfg).groupBy("model_id").agg(F.sum("minutes").cast("long").alias("am"))
+    models = F.broadcast(standard_models(t).distinct())
+    available = (fleet.join(models, "model_id", "inner")
+                 .groupBy("model_name").agg(F.sum("am").cast("long").alias("available_minutes")))
+    reserved = monthly_reserved_minutes_by_model(t, cfg).select("model_name", "reserved_minutes")
+    out = available.join(reserved, "model_name", "full_outer")
+    return out.select(
+        "model_name",
+        F.coalesce(F.col("available_minutes"), F.lit(0)).cast("long").alias("available_minutes"),
+        F.coalesce(F.col("reserved_minutes"), F.lit(0)).cast("long").alias("reserved_minutes"),
+    ).withColumn("utilisation", safe_ratio(F.col("reserved_minutes"), F.col("available_minutes")))

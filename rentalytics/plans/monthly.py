@@ -31,7 +31,7 @@ def monthly_fleet_rows(t: Tables, cfg: ReportConfig) -> DataFrame:
     return (live(t.vehicles)
             .filter(F.col("created_at").between(ts_lit(cfg.fleet_floor), hi))
             .join(sites, "station_id", "left_semi")
-            .select("id", "vehicle_id", "group_id",
+            .select("id", "vehicle_id", "group_id", "model_id",
                     whole_minutes(F.greatest(F.col("created_at"), lo), hi).alias("minutes")))
 
 

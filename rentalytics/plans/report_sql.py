@@ -813,3 +813,17 @@ JOIN pb ON pb.reservation_id = rv.reservation_id
 WHERE rv.deleted_at IS NULL
 GROUP BY vm.model_name
 """
+
+
+MONTHLY_UTILISATION_BY_MODEL_SQL = """
+WITH av AS (SELECT m.model_name, sum(f.minutes) AS am
+            FROM (""" + MONTHLY_FLEET_ROWS.replace("SELECT v.id, v.vehicle_id, v.group_id,", "SELECT v.id, v.vehicle_id, v.group_id, v.model_id,") + """) f
+            JOIN (SELECT DISTINCT * FROM (""" + _STANDARD + """) s) m ON m.model_id = f.model_id
+            GROUP BY m.model_name),
+rs AS (""" + MONTHLY_RESERVED_MINUTES_BY_MODEL_SQL + """)
+SELECT coalesce(av.model_name, rs.model_name) AS model_name,
+       CAST(coalesce(av.am, 0) AS BIGINT) AS available_minutes,
+       CAST(coalesce(rs.reserved_minutes, 0) AS BIGINT) AS reserved_minutes,
+       CASE WHEN coalesce(av.am, 0) <> 0 THEN coalesce(rs.reserved_minutes, 0) / av.am END AS utilisation
+FROM av FULL OUTER JOIN rs ON av.model_name = rs.model_name
+"""

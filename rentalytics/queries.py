@@ -394,3 +394,7 @@ def bookings_by_country(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_reserved_minutes_by_model(spark: SparkSession, root: str) -> DataFrame:
     return _analytics.monthly_reserved_minutes_by_model(_t(spark, root), DEFAULT)
+
+
+def monthly_utilisation_by_model(spark: SparkSession, root: str) -> DataFrame:
+    return _analytics.monthly_utilisation_by_model(_t(spark, root), DEFAULT)

@@ -34,6 +34,7 @@ CASES = [
     (q.reservation_current_state, ref.CURRENT_STATE_SQL),
     (q.bookings_by_country, ref.BOOKINGS_BY_COUNTRY_SQL),
     (q.monthly_reserved_minutes_by_model, ref.MONTHLY_RESERVED_MINUTES_BY_MODEL_SQL),
+    (q.monthly_utilisation_by_model, ref.MONTHLY_UTILISATION_BY_MODEL_SQL),
 ]
 
 
