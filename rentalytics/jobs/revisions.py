@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentalytics.jobs.storage import DEFAULT_BUCKETS, Buckets, as_buckets, bucket_of, replace_buckets, table_exists
+from rentalytics.jobs.storage import (DEFAULT_BUCKETS, Buckets, as_buckets, bucket_of, replace_buckets,
+                                      run_concurrently, table_exists)
 from rentalytics.plans.history import STATE_COLUMNS, current_state, reservation_state_history
 from rentalytics.session import checkpoint_dir
 from rentalytics.sources.tables import SCHEMAS
@@ -61,12 +62,13 @@ class RevisionStore:
             merged = merged.dropDuplicates(["id"]).checkpoint(eager=True)
             replace_buckets(merged, self.log_path)
         if touched and derive:
-            state = current_state(merged.drop("bucket")).withColumn(
+            revisions = merged.drop("bucket")
+            state = current_state(revisions).withColumn("bucket", bucket_of(F.col("reservation_id"), self.buckets))
+            history = reservation_state_history(revisions).withColumn(
                 "bucket", bucket_of(F.col("reservation_id"), self.buckets))
-            replace_buckets(state, self.state_path)
-            history = reservation_state_history(merged.drop("bucket")).withColumn(
-                "bucket", bucket_of(F.col("reservation_id"), self.buckets))
-            replace_buckets(history, self.history_path)
+            # Both derive from the checkpointed revisions, so they are written concurrently.
+            run_concurrently([lambda: replace_buckets(state, self.state_path),
+                              lambda: replace_buckets(history, self.history_path)], 2)
         if batch_id is not None:
             self.spark.createDataFrame([(batch_id,)], T.StructType([T.StructField("batch_id", T.StringType())])) \
                 .write.mode("append").parquet(self.batches_path)

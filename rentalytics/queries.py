@@ -322,8 +322,10 @@ def reservation_quarantine_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _revision_store(spark: SparkSession, root: str):
+    """The revision store of ``root``'s extract, loaded as one initial batch (a rerun skips it)."""
     store = _revisions.RevisionStore(spark, _run_folder(spark, "bookings", root))
-    return _revisions.merge_by_sync_year(spark, _t(spark, root).reservations, store)
+    store.merge(_t(spark, root).reservations, batch_id="initial-load")
+    return store
 
 
 def reservation_current_state_upsert(spark: SparkSession, root: str) -> DataFrame:
