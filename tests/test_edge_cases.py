@@ -164,3 +164,22 @@ def test_repartitioning_changes_no_result(spark, sf0001):
     a = sorted(tuple(r) for r in weekly.bookings_by_model(base, ReportConfig()).collect())
     b = sorted(tuple(r) for r in weekly.bookings_by_model(shuffled, ReportConfig()).collect())
     assert a == b
+
+
+def test_regional_profile_collapses_assignments_and_drops_deleted_vehicles(spark):
+    rows = [revision(1, T(2021, 10, 5), T(2021, 10, 6)), revision(2, T(2021, 10, 5), T(2021, 10, 6))]
+    assignments = [dict(id=1, reservation_id=1, vehicle_id=100, pickup_station_id=10, created_at=T(2020, 1, 1)),
+                   dict(id=1, reservation_id=1, vehicle_id=100, pickup_station_id=10, created_at=T(2020, 1, 1)),
+                   dict(id=2, reservation_id=2, vehicle_id=101, pickup_station_id=10, created_at=T(2020, 1, 1))]
+    vehicles = [dict(id=1, vehicle_id=100, vin="a", model_id=1, group_id=5, station_id=10, created_at=T(2020, 1, 1)),
+                dict(id=2, vehicle_id=101, vin="b", model_id=1, group_id=5, station_id=10, created_at=T(2020, 1, 1),
+                     deleted_at=T(2021, 1, 1))]
+    plans = [dict(id=1, vehicle_id=100, charge_id=7, created_at=T(2020, 1, 1)),
+             dict(id=2, vehicle_id=101, charge_id=7, created_at=T(2020, 1, 1))]
+    t = booking_world(spark, rows, rental_vehicles=assignments, vehicles=vehicles, chargevehicle=plans)
+    default = weekly.bookings_by_model(t, CFG).collect()[0]
+    regional = weekly.bookings_by_model(t, REGIONAL).collect()[0]
+    assert (default.week_count, default.total_count) == (3, 3)
+    assert (regional.week_count, regional.total_count) == (1, 1)
+    # The regional duration buckets skip the vehicle join, so the deleted vehicle still counts there.
+    assert weekly.rental_duration_buckets(t, REGIONAL).collect()[0].total == 2
