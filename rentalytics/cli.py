@@ -41,6 +41,8 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--exclude-site", action="append", default=None, help="site name to leave out")
         s.add_argument("--snapshot-date", type=date.fromisoformat, default=None)
         s.add_argument("--batch-id", default=None)
+        s.add_argument("--no-land", action="store_true",
+                       help="weekly: read immutable Parquet sources in place instead of landing a copy")
     s = sub.add_parser("issues")
     s.add_argument("--export", required=True, help="issue-tracker CSV export (file or folder)")
     s.add_argument("--out", required=True)
@@ -73,7 +75,7 @@ def main(argv: list[str] | None = None):
     else:
         tables = Tables(spark, args.source)
         if args.command == "weekly":
-            result = weekly_statistics_run(spark, tables, args.out, cfg)
+            result = weekly_statistics_run(spark, tables, args.out, cfg, land=not args.no_land)
         elif args.command == "monthly":
             result = monthly_fleet_summary_run(spark, tables, args.out, cfg)
         elif args.command == "quarantine":

@@ -56,16 +56,25 @@ def sections(cfg: ReportConfig):
 
 
 def weekly_statistics_run(spark: SparkSession, source: Tables, root: str, cfg: ReportConfig,
-                          parallelism: int = 4) -> DataFrame:
+                          parallelism: int = 4, land: bool = True) -> DataFrame:
     """Run the bundle for ``cfg`` into ``root`` and return its manifest.
 
     Layout under ``root``: ``extracts/<table>/snapshot_date=...``,
     ``work/booking_facts_<profile>/run_date=...``, ``<section>/run_date=...``
     and ``manifest_<profile>/run_date=...``.
+
+    ``land=False`` skips the copy for sources that are immutable Parquet
+    files: each table is listed once when the run starts and every section
+    reads that same file set, which is as consistent as a landed copy without
+    rewriting the largest tables every week.  Database or mutable sources
+    need the landed copy.
     """
     run_date = cfg.report_date
-    landed = land_tables(spark, source, SOURCE_TABLES, os.path.join(root, "extracts"), run_date,
-                         columns=SECTION_COLUMNS, parallelism=parallelism)
+    if land:
+        landed = land_tables(spark, source, SOURCE_TABLES, os.path.join(root, "extracts"), run_date,
+                             columns=SECTION_COLUMNS, parallelism=parallelism)
+    else:
+        landed = Tables(spark, None, {name: source[name].select(*SECTION_COLUMNS[name]) for name in SOURCE_TABLES})
     facts_path = os.path.join(root, "work", f"booking_facts_{cfg.profile}")
     write_dated(booking_facts(landed, cfg), facts_path, "run_date", run_date)
     landed.derived[("booking_facts", cfg)] = read_dated(spark, facts_path, "run_date", run_date).drop("run_date")

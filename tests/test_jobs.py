@@ -123,3 +123,12 @@ def test_revision_store_with_range_buckets(spark, sf0001):
     buckets = spark.read.parquet(store.state_path).select("bucket").distinct().count()
     max_id = res.agg(F.max("reservation_id")).collect()[0][0]
     assert buckets <= max_id // 500 + 1
+
+
+def test_weekly_run_without_landing_matches(spark, sf0001):
+    root_a, root_b = tempfile.mkdtemp(prefix="weekly-"), tempfile.mkdtemp(prefix="weekly-")
+    src = Tables(spark, sf0001)
+    landed = rows_of_spark(weekly_run.weekly_statistics_run(spark, src, root_a, ReportConfig()))
+    pinned = rows_of_spark(weekly_run.weekly_statistics_run(spark, src, root_b, ReportConfig(), land=False))
+    assert landed == pinned
+    assert not os.path.exists(os.path.join(root_b, "extracts"))
