@@ -304,7 +304,8 @@ def weekly_statistics_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def regional_weekly_statistics_run(spark: SparkSession, root: str) -> DataFrame:
-    return _weekly_run.weekly_statistics_run(spark, _t(spark, root), _run_folder(spark, "weekly", root), REGIONAL)
+    return _weekly_run.weekly_statistics_run(spark, _t(spark, root), _run_folder(spark, "weekly-regional", root),
+                                             REGIONAL)
 
 
 def monthly_fleet_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -321,19 +322,19 @@ def reservation_quarantine_run(spark: SparkSession, root: str) -> DataFrame:
     return _quarantine.quarantine_run(spark, t.reservations, t.business, _run_folder(spark, "quarantine", root))
 
 
-def _revision_store(spark: SparkSession, root: str):
+def _revision_store(spark: SparkSession, root: str, name: str):
     """The revision store of ``root``'s extract, loaded as one initial batch (a rerun skips it)."""
-    store = _revisions.RevisionStore(spark, _run_folder(spark, "bookings", root))
+    store = _revisions.RevisionStore(spark, _run_folder(spark, name, root))
     store.merge(_t(spark, root).reservations, batch_id="initial-load")
     return store
 
 
 def reservation_current_state_upsert(spark: SparkSession, root: str) -> DataFrame:
-    return _revision_store(spark, root).current_state()
+    return _revision_store(spark, root, "bookings-state").current_state()
 
 
 def reservation_state_history_merge(spark: SparkSession, root: str) -> DataFrame:
-    return _revision_store(spark, root).state_history()
+    return _revision_store(spark, root, "bookings-history").state_history()
 
 
 # Streaming jobs: each reads its table under ``root`` as a file stream, runs
@@ -344,19 +345,19 @@ def streaming_reservation_ingest(spark: SparkSession, root: str) -> DataFrame:
     return _revisions.RevisionStore(spark, folder).revisions()
 
 
-def _first_booked_stream(spark: SparkSession, root: str) -> str:
-    folder = _run_folder(spark, "stream-first-booked", root)
+def _first_booked_stream(spark: SparkSession, root: str, name: str) -> str:
+    folder = _run_folder(spark, name, root)
     stream = _stream_sources.table_stream(spark, root, "reservations")
     _streaming.start_first_booked(stream, folder, DEFAULT).awaitTermination()
     return folder
 
 
 def streaming_first_booked(spark: SparkSession, root: str) -> DataFrame:
-    return _streaming.first_booked_table(spark, _first_booked_stream(spark, root))
+    return _streaming.first_booked_table(spark, _first_booked_stream(spark, root, "stream-first-booked"))
 
 
 def streaming_weekly_first_bookings(spark: SparkSession, root: str) -> DataFrame:
-    return _streaming.weekly_first_bookings_table(spark, _first_booked_stream(spark, root))
+    return _streaming.weekly_first_bookings_table(spark, _first_booked_stream(spark, root, "stream-weekly-first"))
 
 
 def streaming_payment_channel_latest(spark: SparkSession, root: str) -> DataFrame:
