@@ -13,17 +13,18 @@ from rentalytics.jobs.storage import read_dated, run_concurrently, write_dated
 
 
 def write_report_bundle(spark: SparkSession, sections: list[tuple[str, DataFrame]], root: str, run_date: date,
-                        manifest: str = "manifest", parallelism: int = 4) -> DataFrame:
+                        manifest: str = "manifest", parallelism: int = 4, fmt: str = "parquet") -> DataFrame:
     """Write each named section as ``<root>/<name>/run_date=...`` and a manifest of row counts.
 
-    Sections are independent Spark jobs and run concurrently.  A rerun for
-    the same ``run_date`` replaces only that date's partitions.  The manifest
-    (``run_date, section, position, row_count``) counts the published rows.
+    Sections are independent Spark jobs and run concurrently, as Parquet or
+    CSV (``fmt``).  A rerun for the same ``run_date`` replaces only that
+    date's partitions.  The manifest (``run_date, section, position,
+    row_count``, always Parquet) counts the published rows.
     """
     def publish(position, name, df):
         path = os.path.join(root, name)
-        write_dated(df, path, "run_date", run_date)
-        return (read_dated(spark, path, "run_date", run_date)
+        write_dated(df, path, "run_date", run_date, fmt)
+        return (read_dated(spark, path, "run_date", run_date, fmt)
                 .agg(F.count(F.lit(1)).alias("row_count"))
                 .select(F.lit(name).alias("section"), F.lit(position).cast("int").alias("position"), "row_count"))
 

@@ -36,17 +36,26 @@ def output_root(spark: SparkSession) -> str:
 
 
 def write_dated(df: DataFrame, path: str, column: str, value: date, fmt: str = "parquet") -> None:
-    """Write ``df`` as the ``column=value`` partition of the table at ``path``, replacing only it."""
-    (df.withColumn(column, F.lit(value.isoformat()).cast("date"))
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column)
-     .format(fmt)
-     .save(path))
+    """Write ``df`` as the ``column=value`` partition of the table at ``path``, replacing only it.
 
-
-def read_dated(spark: SparkSession, path: str, column: str, value: date) -> DataFrame:
-    return spark.read.parquet(path).filter(F.col(column) == F.lit(value.isoformat()).cast("date"))
+    ``fmt`` is ``parquet`` or ``csv`` (with a header, text kept as is).
+    """
+    writer = (df.withColumn(column, F.lit(value.isoformat()).cast("date"))
+              .write.mode("overwrite")
+              .option("partitionOverwriteMode", "dynamic")
+              .partitionBy(column)
+              .format(fmt))
+    if fmt == "csv":
+        writer = (writer.option("header", "true").option("escape", '"')
+                  .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
+    writer.save(path)
+
+
+def read_dated(spark: SparkSession, path: str, column: str, value: date, fmt: str = "parquet") -> DataFrame:
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", "true").option("escape", '"').option("multiLine", "true")
+    return reader.load(path).filter(F.col(column) == F.lit(value.isoformat()).cast("date"))
 
 
 @dataclass(frozen=True)

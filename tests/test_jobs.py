@@ -132,3 +132,22 @@ def test_weekly_run_without_landing_matches(spark, sf0001):
     pinned = rows_of_spark(weekly_run.weekly_statistics_run(spark, src, root_b, ReportConfig(), land=False))
     assert landed == pinned
     assert not os.path.exists(os.path.join(root_b, "extracts"))
+
+
+def test_report_bundle_as_csv(spark, sf0001):
+    from rentalytics.jobs.publish import write_report_bundle
+    from rentalytics.jobs.storage import read_dated
+
+    root = tempfile.mkdtemp(prefix="bundle-")
+    t = Tables(spark, sf0001)
+    cfg = ReportConfig()
+    sections = [("location_name_inventory", q.location_name_inventory(spark, sf0001)),
+                ("weekly_reserved_days", q.weekly_reserved_days(spark, sf0001))]
+    manifest = {r.section: r.row_count for r in
+                write_report_bundle(spark, sections, root, cfg.report_date, fmt="csv").collect()}
+    assert manifest == {"location_name_inventory": q.location_name_inventory(spark, sf0001).count(),
+                        "weekly_reserved_days": 1}
+    names = {r.name for r in read_dated(spark, os.path.join(root, "location_name_inventory"), "run_date",
+                                        cfg.report_date, "csv").collect()}
+    assert names == {r.name for r in q.location_name_inventory(spark, sf0001).collect()}
+    assert t.locations.count() > 0
