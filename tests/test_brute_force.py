@@ -55,3 +55,36 @@ def test_reserved_minutes_brute_force(spark):
             want[r["id"]] = int((min(e, month.end) - max(s, month.start)).total_seconds() // 60)
     got = {x.id: x.minutes for x in monthly.monthly_reserved_rows(booking_world(spark, rows), CFG).collect()}
     assert got == want and want
+
+
+def test_double_bookings_brute_force(spark):
+    from rentalytics.plans.analytics import double_booked_vehicles
+    from rentalytics.sources.tables import Tables
+    from tests.builders import frame
+
+    rng = random.Random(5)
+    base = T(2021, 3, 1)
+    res, rv = [], []
+    for i in range(1, 121):
+        start = base + dt.timedelta(hours=rng.randrange(0, 24 * 40))
+        if i % 10 == 0:
+            start = base + dt.timedelta(days=3)  # shared starts
+        end = start + dt.timedelta(hours=rng.choice([0, 1, 5, 30, 24 * 9]))
+        res.append(dict(id=i, reservation_id=i, reservation_status=rng.choice(["CONFIRMED", "INUSE", "RETURNED"]),
+                        created_at=T(2021, 1, 1), reservation_start_time=start, reservation_end_time=end))
+        rv.append(dict(id=i, reservation_id=i, vehicle_id=rng.randrange(3), created_at=T(2021, 1, 1)))
+    current = {r["reservation_id"]: r for r in res if r["reservation_status"] in ("CONFIRMED", "INUSE")}
+    want = set()
+    for a in rv:
+        for b in rv:
+            ra, rb = current.get(a["reservation_id"]), current.get(b["reservation_id"])
+            if (ra and rb and a["vehicle_id"] == b["vehicle_id"] and ra["id"] < rb["id"]
+                    and ra["reservation_start_time"] <= rb["reservation_end_time"]
+                    and rb["reservation_start_time"] <= ra["reservation_end_time"]):
+                want.add((a["vehicle_id"], ra["id"], rb["id"],
+                          max(ra["reservation_start_time"], rb["reservation_start_time"]),
+                          min(ra["reservation_end_time"], rb["reservation_end_time"])))
+    t = Tables(spark, None, dict(reservations=frame(spark, "reservations", res),
+                                 rental_vehicles=frame(spark, "rental_vehicles", rv)))
+    got = [tuple(r) for r in double_booked_vehicles(t, CFG).collect()]
+    assert len(got) == len(set(got)) and set(got) == want and want
