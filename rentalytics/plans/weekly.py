@@ -24,23 +24,31 @@ def _in_week(col, cfg: ReportConfig):
     return col.between(ts_lit(week.start), ts_lit(week.end))
 
 
-def rental_duration_buckets(t: Tables, cfg: ReportConfig) -> DataFrame:
+def rental_duration_buckets(t: Tables, cfg: ReportConfig, count_mode: str = "rows") -> DataFrame:
     """Bookable rows by calendar days of rental, in four closed buckets plus a total.
 
     The total also counts negative and unknown durations, so the buckets never
     exceed it.  Edges come from the profile: 0-6, 7-29, 30-89, 90+ by default.
+    ``count_mode="distinct"`` counts bookings: a booking counts once in every
+    bucket one of its rows falls in, and once in the total.
     """
     e1, e2, e3 = cfg.duration_edges
     d = calendar_days(F.col("reservation_start_time"), F.col("reservation_end_time"))
-    rel = duration_relation(t, cfg).select(d.alias("d"))
+    rel = duration_relation(t, cfg).select("reservation_id", d.alias("d"))
     dc = F.col("d")
-    return rel.agg(
-        F.count(F.when(dc.between(0, e1 - 1), 1)).alias("upto_1w"),
-        F.count(F.when(dc.between(e1, e2 - 1), 1)).alias("upto_1m"),
-        F.count(F.when(dc.between(e2, e3 - 1), 1)).alias("m1_to_m3"),
-        F.count(F.when(dc >= e3, 1)).alias("over_3m"),
-        F.count(F.lit(1)).alias("total"),
-    )
+    buckets = {"upto_1w": dc.between(0, e1 - 1), "upto_1m": dc.between(e1, e2 - 1),
+               "m1_to_m3": dc.between(e2, e3 - 1), "over_3m": dc >= e3}
+    if count_mode == "rows":
+        return rel.agg(*[F.count(F.when(cond, 1)).alias(name) for name, cond in buckets.items()],
+                       F.count(F.lit(1)).alias("total"))
+    if count_mode != "distinct":
+        raise ValueError(f"unknown count_mode {count_mode!r}")
+    # One row per booking with a flag per bucket, then plain sums: no distinct-aggregate expansion.
+    per_booking = rel.groupBy("reservation_id").agg(
+        *[F.max(cond.cast("int")).alias(name) for name, cond in buckets.items()])
+    return per_booking.agg(*[F.coalesce(F.sum(F.coalesce(F.col(name), F.lit(0))), F.lit(0)).cast("long").alias(name)
+                             for name in buckets],
+                           F.count(F.lit(1)).alias("total"))
 
 
 def bookings_by_model(t: Tables, cfg: ReportConfig, count_mode: str = "rows") -> DataFrame:
@@ -72,10 +80,17 @@ def regist_type_rows(t: Tables, cfg: ReportConfig) -> DataFrame:
     return booking_facts(t, cfg).join(short, "reservation_id", "inner")
 
 
-def bookings_by_regist_type(t: Tables, cfg: ReportConfig) -> DataFrame:
-    """Cumulative bookable rows per registration type (types compare exactly)."""
-    return (regist_type_rows(t, cfg)
-            .groupBy("regist_type")
+def bookings_by_regist_type(t: Tables, cfg: ReportConfig, count_mode: str = "rows") -> DataFrame:
+    """Cumulative bookable rows per registration type (types compare exactly).
+
+    ``count_mode="distinct"`` counts distinct bookings per type instead.
+    """
+    rows = regist_type_rows(t, cfg)
+    if count_mode == "distinct":
+        rows = rows.select("regist_type", "reservation_id").distinct()
+    elif count_mode != "rows":
+        raise ValueError(f"unknown count_mode {count_mode!r}")
+    return (rows.groupBy("regist_type")
             .agg(F.count(F.lit(1)).alias("reservation_count"))
             .withColumn("reservated_count", F.col("reservation_count")))
 

@@ -183,3 +183,17 @@ def test_regional_profile_collapses_assignments_and_drops_deleted_vehicles(spark
     assert (regional.week_count, regional.total_count) == (1, 1)
     # The regional duration buckets skip the vehicle join, so the deleted vehicle still counts there.
     assert weekly.rental_duration_buckets(t, REGIONAL).collect()[0].total == 2
+
+
+def test_distinct_count_mode_for_buckets_and_types(spark):
+    plans = [dict(id=1, vehicle_id=100, charge_id=7, created_at=T(2020, 1, 1)),
+             dict(id=2, vehicle_id=100, charge_id=8, created_at=T(2020, 1, 1))]
+    charge = [dict(id=c, plan_name="p", daily_rate=1.0, currency="EUR", created_at=T(2020, 1, 1)) for c in (7, 8)]
+    rows = [revision(1, T(2021, 10, 5), T(2021, 10, 6), rid=1, created=T(2021, 10, 5)),
+            revision(1, T(2021, 10, 5), T(2021, 10, 20), rid=2, created=T(2021, 10, 6))]
+    short = [dict(reservation_id=1, reservation_regist_type="APP", created_at=T(2021, 1, 1))]
+    t = booking_world(spark, rows, chargevehicle=plans, charge=charge, reservation_short=short)
+    assert tuple(weekly.rental_duration_buckets(t, CFG).collect()[0]) == (2, 2, 0, 0, 4)
+    assert tuple(weekly.rental_duration_buckets(t, CFG, count_mode="distinct").collect()[0]) == (1, 1, 0, 0, 1)
+    assert [tuple(r) for r in weekly.bookings_by_regist_type(t, CFG).collect()] == [("APP", 4, 4)]
+    assert [tuple(r) for r in weekly.bookings_by_regist_type(t, CFG, count_mode="distinct").collect()] == [("APP", 1, 1)]
