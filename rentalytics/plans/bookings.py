@@ -8,14 +8,17 @@ has two plans gives two rows, and the weekly counts count rows ("rows" count
 mode); ``count_mode="distinct"`` reports count bookings instead.
 
 Plan shape: the dimension side (vehicle -> model -> plan) is built at fleet
-scale and joined once to the assignments; reservations are shuffled once by
-``reservation_id`` and the first-booked time is a window over that same
-partitioning, so the join to the assignments reuses it.
+scale and joined once to the assignments.  The first-booked time is a partial
+aggregate per booking (repeated copies of a revision combine map-side), joined
+to the revisions that pass the live/status filter on ``reservation_id``; both
+sides and the later join to the assignments share that partitioning, and AQE
+splits a booking that holds an outsized share of the rows instead of giving
+it to one task, as a window over the booking would.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentalytics.config import ReportConfig
@@ -44,26 +47,19 @@ def first_booked(t: Tables, cfg: ReportConfig) -> DataFrame:
             .agg(F.min("created_at").alias("reservated_at")))
 
 
-def _with_reservated_at(reservations: DataFrame, cfg: ReportConfig) -> DataFrame:
-    """Attach the first-booked time to every revision with a window on ``reservation_id``."""
-    week = previous_week(cfg.as_of)
-    in_range = F.col("created_at").between(ts_lit(cfg.cutover), ts_lit(week.end))
-    return reservations.withColumn(
-        "reservated_at",
-        F.min(F.when(in_range, F.col("created_at"))).over(Window.partitionBy("reservation_id")))
-
-
 def bookable_revisions(t: Tables, cfg: ReportConfig) -> DataFrame:
-    """Live revisions with a booking status whose booking was first made in range."""
+    """Live revisions with a booking status whose booking was first made in range.
+
+    The first-booked time is computed over every revision before this filter.
+    """
     week = previous_week(cfg.as_of)
-    res = t.reservations.select("id", "reservation_id", "group_id", "reservation_status",
-                                "reservation_start_time", "reservation_end_time",
-                                "created_at", "deleted_at")
-    return (_with_reservated_at(res, cfg)
-            .filter(F.col("deleted_at").isNull()
-                    & F.col("reservation_status").isin(list(cfg.bookable_statuses))
-                    & F.col("reservated_at").between(ts_lit(cfg.cutover), ts_lit(week.end)))
-            .drop("deleted_at", "created_at", "reservation_status"))
+    live_rows = (t.reservations
+                 .filter(F.col("deleted_at").isNull()
+                         & F.col("reservation_status").isin(list(cfg.bookable_statuses)))
+                 .select("id", "reservation_id", "group_id", "reservation_start_time", "reservation_end_time"))
+    booked = first_booked(t, cfg).filter(
+        F.col("reservated_at").between(ts_lit(cfg.cutover), ts_lit(week.end)))
+    return live_rows.join(booked, "reservation_id", "inner")
 
 
 def kept_sites(t: Tables, cfg: ReportConfig) -> DataFrame:

@@ -9,12 +9,13 @@ ever gathered as a list.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentalytics.functions.durations import calendar_days, elapsed_days_inclusive, whole_minutes
 from rentalytics.functions.periods import month_start
 from rentalytics.operators.relational import latest_per_key
+from rentalytics.operators.sequence import next_in_key
 
 STATE_COLUMNS = ["reservation_id", "id", "group_id", "reservation_status", "reservation_start_time",
                  "reservation_end_time", "created_at", "is_deleted", "revision_count"]
@@ -61,13 +62,13 @@ def reservation_status_path(reservations: DataFrame) -> DataFrame:
 def reservation_state_history(reservations: DataFrame) -> DataFrame:
     """Each distinct revision with the interval in which it was the booking's current state.
 
-    ``valid_to`` is the next revision's ``created_at`` (a ``lead`` over the
-    booking's revisions, which are few per booking), null for the current one.
+    ``valid_to`` is the next revision's ``created_at`` in (created_at, id)
+    order, null for the current one.  It is computed with
+    :func:`next_in_key`, so a booking with an outsized number of revisions is
+    split over several tasks.
     """
     revisions = reservations.dropDuplicates(["id"])
-    w = Window.partitionBy("reservation_id").orderBy("created_at", "id")
-    return (revisions
-            .withColumn("valid_to", F.lead("created_at").over(w))
+    return (next_in_key(revisions, "reservation_id", ["created_at", "id"], "created_at", "valid_to")
             .select("id", "reservation_id", "reservation_status", "reservation_start_time",
                     "reservation_end_time", F.col("created_at").alias("valid_from"), "valid_to",
                     F.col("valid_to").isNull().alias("is_current")))

@@ -88,3 +88,24 @@ def test_double_bookings_brute_force(spark):
                                  rental_vehicles=frame(spark, "rental_vehicles", rv)))
     got = [tuple(r) for r in double_booked_vehicles(t, CFG).collect()]
     assert len(got) == len(set(got)) and set(got) == want and want
+
+
+def test_next_in_key_splits_a_hot_key(spark):
+    from pyspark.sql import functions as F
+
+    from rentalytics.operators.sequence import next_in_key
+
+    rng = random.Random(3)
+    rows = [(1, i, rng.randrange(10_000)) for i in range(600)]           # one hot key
+    rows += [(k, i, rng.randrange(10_000)) for k in range(2, 60) for i in range(rng.randrange(1, 6))]
+    df = spark.createDataFrame(rows, "k long, i long, t long").repartition(5)
+    out = next_in_key(df, "k", ["t", "i"], "t", "next_t", num_partitions=7)
+    got = {(r.k, r.i): r.next_t for r in out.collect()}
+    want = {}
+    for k in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == k), key=lambda r: (r[2], r[1]))
+        for a, b in zip(ordered, ordered[1:] + [None]):
+            want[(k, a[1])] = b[2] if b else None
+    assert got == want
+    slices = df.repartitionByRange(7, "k", "t", "i").withColumn("s", F.spark_partition_id())
+    assert slices.filter(F.col("k") == 1).select("s").distinct().count() > 1
