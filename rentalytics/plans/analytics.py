@@ -167,13 +167,14 @@ def payment_channel_share_by_country(t: Tables, cfg: ReportConfig) -> DataFrame:
 def double_booked_vehicles(t: Tables, cfg: ReportConfig) -> DataFrame:
     """Pairs of current bookings holding one vehicle over overlapping times.
 
-    Two intervals overlap exactly when the later-starting one starts inside the
-    other.  So every booking probes the days it spans, every booking is listed
-    once under the day it starts, and the equi-join on (vehicle, day) pairs a
-    booking only with bookings that start on one of its days; the start test
-    then keeps each overlapping pair once.  Candidates beyond the result are
-    only bookings starting on a booking's first or last day outside its hours,
-    never all pairs of a vehicle's bookings.
+    Two intervals overlap exactly when the later-starting one starts inside
+    the other.  Every booking is listed under the hour and the day it starts;
+    a booking shorter than a day probes the hours it spans, a longer one the
+    days, and the equi-join on (vehicle, granularity, bucket) meets only
+    bookings starting inside those buckets.  The start test keeps each
+    overlapping pair once.  Candidates beyond the result are bookings starting
+    in a booking's first or last bucket outside its interval, so even a
+    vehicle with many short bookings on one day is never paired all-to-all.
     """
     state = current_state_with_deleted_at(t.reservations)
     start, end = F.col("reservation_start_time"), F.col("reservation_end_time")
@@ -183,17 +184,30 @@ def double_booked_vehicles(t: Tables, cfg: ReportConfig) -> DataFrame:
                .select("reservation_id", "reservation_start_time", "reservation_end_time"))
     held = (live(t.rental_vehicles).select("reservation_id", "vehicle_id").distinct()
             .join(current, "reservation_id", "inner"))
-    probes = held.select(
-        F.col("vehicle_id"), F.explode(F.sequence(F.to_date(start), F.to_date(end))).alias("day"),
-        F.col("reservation_id").alias("b_id"), F.col("reservation_start_time").alias("b_start"),
-        F.col("reservation_end_time").alias("b_end"))
-    starts = held.select(
-        F.col("vehicle_id"), F.to_date(start).alias("day"),
-        F.col("reservation_id").alias("a_id"), F.col("reservation_start_time").alias("a_start"),
-        F.col("reservation_end_time").alias("a_end"))
+    short = end < start + F.expr("INTERVAL 1 DAY")
+
+    def day_index(c):
+        return F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long")
+
+    def hour_index(c):
+        return day_index(c) * 24 + F.hour(c)
+
+    def bucket(level, index):
+        return F.struct(F.lit(level).alias("level"), index.alias("bucket"))
+
+    hour_probes = F.transform(F.sequence(hour_index(start), hour_index(end)), lambda i: bucket("h", i))
+    day_probes = F.transform(F.sequence(day_index(start), day_index(end)), lambda i: bucket("d", i))
+    probes = (held.select("vehicle_id", F.col("reservation_id").alias("b_id"),
+                          start.alias("b_start"), end.alias("b_end"),
+                          F.explode(F.when(short, hour_probes).otherwise(day_probes)).alias("p"))
+              .select("vehicle_id", "p.level", "p.bucket", "b_id", "b_start", "b_end"))
+    starts = (held.select("vehicle_id", F.col("reservation_id").alias("a_id"), start.alias("a_start"),
+                          end.alias("a_end"),
+                          F.explode(F.array(bucket("h", hour_index(start)), bucket("d", day_index(start)))).alias("s"))
+              .select("vehicle_id", "s.level", "s.bucket", "a_id", "a_start", "a_end"))
     a_start, b_start = F.col("a_start"), F.col("b_start")
     later_start = (a_start > b_start) | ((a_start == b_start) & (F.col("a_id") > F.col("b_id")))
-    pairs = (probes.join(starts, ["vehicle_id", "day"], "inner")
+    pairs = (probes.join(starts, ["vehicle_id", "level", "bucket"], "inner")
              .filter(later_start & (a_start <= F.col("b_end"))))
     return pairs.select(
         "vehicle_id",

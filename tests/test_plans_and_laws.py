@@ -125,7 +125,8 @@ def test_streaming_weekly_bookings_sum_to_first_booked(spark, sf0001):
 
 
 @pytest.mark.parametrize("fn", [q.weekly_bookings_trend, q.issue_weekly_flow, q.fleet_growth_by_month,
-                                q.issue_status_report, q.daily_active_rentals, q.weekly_reserved_days],
+                                q.issue_status_report, q.daily_active_rentals, q.weekly_reserved_days,
+                                q.double_booked_vehicles],
                          ids=lambda f: f.__name__)
 def test_results_do_not_depend_on_session_time_zone(spark, sf001, fn):
     utc = sorted((tuple(r) for r in fn(spark, sf001).collect()), key=repr)
