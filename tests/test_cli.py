@@ -19,3 +19,21 @@ def test_merge_revisions_command_is_idempotent(spark, sf0001):
     args = ["merge-revisions", "--source", sf0001, "--out", out, "--batch-id", "b1"]
     first = sorted(tuple(r) for r in cli.main(args).collect())
     assert first == sorted(tuple(r) for r in cli.main(args).collect())
+
+
+def test_issues_command_reads_a_csv_export(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from rentalytics.sources.issue_export import EXPORT_COLUMNS
+    from rentalytics.sources.tables import read_table
+
+    out = tempfile.mkdtemp(prefix="cli-")
+    export = os.path.join(out, "export")
+    (read_table(spark, sf0001, "issues").select(*[F.col(c).alias(h) for h, c in EXPORT_COLUMNS.items()])
+     .write.option("header", "true").option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(export))
+    by_status = {r.status: r["count"] for r in
+                 cli.main(["issues", "--export", export, "--out", out, "--run-date", "2023-11-13"]).collect()}
+    assert sum(by_status.values()) == read_table(spark, sf0001, "issues").count()
+    assert os.path.isdir(os.path.join(out, "issue_status_report", "run_date=2023-11-13"))
+    assert os.path.isdir(os.path.join(out, "issue_export_checks", "run_date=2023-11-13"))
