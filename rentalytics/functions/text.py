@@ -16,7 +16,7 @@ def key_sequence(key: Column) -> Column:
 
     Null when the rest is not an integer (``FLTO-``, ``FLTO-x12``) or overflows.
     """
-    rest = F.substring(key, 6, 1 << 30)
+    rest = F.substr(key, F.lit(6))
     return F.when(rest.rlike(_SIGNED_INT_PATTERN), F.trim(rest).try_cast("long"))
 
 
