@@ -20,9 +20,14 @@ def profile_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     filled = F.col("value").isNotNull()
     best = F.min(F.when(filled, F.struct((-F.col("n")).alias("neg_n"), F.col("value").alias("v"))))
-    return (per_value.groupBy("column_name")
-            .agg(F.coalesce(F.sum(F.when(filled, F.col("n"))), F.lit(0)).cast("long").alias("count"),
-                 F.count(F.when(filled, 1)).alias("unique"),
-                 best.alias("best"))
-            .select("column_name", "count", "unique", F.col("best.v").alias("top"),
-                    (-F.col("best.neg_n")).alias("freq")))
+    stats = (per_value.groupBy("column_name")
+             .agg(F.coalesce(F.sum(F.when(filled, F.col("n"))), F.lit(0)).cast("long").alias("count"),
+                  F.count(F.when(filled, 1)).alias("unique"),
+                  best.alias("best")))
+    # Every profiled column gets a row, even when the input has no rows at all.
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return (names.join(F.broadcast(stats), "column_name", "left")
+            .select("column_name",
+                    F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
+                    F.coalesce(F.col("unique"), F.lit(0)).cast("long").alias("unique"),
+                    F.col("best.v").alias("top"), (-F.col("best.neg_n")).alias("freq")))

@@ -76,3 +76,9 @@ def test_lower_median(spark):
                  updated=f"2021-09-{d:02d} 00:00") for i, d in enumerate([2, 5, 9, 30])]
     out = iss.issue_resolution_days(_issues(spark, rows), ReportConfig()).collect()[0]
     assert (out.done_issues, out.median_days, out.max_days, out.mean_days) == (4, 4, 29, 10.5)
+
+
+def test_profile_of_an_empty_export(spark):
+    prof = iss.issue_column_profile(_issues(spark, []), ReportConfig()).collect()
+    assert sorted(r.column_name for r in prof) == sorted(iss.PROFILED_COLUMNS)
+    assert all((r["count"], r["unique"], r["top"], r["freq"]) == (0, 0, None, None) for r in prof)
