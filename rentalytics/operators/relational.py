@@ -26,14 +26,19 @@ def name_kept(name: Column, excluded: tuple[str, ...]) -> Column:
     return cond
 
 
-def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """The row with the greatest ``order`` tuple per key, as one partial aggregate.
+def latest_per_key(df: DataFrame, keys: list[str], order: list[Column], keep: str = "last") -> DataFrame:
+    """The row with the greatest (``keep="last"``) or least (``"first"``) ``order``
+    tuple per key, as one partial aggregate.
 
-    ``max_by`` over a struct of all columns aggregates map-side before the
-    shuffle, so a hot key never gathers its rows into one task.
+    ``max_by``/``min_by`` over a struct of all columns aggregate map-side
+    before the shuffle, so a hot key never gathers its rows into one task.
+    Make ``order`` unique per key (add a row id) for a deterministic pick.
     """
+    if keep not in ("first", "last"):
+        raise ValueError(f"keep must be 'first' or 'last', not {keep!r}")
     value_cols = [c for c in df.columns if c not in keys]
-    best = F.max_by(F.struct(*[F.col(c) for c in value_cols]), F.struct(*order)).alias("_row")
+    pick = F.max_by if keep == "last" else F.min_by
+    best = pick(F.struct(*[F.col(c) for c in value_cols]), F.struct(*order)).alias("_row")
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in value_cols])
 
 

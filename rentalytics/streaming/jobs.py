@@ -25,10 +25,16 @@ from rentalytics.plans.quality import reservation_rule_checks
 from rentalytics.session import checkpoint_dir
 
 
+# Micro-batch interval of the jobs when they run continuously (``once=False``).
+TRIGGER_INTERVAL = "1 minute"
+
+
 def _start(df: DataFrame, fn, checkpoint: str, output_mode: str = "append", once: bool = True) -> StreamingQuery:
+    """Start ``fn`` on every micro-batch: all available input then stop (``once``),
+    or continuously every ``TRIGGER_INTERVAL``."""
     writer = (df.writeStream.foreachBatch(fn).outputMode(output_mode)
               .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=TRIGGER_INTERVAL)
     return writer.start()
 
 

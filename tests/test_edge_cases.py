@@ -5,6 +5,7 @@ The reported week is 2021-10-04 00:00:00 to 2021-10-10 23:59:59 (as of 2021-10-1
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 
 from rentalytics.config import ReportConfig
 from rentalytics.plans import bookings, fleet, monthly, payments, weekly
@@ -197,3 +198,12 @@ def test_distinct_count_mode_for_buckets_and_types(spark):
     assert tuple(weekly.rental_duration_buckets(t, CFG, count_mode="distinct").collect()[0]) == (1, 1, 0, 0, 1)
     assert [tuple(r) for r in weekly.bookings_by_regist_type(t, CFG).collect()] == [("APP", 4, 4)]
     assert [tuple(r) for r in weekly.bookings_by_regist_type(t, CFG, count_mode="distinct").collect()] == [("APP", 1, 1)]
+
+
+def test_first_and_last_row_per_key(spark):
+    from rentalytics.operators.relational import latest_per_key
+
+    df = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 5, "c"), (1, 2, "b")], "k long, t long, v string")
+    last = sorted(tuple(r) for r in latest_per_key(df, ["k"], [F.col("t")]).collect())
+    first = sorted(tuple(r) for r in latest_per_key(df, ["k"], [F.col("t")], keep="first").collect())
+    assert last == [(1, 2, "b"), (2, 5, "c")] and first == [(1, 1, "a"), (2, 5, "c")]
