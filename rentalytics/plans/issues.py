@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from rentalytics.config import ReportConfig
 from rentalytics.functions.periods import week_start
-from rentalytics.functions.text import ISSUE_KEY_PATTERN, iso_date_prefix, key_sequence, recode, report_date
+from rentalytics.functions.text import ISSUE_KEY_PATTERN, iso_date_prefix, key_sequence, report_date
 from rentalytics.operators.numbering import number_rows
 from rentalytics.operators.profile import profile_columns
+from rentalytics.operators.relational import recode_column
 from rentalytics.operators.relational import safe_ratio
 
 REPORT_COLUMNS = ["row_no", "region", "type", "id", "description", "reporter", "status",
@@ -25,7 +26,9 @@ PROFILED_COLUMNS = REPORT_COLUMNS[1:]
 
 def issue_rows(issues: DataFrame, cfg: ReportConfig) -> DataFrame:
     """Recoded issues with parsed dates, before numbering (one row per issue row)."""
-    status = recode(F.col("status"), cfg.status_map)
+    issues = (issues.withColumn("_reporter", F.col("reporter")).withColumn("_status", F.col("status")))
+    issues = recode_column(recode_column(issues, "_reporter", cfg.reporter_map), "_status", cfg.status_map)
+    status = F.col("_status")
     return issues.select(
         key_sequence(F.col("issue_key")).alias("seq"),
         F.col("issue_key"), F.col("created"), F.col("updated"),
@@ -33,7 +36,7 @@ def issue_rows(issues: DataFrame, cfg: ReportConfig) -> DataFrame:
         F.col("issue_type").alias("type"),
         F.col("issue_key").alias("id"),
         F.col("summary").alias("description"),
-        recode(F.col("reporter"), cfg.reporter_map).alias("reporter"),
+        F.col("_reporter").alias("reporter"),
         status.alias("status"),
         iso_date_prefix(F.col("created")).alias("reported_on"),
         F.when(status == "Done", iso_date_prefix(F.col("updated"))).alias("resolved_on"),

@@ -82,3 +82,17 @@ def test_profile_of_an_empty_export(spark):
     prof = iss.issue_column_profile(_issues(spark, []), ReportConfig()).collect()
     assert sorted(r.column_name for r in prof) == sorted(iss.PROFILED_COLUMNS)
     assert all((r["count"], r["unique"], r["top"], r["freq"]) == (0, 0, None, None) for r in prof)
+
+
+def test_large_recoding_map_is_joined_with_the_same_result(spark):
+    from rentalytics.operators.relational import INLINE_MAP_LIMIT
+
+    rows = [dict(issue_key=f"TASK-{i}", reporter=f"user{i % 40}", status=("Closed", "New", "Blocked")[i % 3])
+            for i in range(120)] + [dict(issue_key="TASK-999", reporter=None)]
+    df = _issues(spark, rows)
+    small = {f"user{i}": f"unit{i % 4}" for i in range(40)}
+    large = dict(small, **{f"ghost{i}": "nobody" for i in range(INLINE_MAP_LIMIT)})
+    a = iss.issue_status_report(df, ReportConfig(reporter_map=small)).collect()
+    b = iss.issue_status_report(df, ReportConfig(reporter_map=large)).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    assert {r.reporter for r in b} == {"unit0", "unit1", "unit2", "unit3", None}
