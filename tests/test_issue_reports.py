@@ -96,3 +96,7 @@ def test_large_recoding_map_is_joined_with_the_same_result(spark):
     b = iss.issue_status_report(df, ReportConfig(reporter_map=large)).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
     assert {r.reporter for r in b} == {"unit0", "unit1", "unit2", "unit3", None}
+
+
+def test_report_of_an_empty_export(spark):
+    assert iss.issue_status_report(_issues(spark, []), ReportConfig()).count() == 0
