@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentalytics.functions.text import recode
@@ -30,18 +30,18 @@ def name_kept(name: Column, excluded: tuple[str, ...]) -> Column:
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Column], keep: str = "last") -> DataFrame:
     """The row with the greatest (``keep="last"``) or least (``"first"``) ``order``
-    tuple per key, as one partial aggregate.
+    tuple per key.
 
-    ``max_by``/``min_by`` over a struct of all columns aggregate map-side
-    before the shuffle, so a hot key never gathers its rows into one task.
-    Make ``order`` unique per key (add a row id) for a deterministic pick.
+    Written as ``row_number() == 1`` over the key, which Spark plans with a
+    partial group limit before the shuffle: each map partition keeps at most
+    one row per key, so a hot key never gathers its rows in one task.  Make
+    ``order`` unique per key (add a row id) for a deterministic pick.
     """
     if keep not in ("first", "last"):
         raise ValueError(f"keep must be 'first' or 'last', not {keep!r}")
-    value_cols = [c for c in df.columns if c not in keys]
-    pick = F.max_by if keep == "last" else F.min_by
-    best = pick(F.struct(*[F.col(c) for c in value_cols]), F.struct(*order)).alias("_row")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in value_cols])
+    ordering = [c.desc_nulls_last() if keep == "last" else c.asc_nulls_first() for c in order]
+    w = Window.partitionBy(*keys).orderBy(*ordering)
+    return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
 def sum_or_zero(col: Column, name: str) -> Column:
