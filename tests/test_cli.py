@@ -37,3 +37,13 @@ def test_issues_command_reads_a_csv_export(spark, sf0001):
     assert sum(by_status.values()) == read_table(spark, sf0001, "issues").count()
     assert os.path.isdir(os.path.join(out, "issue_status_report", "run_date=2023-11-13"))
     assert os.path.isdir(os.path.join(out, "issue_export_checks", "run_date=2023-11-13"))
+
+
+def test_quarantine_and_land_commands(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="cli-")
+    rules = {r.rule for r in cli.main(["quarantine", "--source", sf0001, "--out", out]).collect()}
+    assert rules and rules <= {"bad_status", "null_end", "end_before_start", "null_group", "unknown_group",
+                               "repeated_row"}
+    landed = cli.main(["land", "--source", sf0001, "--out", out, "--snapshot-date", "2023-11-15"]).collect()
+    assert [r.snapshot_date.isoformat() for r in landed] == ["2023-11-15"]
+    assert landed[0]["count"] == spark.read.parquet(os.path.join(sf0001, "reservations.parquet")).count()
