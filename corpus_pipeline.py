@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from rentalytics.jobs.storage import output_root
 from rentalytics.llm.decontamination import benchmark_matches
+from rentalytics.llm.joins import broadcast_if_small
 from rentalytics.llm.language import identify_languages
 from rentalytics.llm.line_dedup import drop_boilerplate_lines
 from rentalytics.llm.mixing import mix_sources, word_count
 from rentalytics.llm.simhash import near_duplicates
+from rentalytics.session import checkpoint_dir
 
 #: A text whose words share no language to this degree is noise; texts in two languages score about 0.5.
 LEAST_LANGUAGE_SCORE = 0.3
@@ -71,10 +73,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str)
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that contain a passage of the benchmark."""
+    checkpoint_dir(spark)
     key = F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64("text").cast("string"))
     leaks = benchmark_matches(docs.select(key.alias("doc_id"), "text"), spark.read.parquet(f"{root}/benchmark.parquet"))
-    return (docs.withColumn("_key", key)
-            .join(leaks.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(*docs.columns))
+    leaks = leaks.select(F.col("doc_id").alias("_key")).distinct().checkpoint()
+    return (docs.withColumn("_key", key).join(broadcast_if_small(leaks, leaks.count()), "_key", "left_anti")
+            .select(*docs.columns))
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentalytics.llm.joins import broadcast_if_small
+from rentalytics.session import checkpoint_dir
+
 
 def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
@@ -45,9 +48,12 @@ def drop_boilerplate_lines(docs: DataFrame, *, site: str = "source", ratio: floa
             .withColumn("_site", F.coalesce(F.concat(F.lit("="), F.col(site)), F.lit(""))))
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda line: (F.trim(line) == "") | ~F.array_contains("_boilerplate", _line_key(line)))
-    marked = docs.join(boilerplate(docs, ratio, min_pages), "_site", "left")
-    found = F.col("_boilerplate").isNotNull() & F.col("text").isNotNull()
-    return (marked.withColumn("_kept", F.when(found, kept))
-            .withColumn("lines_dropped", F.when(found, F.size(lines) - F.size("_kept")).otherwise(0))
+    checkpoint_dir(docs.sparkSession)
+    found = boilerplate(docs, ratio, min_pages).checkpoint()
+    hashes = found.agg(F.sum(F.size("_boilerplate"))).first()[0] or 0
+    marked = docs.join(broadcast_if_small(found, hashes), "_site", "left")
+    listed = F.col("_boilerplate").isNotNull() & F.col("text").isNotNull()
+    return (marked.withColumn("_kept", F.when(listed, kept))
+            .withColumn("lines_dropped", F.when(listed, F.size(lines) - F.size("_kept")).otherwise(0))
             .withColumn("text", F.when(F.col("lines_dropped") > 0, F.array_join("_kept", "\n")).otherwise(F.col("text")))
             .drop("_site", "_boilerplate", "_kept"))

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentalytics.llm.joins import broadcast_if_small
 from rentalytics.operators.numbering import number_rows
 from rentalytics.session import checkpoint_dir
 
@@ -105,8 +106,10 @@ def mix_sources(docs: DataFrame, *, weights=cyclic_weights, budget_share: float
                .select("_group", "source_size", "target", spread.alias("_spread")).checkpoint())
 
     lot = F.xxhash64(F.lit(seed), "doc_id", "size")
-    dealt = (docs.join(planned, "_group").withColumn("_lot", lot)
-             .withColumn("_shard", F.pmod(F.xxhash64("_group") % shards + F.pmod("_lot", "_spread"), F.lit(shards))))
+    shard = F.pmod(F.xxhash64("_group") % shards + F.pmod("_lot", "_spread"), F.lit(shards))
+    # Dealt by source and shard: by source alone, the largest one would be a single task's work.
+    dealt = (docs.join(broadcast_if_small(planned, planned.count()), "_group")
+             .withColumn("_lot", lot).withColumn("_shard", shard).repartition("_group", "_shard"))
     cells = (dealt.groupBy("_shard", "_group")
              .agg(F.sum("size").alias("_cell"), F.first("target").alias("target"), F.first("source_size").alias("held")))
     share = F.when(F.col("held") > 0, F.col("target") * F.col("_cell") / F.col("held")).otherwise(0.0)
