@@ -231,8 +231,12 @@ def identify(texts: list[str], model: Model) -> list[tuple[str, float, int]]:
 
 def labelled_sample(docs: DataFrame, per_language: int) -> list[tuple[str, str]]:
     """At most ``per_language`` documents of each ``lang``, drawn by a hash of their id."""
+    labelled = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
+    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per language. A first draw of about twice as many keeps what is ranked small at any corpus size.
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.col("_n") < 2_000_000 * (per_language + 20)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    rows = (docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
+    rows = (labelled.join(F.broadcast(sizes), "lang").where(drawn)
             .withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_language)
             .select("text", "lang").collect())
     return [tuple(row) for row in rows]

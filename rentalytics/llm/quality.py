@@ -123,7 +123,7 @@ def _matrix(rows: list) -> np.ndarray:
 def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column, *, sample_rows: int = 20_000) -> DataFrame:
     """(``doc_id``, ``held_out``, ``score``) of every document; higher scores mean label 1 is likelier.
 
-    Trees learn from at most ``sample_rows`` rows of ``labels`` (doc_id,
+    Trees learn from about ``sample_rows`` rows, or fewer, of ``labels`` (doc_id,
     quality), drawn by a hash of the id, whose document is not ``held_out``.
     Documents labelled both 0 and 1 teach nothing.  Null and empty texts are
     scored like others; without labels every score is 0.5.
@@ -132,8 +132,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column, *, sampl
     measured = document_statistics(docs).withColumn("held_out", held_out).checkpoint()
     agreed = (labels.groupBy("doc_id").agg(F.min("quality").alias("label"), F.max("quality").alias("_high"))
               .where("label = _high").drop("_high"))
-    sample = (measured.where(~F.col("held_out")).join(agreed, "doc_id")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).select("statistics", "label").toPandas())
+    labelled = measured.where(~F.col("held_out")).join(agreed, "doc_id")
+    share = sample_rows / max(1, labelled.count())
+    sample = (labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+              .select("statistics", "label").toPandas())
     trees = fit_trees(_matrix(sample["statistics"].tolist()), sample["label"].to_numpy(np.float64))
 
     def score(batches):

@@ -17,6 +17,7 @@ most ``PART_SLICES`` slices, and every part adds its share to each text's score.
 
 from __future__ import annotations
 
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -38,6 +39,7 @@ FOLD = bytes.maketrans(bytes(range(65, 91)) + b"\t\n\r\x0b\x0c", bytes(range(97,
 #: Never part of UTF-8 text, so it can stand for the end of one.
 END = b"\xff"
 GROUP_BYTES = 1 << 22
+UPPER = np.uint64(44)
 _RANDOM = np.random.default_rng(9)
 LETTER = _RANDOM.integers(0, 1 << 64, 256, np.uint64)
 FACTOR = np.uint64(int(_RANDOM.integers(0, 1 << 61)) * 8 + 5)
@@ -50,6 +52,11 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+@lru_cache(maxsize=4)
+def _powers(base: np.uint64, length: int) -> np.ndarray:
+    return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(length - 1, base)]), dtype=np.uint64)
+
+
 def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words, an end after each text, and the position of each end.
 
@@ -60,14 +67,10 @@ def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     blank = data == 32
     edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
-    powers = np.full(len(data), FACTOR)
-    powers[0] = 1
-    powers = np.cumprod(powers, dtype=np.uint64)
-    running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(LETTER[data] * powers, dtype=np.uint64)])
-    back = np.full(len(data), INVERSE)
-    back[0] = 1
-    back = np.cumprod(back, dtype=np.uint64)
-    return _mix((running[ends] - running[starts]) * back[starts]), np.flatnonzero(data[starts] == END[0])
+    length = 1 << (len(data) - 1).bit_length()
+    running = np.cumsum(LETTER[data] * _powers(FACTOR, length)[:len(data)], dtype=np.uint64)
+    hashes = (running[ends - 1] - running[starts - 1]) * _powers(INVERSE, length)[starts]
+    return _mix(hashes), np.flatnonzero(data[starts] == END[0])
 
 
 def groups(texts: list[bytes]):
@@ -83,20 +86,30 @@ def groups(texts: list[bytes]):
 
 
 class Head(NamedTuple):
-    """Frequent words by ascending hash, their counts, the pair mass stored for each, and corpus totals."""
+    """Frequent words by ascending hash, their counts, the pair mass stored for each, and corpus totals.
+
+    ``first`` has the position of the first word for each value of the upper hash bits.
+    """
 
     words: np.ndarray
     counts: np.ndarray
     stored: np.ndarray
+    first: np.ndarray
     total: int
     distinct: int
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Position of each hash among the words, -1 if it isn't one."""
-        if not len(self.words):
-            return np.full(len(hashes), -1)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at, -1)
+        upper = (hashes >> UPPER).astype(np.int64)
+        at, end = self.first[upper], self.first[upper + 1]
+        found, left = np.full(len(hashes), -1), np.flatnonzero(at < end)
+        while len(left):
+            hit = self.words[at[left]] == hashes[left]
+            found[left[hit]] = at[left[hit]]
+            left = left[~hit]
+            at[left] += 1
+            left = left[at[left] < end[left]]
+        return found
 
 
 def pair_keys(hashes: np.ndarray, ends: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -113,11 +126,12 @@ def _levels(counts: np.ndarray) -> np.ndarray:
     return np.frexp(counts.astype(np.float64))[1] - 1
 
 
-def _probes(keys: np.ndarray, level: int) -> np.ndarray:
-    """Bit positions of the entries (key, ``level``) within their slices."""
-    mixed = _mix(keys.astype(np.uint64) + np.uint64(level * 0x9E3779B97F4A7C15 % (1 << 64)))
-    step = (mixed >> np.uint64(40)) | np.uint64(1)
-    return (mixed[:, None] + np.arange(PROBES, dtype=np.uint64) * step[:, None]) % np.uint64(SLICE_BITS)
+def _probes(keys: np.ndarray, level: int):
+    """For each probe in turn, the bit positions of the entries (key, ``level``) within their slices."""
+    at = _mix(keys.astype(np.uint64) + np.uint64(level * 0x9E3779B97F4A7C15 % (1 << 64)))
+    step = (at >> np.uint64(40)) | np.uint64(1)
+    for probe in range(PROBES):
+        yield (at + np.uint64(probe) * step) & np.uint64(SLICE_BITS - 1)
 
 
 def slice_of(keys: np.ndarray, slices: int) -> np.ndarray:
@@ -127,7 +141,8 @@ def slice_of(keys: np.ndarray, slices: int) -> np.ndarray:
 def build_slice(keys: np.ndarray, counts: np.ndarray) -> bytes:
     bits, levels = np.zeros(SLICE_BITS, bool), _levels(counts)
     for level in range(1, int(levels.max(initial=0)) + 1):
-        bits[_probes(keys[levels >= level], level)] = True
+        for at in _probes(keys[levels >= level], level):
+            bits[at] = True
     return np.packbits(bits).tobytes()
 
 
@@ -135,10 +150,15 @@ def stored_counts(keys: np.ndarray, where: np.ndarray, part: np.ndarray) -> np.n
     """Counts of the pairs in ``part`` (one row of bytes per slice), 0 for pairs it doesn't hold."""
     level, left = np.zeros(len(keys), np.int64), np.arange(len(keys))
     while len(left):
-        bits = _probes(keys[left], int(level[left[0]]) + 1)
-        held = (part[where[left][:, None], bits >> np.uint64(3)] << (bits & np.uint64(7)).astype(np.uint8)) & 128
-        left = left[held.all(axis=1)]
-        level[left] += 1
+        asked, missing = int(level[left[0]]) + 1, np.zeros(len(left), bool)
+        for at in _probes(keys[left], asked):
+            # Most pairs fail an early probe; only the others are asked again.
+            open_ = np.flatnonzero(~missing)
+            at = at[open_]
+            bits = part[where[left[open_]], at >> np.uint64(3)] << (at & np.uint64(7)).astype(np.uint8)
+            missing[open_[bits & 128 == 0]] = True
+        left = left[~missing]
+        level[left] = asked
     return np.where(level > 0, 2.0 ** level - DISCOUNT, 0.0)
 
 
@@ -157,11 +177,17 @@ def _count(docs: DataFrame, keys, name: str) -> DataFrame:
 
 
 def _head(counts: DataFrame, size: int) -> Head:
+    """The most frequent words, about ``size`` at most: all that occur more often than a count found by quantile."""
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.col("n").desc(), "token").limit(size).toPandas()
+    if distinct > size:
+        least = counts.agg(F.percentile_approx("n", 1 - size / distinct, 100_000)).first()[0]
+        counts = counts.where(F.col("n") > least)
+    top = counts.toPandas()
     words = top["token"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
-    return Head(words[order], top["n"].to_numpy(np.float64)[order], np.zeros(len(words)), total, distinct)
+    words = words[order]
+    first = np.searchsorted((words >> UPPER).astype(np.int64), np.arange((1 << (64 - int(UPPER))) + 1))
+    return Head(words, top["n"].to_numpy(np.float64)[order], np.zeros(len(words)), first, total, distinct)
 
 
 def score_texts(docs: DataFrame, held_out: Column, *, head_words: int = HEAD) -> DataFrame:
