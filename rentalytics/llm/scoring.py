@@ -38,7 +38,7 @@ DISCOUNT = 0.5
 FOLD = bytes.maketrans(bytes(range(65, 91)) + b"\t\n\r\x0b\x0c", bytes(range(97, 123)) + b" " * 5)
 #: Never part of UTF-8 text, so it can stand for the end of one.
 END = b"\xff"
-GROUP_BYTES = 1 << 22
+GROUP_BYTES = 1 << 20
 UPPER = np.uint64(44)
 _RANDOM = np.random.default_rng(9)
 LETTER = _RANDOM.integers(0, 1 << 64, 256, np.uint64)
@@ -52,7 +52,7 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def _powers(base: np.uint64, length: int) -> np.ndarray:
     return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(length - 1, base)]), dtype=np.uint64)
 
@@ -165,12 +165,21 @@ def stored_counts(keys: np.ndarray, where: np.ndarray, part: np.ndarray) -> np.n
 def _count(docs: DataFrame, keys, name: str) -> DataFrame:
     """Sum up (``name``, ``n``) over whole texts; ``keys`` gives the values of a group of texts."""
 
+    def summed(held: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=[name, "n"])
+
     def count(batches):
+        held = []
         for batch in batches:
             texts = batch.column(0).to_pylist()
             for first, last in groups(texts):
-                found, n = np.unique(keys(texts[first:last]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=[name, "n"])
+                held.append(keys(texts[first:last]))
+                if sum(map(len, held)) > 1_000_000:
+                    yield summed(held)
+                    held = []
+        if held:
+            yield summed(held)
 
     return (docs.select("_text").mapInArrow(count, f"{name} long, n long")
             .groupBy(name).agg(F.sum("n").alias("n")))
