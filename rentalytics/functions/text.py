@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Whole-value pattern of an issue-tracker key: four capitals, dash, digits.
-ISSUE_KEY_PATTERN = r"^[A-Z]{4}-[0-9]+$"
-_ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISSUE_KEY_PATTERN = r"\A[A-Z]{4}-[0-9]+\z"
+_ISO_DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _SIGNED_INT_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
 
 
@@ -32,8 +32,9 @@ def report_date(d: Column) -> Column:
 
 
 def recode(col: Column, mapping: dict) -> Column:
-    """Exact whole-value recode; unmapped values and nulls pass unchanged."""
+    """Exact whole-value recode; unmapped values and nulls pass unchanged, a value mapped to ``None`` becomes null."""
     if not mapping:
         return col
-    lookup = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
-    return F.when(col.isNull(), col).otherwise(F.coalesce(F.try_element_at(lookup, col), col))
+    keys, values = F.array(*map(F.lit, mapping)), F.array(*[F.lit(v).cast("string") for v in mapping.values()])
+    place = F.array_position(keys, col)
+    return F.when(place > 0, F.get(values, (place - 1).cast("int"))).otherwise(col)

@@ -24,7 +24,7 @@ def write_report_bundle(spark: SparkSession, sections: list[tuple[str, DataFrame
     def publish(position, name, df):
         path = os.path.join(root, name)
         write_dated(df, path, "run_date", run_date, fmt)
-        return (read_dated(spark, path, "run_date", run_date, fmt)
+        return (read_dated(spark, path, "run_date", run_date, fmt, df.schema)
                 .agg(F.count(F.lit(1)).alias("row_count"))
                 .select(F.lit(name).alias("section"), F.lit(position).cast("int").alias("position"), "row_count"))
 

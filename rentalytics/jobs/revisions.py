@@ -74,12 +74,19 @@ class RevisionStore:
                 .write.mode("append").parquet(self.batches_path)
 
     def revisions(self) -> DataFrame:
+        """All merged revisions; no rows before the first batch."""
+        if not table_exists(self.spark, self.log_path):
+            return self.spark.createDataFrame([], SCHEMAS["reservations"])
         return self.spark.read.parquet(self.log_path).drop("bucket")
 
     def current_state(self) -> DataFrame:
+        if not table_exists(self.spark, self.state_path):
+            return current_state(self.revisions()).select(*STATE_COLUMNS)
         return self.spark.read.parquet(self.state_path).select(*STATE_COLUMNS)
 
     def state_history(self) -> DataFrame:
+        if not table_exists(self.spark, self.history_path):
+            return reservation_state_history(self.revisions())
         return self.spark.read.parquet(self.history_path).drop("bucket")
 
 

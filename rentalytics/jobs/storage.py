@@ -1,7 +1,7 @@
 """Where runs write, and the two write patterns they use.
 
-* Dated tables: each run writes its rows under a ``run_date``-style partition
-  with dynamic partition overwrite, so a rerun replaces only its own date.
+* Dated tables: each run overwrites the folder of its own ``run_date``-style
+  partition, so a rerun replaces only its own date, also by no rows at all.
 * Keyed tables: rows are spread over ``bucket`` partitions of their key; a
   merge rewrites only the buckets its batch touches.  Hash buckets spread any
   key evenly; range buckets (consecutive blocks of ``width`` key values) keep
@@ -19,6 +19,7 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rentalytics.session import checkpoint_dir
 
@@ -38,24 +39,26 @@ def output_root(spark: SparkSession) -> str:
 def write_dated(df: DataFrame, path: str, column: str, value: date, fmt: str = "parquet") -> None:
     """Write ``df`` as the ``column=value`` partition of the table at ``path``, replacing only it.
 
-    ``fmt`` is ``parquet`` or ``csv`` (with a header, text kept as is).
+    The partition's own folder is overwritten, so an empty ``df`` leaves an
+    empty partition.  ``fmt`` is ``parquet`` or ``csv`` (with a header, text kept as is).
     """
-    writer = (df.withColumn(column, F.lit(value.isoformat()).cast("date"))
-              .write.mode("overwrite")
-              .option("partitionOverwriteMode", "dynamic")
-              .partitionBy(column)
-              .format(fmt))
+    writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
         writer = (writer.option("header", "true").option("escape", '"')
                   .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
-    writer.save(path)
+    writer.save(os.path.join(path, f"{column}={value.isoformat()}"))
 
 
-def read_dated(spark: SparkSession, path: str, column: str, value: date, fmt: str = "parquet") -> DataFrame:
+def read_dated(spark: SparkSession, path: str, column: str, value: date, fmt: str = "parquet",
+               schema: StructType | None = None) -> DataFrame:
+    """The ``column=value`` partition, with ``column`` last; an empty CSV partition needs its ``schema``."""
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true").option("escape", '"').option("multiLine", "true")
-    return reader.load(path).filter(F.col(column) == F.lit(value.isoformat()).cast("date"))
+    if schema is not None:
+        reader = reader.schema(schema)
+    return (reader.load(os.path.join(path, f"{column}={value.isoformat()}"))
+            .withColumn(column, F.lit(value.isoformat()).cast("date")))
 
 
 @dataclass(frozen=True)

@@ -53,23 +53,6 @@ def safe_ratio(num: Column, den: Column) -> Column:
     return F.when(den != 0, num.cast("double") / den.cast("double"))
 
 
-# Maps up to this size are inlined as a map literal; larger ones are joined.
-INLINE_MAP_LIMIT = 256
-
-
 def recode_column(df: DataFrame, column: str, mapping: dict) -> DataFrame:
-    """Replace exact whole values of ``column`` through ``mapping``; others pass unchanged.
-
-    Small maps become a map literal inside the projection.  A large map is
-    turned into a two-column table and broadcast-joined; its size is the
-    caller's map, so the broadcast is bounded by what the caller passed.
-    """
-    if not mapping:
-        return df
-    if len(mapping) <= INLINE_MAP_LIMIT:
-        return df.withColumn(column, recode(F.col(column), mapping))
-    table = df.sparkSession.createDataFrame(
-        [(str(k), None if v is None else str(v)) for k, v in mapping.items()], "_from string, _to string")
-    joined = df.join(F.broadcast(table), df[column] == table["_from"], "left")
-    return (joined.withColumn(column, F.when(F.col("_from").isNotNull(), F.col("_to")).otherwise(F.col(column)))
-            .drop("_from", "_to"))
+    """Replace exact whole values of ``column`` through ``mapping``; others pass unchanged."""
+    return df.withColumn(column, recode(F.col(column), mapping))

@@ -98,7 +98,7 @@ def regist_type_by_country(t: Tables, cfg: ReportConfig) -> DataFrame:
 def cancellation_rate_by_model(t: Tables, cfg: ReportConfig) -> DataFrame:
     """Share of bookings per standard model whose latest revision is ``CANCELED``."""
     state = current_state_with_deleted_at(t.reservations).select("reservation_id", "reservation_status")
-    booking_models = (live(t.rental_vehicles).select("reservation_id", "vehicle_id")
+    booking_models = (live(t.rental_vehicles).select("reservation_id", "vehicle_id").distinct()
                       .join(vehicle_models_of(t), "vehicle_id", "inner")
                       .select("reservation_id", "model_name").distinct())
     return (booking_models.join(state, "reservation_id", "inner")
@@ -237,17 +237,17 @@ def bookings_by_country(t: Tables, cfg: ReportConfig) -> DataFrame:
 def monthly_reserved_minutes_by_model(t: Tables, cfg: ReportConfig) -> DataFrame:
     """Reserved vehicle-minutes of the previous month per standard model.
 
-    Each counted revision (as in the monthly reserved minutes) lends its
-    clipped minutes to every vehicle of its booking's live assignments, and
-    each vehicle to every standard model it resolves to; minutes are summed
-    per booking first, so revisions and assignments meet once per booking.
+    Each booking counts once, in its current state, with its minutes clipped
+    to the month.  It lends them to every vehicle it is assigned to, repeated
+    assignments counting once, and each vehicle to every standard model it
+    resolves to.
     """
     from rentalytics.plans.monthly import monthly_reserved_rows
 
-    per_booking = (monthly_reserved_rows(t, cfg).groupBy("reservation_id")
-                   .agg(F.sum("minutes").cast("long").alias("minutes")))
+    current = t.with_frames(reservations=current_state_with_deleted_at(t.reservations))
+    per_booking = monthly_reserved_rows(current, cfg).select("reservation_id", "minutes")
     models = vehicle_models_of(t).distinct()
-    booking_models = (live(t.rental_vehicles).select("reservation_id", "vehicle_id")
+    booking_models = (live(t.rental_vehicles).select("reservation_id", "vehicle_id").distinct()
                       .join(models, "vehicle_id", "inner"))
     return (booking_models.join(per_booking, "reservation_id", "inner")
             .groupBy("model_name")

@@ -802,15 +802,16 @@ GROUP BY g.country_name
 """
 
 MONTHLY_RESERVED_MINUTES_BY_MODEL_SQL = """
-WITH pb AS (SELECT reservation_id, sum(minutes) AS minutes FROM (""" + MONTHLY_RESERVED_ROWS + """) r
-            GROUP BY reservation_id),
+WITH last AS (SELECT reservation_id, max_by(id, (created_at, id)) AS id FROM reservations GROUP BY reservation_id),
+pb AS (SELECT DISTINCT r.reservation_id, r.minutes FROM (""" + MONTHLY_RESERVED_ROWS + """) r
+       JOIN last ON last.id = r.id),
 vm AS (SELECT DISTINCT v.vehicle_id, m.model_name FROM (SELECT DISTINCT vehicle_id, model_id FROM vehicles) v
        JOIN (""" + _STANDARD + """) m ON m.model_id = v.model_id)
 SELECT vm.model_name, CAST(sum(pb.minutes) AS BIGINT) AS reserved_minutes,
        count(DISTINCT rv.reservation_id) AS bookings
-FROM rental_vehicles rv JOIN vm ON vm.vehicle_id = rv.vehicle_id
+FROM (SELECT DISTINCT reservation_id, vehicle_id FROM rental_vehicles WHERE deleted_at IS NULL) rv
+JOIN vm ON vm.vehicle_id = rv.vehicle_id
 JOIN pb ON pb.reservation_id = rv.reservation_id
-WHERE rv.deleted_at IS NULL
 GROUP BY vm.model_name
 """
 

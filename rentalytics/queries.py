@@ -323,9 +323,9 @@ def reservation_quarantine_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _revision_store(spark: SparkSession, root: str, name: str):
-    """The revision store of ``root``'s extract, loaded as one initial batch (a rerun skips it)."""
+    """The revision store of ``root``'s extract, with all its rows merged; rows merged before change nothing."""
     store = _revisions.RevisionStore(spark, _run_folder(spark, name, root))
-    store.merge(_t(spark, root).reservations, batch_id="initial-load")
+    store.merge(_t(spark, root).reservations)
     return store
 
 

@@ -7,7 +7,7 @@ the status report uses are kept, under the names of the ``issues`` table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Export header names of the columns the report reads, and the table names they become.
@@ -28,7 +28,8 @@ def read_issue_export(spark: SparkSession, path: str) -> DataFrame:
 
     Multi-line CSV is not splittable, so each file is one task; large exports
     should be delivered as several files.  Headers may repeat (the tracker
-    repeats multi-valued fields); the first occurrence of each used column wins.
+    repeats multi-valued fields); the first occurrence of each used column wins, and a
+    missing one raises ``ValueError``.
     """
     raw = (spark.read
            .option("header", "true")
@@ -38,12 +39,15 @@ def read_issue_export(spark: SparkSession, path: str) -> DataFrame:
            .option("inferSchema", "false")
            .option("mode", "PERMISSIVE")
            .csv(path))
-    cols = []
-    for header, name in EXPORT_COLUMNS.items():
-        if header in raw.columns:
-            cols.append(F.col(f"`{header}`").alias(name))
-        elif name in raw.columns:
-            cols.append(F.col(name))
-        else:
-            cols.append(F.lit(None).cast("string").alias(name))
-    return raw.select(*cols)
+    return raw.select(*[_first_column(raw, header, name).alias(name) for header, name in EXPORT_COLUMNS.items()])
+
+
+def _first_column(raw: DataFrame, header: str, name: str) -> Column:
+    """The first column headed ``header`` (or ``name``).
+
+    Where a header repeats, Spark adds each copy's position to its name.
+    """
+    for position, column in enumerate(raw.columns):
+        if column in (header, f"{header}{position}", name):
+            return F.col(f"`{column}`")
+    raise ValueError(f"the issue export has no column {header!r}")

@@ -84,18 +84,34 @@ def test_profile_of_an_empty_export(spark):
     assert all((r["count"], r["unique"], r["top"], r["freq"]) == (0, 0, None, None) for r in prof)
 
 
-def test_large_recoding_map_is_joined_with_the_same_result(spark):
-    from rentalytics.operators.relational import INLINE_MAP_LIMIT
-
+def test_maps_of_any_size_recode_alike(spark):
     rows = [dict(issue_key=f"TASK-{i}", reporter=f"user{i % 40}", status=("Closed", "New", "Blocked")[i % 3])
             for i in range(120)] + [dict(issue_key="TASK-999", reporter=None)]
     df = _issues(spark, rows)
-    small = {f"user{i}": f"unit{i % 4}" for i in range(40)}
-    large = dict(small, **{f"ghost{i}": "nobody" for i in range(INLINE_MAP_LIMIT)})
+    small = {f"user{i}": f"unit{i % 4}" for i in range(39)} | {"user5": None}
+    large = dict(small, **{f"ghost{i}": "nobody" for i in range(300)})
     a = iss.issue_status_report(df, ReportConfig(reporter_map=small)).collect()
     b = iss.issue_status_report(df, ReportConfig(reporter_map=large)).collect()
-    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
-    assert {r.reporter for r in b} == {"unit0", "unit1", "unit2", "unit3", None}
+    assert sorted(map(repr, a)) == sorted(map(repr, b))
+    assert {r.reporter for r in b} == {"unit0", "unit1", "unit2", "unit3", "user39", None}
+    assert sum(r.reporter is None for r in b) == 4
+
+
+def test_repeated_and_missing_headers(spark, tmp_path):
+    from rentalytics.sources.issue_export import EXPORT_COLUMNS, read_issue_export
+
+    headers = [*EXPORT_COLUMNS, "Status", "Labels", "Labels"]
+    (tmp_path / "a.csv").write_text(",".join(headers) + "\n" + ",".join(f"v{i}" for i in range(len(headers))) + "\n")
+    assert read_issue_export(spark, str(tmp_path / "a.csv")).first().status == "v5"
+    (tmp_path / "b.csv").write_text("Issue key,Summary\nTASK-1,x\n")
+    with pytest.raises(ValueError, match="Security Level"):
+        read_issue_export(spark, str(tmp_path / "b.csv"))
+
+
+def test_a_key_followed_by_a_line_break_is_reported(spark):
+    df = _issues(spark, [dict(issue_key="TASK-1", created="2021-01-01 10:00", updated="2021-01-01 10:00"),
+                         dict(issue_key="TASK-2\n", created="2021-01-01 10:00", updated="2021-01-01 10:00")])
+    assert [r.issue_key for r in iss.issue_export_validation(df, ReportConfig()).collect()] == ["TASK-2\n"]
 
 
 def test_report_of_an_empty_export(spark):

@@ -105,8 +105,8 @@ def test_issue_export_keeps_multiline_quotes(spark):
     path = os.path.join(root, "export.csv")
     # Made-up export: a repeated header name and a quoted summary with a newline and doubled quotes.
     with open(path, "w", encoding="utf-8") as fh:
-        fh.write('Issue key,Summary,Status,Created,Updated,Labels,Labels\n')
-        fh.write('TASK-1,"Say ""hi""\nthen, leave",New,2021-09-01 10:00,,a,b\n')
+        fh.write('Issue key,Summary,Status,Created,Updated,Labels,Labels,Security Level,Issue Type,Reporter\n')
+        fh.write('TASK-1,"Say ""hi""\nthen, leave",New,2021-09-01 10:00,,a,b,,,\n')
     rows = read_issue_export(spark, path).collect()
     assert len(rows) == 1
     assert rows[0].summary == 'Say "hi"\nthen, leave'

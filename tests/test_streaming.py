@@ -23,11 +23,12 @@ def _two_drops(spark, df, table, split_col):
     df.filter(~(F.col(split_col) < cut) | F.col(split_col).isNull()).coalesce(1).write.parquet(
         os.path.join(folder, "second"))
     src = tempfile.mkdtemp(prefix="stream-in-")
+    os.mkdir(os.path.join(src, f"{table}.parquet"))
 
     def deliver(part):
         for name in os.listdir(os.path.join(folder, part)):
             if name.endswith(".parquet"):
-                os.link(os.path.join(folder, part, name), os.path.join(src, f"{table}-{part}-{name}"))
+                os.link(os.path.join(folder, part, name), os.path.join(src, f"{table}.parquet", f"{part}-{name}"))
     return src, deliver
 
 
@@ -74,13 +75,14 @@ def test_quarantine_stream_reports_a_late_copy_once(spark):
     other = dict(row, id=2, reservation_id=2, group_id=5)
     business = spark.createDataFrame([(5, "Dealer", None, T(2020, 1, 1), None)], SCHEMAS["business"])
     src = tempfile.mkdtemp(prefix="q-in-")
+    os.mkdir(os.path.join(src, "reservations.parquet"))
     out = tempfile.mkdtemp(prefix="q-out-")
 
     def drop(name, rows):
         df = spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
         df.coalesce(1).write.parquet(os.path.join(src, "tmp-" + name))
         part = [n for n in os.listdir(os.path.join(src, "tmp-" + name)) if n.endswith(".parquet")][0]
-        os.link(os.path.join(src, "tmp-" + name, part), os.path.join(src, f"reservations-{name}.parquet"))
+        os.link(os.path.join(src, "tmp-" + name, part), os.path.join(src, "reservations.parquet", f"{name}.parquet"))
 
     for name, rows in (("a", [row, other]), ("b", [row]), ("c", [row])):
         drop(name, rows)
