@@ -22,6 +22,10 @@ from rentalytics.plans.history import current_state_with_deleted_at
 from rentalytics.sources.tables import Tables
 
 
+# A booking in one of these states keeps its vehicles from others.
+HOLDING_STATUSES = ("CONFIRMED", "INUSE", "RETURNED")
+
+
 def monthly_fleet_rows(t: Tables, cfg: ReportConfig) -> DataFrame:
     """Live vehicles at live, non-excluded sites, registered from the floor to month end."""
     month = previous_month(cfg.as_of)
@@ -31,7 +35,7 @@ def monthly_fleet_rows(t: Tables, cfg: ReportConfig) -> DataFrame:
     return (live(t.vehicles)
             .filter(F.col("created_at").between(ts_lit(cfg.fleet_floor), hi))
             .join(sites, "station_id", "left_semi")
-            .select("id", "vehicle_id", "group_id", "model_id",
+            .select("id", "vehicle_id", "group_id", "model_id", "created_at",
                     whole_minutes(F.greatest(F.col("created_at"), lo), hi).alias("minutes")))
 
 
@@ -93,6 +97,55 @@ def monthly_fleet_summary(t: Tables, cfg: ReportConfig) -> DataFrame:
         "vehicle_count", "vehicle_count_with_plan", "available_minutes", "reserved_minutes")
 
 
+def monthly_fleet_by_profile(t: Tables, default: ReportConfig, regional: ReportConfig) -> DataFrame:
+    """The month's fleet and reserved minutes of both sources, a row each.
+
+    The default row counts vehicles, the regional one pairs of vehicle and live
+    plan assignment, each under its own excluded sites.  Reserved minutes
+    depend on neither and are the same in both rows.
+    """
+    month = previous_month(default.as_of)
+    vehicles, minutes = F.count(F.lit(1)).alias("vehicle_count"), sum_or_zero(F.col("minutes"), "available_minutes")
+    none = F.lit(0).cast("long")
+    fleets = [rows.agg(vehicles, minutes).select(F.lit(name).alias("profile"), "*", none.alias("reserved_minutes"))
+              for name, rows in (("default", monthly_fleet_rows(t, default)),
+                                 ("regional", monthly_fleet_plan_rows(t, regional)))]
+    reserved = (monthly_reserved_rows(t, default).agg(sum_or_zero(F.col("minutes"), "reserved_minutes"))
+                .select(F.explode(F.array(F.lit("default"), F.lit("regional"))).alias("profile"),
+                        none.alias("vehicle_count"), none.alias("available_minutes"), "reserved_minutes"))
+    return (fleets[0].unionByName(fleets[1]).unionByName(reserved).groupBy("profile")
+            .agg(*[F.sum(c).alias(c) for c in ("vehicle_count", "available_minutes", "reserved_minutes")])
+            .select("profile", ts_lit(month.start).alias("month_start"), ts_lit(month.end).alias("month_end"),
+                    "vehicle_count", "available_minutes", "reserved_minutes"))
+
+
+def vehicle_idle_periods(t: Tables, cfg: ReportConfig) -> DataFrame:
+    """Stretches of the month in which a fleet vehicle stood without a booking, each as long as possible.
+
+    A vehicle is available from its first registration, or the month's start,
+    to the month's end.  Bookings in their current state hold all vehicles
+    assigned to them.  Only bookings that touch the month are lined up per vehicle.
+    """
+    month = previous_month(cfg.as_of)
+    lo, hi = ts_lit(month.start), ts_lit(month.end)
+    fleet = (monthly_fleet_rows(t, cfg).groupBy("vehicle_id").agg(F.greatest(F.min("created_at"), lo).alias("_from")))
+    start, end = F.col("reservation_start_time"), F.col("reservation_end_time")
+    held = (current_state_with_deleted_at(t.reservations)
+            .filter(F.col("deleted_at").isNull() & F.col("reservation_status").isin(*HOLDING_STATUSES)
+                    & (end > start) & (start < hi) & (end > lo))
+            .join(live(t.rental_vehicles).select("reservation_id", "vehicle_id"), "reservation_id")
+            .select("vehicle_id", start.alias("_start"), end.alias("_end")).distinct())
+    # The month's end closes the last stretch like one more booking.
+    lined = (held.unionByName(fleet.select("vehicle_id", hi.alias("_start"), hi.alias("_end")))
+             .join(fleet, "vehicle_id"))
+    earlier = (Window.partitionBy("vehicle_id").orderBy("_start", "_end")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    free = F.greatest(F.max("_end").over(earlier), F.col("_from"))
+    return (lined.withColumn("idle_from", free).filter(F.col("idle_from") < F.col("_start"))
+            .select("vehicle_id", "idle_from", F.col("_start").alias("idle_to"),
+                    whole_minutes(F.col("idle_from"), F.col("_start")).alias("idle_minutes")))
+
+
 def monthly_fleet_utilisation(t: Tables, cfg: ReportConfig) -> DataFrame:
     """Reserved over available minutes; may exceed 1 (reservations are not tied to the fleet)."""
     totals = _monthly_totals(t, cfg)

@@ -828,3 +828,37 @@ SELECT coalesce(av.model_name, rs.model_name) AS model_name,
        CASE WHEN coalesce(av.am, 0) <> 0 THEN coalesce(rs.reserved_minutes, 0) / av.am END AS utilisation
 FROM av FULL OUTER JOIN rs ON av.model_name = rs.model_name
 """
+
+
+REGIONAL_MONTHLY_FLEET_SUMMARY_SQL = """
+WITH f AS (""" + MONTHLY_FLEET_ROWS + """),
+p AS (SELECT f.minutes FROM f JOIN chargevehicle c ON c.vehicle_id = f.vehicle_id WHERE c.deleted_at IS NULL),
+r AS (""" + MONTHLY_RESERVED_MINUTES_SQL + """)
+SELECT 'default' AS profile, {month_start} AS month_start, {month_end} AS month_end, count(*) AS vehicle_count,
+       CAST(coalesce(sum(minutes), 0) AS BIGINT) AS available_minutes, (SELECT reserved_minutes FROM r) AS reserved_minutes
+FROM f
+UNION ALL
+SELECT 'regional', {month_start}, {month_end}, count(*), CAST(coalesce(sum(minutes), 0) AS BIGINT),
+       (SELECT reserved_minutes FROM r)
+FROM p
+"""
+
+# A stretch begins where the vehicle becomes available or a booking ends, if no other booking holds it then.
+VEHICLE_IDLE_PERIODS_SQL = """
+WITH f AS (SELECT v.vehicle_id, greatest(min(v.created_at), {month_start}) AS since
+           FROM vehicles v JOIN (""" + MONTHLY_FLEET_ROWS + """) m ON m.id = v.id GROUP BY v.vehicle_id),
+last AS (SELECT * FROM reservations
+         QUALIFY row_number() OVER (PARTITION BY reservation_id ORDER BY created_at DESC, id DESC) = 1),
+b AS (SELECT DISTINCT a.vehicle_id, l.reservation_start_time AS s, l.reservation_end_time AS e
+      FROM last l JOIN rental_vehicles a ON a.reservation_id = l.reservation_id
+      WHERE a.deleted_at IS NULL AND l.deleted_at IS NULL AND l.reservation_status IN ('CONFIRMED', 'INUSE', 'RETURNED')
+        AND l.reservation_end_time > l.reservation_start_time),
+c AS (SELECT vehicle_id, since AS t FROM f
+      UNION SELECT b.vehicle_id, b.e FROM b JOIN f ON f.vehicle_id = b.vehicle_id WHERE b.e > f.since),
+g AS (SELECT c.vehicle_id, c.t AS idle_from,
+             least({month_end}, coalesce((SELECT min(b.s) FROM b WHERE b.vehicle_id = c.vehicle_id AND b.s > c.t),
+                                         {month_end})) AS idle_to
+      FROM c WHERE c.t < {month_end}
+        AND NOT EXISTS (SELECT 1 FROM b WHERE b.vehicle_id = c.vehicle_id AND b.s <= c.t AND b.e > c.t))
+SELECT vehicle_id, idle_from, idle_to, date_sub('minute', idle_from, idle_to) AS idle_minutes FROM g
+"""

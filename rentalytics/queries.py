@@ -401,3 +401,12 @@ def monthly_reserved_minutes_by_model(spark: SparkSession, root: str) -> DataFra
 
 def monthly_utilisation_by_model(spark: SparkSession, root: str) -> DataFrame:
     return _analytics.monthly_utilisation_by_model(_t(spark, root), DEFAULT)
+
+
+def regional_monthly_fleet_summary(spark: SparkSession, root: str) -> DataFrame:
+    return _monthly_run.monthly_fleet_by_profile_run(
+        spark, _t(spark, root), _run_folder(spark, "monthly-by-profile", root), DEFAULT, REGIONAL)
+
+
+def vehicle_idle_periods(spark: SparkSession, root: str) -> DataFrame:
+    return _monthly.vehicle_idle_periods(_t(spark, root), DEFAULT)

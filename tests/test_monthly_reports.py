@@ -20,6 +20,8 @@ CASES = [
     (q.monthly_fleet_utilisation, ref.MONTHLY_FLEET_UTILISATION_SQL),
     (q.monthly_utilisation_by_country, ref.MONTHLY_UTILISATION_BY_COUNTRY_SQL),
     (q.monthly_reserved_minutes_by_dealer, ref.MONTHLY_RESERVED_MINUTES_BY_DEALER_SQL),
+    (q.regional_monthly_fleet_summary, ref.REGIONAL_MONTHLY_FLEET_SUMMARY_SQL),
+    (q.vehicle_idle_periods, ref.VEHICLE_IDLE_PERIODS_SQL),
     (q.daily_active_rentals, ref.DAILY_ACTIVE_RENTALS_SQL),
     (q.fleet_growth_by_month, ref.FLEET_GROWTH_BY_MONTH_SQL),
     (q.reservation_status_path, ref.RESERVATION_STATUS_PATH_SQL),
