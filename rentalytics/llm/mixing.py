@@ -81,7 +81,7 @@ def sainte_lague(cells: DataFrame, block_words: int) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, *, weights=cyclic_weights, budget_share: float = 1.0, max_repeats: int = 3,
-                block_words: int = 16, shard_words: int = 4_000_000, seed: int = 17) -> DataFrame:
+                block_words: int = 16, shard_words: int = 500_000, seed: int = 17) -> DataFrame:
     """Decide how many words the mix takes from every document.
 
     ``docs`` needs ``doc_id``, ``source`` and ``size`` (its words); other
