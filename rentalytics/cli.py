@@ -6,7 +6,7 @@ package with ``--py-files``) or ``python -m rentalytics.cli <command> ...``:
     issues  --export /exports/issues.csv --out ... --run-date 2023-11-13
     quarantine --source ... --out ...
     land    --source ... --out ... --snapshot-date 2023-11-15
-    merge-revisions --source ... --out ... --batch-id 2023-11-15
+    merge-revisions --source ... --out ...
 
 Each command prints the run's result table (manifest, summary row or counts).
 """
@@ -40,7 +40,6 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--profile", choices=("default", "regional"), default="default")
         s.add_argument("--exclude-site", action="append", default=None, help="site name to leave out")
         s.add_argument("--snapshot-date", type=date.fromisoformat, default=None)
-        s.add_argument("--batch-id", default=None)
         s.add_argument("--no-land", action="store_true",
                        help="weekly: read immutable Parquet sources in place instead of landing a copy")
     s = sub.add_parser("issues")
@@ -86,7 +85,7 @@ def main(argv: list[str] | None = None):
             result = landed.groupBy("snapshot_date").count()
         else:
             store = RevisionStore(spark, args.out)
-            store.merge(tables.reservations, batch_id=args.batch_id)
+            store.merge(tables.reservations)
             result = store.current_state().groupBy("is_deleted").count()
     result.show(truncate=False)
     return result

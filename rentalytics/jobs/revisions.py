@@ -1,11 +1,10 @@
-"""Keeping booking state tables current from landed revision batches.
+"""Keeping booking state current from landed revision batches.
 
-Every batch of revision rows is merged into a revision log partitioned by
-booking bucket.  The current-state and state-history tables are derived from
-the log, bucket by bucket, for the buckets the batch touched.  Because each
-bucket is recomputed from its whole revision set, applying a batch twice, or
-batches in any order, gives the same tables; a ``batches`` log lets a stopped
-run resume after the last merged batch.
+Every batch adds the revisions it is the first to bring to an append-only log.
+Current state and state history are views of the log keyed by booking, so they
+are the same whatever order or batches the revisions arrive in, a late revision
+closes and opens the right intervals, and a stopped run goes on by merging its
+last batch again.
 """
 
 from __future__ import annotations
@@ -14,85 +13,42 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from rentalytics.jobs.storage import (DEFAULT_BUCKETS, Buckets, as_buckets, bucket_of, replace_buckets,
-                                      run_concurrently, table_exists)
-from rentalytics.plans.history import STATE_COLUMNS, current_state, reservation_state_history
-from rentalytics.session import checkpoint_dir
+from rentalytics.jobs.appended import AppendedTable
+from rentalytics.plans.history import current_state, reservation_state_history
 from rentalytics.sources.tables import SCHEMAS
 
+#: Up to so many ids of a batch (8 bytes each) are sent to all tasks; more are shuffled.
+BROADCAST_IDS = 1_000_000
 
-class RevisionStore:
-    """Revision log, current state and state history of bookings under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: Buckets | int = DEFAULT_BUCKETS):
-        self.spark = spark
-        self.root = root
-        self.buckets = as_buckets(buckets)
-        self.log_path = os.path.join(root, "revisions")
-        self.state_path = os.path.join(root, "current_state")
-        self.history_path = os.path.join(root, "state_history")
-        self.batches_path = os.path.join(root, "batches")
+class RevisionStore:
+    """Revision log of bookings under ``root``, with their current state and history."""
 
-    def merged_batches(self) -> set[str]:
-        if not table_exists(self.spark, self.batches_path):
-            return set()
-        return {r.batch_id for r in self.spark.read.parquet(self.batches_path).select("batch_id").collect()}
+    def __init__(self, spark: SparkSession, root: str):
+        self.log = AppendedTable(spark, os.path.join(root, "revisions"), SCHEMAS["reservations"])
 
-    def merge(self, batch: DataFrame, batch_id: str | None = None, derive: bool = True) -> None:
-        """Merge one batch of revision rows; a batch already merged is skipped.
+    def merge(self, batch: DataFrame) -> None:
+        """Add the revisions of ``batch`` whose ``id`` the log does not hold yet, once each.
 
-        ``derive=False`` only lands the revisions (the ingest path).
+        Only the log's ids within the batch's range are read; new revisions
+        carry new ids, so file statistics rule out most of the log.
         """
-        if batch_id is not None and batch_id in self.merged_batches():
+        low, high, count = batch.agg(F.min("id"), F.max("id"), F.count("id")).first()
+        if not count:
             return
-        checkpoint_dir(self.spark)
-        cols = [f.name for f in SCHEMAS["reservations"].fields]
-        incoming = (batch.select(*cols).dropDuplicates(["id"])
-                    .withColumn("bucket", bucket_of(F.col("reservation_id"), self.buckets)))
-        # The touched bucket numbers: one small integer per bucket the batch reaches.
-        touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
-        if touched:
-            merged = incoming
-            if table_exists(self.spark, self.log_path):
-                existing = self.spark.read.parquet(self.log_path).filter(F.col("bucket").isin(touched))
-                merged = existing.select(*cols, "bucket").unionByName(incoming)
-            # Cut lineage before overwriting the partitions the merge read from.
-            merged = merged.dropDuplicates(["id"]).checkpoint(eager=True)
-            replace_buckets(merged, self.log_path)
-        if touched and derive:
-            revisions = merged.drop("bucket")
-            state = current_state(revisions).withColumn("bucket", bucket_of(F.col("reservation_id"), self.buckets))
-            history = reservation_state_history(revisions).withColumn(
-                "bucket", bucket_of(F.col("reservation_id"), self.buckets))
-            # Both derive from the checkpointed revisions, so they are written concurrently.
-            run_concurrently([lambda: replace_buckets(state, self.state_path),
-                              lambda: replace_buckets(history, self.history_path)], 2)
-        if batch_id is not None:
-            self.spark.createDataFrame([(batch_id,)], T.StructType([T.StructField("batch_id", T.StringType())])) \
-                .write.mode("append").parquet(self.batches_path)
+        ids = batch.select("id").distinct()
+        held = (self.log.rows().filter(F.col("id").between(low, high)).select("id")
+                .join(F.broadcast(ids) if count <= BROADCAST_IDS else ids, "id", "left_semi"))
+        columns = SCHEMAS["reservations"].names
+        self.log.append(batch.select(*columns).dropDuplicates(["id"]).join(held, "id", "left_anti").select(*columns))
 
     def revisions(self) -> DataFrame:
-        """All merged revisions; no rows before the first batch."""
-        if not table_exists(self.spark, self.log_path):
-            return self.spark.createDataFrame([], SCHEMAS["reservations"])
-        return self.spark.read.parquet(self.log_path).drop("bucket")
+        """All merged revisions, once each."""
+        return self.log.read()
 
     def current_state(self) -> DataFrame:
-        if not table_exists(self.spark, self.state_path):
-            return current_state(self.revisions()).select(*STATE_COLUMNS)
-        return self.spark.read.parquet(self.state_path).select(*STATE_COLUMNS)
+        return current_state(self.revisions())
 
     def state_history(self) -> DataFrame:
-        if not table_exists(self.spark, self.history_path):
-            return reservation_state_history(self.revisions())
-        return self.spark.read.parquet(self.history_path).drop("bucket")
-
-
-def merge_by_sync_year(spark: SparkSession, reservations: DataFrame, store: RevisionStore) -> RevisionStore:
-    """Merge a revision table batch by batch in landing order (year of ``synced_at``)."""
-    years = sorted(r.y for r in reservations.select(F.year("synced_at").alias("y")).distinct().collect())
-    for year in years:
-        store.merge(reservations.filter(F.year("synced_at") == year), batch_id=f"synced-{year}")
-    return store
+        return reservation_state_history(self.revisions())

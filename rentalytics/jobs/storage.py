@@ -1,30 +1,23 @@
-"""Where runs write, and the two write patterns they use.
-
-* Dated tables: each run overwrites the folder of its own ``run_date``-style
-  partition, so a rerun replaces only its own date, also by no rows at all.
-* Keyed tables: rows are spread over ``bucket`` partitions of their key; a
-  merge rewrites only the buckets its batch touches.  Hash buckets spread any
-  key evenly; range buckets (consecutive blocks of ``width`` key values) keep
-  an append-mostly feed, where new rows carry new keys, inside the newest few
-  buckets, so a batch rewrites little besides the buckets it appends to.
+"""Where runs write, and how they publish dated tables.
+
+Each run overwrites the folder of its own ``run_date``-style partition, so a
+rerun replaces only its own date, also by no rows at all.
 """
 
 from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rentalytics.session import checkpoint_dir
 
 OUTPUT_ROOT_CONF = "spark.rentalytics.outputRoot"
-DEFAULT_BUCKETS = 64
 
 
 def output_root(spark: SparkSession) -> str:
@@ -61,32 +54,6 @@ def read_dated(spark: SparkSession, path: str, column: str, value: date, fmt: st
             .withColumn(column, F.lit(value.isoformat()).cast("date")))
 
 
-@dataclass(frozen=True)
-class Buckets:
-    """How a keyed table is split into ``bucket`` partitions.
-
-    ``count`` hash buckets by default; with ``width`` set, range buckets of
-    ``width`` consecutive integer keys (the bucket count then grows with the
-    key range, and the number a batch touches with the key spread it covers).
-    """
-
-    count: int = DEFAULT_BUCKETS
-    width: int | None = None
-
-    def of(self, key: Column) -> Column:
-        if self.width:
-            return F.floor(key / F.lit(self.width)).cast("long")
-        return F.pmod(F.xxhash64(key), F.lit(self.count)).cast("long")
-
-
-def as_buckets(spec) -> Buckets:
-    return spec if isinstance(spec, Buckets) else Buckets(count=int(spec))
-
-
-def bucket_of(key: Column, buckets=DEFAULT_BUCKETS) -> Column:
-    return as_buckets(buckets).of(key)
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet table has been written at ``path`` (its schema can be read)."""
     try:
@@ -96,12 +63,6 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def replace_buckets(df: DataFrame, path: str) -> None:
-    """Overwrite the ``bucket`` partitions present in ``df``, leaving the others."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
-
-
 def run_concurrently(tasks, parallelism: int = 4) -> list:
     """Run independent Spark actions from a small thread pool; results keep task order."""
     if parallelism <= 1 or len(tasks) <= 1:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rentalytics.config import ReportConfig
 from rentalytics.functions.durations import whole_hours
-from rentalytics.functions.periods import previous_week, ts_lit, week_before, week_start
+from rentalytics.functions.periods import date_lit, previous_week, ts_lit, week_before, week_start
 from rentalytics.operators.relational import live, safe_ratio
 from rentalytics.plans.bookings import booking_facts, first_booked, vehicle_models_of
 from rentalytics.plans.fleet import fleet_relation
@@ -40,17 +40,42 @@ def weekly_bookings_trend(t: Tables, cfg: ReportConfig) -> DataFrame:
 def bookings_week_over_week(t: Tables, cfg: ReportConfig) -> DataFrame:
     """Weekly first bookings per model against the week before."""
     week = previous_week(cfg.as_of)
-    prev = week_before(week)
-    at = F.col("reservated_at")
+    monday = week_start(F.col("reservated_at"))
     per_model = (booking_facts(t, cfg).filter(F.col("model_name").isNotNull())
                  .groupBy("model_name")
-                 .agg(F.count(F.when(_between(at, week), 1)).alias("this_week"),
-                      F.count(F.when(_between(at, prev), 1)).alias("previous_week")))
+                 .agg(F.count(F.when(monday == date_lit(week.start.date()), 1)).alias("this_week"),
+                      F.count(F.when(monday == date_lit(week_before(week).start.date()), 1)).alias("previous_week")))
     return (per_model.filter((F.col("this_week") != 0) | (F.col("previous_week") != 0))
             .withColumn("change", F.col("this_week") - F.col("previous_week"))
             .withColumn("change_ratio", safe_ratio(F.col("change"), F.col("previous_week"))))
 
 
+def weekly_bookings_restatement(t: Tables, cfg: ReportConfig) -> DataFrame:
+    """First bookings per week as reported on the following Monday, and as known now.
+
+    A booking's rows are reduced to one per week of creation with the earliest
+    time any of them reached the extract.  The booking was reported in a week
+    if a row of that week had arrived by its end and none of an earlier week
+    had; it now belongs to the earliest week of all.
+    """
+    first, last = week_start(ts_lit(cfg.cutover)), date_lit(previous_week(cfg.as_of).start.date())
+    created = week_start(F.col("created_at"))
+    arrivals = (t.reservations.filter(F.col("created_at") >= ts_lit(cfg.cutover))
+                .groupBy("reservation_id", created.alias("week_start")).agg(F.min("synced_at").alias("arrived")))
+    earlier = Window.partitionBy("reservation_id").orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
+    closed = F.date_add("week_start", 7).cast("timestamp_ntz")
+    reported = (F.col("arrived") < closed) & F.coalesce(F.col("before") >= closed, F.lit(True))
+    judged = (arrivals.withColumn("before", F.min("arrived").over(earlier))
+              .withColumn("now", F.count(F.lit(1)).over(earlier) == 0)
+              .withColumn("then", F.coalesce(reported, F.lit(False))))
+    counts = judged.groupBy("week_start").agg(
+        F.count(F.when(F.col("then"), 1)).alias("reported"), F.count(F.when(F.col("now"), 1)).alias("restated"),
+        F.count(F.when(F.col("now") & ~F.col("then"), 1)).alias("added"),
+        F.count(F.when(F.col("then") & ~F.col("now"), 1)).alias("removed"))
+    weeks = t.spark.range(1).select(F.explode(F.sequence(first, last, F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
+    return weeks.join(counts, "week_start", "left").na.fill(0)
+
+
 def dealer_weekly_scorecard(t: Tables, cfg: ReportConfig) -> DataFrame:
     """Live fleet, week and total bookings and reserved days per live dealer group."""
     week = previous_week(cfg.as_of)
@@ -164,17 +189,22 @@ def payment_channel_share_by_country(t: Tables, cfg: ReportConfig) -> DataFrame:
             .withColumn("online_share", safe_ratio(F.col("online"), F.col("bookings"))))
 
 
+# An hour, a day, 30 days and 5 years: each about 24 to 60 times the one before.
+BLOCK_HOURS = (1, 24, 720, 43_200)
+
+
 def double_booked_vehicles(t: Tables, cfg: ReportConfig) -> DataFrame:
     """Pairs of current bookings holding one vehicle over overlapping times.
 
     Two intervals overlap exactly when the later-starting one starts inside
-    the other.  Every booking is listed under the hour and the day it starts;
-    a booking shorter than a day probes the hours it spans, a longer one the
-    days, and the equi-join on (vehicle, granularity, bucket) meets only
-    bookings starting inside those buckets.  The start test keeps each
+    the other.  Every booking is listed under the blocks it starts in, one for
+    each length in ``BLOCK_HOURS``.  It probes the blocks it spans, of the
+    longest length below its own, so that even an end in the year 9999 takes
+    few probes, and the equi-join on (vehicle, length, block) meets only
+    bookings starting inside those blocks.  The start test keeps each
     overlapping pair once.  Candidates beyond the result are bookings starting
-    in a booking's first or last bucket outside its interval, so even a
-    vehicle with many short bookings on one day is never paired all-to-all.
+    in a booking's first or last block outside its interval, so even a vehicle
+    with many short bookings on one day is never paired all-to-all.
     """
     state = current_state_with_deleted_at(t.reservations)
     start, end = F.col("reservation_start_time"), F.col("reservation_end_time")
@@ -184,30 +214,30 @@ def double_booked_vehicles(t: Tables, cfg: ReportConfig) -> DataFrame:
                .select("reservation_id", "reservation_start_time", "reservation_end_time"))
     held = (live(t.rental_vehicles).select("reservation_id", "vehicle_id").distinct()
             .join(current, "reservation_id", "inner"))
-    short = end < start + F.expr("INTERVAL 1 DAY")
 
-    def day_index(c):
-        return F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long")
+    def block(c, hours):
+        """Number of the ``hours``-long block that holds ``c``."""
+        hour = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long") * 24 + F.hour(c)
+        return F.floor(hour / hours)
 
-    def hour_index(c):
-        return day_index(c) * 24 + F.hour(c)
+    def key(hours, number):
+        return F.struct(F.lit(hours).alias("hours"), number.alias("block"))
 
-    def bucket(level, index):
-        return F.struct(F.lit(level).alias("level"), index.alias("bucket"))
+    def spanned(hours):
+        return F.transform(F.sequence(block(start, hours), block(end, hours)), lambda number: key(hours, number))
 
-    hour_probes = F.transform(F.sequence(hour_index(start), hour_index(end)), lambda i: bucket("h", i))
-    day_probes = F.transform(F.sequence(day_index(start), day_index(end)), lambda i: bucket("d", i))
+    level = spanned(BLOCK_HOURS[-1])
+    for hours, longer in reversed(list(zip(BLOCK_HOURS, BLOCK_HOURS[1:]))):
+        level = F.when(end < start + F.expr(f"INTERVAL {longer} HOURS"), spanned(hours)).otherwise(level)
     probes = (held.select("vehicle_id", F.col("reservation_id").alias("b_id"),
-                          start.alias("b_start"), end.alias("b_end"),
-                          F.explode(F.when(short, hour_probes).otherwise(day_probes)).alias("p"))
-              .select("vehicle_id", "p.level", "p.bucket", "b_id", "b_start", "b_end"))
+                          start.alias("b_start"), end.alias("b_end"), F.explode(level).alias("p"))
+              .select("vehicle_id", "p.hours", "p.block", "b_id", "b_start", "b_end"))
     starts = (held.select("vehicle_id", F.col("reservation_id").alias("a_id"), start.alias("a_start"),
-                          end.alias("a_end"),
-                          F.explode(F.array(bucket("h", hour_index(start)), bucket("d", day_index(start)))).alias("s"))
-              .select("vehicle_id", "s.level", "s.bucket", "a_id", "a_start", "a_end"))
+                          end.alias("a_end"), F.explode(F.array(*[key(h, block(start, h)) for h in BLOCK_HOURS])).alias("s"))
+              .select("vehicle_id", "s.hours", "s.block", "a_id", "a_start", "a_end"))
     a_start, b_start = F.col("a_start"), F.col("b_start")
     later_start = (a_start > b_start) | ((a_start == b_start) & (F.col("a_id") > F.col("b_id")))
-    pairs = (probes.join(starts, ["vehicle_id", "level", "bucket"], "inner")
+    pairs = (probes.join(starts, ["vehicle_id", "hours", "block"], "inner")
              .filter(later_start & (a_start <= F.col("b_end"))))
     return pairs.select(
         "vehicle_id",

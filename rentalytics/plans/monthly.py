@@ -190,7 +190,8 @@ def daily_active_rentals(t: Tables, cfg: ReportConfig) -> DataFrame:
 
     Each booking adds +1 on its first active day in the month and -1 after its
     last, so the work per booking is constant; the daily counts are a running
-    sum over the month's days (at most 31 rows).
+    sum over the month's days (at most 31 rows).  A day ends at 23:59:59, so a
+    start within its last second counts from the next day on.
     """
     month = previous_month(cfg.as_of)
     first_day, last_day = date_lit(month.start.date()), date_lit(month.end.date())
@@ -199,7 +200,7 @@ def daily_active_rentals(t: Tables, cfg: ReportConfig) -> DataFrame:
     active = (state.filter(F.col("deleted_at").isNull()
                            & F.col("reservation_status").isin(list(cfg.bookable_statuses))
                            & start.isNotNull() & end.isNotNull() & (end >= start))
-              .select(F.greatest(F.to_date(start), first_day).alias("a"),
+              .select(F.greatest(F.to_date(start + F.expr("INTERVAL '0.999999' SECOND")), first_day).alias("a"),
                       F.least(F.to_date(end), last_day).alias("b"))
               .filter(F.col("a") <= F.col("b")))
     deltas = (active.select(F.col("a").alias("day"), F.lit(1).alias("delta"))

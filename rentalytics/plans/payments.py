@@ -19,31 +19,42 @@ def payment_labels(t: Tables) -> DataFrame:
                     F.when(F.col("pg_tid").isNull(), F.lit("Offline")).otherwise(F.lit("Online")).alias("on_off")))
 
 
-def latest_payment_label(t: Tables) -> DataFrame:
-    """Label of each booking's payment with the greatest id (ids are unique).
+def latest_payment_label(labels: DataFrame) -> DataFrame:
+    """Of :func:`payment_labels` rows, the label of each booking's payment with the greatest id (ids are unique).
 
     The label is carried as a 0/1 flag through the aggregate so that it stays
     a fixed-width hash aggregate.
     """
     online = (F.col("on_off") == "Online").cast("int")
-    return (payment_labels(t).groupBy("reservation_id")
+    return (labels.groupBy("reservation_id")
             .agg(F.max_by(online, F.col("id")).alias("_online"), F.max("id").alias("payment_id"))
             .select("reservation_id", "payment_id",
                     F.when(F.col("_online") == 1, F.lit("Online")).otherwise(F.lit("Offline")).alias("on_off")))
 
 
+def seen_in_week(t: Tables, cfg: ReportConfig) -> DataFrame:
+    """Bookings with a revision created in the week: all that can have been first made in it.
+
+    The range reaches the scan as a filter, and what it leaves is small enough
+    to narrow revisions and payments down before they are aggregated.
+    """
+    week = previous_week(cfg.as_of)
+    return (t.reservations.filter(F.col("created_at").between(ts_lit(week.start), ts_lit(week.end)))
+            .select("reservation_id").distinct())
+
+
 def week_bookings(t: Tables, cfg: ReportConfig) -> DataFrame:
     """Bookings first made in the week that have a qualifying revision.
 
     A qualifying revision is live, has a booking status, was created on or
     after the cutover and belongs to a live dealer group.  Both conditions are
-    evaluated in one aggregation per booking over one scan of the revisions.
+    evaluated in one aggregation over the revisions of the bookings seen in the week.
     Carries ``group_id`` of the latest qualifying revision for country splits.
     """
     week = previous_week(cfg.as_of)
     groups = live(t.business).select(F.col("id").alias("live_group"))
     res = t.reservations.select("id", "reservation_id", "group_id", "reservation_status",
-                                "created_at", "deleted_at")
+                                "created_at", "deleted_at").join(seen_in_week(t, cfg), "reservation_id", "left_semi")
     res = res.join(groups, res["group_id"] == groups["live_group"], "left")
     qualifying = (F.col("deleted_at").isNull()
                   & F.col("reservation_status").isin(list(cfg.bookable_statuses))
@@ -63,8 +74,9 @@ def week_bookings(t: Tables, cfg: ReportConfig) -> DataFrame:
 
 def payment_channel_detail(t: Tables, cfg: ReportConfig, with_group: bool = False) -> DataFrame:
     """Each booking first made in the week with its payment channel (``Offline`` if unpaid)."""
+    labels = payment_labels(t).join(seen_in_week(t, cfg), "reservation_id", "left_semi")
     out = (week_bookings(t, cfg)
-           .join(latest_payment_label(t).select("reservation_id", "on_off"), "reservation_id", "left")
+           .join(latest_payment_label(labels).select("reservation_id", "on_off"), "reservation_id", "left")
            .withColumn("on_off", F.coalesce(F.col("on_off"), F.lit("Offline"))))
     cols = ["reservation_id", "on_off"] + (["group_id"] if with_group else [])
     return out.select(*cols)

@@ -24,9 +24,16 @@ QUARANTINE_RULES = ["bad_status", "null_end", "end_before_start", "null_group",
 
 
 def reservation_rule_checks(reservations: DataFrame, business: DataFrame) -> DataFrame:
-    """Distinct reservation rows with ``copies`` and the array of rules each breaks."""
+    """Distinct reservation rows with ``copies`` and the array of rules each breaks.
+
+    Rows equal in ``id`` are copies.  Copies are counted on the ids alone, so
+    that only repeated rows, few as a rule, are compared with their notes.
+    """
     cols = reservations.columns
-    distinct = reservations.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    copies = reservations.groupBy("id").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
+    single = reservations.join(copies, "id", "left_anti").withColumn("copies", F.lit(1).cast("long"))
+    repeated = reservations.join(copies, "id", "left_semi").dropDuplicates(["id"]).join(copies, "id")
+    distinct = single.unionByName(repeated)
     known = business.select(F.col("id").alias("_known_group")).distinct()
     status, start, end, group = (F.col("reservation_status"), F.col("reservation_start_time"),
                                  F.col("reservation_end_time"), F.col("group_id"))
@@ -84,14 +91,23 @@ AUDITED_TABLES = ["reservations", "rental_vehicles", "reservation_short", "payme
 
 
 def exact_duplicate_rows(t: Tables) -> DataFrame:
-    """Rows, distinct rows (all columns, null equal to null) and repeats per table."""
+    """Rows, distinct rows (all columns, null equal to null) and repeats per table.
+
+    Rows are counted by a 64-bit hash of all columns first.  A hash that occurs
+    once is a distinct row; only rows that share theirs are compared in full.
+    """
     parts = []
     for name in AUDITED_TABLES:
         df = t[name]
-        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-        parts.append(per_row.agg(F.lit(name).alias("table_name"),
-                                 F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
-                                 F.count(F.lit(1)).alias("distinct_rows")))
+        row_hash = F.xxhash64(*df.columns)
+        per_hash = df.groupBy(row_hash.alias("_hash")).agg(F.count(F.lit(1)).alias("n"))
+        shared = (df.withColumn("_hash", row_hash).join(per_hash.filter("n > 1").select("_hash"), "_hash", "left_semi")
+                  .select(*df.columns).distinct())
+        counts = (per_hash.select("n", F.when(F.col("n") == 1, 1).otherwise(0).alias("d"))
+                  .unionByName(shared.select(F.lit(0).cast("long").alias("n"), F.lit(1).alias("d"))))
+        parts.append(counts.agg(F.lit(name).alias("table_name"),
+                                F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
+                                F.coalesce(F.sum("d"), F.lit(0)).cast("long").alias("distinct_rows")))
     return (reduce(DataFrame.unionByName, parts)
             .withColumn("repeated", F.col("rows") - F.col("distinct_rows")))
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,9 +21,11 @@ from rentalytics.jobs import quarantine as _quarantine
 from rentalytics.jobs import revisions as _revisions
 from rentalytics.jobs import storage as _storage
 from rentalytics.jobs import weekly_run as _weekly_run
+from rentalytics.jobs import weekly_trend as _weekly_trend
 from rentalytics.plans import analytics as _analytics
 from rentalytics.plans import approximate as _approximate
 from rentalytics.plans import bookings as _bookings
+from rentalytics.plans import dealers as _dealers
 from rentalytics.plans import fleet as _fleet
 from rentalytics.plans import history as _history
 from rentalytics.plans import issues as _issues
@@ -371,7 +374,7 @@ def streaming_reservation_quarantine(spark: SparkSession, root: str) -> DataFram
     folder = _run_folder(spark, "stream-quarantine", root)
     stream = _stream_sources.table_stream(spark, root, "reservations")
     _streaming.start_reservation_quarantine(stream, _t(spark, root).business, folder).awaitTermination()
-    return _streaming.quarantine_table(spark, folder)
+    return _streaming.quarantine_table(spark, folder).select("id", "reservation_id", "rule")
 
 
 # Approximate dashboards.
@@ -410,3 +413,21 @@ def regional_monthly_fleet_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def vehicle_idle_periods(spark: SparkSession, root: str) -> DataFrame:
     return _monthly.vehicle_idle_periods(_t(spark, root), DEFAULT)
+
+
+def weekly_statistics_trend(spark: SparkSession, root: str) -> DataFrame:
+    """The last four weekly runs, in the folder that :func:`weekly_statistics_run` publishes to."""
+    dates = [DEFAULT.report_date - timedelta(weeks=n) for n in range(4)]
+    return _weekly_trend.weekly_statistics_trend(spark, _t(spark, root), _run_folder(spark, "weekly", root), DEFAULT, dates)
+
+
+def weekly_bookings_restatement(spark: SparkSession, root: str) -> DataFrame:
+    return _analytics.weekly_bookings_restatement(_t(spark, root), DEFAULT)
+
+
+def dealer_bookings_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return _dealers.dealer_bookings_forecast(_t(spark, root), DEFAULT)
+
+
+def dealer_payment_statement(spark: SparkSession, root: str) -> DataFrame:
+    return _dealers.dealer_payment_statement(_t(spark, root))

@@ -1,12 +1,12 @@
 """Streaming jobs that keep booking tables current as revisions and payments arrive.
 
-Every job writes through ``foreachBatch`` into tables partitioned by booking
-bucket and rewrites only the buckets a micro-batch touches.  Outputs are
-functions of the micro-batch and of what earlier batches wrote, so a batch
-replayed after a failure rewrites the same partitions: with the checkpointed
-source offsets this gives exactly-once results.  Streaming aggregation state
-grows with the number of bookings; on a cluster use the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``).
+Every job appends what a micro-batch brings to an
+:class:`~rentalytics.jobs.appended.AppendedTable` and leaves the rest of the
+table alone.  A batch replayed after a failure changes nothing for readers,
+which together with the checkpointed source offsets gives exactly-once results.
+Every ``COMPACT_EVERY`` batches the small files are folded together.  Streaming
+aggregation state grows with the number of bookings; on a cluster use the
+RocksDB state store (``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
@@ -16,17 +16,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from rentalytics.config import ReportConfig
 from rentalytics.functions.periods import ts_lit, week_start
+from rentalytics.jobs.appended import AppendedTable
 from rentalytics.jobs.revisions import RevisionStore
-from rentalytics.jobs.storage import DEFAULT_BUCKETS, Buckets, bucket_of, replace_buckets, table_exists
 from rentalytics.plans.quality import reservation_rule_checks
-from rentalytics.session import checkpoint_dir
-
+from rentalytics.sources.tables import SCHEMAS
 
 # Micro-batch interval of the jobs when they run continuously (``once=False``).
 TRIGGER_INTERVAL = "1 minute"
+COMPACT_EVERY = 500
 
 
 def _start(df: DataFrame, fn, checkpoint: str, output_mode: str = "append", once: bool = True) -> StreamingQuery:
@@ -38,75 +39,65 @@ def _start(df: DataFrame, fn, checkpoint: str, output_mode: str = "append", once
     return writer.start()
 
 
-def _upsert(spark: SparkSession, updates: DataFrame, path: str, key: str, buckets) -> DataFrame | None:
-    """Replace the rows of ``updates``' keys in a bucketed table; returns the rewritten buckets."""
-    updates = updates.withColumn("bucket", bucket_of(F.col(key), buckets))
-    touched = [r.bucket for r in updates.select("bucket").distinct().collect()]
-    if not touched:
-        return None
-    merged = updates
-    if table_exists(spark, path):
-        kept = (spark.read.parquet(path).filter(F.col("bucket").isin(touched))
-                .join(updates.select(key), key, "left_anti"))
-        merged = kept.unionByName(updates)
-    merged = merged.checkpoint(eager=True)
-    replace_buckets(merged, path)
-    return merged
+def _due(batch_id: int) -> bool:
+    return batch_id % COMPACT_EVERY == COMPACT_EVERY - 1
 
 
 def start_revision_ingest(stream: DataFrame, root: str, once: bool = True) -> StreamingQuery:
     """Land revisions exactly once into the revision log under ``root`` (distinct by id)."""
-    spark = stream.sparkSession
-    checkpoint_dir(spark)
-    store = RevisionStore(spark, root)
+    store = RevisionStore(stream.sparkSession, root)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch, batch_id=f"ingest-{batch_id}", derive=False)
+        if _due(batch_id):
+            store.log.compact()
+        store.merge(batch)
 
     return _start(stream, land, os.path.join(root, "_checkpoint_ingest"), once=once)
 
 
-def start_first_booked(stream: DataFrame, root: str, cfg: ReportConfig, buckets: Buckets | int = DEFAULT_BUCKETS,
-                       once: bool = True) -> StreamingQuery:
-    """Keep first-booked times and bookings per week of first booking current.
+def _first_booked(spark: SparkSession, root: str) -> AppendedTable:
+    return AppendedTable(spark, os.path.join(root, "first_booked"), "reservation_id bigint, reservated_at timestamp_ntz",
+                         lambda rows: rows.groupBy("reservation_id").agg(F.min("reservated_at").alias("reservated_at")))
+
+
+def start_first_booked(stream: DataFrame, root: str, cfg: ReportConfig, once: bool = True) -> StreamingQuery:
+    """Keep first-booked times, and so the bookings per week of first booking, current.
 
-    The least ``created_at`` since the cutover is a streaming aggregate; each
-    update replaces the booking's row in ``first_booked`` and recomputes the
-    per-bucket weekly counts of the touched buckets, so a booking moved by a
-    late revision leaves its old week.
+    The least ``created_at`` since the cutover is a streaming aggregate; a late
+    revision that lowers it adds a row that takes the place of the old one.
     """
-    spark = stream.sparkSession
-    checkpoint_dir(spark)
-    fb_path = os.path.join(root, "first_booked")
-    weekly_path = os.path.join(root, "weekly_first_bookings_by_bucket")
-    mins = (stream.filter(F.col("created_at") >= ts_lit(cfg.cutover))
-            .groupBy("reservation_id").agg(F.min("created_at").alias("reservated_at")))
+    table = _first_booked(stream.sparkSession, root)
+    least = (stream.filter(F.col("created_at") >= ts_lit(cfg.cutover))
+             .groupBy("reservation_id").agg(F.min("created_at").alias("reservated_at")))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merged = _upsert(spark, batch, fb_path, "reservation_id", buckets)
-        if merged is not None:
-            weekly = (merged.groupBy("bucket", week_start(F.col("reservated_at")).alias("week_start"))
-                      .agg(F.count(F.lit(1)).alias("bookings")))
-            replace_buckets(weekly, weekly_path)
+        if _due(batch_id):
+            table.compact()
+        table.append(batch)
 
-    return _start(mins, apply, os.path.join(root, "_checkpoint_first_booked"), "update", once)
+    return _start(least, apply, os.path.join(root, "_checkpoint_first_booked"), "update", once)
 
 
 def first_booked_table(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(root, "first_booked")).select("reservation_id", "reservated_at")
+    return _first_booked(spark, root).read()
 
 
 def weekly_first_bookings_table(spark: SparkSession, root: str) -> DataFrame:
-    return (spark.read.parquet(os.path.join(root, "weekly_first_bookings_by_bucket"))
-            .groupBy("week_start").agg(F.sum("bookings").cast("long").alias("bookings")))
+    """Bookings per week of first booking; a booking counts only in the week it belongs to now."""
+    return (first_booked_table(spark, root).groupBy(week_start(F.col("reservated_at")).alias("week_start"))
+            .agg(F.count(F.lit(1)).alias("bookings")))
 
 
-def start_payment_channel_latest(stream: DataFrame, root: str, buckets: Buckets | int = DEFAULT_BUCKETS,
-                                 once: bool = True) -> StreamingQuery:
+def _payment_channel(spark: SparkSession, root: str) -> AppendedTable:
+    return AppendedTable(
+        spark, os.path.join(root, "payment_channel_latest"), "reservation_id bigint, payment_id bigint, on_off string",
+        lambda rows: (rows.groupBy("reservation_id").agg(F.max(F.struct("payment_id", "on_off")).alias("p"))
+                      .select("reservation_id", "p.payment_id", "p.on_off")))
+
+
+def start_payment_channel_latest(stream: DataFrame, root: str, once: bool = True) -> StreamingQuery:
     """Keep the channel of each booking's latest live first or second payment."""
-    spark = stream.sparkSession
-    checkpoint_dir(spark)
-    path = os.path.join(root, "payment_channel_latest")
+    table = _payment_channel(stream.sparkSession, root)
     labelled = (stream.filter(F.col("deleted_at").isNull() & F.col("reservation_count").isin(0, 1))
                 .select("reservation_id", "id",
                         F.when(F.col("pg_tid").isNull(), F.lit("Offline")).otherwise(F.lit("Online")).alias("on_off")))
@@ -114,63 +105,66 @@ def start_payment_channel_latest(stream: DataFrame, root: str, buckets: Buckets
               .select("reservation_id", F.col("p.id").alias("payment_id"), F.col("p.on_off").alias("on_off")))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _upsert(spark, batch, path, "reservation_id", buckets)
+        if _due(batch_id):
+            table.compact()
+        table.append(batch)
 
     return _start(latest, apply, os.path.join(root, "_checkpoint_payment_channel"), "update", once)
 
 
 def payment_channel_latest_table(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(root, "payment_channel_latest")).select(
-        "reservation_id", "payment_id", "on_off")
+    return _payment_channel(spark, root).read()
+
+
+def _add_copies(rows: DataFrame) -> DataFrame:
+    """One row per revision with all its ``copies``; a batch that was written twice counts once."""
+    others = [name for name in rows.columns if name not in ("id", "batch_id", "copies")]
+    once = rows.dropDuplicates(["id", "batch_id"])
+    return (once.groupBy("id").agg(F.first(F.struct(*others)).alias("row"), F.max("batch_id").alias("batch_id"),
+                                   F.sum("copies").alias("copies"))
+            .select("id", "row.*", "batch_id", "copies").select(*rows.columns))
+
+
+def _sink(spark: SparkSession, root: str, name: str) -> AppendedTable:
+    schema = StructType(SCHEMAS["reservations"].fields[:]).add("copies", LongType())
+    if name == "quarantine":
+        schema = schema.add("rules", ArrayType(StringType()))
+    return AppendedTable(spark, os.path.join(root, name), schema.add("batch_id", LongType()), _add_copies)
 
 
 def start_reservation_quarantine(stream: DataFrame, business: DataFrame, root: str,
-                                 buckets: Buckets | int = DEFAULT_BUCKETS, once: bool = True) -> StreamingQuery:
-    """Validate revisions as they arrive into ``validated`` and ``quarantine`` sinks.
+                                 once: bool = True) -> StreamingQuery:
+    """Validate revisions as they arrive into a ``validated`` and a ``quarantine`` sink.
 
-    A ``seen`` table keeps, per id and batch, the copies that batch brought;
-    the rules of a row are evaluated when its first copy arrives, and
-    ``repeated_row`` when its copies first reach two.  Sink partitions are
-    keyed by batch id, so a replayed batch overwrites its own output.
+    A revision's own values decide its sink, so all its copies reach the same
+    one.  Copies are added up on reading: a repeated revision then leaves the
+    validated table for the quarantine, however the stream was cut into batches.
     """
     spark = stream.sparkSession
-    checkpoint_dir(spark)
-    seen_path = os.path.join(root, "seen")
-    quarantine_path = os.path.join(root, "quarantine")
-    validated_path = os.path.join(root, "validated")
-    cols = stream.columns
+    validated, quarantine = _sink(spark, root, "validated"), _sink(spark, root, "quarantine")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        checked = (reservation_rule_checks(batch, business)
-                   .withColumn("bucket", bucket_of(F.col("id"), buckets)))
-        touched = [r.bucket for r in checked.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        arrived = checked.select("bucket", "id", F.lit(batch_id).alias("batch_id"), F.col("copies").alias("n"))
-        earlier = None
-        if table_exists(spark, seen_path):
-            earlier = (spark.read.parquet(seen_path)
-                       .filter(F.col("bucket").isin(touched) & (F.col("batch_id") != batch_id)))
-        prior = (earlier.groupBy("id").agg(F.sum("n").alias("prior")) if earlier is not None
-                 else spark.createDataFrame([], "id bigint, prior bigint"))
-        rows = (checked.join(prior, "id", "left")
-                .withColumn("prior", F.coalesce(F.col("prior"), F.lit(0)))
-                .checkpoint(eager=True))
-        first = rows.filter(F.col("prior") == 0)
-        stateless = F.filter("rules", lambda r: r != F.lit("repeated_row"))
-        repeated = rows.filter((F.col("prior") < 2) & (F.col("prior") + F.col("copies") >= 2))
-        out = (first.select(*cols, F.explode(stateless).alias("rule"))
-               .unionByName(repeated.select(*cols, F.lit("repeated_row").alias("rule"))))
-        (out.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine_path))
-        valid = first.filter((F.size(stateless) == 0) & (F.col("copies") == 1)).select(*cols)
-        (valid.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(validated_path))
-        new_seen = arrived if earlier is None else earlier.unionByName(arrived)
-        replace_buckets(new_seen.checkpoint(eager=True), seen_path)
+        if _due(batch_id):
+            for sink in (validated, quarantine):
+                # Rows that a failed attempt at this batch left behind will be written again.
+                sink.compact(lambda rows: rows.filter(F.col("batch_id") < batch_id))
+        own = F.array_remove("rules", "repeated_row")
+        checked = (reservation_rule_checks(batch, business).withColumn("rules", own)
+                   .withColumn("batch_id", F.lit(batch_id).cast("long")))
+        validated.append(checked.filter(F.size("rules") == 0).drop("rules"))
+        quarantine.append(checked.filter(F.size("rules") > 0))
 
     return _start(stream, apply, os.path.join(root, "_checkpoint_quarantine"), once=once)
 
 
+def validated_table(spark: SparkSession, root: str) -> DataFrame:
+    """Revisions that break no rule, once each."""
+    return _sink(spark, root, "validated").read().filter(F.col("copies") == 1).drop("copies", "batch_id")
+
+
 def quarantine_table(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(root, "quarantine")).select("id", "reservation_id", "rule")
+    """Every revision that breaks a rule, with its values, once for each ``rule``."""
+    repeated = F.when(F.col("copies") > 1, F.array(F.lit("repeated_row"))).otherwise(F.array().cast("array<string>"))
+    rows = _sink(spark, root, "quarantine").read().unionByName(
+        _sink(spark, root, "validated").read().withColumn("rules", F.array().cast("array<string>")))
+    return (rows.withColumn("rule", F.explode(F.concat("rules", repeated))).drop("copies", "batch_id", "rules"))

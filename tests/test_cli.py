@@ -16,7 +16,7 @@ def test_weekly_and_monthly_commands(spark, sf0001):
 
 def test_merge_revisions_command_is_idempotent(spark, sf0001):
     out = tempfile.mkdtemp(prefix="cli-")
-    args = ["merge-revisions", "--source", sf0001, "--out", out, "--batch-id", "b1"]
+    args = ["merge-revisions", "--source", sf0001, "--out", out]
     first = sorted(tuple(r) for r in cli.main(args).collect())
     assert first == sorted(tuple(r) for r in cli.main(args).collect())
 

@@ -74,18 +74,30 @@ def test_quarantine_run_splits_rows(spark, sf0001):
 
 def test_revision_store_is_order_and_replay_independent(spark, sf0001):
     res = Tables(spark, sf0001).reservations
-    want_state = rows_of_spark(history.current_state(res))
-    want_hist = rows_of_spark(history.reservation_state_history(res))
-    forward = revisions.merge_by_sync_year(spark, res, revisions.RevisionStore(spark, tempfile.mkdtemp(), 8))
-    backward = revisions.RevisionStore(spark, tempfile.mkdtemp(), 8)
     halves = res.randomSplit([0.5, 0.5], seed=3)
-    backward.merge(halves[1], "b")
-    backward.merge(halves[0], "a")
-    backward.merge(halves[1], "b")   # already merged: skipped
-    backward.merge(halves[1])        # replayed without an id: changes nothing
-    for store in (forward, backward):
-        assert rows_of_spark(store.current_state()) == want_state
-        assert rows_of_spark(store.state_history()) == want_hist
+    store = revisions.RevisionStore(spark, tempfile.mkdtemp())
+    for batch in (halves[1], halves[0], halves[1], res.limit(0)):
+        store.merge(batch)
+    assert store.log.rows().count() == res.select("id").distinct().count()
+    for _ in range(2):
+        assert rows_of_spark(store.current_state()) == rows_of_spark(history.current_state(res))
+        assert rows_of_spark(store.state_history()) == rows_of_spark(history.reservation_state_history(res))
+        store.log.compact()
+
+
+def test_a_small_batch_leaves_old_files_alone(spark, sf0001):
+    res, root = Tables(spark, sf0001).reservations, tempfile.mkdtemp()
+    last = res.agg(F.max("id")).first()[0]
+    revisions.RevisionStore(spark, root).merge(res.filter(F.col("id") != last))
+
+    def files():
+        return {os.path.join(folder, name): os.path.getmtime(os.path.join(folder, name))
+                for folder, _, names in os.walk(root) for name in names if name.endswith(".parquet")}
+
+    before = files()
+    revisions.RevisionStore(spark, root).merge(res)
+    assert before.items() <= files().items()
+    assert revisions.RevisionStore(spark, root).revisions().count() == res.select("id").distinct().count()
 
 
 def test_issue_report_csv_round_trip(spark, sf0001):
@@ -113,18 +125,6 @@ def test_issue_export_keeps_multiline_quotes(spark):
     assert rows[0].issue_key == "TASK-1"
 
 
-def test_revision_store_with_range_buckets(spark, sf0001):
-    from rentalytics.jobs.storage import Buckets
-
-    res = Tables(spark, sf0001).reservations
-    store = revisions.merge_by_sync_year(
-        spark, res, revisions.RevisionStore(spark, tempfile.mkdtemp(), Buckets(width=500)))
-    assert rows_of_spark(store.current_state()) == rows_of_spark(history.current_state(res))
-    buckets = spark.read.parquet(store.state_path).select("bucket").distinct().count()
-    max_id = res.agg(F.max("reservation_id")).collect()[0][0]
-    assert buckets <= max_id // 500 + 1
-
-
 def test_weekly_run_without_landing_matches(spark, sf0001):
     root_a, root_b = tempfile.mkdtemp(prefix="weekly-"), tempfile.mkdtemp(prefix="weekly-")
     src = Tables(spark, sf0001)

@@ -51,7 +51,7 @@ def test_first_booked_stream_matches_batch(spark, sf0001):
     for part in ("second", "first"):
         deliver(part)
         stream = sources.table_stream(spark, src, "reservations")
-        jobs.start_first_booked(stream, out, ReportConfig(), buckets=8).awaitTermination()
+        jobs.start_first_booked(stream, out, ReportConfig()).awaitTermination()
     want = res.filter(F.col("created_at") >= F.lit("2020-09-20 22:00:00").cast("timestamp_ntz")) \
         .groupBy("reservation_id").agg(F.min("created_at").alias("reservated_at"))
     assert rows_of_spark(jobs.first_booked_table(spark, out)) == rows_of_spark(want)
@@ -87,11 +87,34 @@ def test_quarantine_stream_reports_a_late_copy_once(spark):
     for name, rows in (("a", [row, other]), ("b", [row]), ("c", [row])):
         drop(name, rows)
         stream = sources.table_stream(spark, src, "reservations")
-        jobs.start_reservation_quarantine(stream, business, out, buckets=4).awaitTermination()
+        jobs.start_reservation_quarantine(stream, business, out).awaitTermination()
     got = sorted((r.id, r.rule) for r in jobs.quarantine_table(spark, out).collect())
     assert got == [(1, "null_group"), (1, "repeated_row")]
-    validated = spark.read.parquet(os.path.join(out, "validated")).select("id").collect()
-    assert [r.id for r in validated] == [2]
+    assert [r.id for r in jobs.validated_table(spark, out).collect()] == [2]
+    drop("d", [other])
+    jobs.start_reservation_quarantine(sources.table_stream(spark, src, "reservations"), business, out).awaitTermination()
+    assert jobs.validated_table(spark, out).count() == 0
+    assert (2, "repeated_row") in {(r.id, r.rule) for r in jobs.quarantine_table(spark, out).collect()}
+
+
+def test_compaction_between_batches_changes_nothing(spark, sf0001, monkeypatch):
+    """With a compaction before every batch, three batches give the results of one."""
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 1)
+    t = Tables(spark, sf0001)
+    src, out = tempfile.mkdtemp(prefix="compact-in-"), tempfile.mkdtemp(prefix="compact-out-")
+    t.reservations.repartition(3).write.parquet(os.path.join(src, "reservations.parquet"))
+
+    def stream():
+        return sources.table_stream(spark, src, "reservations", max_files_per_trigger=1)
+
+    jobs.start_reservation_quarantine(stream(), t.business, out).awaitTermination()
+    jobs.start_first_booked(stream(), out, ReportConfig()).awaitTermination()
+    jobs.start_revision_ingest(stream(), out).awaitTermination()
+    assert rows_of_spark(jobs.quarantine_table(spark, out).select("id", "reservation_id", "rule")) == rows_of_spark(
+        q.reservation_quarantine(spark, sf0001))
+    assert rows_of_spark(jobs.first_booked_table(spark, out).select("reservation_id")) == rows_of_spark(
+        t.reservations.filter("created_at >= timestamp_ntz'2020-09-20 22:00:00'").select("reservation_id").distinct())
+    assert rows_of_spark(RevisionStore(spark, out).revisions()) == rows_of_spark(t.reservations.distinct())
 
 
 def test_quarantine_stream_matches_batch(spark, sf0001):
