@@ -17,10 +17,6 @@ from rentalytics.functions.periods import month_start
 from rentalytics.operators.relational import latest_per_key
 from rentalytics.operators.sequence import next_in_key
 
-STATE_COLUMNS = ["reservation_id", "id", "group_id", "reservation_status", "reservation_start_time",
-                 "reservation_end_time", "created_at", "is_deleted", "revision_count"]
-
-
 def current_state(reservations: DataFrame) -> DataFrame:
     """Latest revision (greatest ``created_at``, then ``id``) of every booking.
 
