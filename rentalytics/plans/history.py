@@ -17,6 +17,7 @@ from rentalytics.functions.periods import month_start
 from rentalytics.operators.relational import latest_per_key
 from rentalytics.operators.sequence import next_in_key
 
+
 def current_state(reservations: DataFrame) -> DataFrame:
     """Latest revision (greatest ``created_at``, then ``id``) of every booking.
 
