@@ -17,6 +17,7 @@ most ``PART_SLICES`` slices, and every part adds its share to each text's score.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -39,6 +40,8 @@ FOLD = bytes.maketrans(bytes(range(65, 91)) + b"\t\n\r\x0b\x0c", bytes(range(97,
 #: Never part of UTF-8 text, so it can stand for the end of one.
 END = b"\xff"
 GROUP_BYTES = 1 << 20
+#: Text whose words, or pairs of words, are added up together.
+BUCKET_BYTES = 1 << 24
 UPPER = np.uint64(44)
 _RANDOM = np.random.default_rng(9)
 LETTER = _RANDOM.integers(0, 1 << 64, 256, np.uint64)
@@ -162,12 +165,27 @@ def stored_counts(keys: np.ndarray, where: np.ndarray, part: np.ndarray) -> np.n
     return np.where(level > 0, 2.0 ** level - DISCOUNT, 0.0)
 
 
-def _count(docs: DataFrame, keys, name: str) -> DataFrame:
-    """Sum up (``name``, ``n``) over whole texts; ``keys`` gives the values of a group of texts."""
+def _added_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    found, where = np.unique(np.concatenate(keys), return_inverse=True)
+    return found, np.bincount(where, np.concatenate(counts), len(found)).astype(np.int64)
 
-    def summed(held: list[np.ndarray]) -> pa.RecordBatch:
+
+def _count(docs: DataFrame, keys, name: str, buckets: int, least: int = 1) -> DataFrame:
+    """Sum up (``name``, ``n``) over whole texts; ``keys`` gives the values of a group of texts.
+
+    Values travel packed, a row for each of the ``buckets`` their hashes fall
+    in, as most pairs of words are too rare to be worth a row of their own.
+    Only those that occur ``least`` times or more become rows.
+    """
+
+    def packed(held: list[np.ndarray]) -> pa.RecordBatch:
         found, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=[name, "n"])
+        bucket = slice_of(found, buckets)
+        order = np.argsort(bucket, kind="stable")
+        numbers, first = np.unique(bucket[order], return_index=True)
+        parts = [[part.tobytes() for part in np.split(values[order], first[1:])] for values in (found, n)]
+        return pa.RecordBatch.from_arrays([pa.array(numbers), *(pa.array(part, pa.binary()) for part in parts)],
+                                          names=["bucket", "keys", "counts"])
 
     def count(batches):
         held = []
@@ -176,13 +194,25 @@ def _count(docs: DataFrame, keys, name: str) -> DataFrame:
             for first, last in groups(texts):
                 held.append(keys(texts[first:last]))
                 if sum(map(len, held)) > 1_000_000:
-                    yield summed(held)
+                    yield packed(held)
                     held = []
-        if held:
-            yield summed(held)
+        if sum(map(len, held)):
+            yield packed(held)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, n, limit = [], [], 4_000_000
+        for batch in batches:
+            for column, values in (("keys", found), ("counts", n)):
+                values.append(np.frombuffer(b"".join(batch.column(column).to_pylist()), np.int64))
+            if sum(map(len, found)) > limit:
+                found, n = ([values] for values in _added_up(found, n))
+                limit = max(limit, 2 * len(found[0]))
+        found, n = _added_up(found, n)
+        kept = n >= least
+        yield pa.RecordBatch.from_arrays([pa.array(found[kept]), pa.array(n[kept])], names=[name, "n"])
 
-    return (docs.select("_text").mapInArrow(count, f"{name} long, n long")
-            .groupBy(name).agg(F.sum("n").alias("n")))
+    return (docs.select("_text").mapInArrow(count, "bucket long, keys binary, counts binary")
+            .groupBy("bucket").applyInArrow(merge, f"{name} long, n long"))
 
 
 def _head(counts: DataFrame, size: int) -> Head:
@@ -216,7 +246,8 @@ def score_texts(docs: DataFrame, held_out: Column, *, head_words: int = HEAD) ->
     docs = docs.select("doc_id", held_out.alias("held_out"),
                        F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("_text"))
     training = docs.where(~F.col("held_out"))
-    counts = _count(training, lambda texts: tokens(texts)[0], "token").checkpoint()
+    buckets = (training.agg(F.sum(F.length("_text"))).first()[0] or 0) // BUCKET_BYTES + 1
+    counts = _count(training, lambda texts: tokens(texts)[0], "token", buckets).checkpoint()
     head = _head(counts, head_words)
     send = spark.sparkContext.broadcast
     frequent = send(head)
@@ -226,7 +257,7 @@ def score_texts(docs: DataFrame, held_out: Column, *, head_words: int = HEAD) ->
         keys = pair_keys(hashes, ends, frequent.value.find(hashes))
         return keys[keys >= 0]
 
-    repeated = _count(training, pairs, "pair").where("n > 1").checkpoint()
+    repeated = _count(training, pairs, "pair", buckets, least=2).checkpoint()
     # The power of two at or below each count; log2 of a power is exact in Spark's bin() length.
     level = F.length(F.bin("n")) - 1
     entries = repeated.agg(F.sum(level)).first()[0] or 0
