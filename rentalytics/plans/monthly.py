@@ -222,19 +222,22 @@ def fleet_growth_by_month(t: Tables, cfg: ReportConfig) -> DataFrame:
     month and -1 at the month its deletion takes effect, so the per-country
     month grid only carries sums.
     """
-    veh = t.vehicles.join(country_of_group(t), "group_id", "left")
     created = month_start(F.col("created_at"))
     # A deletion in the month's final fractional second still leaves the row live at that month's end.
     deleted = month_start(F.col("deleted_at") + F.expr("INTERVAL 999999 MICROSECONDS"))
     ended = F.when(F.col("deleted_at").isNotNull(), F.greatest(created, deleted))
-    events = (veh.select("country_name", created.alias("month"), F.lit(1).alias("reg"), F.lit(1).alias("live"))
-              .unionByName(veh.filter(F.col("deleted_at").isNotNull())
-                           .select("country_name", ended.alias("month"), F.lit(0).alias("reg"),
-                                   F.lit(-1).alias("live")))
+    months = (t.vehicles.groupBy("group_id", created.alias("created"), ended.alias("ended"))
+              .agg(F.count(F.lit(1)).alias("n"))
+              .join(country_of_group(t), "group_id", "left"))
+    events = (months.select("country_name", F.col("created").alias("month"), F.col("n").alias("reg"),
+                            F.col("n").alias("live"))
+              .unionByName(months.filter(F.col("ended").isNotNull())
+                           .select("country_name", F.col("ended").alias("month"), F.lit(0).cast("long").alias("reg"),
+                                   (-F.col("n")).alias("live")))
               .groupBy("country_name", "month")
               .agg(F.sum("reg").alias("reg"), F.sum("live").alias("live")))
-    spans = (veh.groupBy("country_name")
-             .agg(F.min(created).alias("first_month"), F.max(created).alias("last_month"))
+    spans = (months.groupBy("country_name")
+             .agg(F.min("created").alias("first_month"), F.max("created").alias("last_month"))
              .withColumn("last_month", F.max("last_month").over(Window.partitionBy(F.lit(1)))))
     grid = spans.select("country_name", F.explode(
         F.sequence("first_month", "last_month", F.expr("INTERVAL 1 MONTH"))).alias("month"))
