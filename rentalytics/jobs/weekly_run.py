@@ -2,9 +2,9 @@
 
 Sections are published as separate tables partitioned by ``run_date``; the
 manifest lists each section with its row count.  The booking relation feeds
-three sections, so the run writes it once into the run folder and the
-sections read it from there (a written table also survives executor loss,
-unlike a cache).
+three sections and the fleet relation two, so the run writes each once into the
+run folder and the sections read it from there (a written table also survives
+executor loss, unlike a cache).
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentalytics.config import ReportConfig
 from rentalytics.jobs.landing import land_tables
 from rentalytics.jobs.publish import write_report_bundle
-from rentalytics.jobs.storage import read_dated, write_dated
+from rentalytics.jobs.storage import read_dated, run_concurrently, write_dated
 from rentalytics.plans import fleet, payments, weekly
 from rentalytics.plans.bookings import booking_facts
 from rentalytics.sources.tables import Tables
@@ -60,7 +60,7 @@ def weekly_statistics_run(spark: SparkSession, source: Tables, root: str, cfg: R
     """Run the bundle for ``cfg`` into ``root`` and return its manifest.
 
     Layout under ``root``: ``extracts/<table>/snapshot_date=...``,
-    ``work/booking_facts_<profile>/run_date=...``, ``<section>/run_date=...``
+    ``work/<relation>_<profile>/run_date=...``, ``<section>/run_date=...``
     and ``manifest_<profile>/run_date=...``.
 
     ``land=False`` skips the copy for sources that are immutable Parquet
@@ -75,9 +75,14 @@ def weekly_statistics_run(spark: SparkSession, source: Tables, root: str, cfg: R
                              columns=SECTION_COLUMNS, parallelism=parallelism)
     else:
         landed = Tables(spark, None, {name: source[name].select(*SECTION_COLUMNS[name]) for name in SOURCE_TABLES})
-    facts_path = os.path.join(root, "work", f"booking_facts_{cfg.profile}")
-    write_dated(booking_facts(landed, cfg), facts_path, "run_date", run_date)
-    landed.derived[("booking_facts", cfg)] = read_dated(spark, facts_path, "run_date", run_date).drop("run_date")
+
+    def keep(name, plan):
+        path = os.path.join(root, "work", f"{name}_{cfg.profile}")
+        write_dated(plan(landed, cfg), path, "run_date", run_date)
+        return (name, cfg), read_dated(spark, path, "run_date", run_date).drop("run_date")
+
+    shared = {"booking_facts": booking_facts, "fleet_relation": fleet.fleet_relation}
+    landed.derived.update(run_concurrently([lambda n=n, p=p: keep(n, p) for n, p in shared.items()], parallelism))
 
     published = [(name, plan(landed, cfg)) for _, name, plan in sections(cfg)]
     return write_report_bundle(spark, published, root, run_date, f"manifest_{cfg.profile}", parallelism)

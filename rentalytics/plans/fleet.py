@@ -24,6 +24,9 @@ FLEET_COLUMNS = ["business_id", "business_name", "business_created_at", "locatio
 
 
 def fleet_relation(t: Tables, cfg: ReportConfig) -> DataFrame:
+    cached = t.derived.get(("fleet_relation", cfg))
+    if cached is not None:
+        return cached
     groups = live(t.business).select(
         F.col("id").alias("business_id"), F.col("name").alias("business_name"),
         F.col("created_at").alias("business_created_at"), "country_id")
