@@ -167,7 +167,7 @@ def find_items(texts: list[bytes], index: Index, how: Readings, max_edits: float
     return edits
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, *, max_edits: float = 0.1, repeats: int = 8,
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, *, max_edits: float = 0.1, repeats: int = 16,
                       windows: int = 12, seed: int = 5, block_bytes: int = 1 << 24) -> DataFrame:
     """(``doc_id``, ``item_id``, ``edits``, ``item_bytes``) of each benchmark item found in a document.
 
