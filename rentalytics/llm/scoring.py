@@ -3,16 +3,17 @@
 The filter stores a word pair that occurs ``n`` times as the levels 1 to
 ``log2(n)``; asking for one level after the other until one is missing gives
 the count back, rounded down to a power of two.  Pairs seen once are left out
-at every corpus size.  Exact counts of the ``HEAD`` most frequent words travel with it;
-the counts of all rarer words stay in a table that is joined where a text has them.
+at every corpus size.
 
 A pair's probability is its stored count less a discount.  What the pairs
-after a word leave of its count goes to single words: frequent ones by their
-counts, all rarer and unknown ones in equal parts.  Only frequent words
-have pairs, so this holds for every word and the probabilities add up to one.
-
-The filter grows with the corpus.  It is built in slices, sent out in parts of at
-most ``PART_SLICES`` slices, and every part adds its share to each text's score.
+after a word leave of its count goes to single words by their exact counts, and
+one count to all unknown ones, so the probabilities add up to one.
+
+The filter grows with the corpus.  It is built in slices, sent out in parts, and
+every part adds its share to each text's score.  A slice also has the counts of
+the words its pairs begin with.  Only the ``HEAD`` most frequent words travel with
+every part; a text's other words are joined with their counts.  That saves rows
+and has no influence on scores.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +33,10 @@ from rentalytics.session import checkpoint_dir
 HEAD = 200_000
 SLICE_BITS = 1 << 23
 PART_SLICES = 64
+#: A small filter can afford to be almost free of errors.
+LEAST_BITS = 1 << 20
+#: Pairs after a word are dealt to one more slice for each so many times it occurs.
+SPREAD = 1 << 15
 BITS_PER_LEVEL, PROBES = 12, 6
 DISCOUNT = 0.5
 #: Lower-cases A-Z and makes all ASCII white space a space.
@@ -40,7 +44,7 @@ FOLD = bytes.maketrans(bytes(range(65, 91)) + b"\t\n\r\x0b\x0c", bytes(range(97,
 #: Never part of UTF-8 text, so it can stand for the end of one.
 END = b"\xff"
 GROUP_BYTES = 1 << 20
-#: Text whose words, or pairs of words, are added up together.
+#: Text whose words are added up together.
 BUCKET_BYTES = 1 << 24
 UPPER = np.uint64(44)
 _RANDOM = np.random.default_rng(9)
@@ -114,76 +118,111 @@ class Head(NamedTuple):
             left = left[at[left] < end[left]]
         return found
 
+    def times(self, at: np.ndarray) -> np.ndarray:
+        """Counts of the words at these positions, 0 for -1."""
+        return np.append(self.counts, 0.0)[at]
 
-def pair_keys(hashes: np.ndarray, ends: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """For each token: the position of the word before it and 44 bits of its own hash; -1 after a rare word.
 
-    The first word of a text follows an end.
-    """
-    before = np.empty(len(at), np.int64)
-    before[1:], before[0] = at[:-1], at[ends[0]]
-    return np.where(before >= 0, (before << 44) | (hashes >> np.uint64(20)).astype(np.int64), -1)
+def pair_keys(before: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """A key for each pair of words; pairs after the same word sort together."""
+    upper = (before >> np.uint64(40)) << np.uint64(40)
+    return (upper | ((before * FACTOR + hashes) >> np.uint64(24))).view(np.int64)
 
 
 def _levels(counts: np.ndarray) -> np.ndarray:
     return np.frexp(counts.astype(np.float64))[1] - 1
 
 
-def _probes(keys: np.ndarray, level: int):
-    """For each probe in turn, the bit positions of the entries (key, ``level``) within their slices."""
+def _discounted(levels: np.ndarray) -> np.ndarray:
+    """What pairs held up to these levels count in the model."""
+    return np.where(levels > 0, 2.0 ** levels - DISCOUNT, 0.0)
+
+
+def _probes(keys: np.ndarray, level: int, bits: np.ndarray | np.uint64):
+    """For each probe in turn, the positions of the entries (key, ``level``) within slices of so many ``bits``."""
     at = _mix(keys.astype(np.uint64) + np.uint64(level * 0x9E3779B97F4A7C15 % (1 << 64)))
-    step = (at >> np.uint64(40)) | np.uint64(1)
+    step = (at << np.uint64(32)) | (at >> np.uint64(32)) | np.uint64(1)
     for probe in range(PROBES):
-        yield (at + np.uint64(probe) * step) & np.uint64(SLICE_BITS - 1)
+        yield (((at + np.uint64(probe) * step) >> np.uint64(32)) * bits) >> np.uint64(32)
 
 
 def slice_of(keys: np.ndarray, slices: int) -> np.ndarray:
     return (_mix(keys.astype(np.uint64)) >> np.uint64(33)).astype(np.int64) % slices
 
 
+def pair_slices(pairs: np.ndarray, before: np.ndarray, times: np.ndarray, slices: int) -> np.ndarray:
+    """The slice of each pair: one for all pairs after a word, several if it is frequent (``times``, 0 if not)."""
+    return slice_of(before.view(np.int64) + pairs % (times.astype(np.int64) // SPREAD + 1), slices)
+
+
 def build_slice(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    bits, levels = np.zeros(SLICE_BITS, bool), _levels(counts)
+    """The number of bits in four bytes, then the bits."""
+    levels = _levels(counts)
+    size = max(int(levels.sum()) * BITS_PER_LEVEL, LEAST_BITS)
+    bits = np.zeros(size, bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
-        for at in _probes(keys[levels >= level], level):
+        for at in _probes(keys[levels >= level], level, np.uint64(size)):
             bits[at] = True
-    return np.packbits(bits).tobytes()
+    return np.uint32(size).tobytes() + np.packbits(bits).tobytes()
 
 
 def stored_counts(keys: np.ndarray, where: np.ndarray, part: np.ndarray) -> np.ndarray:
     """Counts of the pairs in ``part`` (one row of bytes per slice), 0 for pairs it doesn't hold."""
+    sizes = np.ascontiguousarray(part[:, :4]).view(np.uint32)[:, 0].astype(np.uint64)
     level, left = np.zeros(len(keys), np.int64), np.arange(len(keys))
     while len(left):
         asked, missing = int(level[left[0]]) + 1, np.zeros(len(left), bool)
-        for at in _probes(keys[left], asked):
+        for at in _probes(keys[left], asked, sizes[where[left]]):
             # Most pairs fail an early probe; only the others are asked again.
             open_ = np.flatnonzero(~missing)
             at = at[open_]
-            bits = part[where[left[open_]], at >> np.uint64(3)] << (at & np.uint64(7)).astype(np.uint8)
+            bits = part[where[left[open_]], (at >> np.uint64(3)) + np.uint64(4)] << (at & np.uint64(7)).astype(np.uint8)
             missing[open_[bits & 128 == 0]] = True
         left = left[~missing]
         level[left] = asked
-    return np.where(level > 0, 2.0 ** level - DISCOUNT, 0.0)
+    return _discounted(level)
 
 
 def _added_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    found, where = np.unique(np.concatenate(keys), return_inverse=True)
-    return found, np.bincount(where, np.concatenate(counts), len(found)).astype(np.int64)
+    held = np.concatenate(keys, axis=1)
+    _, index, where = np.unique(held[0], return_index=True, return_inverse=True)
+    return held[:, index], np.bincount(where, np.concatenate(counts), len(index)).astype(np.int64)
+
 
+def _to_bytes(keys: np.ndarray) -> bytes:
+    """Words, or pairs with the word before: it has a pair's upper bytes, so five are enough for the pair."""
+    if len(keys) == 1:
+        return keys.tobytes()
+    return keys[1].tobytes() + np.ascontiguousarray(keys[0]).view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
 
-def _count(docs: DataFrame, keys, name: str, buckets: int, least: int = 1) -> DataFrame:
-    """Sum up (``name``, ``n``) over whole texts; ``keys`` gives the values of a group of texts.
 
-    Values travel packed, a row for each of the ``buckets`` their hashes fall
-    in, as most pairs of words are too rare to be worth a row of their own.
-    Only those that occur ``least`` times or more become rows.
+def _from_bytes(data: bytes, n: int) -> np.ndarray:
+    words = np.frombuffer(data, np.int64, n)
+    if len(data) == 8 * n:
+        return words[None]
+    lower = np.zeros((n, 8), np.uint8)
+    lower[:, :5] = np.frombuffer(data, np.uint8, offset=8 * n).reshape(n, 5)
+    return np.stack([lower.view(np.int64)[:, 0] | (words >> 40 << 40), words])
+
+
+def _count(docs: DataFrame, keys, place, finish, schema: str) -> DataFrame:
+    """Count keys over whole texts and return what ``finish`` makes of each bucket's keys and counts.
+
+    ``keys`` gives those of a group of texts as the first row of an array; for
+    pairs, a second row has the words before.  ``place`` gives their buckets.  Keys travel
+    packed, a row for each bucket, as most pairs of words are too rare to be
+    worth a row of their own.
     """
 
     def packed(held: list[np.ndarray]) -> pa.RecordBatch:
-        found, n = np.unique(np.concatenate(held), return_counts=True)
-        bucket = slice_of(found, buckets)
+        values = np.concatenate(held, axis=1)
+        _, index, n = np.unique(values[0], return_index=True, return_counts=True)
+        found = values[:, index]
+        bucket = np.concatenate([place(found[:, at:at + 100_000]) for at in range(0, len(n), 100_000)])
         order = np.argsort(bucket, kind="stable")
         numbers, first = np.unique(bucket[order], return_index=True)
-        parts = [[part.tobytes() for part in np.split(values[order], first[1:])] for values in (found, n)]
+        parts = ([_to_bytes(part) for part in np.split(found[:, order], first[1:], axis=1)],
+                 [part.tobytes() for part in np.split(n[order], first[1:])])
         return pa.RecordBatch.from_arrays([pa.array(numbers), *(pa.array(part, pa.binary()) for part in parts)],
                                           names=["bucket", "keys", "counts"])
 
@@ -193,26 +232,100 @@ def _count(docs: DataFrame, keys, name: str, buckets: int, least: int = 1) -> Da
             texts = batch.column(0).to_pylist()
             for first, last in groups(texts):
                 held.append(keys(texts[first:last]))
-                if sum(map(len, held)) > 1_000_000:
+                if sum(part.shape[1] for part in held) > 500_000:
                     yield packed(held)
                     held = []
-        if sum(map(len, held)):
+        if held:
             yield packed(held)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, n, limit = [], [], 4_000_000
+        found, n, size, limit = [], [], 0, 4_000_000
         for batch in batches:
-            for column, values in (("keys", found), ("counts", n)):
-                values.append(np.frombuffer(b"".join(batch.column(column).to_pylist()), np.int64))
-            if sum(map(len, found)) > limit:
+            bucket = batch.column("bucket")[0].as_py()
+            for values, counts in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist()):
+                n.append(np.frombuffer(counts, np.int64))
+                found.append(_from_bytes(values, len(n[-1])))
+                size += len(n[-1])
+            if size > limit:
                 found, n = ([values] for values in _added_up(found, n))
-                limit = max(limit, 2 * len(found[0]))
-        found, n = _added_up(found, n)
-        kept = n >= least
-        yield pa.RecordBatch.from_arrays([pa.array(found[kept]), pa.array(n[kept])], names=[name, "n"])
+                size = len(n[0])
+                limit = max(limit, 2 * size)
+        yield finish(bucket, *_added_up(found, n))
 
     return (docs.select("_text").mapInArrow(count, "bucket long, keys binary, counts binary")
-            .groupBy("bucket").applyInArrow(merge, f"{name} long, n long"))
+            .groupBy("bucket").applyInArrow(merge, schema))
+
+
+def _word_counts(training: DataFrame, buckets: int) -> DataFrame:
+    """``token`` (its hash) and ``n`` of every word."""
+    return _count(training, lambda texts: tokens(texts)[0].view(np.int64)[None], lambda found: slice_of(found[0], buckets),
+                  lambda _, found, n: pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(n)], names=["token", "n"]),
+                  "token long, n long")
+
+
+def _filter_slices(training: DataFrame, frequent, slices: int) -> DataFrame:
+    """The filter: a row per slice with its ``bits``, their number of ``entries`` and the words that its pairs follow.
+
+    Frequent words can have pairs in several slices, so each gives a position
+    (``common``) and the pair mass it holds (``mass``).  All pairs after another
+    word are in one slice, which gives its hash (``words``), count and the share of the
+    count that its pairs leave (``facts``).
+    """
+
+    def pairs(texts: list[bytes]) -> np.ndarray:
+        hashes, _ = tokens(texts)
+        # The last token is an end, as is the one before any other text.
+        before = np.roll(hashes, 1)
+        return np.stack([pair_keys(before, hashes), before.view(np.int64)])
+
+    def place(found: np.ndarray) -> np.ndarray:
+        before = found[1].view(np.uint64)
+        return pair_slices(found[0], before, frequent.value.times(frequent.value.find(before)), slices)
+
+    def finish(number: int, found: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        levels = _levels(n)
+        words, where = np.unique(found[1], return_inverse=True)
+        # Every word of a text is followed by one other, so its pairs add up to its count.
+        count, mass = np.bincount(where, n), np.bincount(where, _discounted(levels))
+        at = frequent.value.find(words.view(np.uint64))
+        rare = at < 0
+        facts = np.stack([count[rare], 1 - mass[rare] / count[rare]]).astype(np.float32)
+        packed = (build_slice(found[0], n), at[~rare].tobytes(), mass[~rare].tobytes(), words[rare].tobytes(), facts.tobytes())
+        return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([int(levels.sum())]),
+                                           *(pa.array([values], pa.binary()) for values in packed)],
+                                          names=["slice", "entries", "bits", "common", "mass", "words", "facts"])
+
+    return _count(training, pairs, place, finish, "slice long, entries long, bits binary, common binary, mass binary, "
+                                                  "words binary, facts binary")
+
+
+class Part(NamedTuple):
+    """Slices from number ``first`` on: bits in a row each, and by ascending hash the rarer words their pairs follow."""
+
+    first: int
+    bits: np.ndarray
+    words: np.ndarray
+    facts: np.ndarray
+
+    @classmethod
+    def of(cls, rows, first: int, width: int) -> Part:
+        rows = list(rows)
+        bits = np.zeros((width, max((len(row["bits"]) for row in rows), default=8)), np.uint8)
+        for row in rows:
+            bits[row["slice"] - first, :len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
+        words = np.frombuffer(b"".join(row["words"] for row in rows), np.int64)
+        facts = [np.frombuffer(row["facts"], np.float32).reshape(2, -1) for row in rows]
+        order = np.argsort(words)
+        return cls(first, bits, words[order], np.concatenate([np.zeros((2, 0), np.float32), *facts], axis=1)[:, order])
+
+    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Count of each word and the share that its pairs leave; 0 and 1 for unknown words."""
+        if not len(self.words):
+            return np.zeros(len(words)), np.ones(len(words))
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        count, left = self.facts[:, at]
+        known = self.words[at] == words
+        return np.where(known, count, 0.0), np.where(known, left, 1.0)
 
 
 def _head(counts: DataFrame, size: int) -> Head:
@@ -247,103 +360,94 @@ def score_texts(docs: DataFrame, held_out: Column, *, head_words: int = HEAD) ->
                        F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("_text"))
     training = docs.where(~F.col("held_out"))
     buckets = (training.agg(F.sum(F.length("_text"))).first()[0] or 0) // BUCKET_BYTES + 1
-    counts = _count(training, lambda texts: tokens(texts)[0], "token", buckets).checkpoint()
+    counts = _word_counts(training, buckets).checkpoint()
     head = _head(counts, head_words)
     send = spark.sparkContext.broadcast
+    # A pair never has more levels than it occurs, so this many slices are enough.
+    slices = head.total * BITS_PER_LEVEL // SLICE_BITS + 1
+    built = _filter_slices(training, send(head), slices).checkpoint()
+    entries = 0
+    for row in built.select("entries", "common", "mass").toLocalIterator():
+        entries += row["entries"]
+        head.stored[np.frombuffer(row["common"], np.int64)] += np.frombuffer(row["mass"])
     frequent = send(head)
-
-    def pairs(texts: list[bytes]) -> np.ndarray:
-        hashes, ends = tokens(texts)
-        keys = pair_keys(hashes, ends, frequent.value.find(hashes))
-        return keys[keys >= 0]
-
-    repeated = _count(training, pairs, "pair", buckets, least=2).checkpoint()
-    # The power of two at or below each count; log2 of a power is exact in Spark's bin() length.
-    level = F.length(F.bin("n")) - 1
-    entries = repeated.agg(F.sum(level)).first()[0] or 0
-    slices = entries * BITS_PER_LEVEL // SLICE_BITS + 1
-    mass = (repeated.groupBy(F.shiftright("pair", 44).alias("word"))
-            .agg(F.sum(F.pow(F.lit(2.0), level) - DISCOUNT).alias("mass")).toPandas())
-    head.stored[mass["word"].to_numpy(np.int64)] = mass["mass"]
-    frequent = send(head)
-
-    def place(batches):
-        for batch in batches:
-            where = slice_of(batch.column(0).to_numpy(), slices)
-            yield pa.RecordBatch.from_arrays([pa.array(where), *batch.columns], names=["slice", "pair", "n"])
-
-    def build(key, rows):
-        return pd.DataFrame({"slice": [key[0]], "bits": [build_slice(rows["pair"].to_numpy(), rows["n"].to_numpy())]})
-
-    built = (repeated.mapInArrow(place, "slice long, pair long, n long").groupBy("slice")
-             .applyInPandas(build, "slice long, bits binary").checkpoint())
     numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    width = -(-slices // (entries * BITS_PER_LEVEL // (SLICE_BITS * PART_SLICES) + 1))
     scored = None
-    for first in range(0, slices, PART_SLICES):
-        width = min(PART_SLICES, slices - first)
-        part = np.zeros((width, SLICE_BITS // 8), np.uint8)
-        for row in built.where(F.col("slice").between(first, first + width - 1)).toLocalIterator():
-            part[row["slice"] - first] = np.frombuffer(row["bits"], np.uint8)
-        piece = _score_part(numbered, frequent, send(part), first, slices)
+    for first in range(0, slices, width):
+        rows = built.where(F.col("slice").between(first, first + width - 1)).select("slice", "bits", "words", "facts")
+        piece = _score_part(numbered, frequent, send(Part.of(rows.toLocalIterator(), first, width)), slices)
         scored = piece if scored is None else scored.union(piece)
 
     smoothed = head.total + 0.1 * (head.distinct + 1)
-    rare = scored.select("*", F.explode_outer("_rare").alias("token")).join(counts, "token", "left")
+    # What belongs to the whole text goes with its first word only, as the rest of these rows is sent around.
+    once = F.coalesce("_at", F.lit(0)) == 0
+    whole = ("doc_id", "held_out", "n_tokens", "_known", "_base", "score")
+    rare = (scored.select("*", F.posexplode_outer("_rare").alias("_at", "_item"))
+            .select("_row", *(F.when(once, F.col(name)).alias(name) for name in whole), "_item.*")
+            .join(counts, "token", "left"))
     n = F.coalesce("n", F.lit(0))
-    return (rare.groupBy("_row", "doc_id", "held_out", "_first")
-            .agg(F.first("n_tokens").alias("n_tokens"), F.first("_known").alias("_known"),
-                 F.first("_base").alias("_base"), F.first("score").alias("score"), F.count("n").alias("_rare_known"),
-                 F.coalesce(F.sum(F.when(F.col("token").isNotNull(), F.log10(n + 0.1))), F.lit(0.0)).alias("_rare_base"))
-            .groupBy("_row", "doc_id", "held_out")
-            .agg(F.sum("n_tokens").alias("n_tokens"), F.sum(F.col("_known") + F.col("_rare_known")).alias("n_known"),
+    chance = F.col("chance") + F.col("left") * F.greatest(n, F.lit(1)) / (head.total + 1)
+    rare_base = F.when(F.col("token").isNotNull(), F.log10(n + 0.1))
+    return (rare.groupBy("_row")
+            .agg(F.first("doc_id", True).alias("doc_id"), F.first("held_out", True).alias("held_out"),
+                 F.sum("n_tokens").alias("n_tokens"), (F.sum("_known") + F.count("n")).alias("n_known"),
                  F.lit(head.total).cast("long").alias("train_tokens"),
-                 (F.sum(F.col("_base") + F.col("_rare_base")) - F.sum("n_tokens") * float(np.log10(smoothed)))
-                 .alias("base_score"), F.sum("score").alias("score"))
+                 (F.sum("_base") + F.coalesce(F.sum(rare_base), F.lit(0.0))
+                  - F.sum("n_tokens") * float(np.log10(smoothed))).alias("base_score"),
+                 (F.sum("score") + F.coalesce(F.sum(F.log10(chance)), F.lit(0.0))).alias("score"))
             .drop("_row"))
 
 
-def _score_part(docs: DataFrame, frequent, part, first: int, slices: int) -> DataFrame:
-    """What the tokens whose pair falls in this part add to each text; the first part also covers all else."""
+def _score_part(docs: DataFrame, frequent, part, slices: int) -> DataFrame:
+    """What the tokens whose pair falls in this part add to each text; the first part also counts tokens.
+
+    Words that aren't frequent are returned in ``_rare``, to be scored when their count is known.
+    """
     id_type = docs.schema["doc_id"].dataType
+    rare_type = pa.struct([("token", pa.int64()), ("chance", pa.float32()), ("left", pa.float32())])
     schema = pa.schema([("_row", pa.int64()), ("doc_id", to_arrow_type(id_type)), ("held_out", pa.bool_()),
-                        ("_first", pa.int64()), ("n_tokens", pa.int64()), ("_known", pa.int64()),
-                        ("_base", pa.float64()), ("score", pa.float64()), ("_rare", pa.list_(pa.int64()))])
+                        ("n_tokens", pa.int64()), ("_known", pa.int64()),
+                        ("_base", pa.float64()), ("score", pa.float64()), ("_rare", pa.list_(rare_type))])
 
     def score(batches):
-        head, bits = frequent.value, part.value
-        common = head.counts.sum()
-        rest = (head.total - common + 1) / (head.total + 1) / (head.distinct - len(head.words) + 1)
-        single = np.append(head.counts / (head.total + 1), rest)
-        left = np.append((head.counts - head.stored) / np.maximum(head.counts, 1), 1.0)
+        head, own = frequent.value, part.value
+        first = own.first
+        single = np.append(head.counts / (head.total + 1), 0.0)
+        share = np.append(1 - head.stored / np.maximum(head.counts, 1), 1.0)
         known = np.append(np.log10(head.counts + 0.1), 0.0)
         for batch in batches:
             texts = batch.column("_text").to_pylist()
             for low, high in groups(texts):
                 hashes, ends = tokens(texts[low:high])
                 at = head.find(hashes)
-                keys = pair_keys(hashes, ends, at)
-                where = slice_of(keys, slices) - first
-                mine = np.flatnonzero((keys >= 0) & (where >= 0) & (where < len(bits)))
-                before = np.where(keys >= 0, keys >> 44, -1)
-                chance = np.zeros(len(keys))
-                chance[mine] = stored_counts(keys[mine], where[mine], bits) / np.maximum(head.counts[before[mine]], 1)
-                covered = np.zeros(len(keys), bool)
-                covered[mine] = True
-                if first == 0:
-                    covered |= keys < 0
-                logs = np.where(covered, np.log10(chance + left[before] * single[at]), 0.0)
+                before, before_at = np.roll(hashes, 1), np.roll(at, 1)
+                keys, times = pair_keys(before, hashes), head.times(before_at)
+                where = pair_slices(keys, before, times, slices) - first
+                mine = np.flatnonzero((where >= 0) & (where < len(own.bits)))
+                times, left = times[mine], share[before_at[mine]]
+                other = np.flatnonzero(before_at[mine] < 0)
+                times[other], left[other] = own.find(before[mine[other]].view(np.int64))
+                chance = np.where(times > 0, stored_counts(keys[mine], where[mine], own.bits) / np.maximum(times, 1), 0.0)
+                is_rare = at[mine] < 0
+                logs = np.zeros(len(keys))
+                logs[mine[~is_rare]] = np.log10((chance + left * single[at[mine]])[~is_rare])
+                rare = mine[is_rare]
+                items = pa.StructArray.from_arrays([
+                    pa.array(hashes[rare].view(np.int64)), pa.array(chance[is_rare].astype(np.float32)),
+                    pa.array(left[is_rare].astype(np.float32))], fields=list(rare_type))
                 begins = np.concatenate([[0], ends[:-1] + 1])
                 empty = np.zeros(high - low, np.int64)
-                rare = np.split(hashes.view(np.int64), ends[:-1] + 1)
-                is_rare = np.split(at < 0, ends[:-1] + 1)
+                offsets = np.searchsorted(rare, np.append(begins, len(keys))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     *(batch.column(name).slice(low, high - low) for name in ("_row", "doc_id", "held_out")),
-                    pa.array(empty + first), pa.array(ends + 1 - begins if first == 0 else empty),
+                    pa.array(ends + 1 - begins if first == 0 else empty),
                     pa.array(np.add.reduceat((at >= 0).astype(np.int64), begins) if first == 0 else empty),
                     pa.array(np.add.reduceat(known[at], begins) if first == 0 else empty.astype(float)),
                     pa.array(np.add.reduceat(logs, begins)),
-                    pa.array([r[m] if first == 0 else [] for r, m in zip(rare, is_rare)], pa.list_(pa.int64())),
+                    pa.ListArray.from_arrays(pa.array(offsets), items),
                 ], schema=schema)
 
-    return docs.mapInArrow(score, f"_row long, doc_id {id_type.simpleString()}, held_out boolean, _first long, "
-                                  "n_tokens long, _known long, _base double, score double, _rare array<long>")
+    return docs.mapInArrow(score, f"_row long, doc_id {id_type.simpleString()}, held_out boolean, "
+                                  "n_tokens long, _known long, _base double, score double, "
+                                  "_rare array<struct<token: long, chance: float, left: float>>")

@@ -321,6 +321,28 @@ def test_the_filter_gives_counts_back_as_powers_of_two():
     assert (stored[5000:] > 0).mean() < 0.02
 
 
+def test_scores_match_a_model_of_all_words_and_pairs(spark):
+    rng = random.Random(10)
+    vocabulary = [words(rng, 1) for _ in range(60)]
+    texts = [rng.choices(vocabulary, [1 / i for i in range(1, 61)], k=40) + ["new"] * (i % 2) for i in range(40)]
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    pairs = [list(zip([None, *t], [*t, None])) for t in texts]
+    seen = Counter(p for found in pairs[::2] for p in found)
+    counts = Counter(w for found in pairs[::2] for _, w in found)
+    stored = {p: 2 ** int(math.log2(n)) - 0.5 for p, n in seen.items() if n >= 2}
+    left = Counter(counts)
+    for (before, _), n in stored.items():
+        left[before] -= n
+
+    def chance(before, word):
+        single = max(counts[word], 1) / (counts.total() + 1)
+        return (stored.get((before, word), 0) + left[before] * single) / counts[before] if counts[before] else single
+
+    for head in (1000, 5):
+        for r in scoring.score_texts(df, F.col("doc_id") % 2 == 1, head_words=head).collect():
+            assert r.score == pytest.approx(sum(math.log10(chance(*p)) for p in pairs[r.doc_id]), rel=1e-5)
+
+
 def test_scores_do_not_depend_on_the_number_of_parts(spark, monkeypatch):
     rng = random.Random(9)
     texts = [" ".join(rng.choices("abcdefgh", range(1, 9), k=30)) for _ in range(30)]
