@@ -1,9 +1,8 @@
 """Score texts with a bigram language model kept in a log-frequency Bloom filter.
 
 The filter stores a word pair that occurs ``n`` times as the levels 1 to
-``log2(n)``; asking for one level after the other until one is missing gives
-the count back, rounded down to a power of two.  Pairs seen once are left out
-at every corpus size.
+``1 + log2(n)``; asking for one level after the other until one is missing gives
+the count back, rounded down to a power of two.
 
 A pair's probability is its stored count less a discount.  What the pairs
 after a word leave of its count goes to single words by their exact counts, and
@@ -130,12 +129,12 @@ def pair_keys(before: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _levels(counts: np.ndarray) -> np.ndarray:
-    return np.frexp(counts.astype(np.float64))[1] - 1
+    return np.frexp(counts.astype(np.float64))[1]
 
 
 def _discounted(levels: np.ndarray) -> np.ndarray:
     """What pairs held up to these levels count in the model."""
-    return np.where(levels > 0, 2.0 ** levels - DISCOUNT, 0.0)
+    return np.where(levels > 0, 2.0 ** (levels - 1) - DISCOUNT, 0.0)
 
 
 def _probes(keys: np.ndarray, level: int, bits: np.ndarray | np.uint64):
@@ -258,9 +257,11 @@ def _count(docs: DataFrame, keys, place, finish, schema: str) -> DataFrame:
 
 def _word_counts(training: DataFrame, buckets: int) -> DataFrame:
     """``token`` (its hash) and ``n`` of every word."""
-    return _count(training, lambda texts: tokens(texts)[0].view(np.int64)[None], lambda found: slice_of(found[0], buckets),
-                  lambda _, found, n: pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(n)], names=["token", "n"]),
-                  "token long, n long")
+    def finish(_, found: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(n)], names=["token", "n"])
+
+    return _count(training, lambda texts: tokens(texts)[0].view(np.int64)[None],
+                  lambda found: slice_of(found[0], buckets), finish, "token long, n long")
 
 
 def _filter_slices(training: DataFrame, frequent, slices: int) -> DataFrame:
@@ -290,7 +291,8 @@ def _filter_slices(training: DataFrame, frequent, slices: int) -> DataFrame:
         at = frequent.value.find(words.view(np.uint64))
         rare = at < 0
         facts = np.stack([count[rare], 1 - mass[rare] / count[rare]]).astype(np.float32)
-        packed = (build_slice(found[0], n), at[~rare].tobytes(), mass[~rare].tobytes(), words[rare].tobytes(), facts.tobytes())
+        packed = (build_slice(found[0], n), at[~rare].tobytes(), mass[~rare].tobytes(), words[rare].tobytes(),
+                  facts.tobytes())
         return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([int(levels.sum())]),
                                            *(pa.array([values], pa.binary()) for values in packed)],
                                           names=["slice", "entries", "bits", "common", "mass", "words", "facts"])
@@ -428,7 +430,8 @@ def _score_part(docs: DataFrame, frequent, part, slices: int) -> DataFrame:
                 times, left = times[mine], share[before_at[mine]]
                 other = np.flatnonzero(before_at[mine] < 0)
                 times[other], left[other] = own.find(before[mine[other]].view(np.int64))
-                chance = np.where(times > 0, stored_counts(keys[mine], where[mine], own.bits) / np.maximum(times, 1), 0.0)
+                stored = stored_counts(keys[mine], where[mine], own.bits)
+                chance = np.where(times > 0, stored / np.maximum(times, 1), 0.0)
                 is_rare = at[mine] < 0
                 logs = np.zeros(len(keys))
                 logs[mine[~is_rare]] = np.log10((chance + left * single[at[mine]])[~is_rare])

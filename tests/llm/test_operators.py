@@ -321,6 +321,12 @@ def test_the_filter_gives_counts_back_as_powers_of_two():
     assert (stored[5000:] > 0).mean() < 0.02
 
 
+def test_the_filter_holds_pairs_seen_once():
+    keys = np.arange(5000, dtype=np.int64)
+    bits = np.frombuffer(scoring.build_slice(keys, np.ones(5000, np.int64)), np.uint8)[None, :]
+    assert (scoring.stored_counts(keys, np.zeros(5000, np.int64), bits) == 0.5).mean() > 0.98
+
+
 def test_scores_match_a_model_of_all_words_and_pairs(spark):
     rng = random.Random(10)
     vocabulary = [words(rng, 1) for _ in range(60)]
@@ -329,7 +335,7 @@ def test_scores_match_a_model_of_all_words_and_pairs(spark):
     pairs = [list(zip([None, *t], [*t, None])) for t in texts]
     seen = Counter(p for found in pairs[::2] for p in found)
     counts = Counter(w for found in pairs[::2] for _, w in found)
-    stored = {p: 2 ** int(math.log2(n)) - 0.5 for p, n in seen.items() if n >= 2}
+    stored = {p: 2 ** int(math.log2(n)) - 0.5 for p, n in seen.items()}
     left = Counter(counts)
     for (before, _), n in stored.items():
         left[before] -= n
