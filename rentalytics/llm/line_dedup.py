@@ -35,12 +35,13 @@ def boilerplate(pages: DataFrame, ratio: float, min_pages: int) -> DataFrame:
             .groupBy("_site").agg(F.collect_set("line").alias("_boilerplate")))
 
 
-def drop_boilerplate_lines(docs: DataFrame, *, site: str = "source", ratio: float = 0.1,
+def drop_boilerplate_lines(docs: DataFrame, *, site: str = "source", ratio: float = 0.01,
                            min_pages: int = 5) -> DataFrame:
     """Remove boilerplate lines from ``text``; adds ``lines_dropped`` (replacing a column of that name).
 
-    A line needs ``min_pages`` different pages, as a ratio says little about a
-    site of a few pages.  Lines compare without surrounding spaces; blank lines
+    The ratio is low as most headers and footers belong to one section of a site
+    and are on a few percent of its pages.  A line needs ``min_pages`` different
+    pages, as a ratio says little about a site of a few pages.  Lines compare without surrounding spaces; blank lines
     stay.  Documents without a site form one site.  A null text stays null; a
     text of boilerplate alone becomes empty.  Every row is returned.
     """

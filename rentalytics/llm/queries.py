@@ -41,7 +41,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def boilerplate_free_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Documents without the lines that their source repeats over a tenth of its documents."""
+    """Documents without the lines that their source repeats over more than a hundredth of its documents."""
     docs = _read(spark, root, "documents").select("doc_id", "source", "text")
     return drop_boilerplate_lines(docs)
 

@@ -107,6 +107,14 @@ def test_lines_go_by_their_share_of_a_site(spark, none):
     assert drop_boilerplate_lines(none).count() == 0
 
 
+def test_footers_of_a_section_are_dropped_and_prose_stays(spark):
+    footer = "Section news, all rights reserved"
+    prose = [f"story {i}\nas told {i // 2}" for i in range(400)]
+    pages = [(i, "a", f"{text}\n{footer}" if i % 20 == 0 else text) for i, text in enumerate(prose)]
+    df = spark.createDataFrame(pages, "doc_id long, source string, text string")
+    assert {r.doc_id: r.text for r in drop_boilerplate_lines(df).collect()} == dict(enumerate(prose))
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     html = ["<p>é</p>", "<p>é</p>", None, "", "x" * 400_000, "<p>é</p>"]
     pages = spark.createDataFrame([(i, None if i == 3 else f"http://a/{i} b\r\n", h, "own") for i, h in enumerate(html)],
