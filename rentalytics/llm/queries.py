@@ -11,18 +11,24 @@ from pyspark.sql import functions as F
 from rentalytics.jobs.storage import output_root
 from rentalytics.llm.chunking import compare_with_edits
 from rentalytics.llm.decontamination import benchmark_matches
+from rentalytics.llm.hard_negatives import mine_hard_negatives
 from rentalytics.llm.language import identify_languages
+from rentalytics.llm.lexical import rank_documents
 from rentalytics.llm.line_dedup import drop_boilerplate_lines
 from rentalytics.llm.mixing import mix_sources, word_count
 from rentalytics.llm.quality import score_quality
 from rentalytics.llm.scoring import score_texts
 from rentalytics.llm.simhash import near_duplicates
 from rentalytics.llm.token_lengths import token_totals
+from rentalytics.llm.url_templates import judge_urls
 from rentalytics.llm.warc import read_archives, write_archives
 from rentalytics.session import checkpoint_dir
 
 HELD_OUT = "held_out"
 
+#: Sections of sites to leave out or to keep; the longest that fits a url decides.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{table}.parquet")
@@ -92,3 +98,21 @@ def token_totals_by_limit(spark: SparkSession, root: str) -> DataFrame:
     """Documents and tokens of the corpus under every context limit (vocabulary from ``TOKENIZER_DIR``)."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return token_totals(_read(spark, root, "documents"), vocabulary)
+
+
+def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; every seventh label is moved on by one to make confusable rows."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _read(spark, root, "embeddings").withColumn("label", moved)
+    return mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def documents_for_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best by their words."""
+    return rank_documents(_read(spark, root, "documents"), _read(spark, root, "benchmark"))
+
+
+def judged_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's url is to be crawled, by rules and by path templates that the rules label."""
+    return judge_urls(_read(spark, root, "pages").select("page_id", "url"), URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict", "template", "purity")
