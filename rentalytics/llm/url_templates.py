@@ -115,12 +115,12 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], *, url: str = "url", lea
     ``rules`` maps ``host/path`` to ``block`` or ``allow``.  The longest rule
     that fits a url decides; ``rule`` is null if none does.  The pages that rules
     decide are the labels of their templates.  ``purity`` is the blocked share of
-    a template's labelled pages, as if ``prior_pages`` more had the share of all
-    labelled pages.  Urls without a rule are blocked from ``least_purity`` on.
+    a template's labelled pages, as if there were ``prior_pages`` more, half of
+    them blocked.  Urls without a rule are blocked from ``least_purity`` on, so
+    a template without labels never is.
 
     Every row is returned.  A null url, or one without ``://``, has an empty
-    host and path.  Without any label, the prior share is one half, and nothing
-    is blocked.
+    host and path.
     """
     checkpoint_dir(pages.sparkSession)
     added = ("host", "path", "rule", "verdict", "template", "purity")
@@ -133,10 +133,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], *, url: str = "url", lea
               .agg(F.count(F.lit(1)).alias("pages"),
                    F.count(F.when(F.col("_rule").isin(labels["block"]), 1)).alias("blocked"),
                    F.count(F.when(F.col("_rule").isin(labels["allow"]), 1)).alias("allowed")).checkpoint())
-    blocked, labelled = shapes.agg(F.sum("blocked"), F.sum(F.col("blocked") + F.col("allowed"))).first()
-    prior = blocked / labelled if labelled else 0.5
     templates = path_templates(shapes, least_share=least_share, confidence=confidence).checkpoint()
-    purity = ((F.sum("blocked") + prior_pages * prior) / (F.sum(F.col("blocked") + F.col("allowed")) + prior_pages))
+    purity = (F.sum("blocked") + prior_pages / 2) / (F.sum(F.col("blocked") + F.col("allowed")) + prior_pages)
     judged = (templates.select("host", "shape", "template")
               .join(templates.groupBy("host", "template").agg(purity.alias("purity")), ["host", "template"]).checkpoint())
     judged = judged.select(F.col("host").alias("_host"), F.col("shape").alias("_shape"), "template", "purity")
