@@ -23,6 +23,8 @@ DEFAULT_STATUS_MAP = {
     "Clarification Required": "In review",
     "New": "In review",
     "Under Review": "In review",
+    "Vendor in progress": "In development(Vendor)",
+    "In Progress (Core)": "In development(Core)",
 }
 
 

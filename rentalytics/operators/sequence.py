@@ -43,3 +43,44 @@ def next_in_key(df: DataFrame, key: str, order: list[str], value: str, name: str
     continued = F.when(F.col("_last"), F.when(F.col(key) == F.col("_head_key"), F.col("_head_value")))
     return (joined.withColumn(name, F.when(F.col("_last"), continued).otherwise(F.col(name)))
             .drop("_slice", "_head_key", "_head_value", "_last"))
+
+
+def running(df: DataFrame, keys: list[str], order: list[str], value: str, name: str, how: str = "sum",
+            num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``value``, or its last value that is not null, up to each row of a key in ``order``.
+
+    Rows are cut into slices as in :func:`next_in_key`.  What a slice leaves to
+    the next one of the same key is a single row, so a key with a large share
+    of the rows is spread over tasks.  Rows that agree in ``keys`` and ``order``
+    may come in any sequence.
+    """
+    if how not in ("sum", "last"):
+        raise ValueError(f"how must be 'sum' or 'last', not {how!r}")
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [*keys, *order]
+    ranged = (df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+              .withColumn("_slice", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+
+    def collected(column, window=None):
+        total = F.sum(column) if how == "sum" else F.last(column, ignorenulls=True)
+        return total if window is None else total.over(window)
+
+    so_far = Window.partitionBy(*keys, "_slice").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+    within = ranged.withColumn(name, collected(F.col(value), so_far))
+    key = F.struct(*keys)
+    # One row per slice: its first and last key, and what the last key has gathered in it.
+    ends = (within.groupBy("_slice").agg(F.min_by(key, F.col("_row")).alias("_first_key"),
+                                         F.max_by(F.struct(key.alias("key"), F.col(name).alias("value")), F.col("_row")).alias("_end"))
+            .select("_slice", "_first_key", F.col("_end.key").alias("_key"), F.col("_end.value").alias("_left")))
+    same_key = Window.partitionBy("_key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, 0)
+    before = ends.withColumn("_left", collected(F.col("_left"), same_key))
+    # Empty slices have no row, so the slice before is the one before it in this table.
+    in_order = Window.orderBy("_slice")
+    carried = before.select("_slice", "_first_key", F.lag(F.struct("_key", "_left")).over(in_order).alias("_before"))
+    joined = within.join(F.broadcast(carried), "_slice")
+    carry = F.when(key.eqNullSafe(F.col("_first_key")) & F.col("_first_key").eqNullSafe(F.col("_before._key")), F.col("_before._left"))
+    whole = F.col(name) + F.coalesce(carry, F.lit(0)) if how == "sum" else F.coalesce(F.col(name), carry)
+    return joined.withColumn(name, whole).drop("_slice", "_row", "_first_key", "_before")

@@ -101,21 +101,25 @@ def vehicle_models_of(t: Tables, live_vehicles_only: bool = False) -> DataFrame:
     return pairs.join(F.broadcast(standard_models(t)), "model_id", "inner").select("vehicle_id", "model_name")
 
 
-def booking_facts(t: Tables, cfg: ReportConfig) -> DataFrame:
-    """The joined booking relation (see module docstring).
+def booking_assignments(t: Tables, cfg: ReportConfig) -> DataFrame:
+    """Vehicle assignments with the standard model, once per live plan of the vehicle.
 
     Under the regional profile, assignments are distinct ``(reservation,
     vehicle, site)`` triples and only live vehicles resolve a model.
     """
-    cached = t.derived.get(("booking_facts", cfg))
-    if cached is not None:
-        return cached
     regional = cfg.regional
     vehicles = (vehicle_models_of(t, live_vehicles_only=regional)
                 .join(plan_vehicles(t).select("vehicle_id"), "vehicle_id", "inner"))
-    assignments = site_assignments(t, cfg, distinct=regional).join(vehicles, "vehicle_id", "inner")
+    return site_assignments(t, cfg, distinct=regional).join(vehicles, "vehicle_id", "inner")
+
+
+def booking_facts(t: Tables, cfg: ReportConfig) -> DataFrame:
+    """The joined booking relation (see module docstring)."""
+    cached = t.derived.get(("booking_facts", cfg))
+    if cached is not None:
+        return cached
     return (bookable_revisions(t, cfg)
-            .join(assignments, "reservation_id", "inner")
+            .join(booking_assignments(t, cfg), "reservation_id", "inner")
             .select("id", "reservation_id", "vehicle_id", "pickup_station_id", "model_name",
                     "reservation_start_time", "reservation_end_time", "reservated_at", "group_id"))
 

@@ -90,3 +90,40 @@ def location_name_inventory(t: Tables, cfg: ReportConfig) -> DataFrame:
             .groupBy("name")
             .agg(F.count(F.lit(1)).alias("sites"),
                  F.count(F.when(F.col("deleted_at").isNull(), 1)).alias("live_sites")))
+
+
+ROLLUP_LEVELS = {
+    "total": [],
+    "country": ["country_name"],
+    "country_model": ["country_name", "model_name"],
+    "dealer_group": ["country_name", "business_id"],
+    "dealership": ["country_name", "business_id", "location_id"],
+}
+
+
+def fleet_rollup(t: Tables, cfg: ReportConfig) -> DataFrame:
+    """The fleet counted at every level of ``ROLLUP_LEVELS`` in one aggregation.
+
+    Rows are first counted per dealership, model and vehicle, so the levels are
+    built from one row for each.  Columns that a level does not name are null; a
+    null ``location_id`` at level ``dealership`` stands for vehicles without a site.
+    """
+    keys = ["country_name", "model_name", "business_id", "location_id"]
+    names = ["business_name", "location_name"]
+    vehicles = fleet_relation(t, cfg).groupBy(*keys, *names, "vehicle_row_id").agg(F.count(F.lit(1)).alias("n"))
+    # An empty fleet still has a total: one row without a vehicle adds nothing elsewhere.
+    nothing = t.spark.range(1).select(*[F.lit(None).cast(kind).alias(name) for name, kind in vehicles.dtypes if name != "n"],
+                                      F.lit(0).cast("long").alias("n"))
+    levels = F.grouping_id(*[F.col(name) for name in keys])
+    numbers = {sum(1 << (len(keys) - 1 - i) for i, key in enumerate(keys) if key not in level): name
+               for name, level in ROLLUP_LEVELS.items()}
+    title = F.coalesce(*[F.when(F.col("_level") == number, F.lit(name)) for number, name in numbers.items()])
+    counted = (vehicles.unionByName(nothing)
+               .groupingSets([[F.col(c) for c in level] for level in ROLLUP_LEVELS.values()], *[F.col(c) for c in keys])
+               .agg(levels.alias("_level"), *[F.max(name).alias(name) for name in names],
+                    F.sum("n").alias("vehicle_count"), F.count_distinct("vehicle_row_id").alias("distinct_vehicles"))
+               .withColumn("level", title))
+    shown = {"business_name": ["dealer_group", "dealership"], "location_name": ["dealership"]}
+    return (counted.filter((F.col("vehicle_count") > 0) | (F.col("level") == "total"))
+            .select("level", *keys, *[F.when(F.col("level").isin(*at), F.col(name)).alias(name) for name, at in shown.items()],
+                    "vehicle_count", "distinct_vehicles"))

@@ -42,6 +42,18 @@ def current_state_with_deleted_at(reservations: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["reservation_id"], [F.col("created_at"), F.col("id")])
 
 
+# A booking in one of these states keeps its vehicles from others.
+HOLDING_STATUSES = ("CONFIRMED", "INUSE", "RETURNED")
+
+
+def holding_bookings(reservations: DataFrame) -> DataFrame:
+    """Bookings that hold their vehicles by their latest revision, with its start and end."""
+    start, end = F.col("reservation_start_time"), F.col("reservation_end_time")
+    return (current_state_with_deleted_at(reservations)
+            .filter(F.col("deleted_at").isNull() & F.col("reservation_status").isin(*HOLDING_STATUSES) & (end > start))
+            .select("reservation_id", "reservation_start_time", "reservation_end_time"))
+
+
 def reservation_status_path(reservations: DataFrame) -> DataFrame:
     """First and last status, revision count, time span and whether it was ever in use."""
     order_first = F.struct("created_at", "id")

@@ -159,3 +159,26 @@ def issue_export_validation(issues: DataFrame, cfg: ReportConfig) -> DataFrame:
     ))
     return (issues.join(key_counts, "issue_key", "left")
             .select("issue_key", F.explode(checks).alias("check")))
+
+
+def issue_survival_by_region(issues: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """Share of a region's issues still open after so many days (product-limit estimate).
+
+    Issues that are not done yet count as waiting until the latest date in the
+    export, so slow cases are not left out.  Issues are counted per region and
+    days first, and the running figures see only those counts.
+    """
+    rows = issue_rows(issues, cfg)
+    updated = iso_date_prefix(F.col("updated"))
+    latest = issues.select(F.greatest(iso_date_prefix(F.col("created")), updated).alias("d")).agg(F.max("d"))
+    done = F.coalesce(F.col("status") == "Done", F.lit(False))
+    waits = (rows.select("region", done.alias("done"),
+                         F.datediff(F.when(done, updated).otherwise(latest.scalar()), "reported_on").cast("long").alias("days"))
+             .filter(F.col("days") >= 0).groupBy("region", "days")
+             .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("done"), 1)).alias("resolved")))
+    by_days = Window.partitionBy("region").orderBy("days")
+    return (waits.withColumn("at_risk", F.sum("n").over(by_days.rowsBetween(0, Window.unboundedFollowing)))
+            .filter(F.col("resolved") > 0)
+            .withColumn("still_open", F.product(1 - F.col("resolved") / F.col("at_risk"))
+                        .over(by_days.rowsBetween(Window.unboundedPreceding, 0)))
+            .select("region", "days", "at_risk", "resolved", "still_open"))

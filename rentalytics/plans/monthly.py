@@ -18,14 +18,10 @@ from rentalytics.functions.durations import clipped, overlaps, whole_minutes
 from rentalytics.functions.periods import date_lit, month_start, previous_month, ts_lit
 from rentalytics.operators.numbering import number_rows
 from rentalytics.operators.relational import live, name_kept, safe_ratio, sum_or_zero
-from rentalytics.plans.history import current_state_with_deleted_at
+from rentalytics.plans.history import current_state_with_deleted_at, holding_bookings
 from rentalytics.sources.tables import Tables
 
 
-# A booking in one of these states keeps its vehicles from others.
-HOLDING_STATUSES = ("CONFIRMED", "INUSE", "RETURNED")
-
-
 def monthly_fleet_rows(t: Tables, cfg: ReportConfig) -> DataFrame:
     """Live vehicles at live, non-excluded sites, registered from the floor to month end."""
     month = previous_month(cfg.as_of)
@@ -130,9 +126,7 @@ def vehicle_idle_periods(t: Tables, cfg: ReportConfig) -> DataFrame:
     lo, hi = ts_lit(month.start), ts_lit(month.end)
     fleet = (monthly_fleet_rows(t, cfg).groupBy("vehicle_id").agg(F.greatest(F.min("created_at"), lo).alias("_from")))
     start, end = F.col("reservation_start_time"), F.col("reservation_end_time")
-    held = (current_state_with_deleted_at(t.reservations)
-            .filter(F.col("deleted_at").isNull() & F.col("reservation_status").isin(*HOLDING_STATUSES)
-                    & (end > start) & (start < hi) & (end > lo))
+    held = (holding_bookings(t.reservations).filter((start < hi) & (end > lo))
             .join(live(t.rental_vehicles).select("reservation_id", "vehicle_id"), "reservation_id")
             .select("vehicle_id", start.alias("_start"), end.alias("_end")).distinct())
     # The month's end closes the last stretch like one more booking.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rentalytics.config import ReportConfig
 from rentalytics.functions.periods import previous_week, ts_lit
 from rentalytics.operators.relational import live
+from rentalytics.operators.sequence import running
 from rentalytics.sources.tables import Tables
 
 
@@ -86,3 +87,25 @@ def payment_channel_counts(t: Tables, cfg: ReportConfig) -> DataFrame:
     """Bookings first made in the week per payment channel."""
     return (payment_channel_detail(t, cfg).groupBy("on_off")
             .agg(F.count(F.lit(1)).alias("reservation_count")))
+
+
+def payments_by_booking_state(t: Tables) -> DataFrame:
+    """Every live payment with the revision that was its booking's state when it was paid.
+
+    That is the latest revision (``created_at``, then ``id``) made no later than
+    the payment; without one, because the booking is unknown or was recorded
+    later, both of its columns are null.  Payments and revisions are lined up by
+    booking and time, and each payment takes over the last revision before it.
+    """
+    none = F.lit(None)
+    payments = live(t.payment).select(
+        "reservation_id", F.col("paid_at").alias("_at"), F.lit(1).alias("_kind"), F.col("id").alias("_id"),
+        F.struct("amount", "currency").alias("_payment"), none.cast("struct<id:bigint,status:string>").alias("_revision"))
+    revisions = t.reservations.select(
+        "reservation_id", F.col("created_at").alias("_at"), F.lit(0).alias("_kind"), F.col("id").alias("_id"),
+        none.cast("struct<amount:double,currency:string>").alias("_payment"),
+        F.struct("id", F.col("reservation_status").alias("status")).alias("_revision"))
+    states = running(payments.unionByName(revisions), ["reservation_id"], ["_at", "_kind", "_id"], "_revision", "_state", "last")
+    return (states.filter(F.col("_kind") == 1)
+            .select(F.col("_id").alias("payment_id"), "reservation_id", F.col("_at").alias("paid_at"), "_payment.amount",
+                    "_payment.currency", F.col("_state.id").alias("revision_id"), F.col("_state.status").alias("reservation_status")))

@@ -7,6 +7,9 @@ in braces are filled from a :class:`ReportConfig` by :func:`render`.
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import date
+
 from rentalytics.config import ReportConfig
 from rentalytics.functions.periods import previous_month, previous_week, week_before
 
@@ -862,3 +865,76 @@ g AS (SELECT c.vehicle_id, c.t AS idle_from,
         AND NOT EXISTS (SELECT 1 FROM b WHERE b.vehicle_id = c.vehicle_id AND b.s <= c.t AND b.e > c.t))
 SELECT vehicle_id, idle_from, idle_to, date_sub('minute', idle_from, idle_to) AS idle_minutes FROM g
 """
+
+_HOLDING = """
+SELECT * FROM (SELECT * FROM reservations
+               QUALIFY row_number() OVER (PARTITION BY reservation_id ORDER BY created_at DESC, id DESC) = 1) last
+WHERE deleted_at IS NULL AND reservation_status IN ('CONFIRMED', 'INUSE', 'RETURNED')
+  AND reservation_end_time > reservation_start_time
+"""
+
+PAYMENTS_BY_BOOKING_STATE_SQL = """
+SELECT p.id AS payment_id, p.reservation_id, p.paid_at, p.amount, p.currency, r.id AS revision_id, r.reservation_status
+FROM payment p LEFT JOIN (SELECT DISTINCT id, reservation_id, reservation_status, created_at FROM reservations) r
+  ON r.reservation_id = p.reservation_id AND r.created_at <= p.paid_at
+WHERE p.deleted_at IS NULL
+QUALIFY row_number() OVER (PARTITION BY p.id ORDER BY r.created_at DESC NULLS LAST, r.id DESC NULLS LAST) = 1
+"""
+
+PEAK_VEHICLES_OUT_SQL = """
+WITH b AS (SELECT a.pickup_station_id AS site, a.vehicle_id AS v, l.reservation_start_time AS s, l.reservation_end_time AS e
+           FROM (""" + _HOLDING + """) l JOIN rental_vehicles a ON a.reservation_id = l.reservation_id
+           WHERE a.deleted_at IS NULL AND a.pickup_station_id IS NOT NULL),
+m AS (SELECT site, s AS t FROM b UNION SELECT site, e FROM b),
+n AS (SELECT m.site, m.t, count(DISTINCT b.v) AS n FROM m LEFT JOIN b ON b.site = m.site AND b.s <= m.t AND b.e > m.t
+      GROUP BY m.site, m.t),
+p AS (SELECT site, t, n FROM n QUALIFY row_number() OVER (PARTITION BY site ORDER BY n DESC, t) = 1)
+SELECT p.site AS pickup_station_id, p.n AS peak_vehicles, p.t AS peak_from, min(n.t) AS peak_to
+FROM p JOIN n ON n.site = p.site AND n.t > p.t AND n.n < p.n GROUP BY p.site, p.n, p.t
+"""
+
+FLEET_ROLLUP_SQL = """
+WITH f AS (""" + FLEET_RELATION_SQL + """)
+SELECT 'total' AS level, CAST(NULL AS VARCHAR) AS country_name, CAST(NULL AS VARCHAR) AS model_name,
+       CAST(NULL AS BIGINT) AS business_id, CAST(NULL AS BIGINT) AS location_id, CAST(NULL AS VARCHAR) AS business_name,
+       CAST(NULL AS VARCHAR) AS location_name, count(*) AS vehicle_count, count(DISTINCT vehicle_row_id) AS distinct_vehicles
+FROM f
+UNION ALL SELECT 'country', country_name, NULL, NULL, NULL, NULL, NULL, count(*), count(DISTINCT vehicle_row_id)
+FROM f GROUP BY country_name
+UNION ALL SELECT 'country_model', country_name, model_name, NULL, NULL, NULL, NULL, count(*), count(DISTINCT vehicle_row_id)
+FROM f GROUP BY country_name, model_name
+UNION ALL SELECT 'dealer_group', country_name, NULL, business_id, NULL, business_name, NULL, count(*), count(DISTINCT vehicle_row_id)
+FROM f GROUP BY country_name, business_id, business_name
+UNION ALL SELECT 'dealership', country_name, NULL, business_id, location_id, business_name, location_name, count(*),
+       count(DISTINCT vehicle_row_id)
+FROM f GROUP BY country_name, business_id, business_name, location_id, location_name
+"""
+
+ISSUE_SURVIVAL_BY_REGION_SQL = """
+WITH i AS (SELECT security_level AS region, coalesce(<STATUS> = 'Done', false) AS done, <REPORTED_ON> AS reported,
+                  <UPDATED_ON> AS updated FROM issues),
+w AS (SELECT region, done, date_diff('day', reported, CASE WHEN done THEN updated ELSE
+             (SELECT greatest(max(reported), max(updated)) FROM i) END) AS days FROM i),
+d AS (SELECT region, days, count(*) FILTER (done) AS resolved, count(*) AS n FROM w WHERE days >= 0 GROUP BY region, days),
+r AS (SELECT region, days, resolved, CAST(sum(n) OVER (PARTITION BY region ORDER BY days DESC) AS BIGINT) AS at_risk FROM d)
+SELECT region, days, at_risk, resolved,
+       product(1 - resolved / at_risk) OVER (PARTITION BY region ORDER BY days) AS still_open
+FROM r WHERE resolved > 0
+"""
+
+
+def booking_relation_refresh_sql(cfg: ReportConfig, run_dates: list[date]) -> str:
+    """What the runs of ``run_dates`` report, from relations joined anew for every date."""
+    reached = "(SELECT * FROM reservations WHERE synced_at < TIMESTAMP '{day}')"
+    runs, before = [], None
+    for day in sorted(run_dates):
+        source = reached.format(day=day)
+        facts = render(BOOKING_FACTS_SQL, replace(cfg, as_of=day)).replace("FROM reservations", f"FROM {source}")
+        known = f"(SELECT count(*) FROM {reached.format(day=before[0])} k)" if before else "0"
+        added, removed = ((f"(SELECT count(*) FROM (({facts}) EXCEPT ALL ({before[1]})) a)",
+                           f"(SELECT count(*) FROM (({before[1]}) EXCEPT ALL ({facts})) g)") if before
+                          else (f"(SELECT count(*) FROM ({facts}) a)", "CAST(0 AS BIGINT)"))
+        runs.append(f"SELECT DATE '{day}' AS run_date, (SELECT count(*) FROM {source} s) - {known} AS new_revisions, "
+                    f"{added} AS added_rows, {removed} AS removed_rows, (SELECT count(*) FROM ({facts}) t) AS total_rows")
+        before = day, facts
+    return "\nUNION ALL ".join(runs)

@@ -15,6 +15,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from rentalytics.config import ReportConfig
+from rentalytics.jobs import booking_relation as _booking_relation
 from rentalytics.jobs import landing as _landing
 from rentalytics.jobs import monthly_run as _monthly_run
 from rentalytics.jobs import quarantine as _quarantine
@@ -26,12 +27,14 @@ from rentalytics.plans import analytics as _analytics
 from rentalytics.plans import approximate as _approximate
 from rentalytics.plans import bookings as _bookings
 from rentalytics.plans import dealers as _dealers
+from rentalytics.plans import demand as _demand
 from rentalytics.plans import fleet as _fleet
 from rentalytics.plans import history as _history
 from rentalytics.plans import issues as _issues
 from rentalytics.plans import monthly as _monthly
 from rentalytics.plans import payments as _payments
 from rentalytics.plans import quality as _quality
+from rentalytics.plans import sites as _sites
 from rentalytics.plans import weekly as _weekly
 from rentalytics.sources.tables import Tables
 from rentalytics.streaming import jobs as _streaming
@@ -415,10 +418,40 @@ def vehicle_idle_periods(spark: SparkSession, root: str) -> DataFrame:
     return _monthly.vehicle_idle_periods(_t(spark, root), DEFAULT)
 
 
+#: The reported week's run and the three before it.
+LAST_RUNS = [DEFAULT.report_date - timedelta(weeks=n) for n in range(4)]
+
+
 def weekly_statistics_trend(spark: SparkSession, root: str) -> DataFrame:
     """The last four weekly runs, in the folder that :func:`weekly_statistics_run` publishes to."""
-    dates = [DEFAULT.report_date - timedelta(weeks=n) for n in range(4)]
-    return _weekly_trend.weekly_statistics_trend(spark, _t(spark, root), _run_folder(spark, "weekly", root), DEFAULT, dates)
+    return _weekly_trend.weekly_statistics_trend(
+        spark, _t(spark, root), _run_folder(spark, "weekly", root), DEFAULT, LAST_RUNS)
+
+
+def booking_relation_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The stored booking relation brought up to date by the last four weekly runs."""
+    return _booking_relation.refresh_booking_relation(
+        spark, _t(spark, root), _run_folder(spark, "booking-relation", root), DEFAULT, LAST_RUNS)
+
+
+def payments_by_booking_state(spark: SparkSession, root: str) -> DataFrame:
+    return _payments.payments_by_booking_state(_t(spark, root))
+
+
+def peak_vehicles_out(spark: SparkSession, root: str) -> DataFrame:
+    return _demand.peak_vehicles_out(_t(spark, root))
+
+
+def fleet_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return _fleet.fleet_rollup(_t(spark, root), DEFAULT)
+
+
+def site_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return _sites.site_name_variants(_t(spark, root))
+
+
+def issue_survival_by_region(spark: SparkSession, root: str) -> DataFrame:
+    return _issues.issue_survival_by_region(_t(spark, root).issues, DEFAULT)
 
 
 def weekly_bookings_restatement(spark: SparkSession, root: str) -> DataFrame:
