@@ -42,7 +42,7 @@ DISCOUNT = 0.5
 FOLD = bytes.maketrans(bytes(range(65, 91)) + b"\t\n\r\x0b\x0c", bytes(range(97, 123)) + b" " * 5)
 #: Never part of UTF-8 text, so it can stand for the end of one.
 END = b"\xff"
-GROUP_BYTES = 1 << 20
+GROUP_BYTES = 1 << 18
 #: Text whose words are added up together.
 BUCKET_BYTES = 1 << 24
 UPPER = np.uint64(44)
@@ -238,7 +238,7 @@ def _count(docs: DataFrame, keys, place, finish, schema: str) -> DataFrame:
             yield packed(held)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, n, size, limit = [], [], 0, 4_000_000
+        found, n, size, limit = [], [], 0, 1_000_000
         for batch in batches:
             bucket = batch.column("bucket")[0].as_py()
             for values, counts in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist()):
