@@ -8,9 +8,11 @@ distance, and a few sampled positions are often equal.  Several independent
 readings raise the recall.  Windows found this way are candidates; the edit
 distance between the item and the text around them decides.
 
-A window is ``WINDOW`` bytes, the least size of an item, and starts at a word.  Each
-item offers several windows, and only words that begin like one of an item's
-windows are read in documents.
+A window is ``WINDOW`` bytes and starts at a word, or at any character of three or
+more bytes, as many such scripts set no spaces.  Each item offers several
+windows, and only places that begin like one of an item's windows are read in
+documents.  Items too short for a window, or with none but at their very
+beginning, are searched for as they are.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from __future__ import annotations
 from collections import Counter
 from typing import NamedTuple
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -62,9 +65,9 @@ def window_keys(text: np.ndarray, starts: np.ndarray, how: Readings, repeat: int
 
 
 def word_starts(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Offsets of words in a folded text that begins and ends with zeros, and a 16-bit class of their first bytes."""
+    """Where windows can start in a folded text between zeros, and a 16-bit class of the first bytes there."""
     blank = text <= 32
-    starts = np.flatnonzero(blank[:-1] & ~blank[1:]) + 1
+    starts = np.flatnonzero((blank[:-1] & ~blank[1:]) | (text[1:] >= 0xE0)) + 1
     mixed = np.zeros(len(starts), np.uint32)
     for i, weight in enumerate(START_WEIGHTS):
         mixed += text[starts + i] * weight
@@ -101,24 +104,44 @@ def edit_distance_within(item: bytes, text: bytes) -> int:
 
 
 class Index(NamedTuple):
-    """Sorted window keys of benchmark items for every reading, with the item and offset of each."""
+    """Sorted window keys of benchmark items for every reading, with the item and offset of each.
+
+    ``exact`` finds the items that windows cannot be relied on for, if there are any.
+    """
 
     items: list[tuple]
+    exact: ahocorasick.Automaton | None
     classes: np.ndarray
     keys: list[np.ndarray]
     origins: list[np.ndarray]
 
 
-def index_items(items: list[tuple], how: Readings, windows: int) -> Index:
+def exact_search(items: list[tuple], wanted: np.ndarray) -> ahocorasick.Automaton | None:
+    """An automaton that gives the numbers of the ``wanted`` items; ``None`` without any."""
+    numbers: dict[bytes, list[int]] = {}
+    for item in np.flatnonzero(wanted).tolist():
+        numbers.setdefault(items[item][1], []).append(item)
+    if not numbers:
+        return None
+    automaton = ahocorasick.Automaton()
+    for text, same in numbers.items():
+        automaton.add_word(text.decode("latin-1"), (len(text), same))
+    automaton.make_automaton()
+    return automaton
+
+
+def index_items(items: list[tuple], how: Readings, windows: int, least_bytes: int) -> Index:
     """Index ``items`` (id, text) by up to ``windows`` windows each, those whose first bytes are rarest."""
     items = [(key, text.strip()) for key, text in ((k, (t or b"").translate(FOLD)) for k, t in items)
-             if len(text.strip()) >= WINDOW]
+             if len(text.strip()) >= least_bytes]
     text, offsets = joined([t for _, t in items])
     starts, classes = word_starts(text)
     owner = np.searchsorted(offsets, starts, "right") - 1
     inside = starts - offsets[owner]
     fits = inside + WINDOW <= np.array([len(t) for _, t in items], np.int64)[owner] if items else inside < 0
     starts, classes, owner, inside = starts[fits], classes[fits], owner[fits], inside[fits]
+    # In a document, an item's first word can hang on to what is before it.
+    exact = exact_search(items, np.bincount(owner[inside > 0], minlength=len(items)) == 0)
     common, taken, chosen = Counter(classes.tolist()), Counter(), []
     for i in sorted(range(len(starts)), key=lambda i: (common[int(classes[i])], i)):
         if taken[owner[i]] < windows:
@@ -133,7 +156,12 @@ def index_items(items: list[tuple], how: Readings, windows: int) -> Index:
         order = np.argsort(found)
         keys.append(found[order])
         origins.append(np.stack([owner[kept], inside[kept]], axis=1)[order])
-    return Index(items, wanted, keys, origins)
+    return Index(items, exact, wanted, keys, origins)
+
+
+def _joined_on(before: int, after: int) -> bool:
+    """Whether two bytes are letters or digits of one ASCII word."""
+    return all(byte < 128 and chr(byte).isalnum() for byte in (before, after))
 
 
 def find_items(texts: list[bytes], index: Index, how: Readings, max_edits: float) -> dict[tuple[int, int], int]:
@@ -154,6 +182,12 @@ def find_items(texts: list[bytes], index: Index, how: Readings, max_edits: float
             for at, first, last in zip(part[likely].tolist(), low.tolist(), high.tolist()):
                 candidates.update((item, at - inside) for item, inside in origins[first:last].tolist())
     edits: dict[tuple[int, int], int] = {}
+    if index.exact is not None:
+        for end, (size, items) in index.exact.iter(text.tobytes().decode("latin-1")):
+            first = end - size + 1
+            if size >= WINDOW or not (_joined_on(text[first - 1], text[first]) or _joined_on(text[end], text[end + 1])):
+                number = int(np.searchsorted(offsets, first, "right")) - 1
+                edits.update({(number, item): 0 for item in items})
     for item, at in sorted(candidates):
         passage = index.items[item][1]
         allowed = int(len(passage) * max_edits)
@@ -168,21 +202,22 @@ def find_items(texts: list[bytes], index: Index, how: Readings, max_edits: float
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, *, max_edits: float = 0.1, repeats: int = 16,
-                      windows: int = 12, seed: int = 5, block_bytes: int = 1 << 24) -> DataFrame:
+                      windows: int = 12, least_bytes: int = 12, seed: int = 5, block_bytes: int = 1 << 24) -> DataFrame:
     """(``doc_id``, ``item_id``, ``edits``, ``item_bytes``) of each benchmark item found in a document.
 
     An item counts as found if at most ``max_edits`` times its length in edits
     turn it into a part of the text; case and the kind of white space do not
     matter.  Exact passages are always found, edited ones with a probability
-    that ``repeats`` and ``windows`` raise.  Items under 32 bytes prove nothing
-    and are left out, as are null texts.  Each row of ``docs`` counts by itself;
+    that ``repeats`` and ``windows`` raise.  Items under 32 bytes are found only
+    unedited and as whole words; those under ``least_bytes`` prove nothing and
+    are left out, as are null texts.  Each row of ``docs`` counts by itself;
     documents without a passage have no row.
 
     Items are compared in blocks of about ``block_bytes``, each of them sent to
     all tasks, so a benchmark of any size fits in memory.
     """
     how = readings(repeats, seed)
-    picked = docs.select("doc_id", F.col("text").cast("binary").alias("text")).where(F.length("text") >= WINDOW // 2)
+    picked = docs.select("doc_id", F.col("text").cast("binary").alias("text")).where(F.length("text") >= min(least_bytes, WINDOW // 2))
     blocks = (benchmark.agg(F.sum(F.length("text"))).first()[0] or 0) // block_bytes + 1
     id_types = [df.schema[name].dataType for df, name in ((docs, "doc_id"), (benchmark, "item_id"))]
     schema = pa.schema([("doc_id", to_arrow_type(id_types[0])), ("item_id", to_arrow_type(id_types[1])),
@@ -191,7 +226,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, *, max_edits: float
     for block in range(blocks):
         rows = (benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
                 .select("item_id", F.col("text").cast("binary")).distinct().collect())
-        index = docs.sparkSession.sparkContext.broadcast(index_items([tuple(r) for r in rows], how, windows))
+        index = docs.sparkSession.sparkContext.broadcast(index_items([tuple(r) for r in rows], how, windows, least_bytes))
 
         def search(batches, index=index):
             for batch in batches:

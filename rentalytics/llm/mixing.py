@@ -120,11 +120,12 @@ def mix_sources(docs: DataFrame, *, weights=cyclic_weights, budget_share: float
     before = F.sum("size").over(cell.orderBy("_lot", "doc_id").rowsBetween(Window.unboundedPreceding, -1))
     laid = (dealt.withColumn("_before", F.coalesce(before, F.lit(0)))
             .withColumn("_cell", F.sum("size").over(cell)))
-    wanted = F.least(F.col("blocks") * block_words, F.col("_cell") * max_repeats)
+    wanted = F.least(F.col("_blocks") * block_words, F.col("_cell") * max_repeats)
     passes = F.when(F.col("_cell") > 0, F.floor(F.col("_wanted") / F.col("_cell"))).otherwise(0)
     rest = F.col("_wanted") - F.col("_passes") * F.col("_cell") - F.col("_before")
     taken = F.col("_passes") * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest))
-    return (laid.join(quotas.select(F.col("group").alias("_group"), F.col("shard").alias("_shard"), "blocks"),
+    return (laid.join(quotas.select(F.col("group").alias("_group"), F.col("shard").alias("_shard"),
+                                      F.col("blocks").alias("_blocks")),
                       ["_group", "_shard"])
             .withColumn("_wanted", wanted).withColumn("_passes", passes)
             .withColumn("taken", taken.cast("long"))

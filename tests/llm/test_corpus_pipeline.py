@@ -2,7 +2,7 @@
 
 import random
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, keep_languages, keep_one_of_near_duplicates, mix, run
 
 DOC = "doc_id long, text string, lang string, source string, n_chars long, score int"
 
@@ -33,3 +33,25 @@ def test_stages_keep_clean_documents_and_columns(spark, tmp_path):
     assert {r.doc_id for r in kept["decontamination"]} == {None, *range(40)}
     assert all(0 < r.taken <= 3 * r["size"] for r in kept["mixing"])
     assert run(spark, str(tmp_path)).count() == len(kept["mixing"])
+
+
+def test_corpus_without_labels_keeps_its_texts(spark, tmp_path):
+    rows = [(1, "a made-up text", None), (2, "日本", None), (3, None, None), (4, "12 - 3", None), (5, None, "aa")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in keep_languages(spark, docs, str(tmp_path)).collect()} == {1, 2}
+    assert keep_languages(spark, docs.limit(0), str(tmp_path)).count() == 0
+
+
+def test_mixing_stage_leaves_a_column_named_like_its_own(spark, tmp_path):
+    rows = [(i, "some words " * 9, f"s{i % 3}", "own", "own") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, blocks string, shard string")
+    assert {(r.blocks, r.shard) for r in mix(spark, docs, str(tmp_path)).collect()} == {("own", "own")}
+
+
+def test_one_row_of_each_group_stays(spark, tmp_path):
+    rng = random.Random(2)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(40)) for _ in range(6)]
+    rows = [(i, texts[i % 6]) for i in range(20)] + [(0, texts[0]), (4, texts[4]), (None, texts[1]), (None, "alone here"), (None, "alone here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in keep_one_of_near_duplicates(spark, docs, str(tmp_path)).collect()]
+    assert sorted(kept, key=str) == sorted([*enumerate(texts), (None, "alone here")], key=str)

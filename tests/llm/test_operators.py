@@ -303,6 +303,32 @@ def test_benchmark_passages_are_found_edited_or_not(spark, none):
     assert decontamination.benchmark_matches(none, bench).count() == 0
 
 
+def test_benchmark_passages_are_found_in_text_without_spaces(spark):
+    rng = random.Random(3)
+
+    def prose(n):
+        return "".join(chr(rng.randint(0x4E00, 0x4E00 + 3000)) for _ in range(n))
+
+    items = [(i, prose(80)) for i in range(40)]
+    edited = [(i, "".join(c if rng.random() > 0.04 else prose(1) for c in text)) for i, text in items]
+    rows = [(base + i, prose(rng.randint(0, 90)) + text + prose(60)) for base, made in ((0, items), (100, edited)) for i, text in made]
+    rows += [(200 + i, prose(300)) for i in range(20)]
+    found = decontamination.benchmark_matches(spark.createDataFrame(rows, "doc_id long, text string"),
+                                              spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found if r.doc_id < 100} == {(i, i) for i, _ in items}
+    near = {(r.doc_id - 100, r.item_id) for r in found if r.doc_id >= 100}
+    assert near <= {(i, i) for i, _ in items} and len(near) >= 36
+
+
+def test_short_and_unbroken_benchmark_items_are_found_unedited(spark):
+    unbroken = "acgt" * 5 + "ttga" * 10
+    items = [(1, "capital of Peru"), (2, unbroken), (3, "Yes"), (4, "capital of peru"), (5, "東京の首都圏")]
+    texts = ["Is Lima the CAPITAL\nof Peru?", "capital of Perugia", f"cc{unbroken}", f"cc-{unbroken}.", "yes", "は東京の首都圏です", "no match here"]
+    found = decontamination.benchmark_matches(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                              spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.edits) for r in found} == {(0, 1, 0), (0, 4, 0), (2, 2, 0), (3, 2, 0), (5, 5, 0)}
+
+
 def test_base_scores_match_exact_counts(docs, rows, none):
     fold = F.col("doc_id") % 5 == 0
     split = {i: [w.lower() for w in (t or "").encode().split()] + [None] for i, t, *_ in rows}
