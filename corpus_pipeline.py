@@ -43,7 +43,13 @@ def _identity() -> tuple[Column, Column]:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop texts without words and texts in no recognisable language."""
+    """Drop texts without letters and texts in no recognisable language.
+
+    Without any labelled text no language is known, and every text with a letter stays.
+    """
+    if docs.where("lang is not null and text is not null").isEmpty():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+
     def stage(own: DataFrame) -> DataFrame:
         found = identify_languages(own, F.lit(True), columns=tuple(own.columns))
         return found.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_LANGUAGE_SCORE))
@@ -62,13 +68,25 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
+    """Keep the document with the smallest id of every near-duplicate group.
+
+    Only keys are compared and grouped.  Texts stay where they are, unless so
+    many are dropped that their keys cannot be sent to all tasks.
+    """
+    keys = ["_doc", "_text_hash"]
     marked = near_duplicates(docs.select("doc_id", "text", *_identity()), shingle_words=3, max_distance=2,
-                             columns=("doc_id", "_doc", "_text_hash"))
-    first = F.min(F.struct(F.col("doc_id").isNull(), "_doc", "_text_hash")).alias("kept")
-    kept = marked.groupBy("group").agg(first).select("kept._doc", "kept._text_hash")
-    return (docs.select("*", *_identity()).join(kept, ["_doc", "_text_hash"], "left_semi")
-            .dropDuplicates(["_doc", "_text_hash"]).select(*docs.columns))
+                             columns=("doc_id", *keys))
+    rows = marked.groupBy("group", F.col("doc_id").isNull().alias("_no_id"), *keys).agg(F.count(F.lit(1)).alias("_rows")).checkpoint()
+    first = rows.groupBy("group").agg(F.min(F.struct("_no_id", *keys)).alias("kept"))
+    kept = first.select("kept._doc", "kept._text_hash")
+    dropped = rows.join(kept, keys, "left_anti").select(*keys).checkpoint()
+    # A document that is there several times, id and text alike, is kept once.
+    repeated = rows.join(kept, keys, "left_semi").where("_rows > 1").select(*keys).checkpoint()
+    aside = dropped.unionByName(repeated)
+    named = docs.select("*", *_identity())
+    once = named.join(broadcast_if_small(repeated, repeated.count()), keys, "left_semi").dropDuplicates(keys)
+    return (named.join(broadcast_if_small(aside, aside.count()), keys, "left_anti").unionByName(once)
+            .select(*docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
