@@ -28,6 +28,8 @@ WORD = re.compile(r"[^\W\d_]+")
 LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 BYTE_HASH = np.random.default_rng(11).integers(0, 1 << 32, (64, 256), np.uint32) | np.uint32(1)
 STRETCH, SEQUENCE = 10, 40
+#: Characters of a text that are described at once.
+PIECE = 1 << 19
 
 
 class Words(NamedTuple):
@@ -202,19 +204,40 @@ def _expected_moves(scores: np.ndarray, likely: np.ndarray, moves: np.ndarray) -
     return total
 
 
+def word_scores(texts: list[str], model: Model) -> tuple[np.ndarray, np.ndarray]:
+    """Scores of the words of all texts in order, and the number of words of each text.
+
+    Long texts are described in pieces that end between words.
+    """
+    scores, counts = [np.zeros((0, len(model.languages)), np.float32)], np.zeros(len(texts), np.int64)
+    if max(map(len, texts), default=0) <= PIECE:
+        words, counts = describe(texts)
+        return model.scores(words), counts
+    for number, text in enumerate(texts):
+        begin = 0
+        while begin < len(text):
+            end = text.find(" ", begin + PIECE)
+            end = len(text) if end < 0 else end
+            words, n = describe([text[begin:end]])
+            scores.append(model.scores(words))
+            counts[number] += n[0]
+            begin = end
+    return np.concatenate(scores), counts
+
+
 def identify(texts: list[str], model: Model) -> list[tuple[str, float, int]]:
     """Per text: its language, the mean probability of it over all words, and the words labelled otherwise.
 
     A text without a letter is ``und`` with score 0.
     """
-    words, counts = describe(texts)
+    scores, counts = word_scores(texts, model)
     ends = np.cumsum(counts)
-    first = np.zeros(len(words.starts), bool)
+    first = np.zeros(len(scores), bool)
     first[(ends - counts)[counts > 0]] = True
     sums = np.zeros((len(texts), len(model.languages)))
     other = np.zeros(len(texts), np.int64)
     if len(first) and model.languages:
-        likely = posteriors(model.scores(words), first, model.moves)
+        likely = posteriors(scores, first, model.moves)
         owner = np.repeat(np.arange(len(texts)), counts)
         for language in range(len(model.languages)):
             sums[:, language] = np.bincount(owner, likely[:, language], len(texts))

@@ -92,7 +92,11 @@ def mix_sources(docs: DataFrame, *, weights=cyclic_weights, budget_share: float
 
     The same rows give the same result on every run.  Documents without a
     source form a source of their own; empty documents take 0; rows repeated
-    in full are counted and taken like others; an empty table stays empty.
+    in full are counted like others and share what is taken of them; an empty
+    table stays empty.
+
+    Only ids and sizes are shuffled.  What each source takes from a shard comes
+    down to one document where it stops, so wide rows stay where they are.
     """
     checkpoint_dir(docs.sparkSession)
     docs = (docs.drop("source_size", "target", "taken")
@@ -105,11 +109,12 @@ def mix_sources(docs: DataFrame, *, weights=cyclic_weights, budget_share: float
     planned = (capped_targets(weights(sources), total * budget_share, max_repeats)
                .select("_group", "source_size", "target", spread.alias("_spread")).checkpoint())
 
-    lot = F.xxhash64(F.lit(seed), "doc_id", "size")
     shard = F.pmod(F.xxhash64("_group") % shards + F.pmod("_lot", "_spread"), F.lit(shards))
+    named = (docs.join(broadcast_if_small(planned, planned.count()), "_group")
+             .withColumn("_lot", F.xxhash64(F.lit(seed), "doc_id", "size")).withColumn("_shard", shard))
     # Dealt by source and shard: by source alone, the largest one would be a single task's work.
-    dealt = (docs.join(broadcast_if_small(planned, planned.count()), "_group")
-             .withColumn("_lot", lot).withColumn("_shard", shard).repartition("_group", "_shard"))
+    dealt = (named.groupBy("_group", "_shard", "_lot", "doc_id", "target", "source_size")
+             .agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("_rows")).repartition("_group", "_shard"))
     cells = (dealt.groupBy("_shard", "_group")
              .agg(F.sum("size").alias("_cell"), F.first("target").alias("target"), F.first("source_size").alias("held")))
     share = F.when(F.col("held") > 0, F.col("target") * F.col("_cell") / F.col("held")).otherwise(0.0)
@@ -118,15 +123,20 @@ def mix_sources(docs: DataFrame, *, weights=cyclic_weights, budget_share: float
 
     cell = Window.partitionBy("_group", "_shard")
     before = F.sum("size").over(cell.orderBy("_lot", "doc_id").rowsBetween(Window.unboundedPreceding, -1))
-    laid = (dealt.withColumn("_before", F.coalesce(before, F.lit(0)))
-            .withColumn("_cell", F.sum("size").over(cell)))
     wanted = F.least(F.col("_blocks") * block_words, F.col("_cell") * max_repeats)
     passes = F.when(F.col("_cell") > 0, F.floor(F.col("_wanted") / F.col("_cell"))).otherwise(0)
+    # A source goes through its documents in order and stops in one of them: that is all the documents need to know.
     rest = F.col("_wanted") - F.col("_passes") * F.col("_cell") - F.col("_before")
-    taken = F.col("_passes") * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest))
-    return (laid.join(quotas.select(F.col("group").alias("_group"), F.col("shard").alias("_shard"),
-                                      F.col("blocks").alias("_blocks")),
-                      ["_group", "_shard"])
-            .withColumn("_wanted", wanted).withColumn("_passes", passes)
-            .withColumn("taken", taken.cast("long"))
+    last = F.max(F.when(F.col("_rest") > 0, F.struct(F.struct("_lot", "doc_id").alias("place"), F.floor(
+        F.least("_rest", "size") / F.col("_rows")).alias("part"))))
+    stops = (dealt.withColumn("_before", F.coalesce(before, F.lit(0))).withColumn("_cell", F.sum("size").over(cell))
+             .join(quotas.select(F.col("group").alias("_group"), F.col("shard").alias("_shard"),
+                                 F.col("blocks").alias("_blocks")), ["_group", "_shard"])
+             .withColumn("_wanted", wanted).withColumn("_passes", passes).withColumn("_rest", rest)
+             .groupBy("_group", "_shard").agg(F.first("_passes").alias("_passes"), last.alias("_last")).checkpoint())
+    place = F.struct("_lot", "doc_id")
+    more = (F.when(place < F.col("_last.place"), F.col("size")).when(place == F.col("_last.place"), F.col("_last.part"))
+            .otherwise(0))
+    return (named.join(broadcast_if_small(stops, stops.count()), ["_group", "_shard"])
+            .withColumn("taken", (F.col("_passes") * F.col("size") + more).cast("long"))
             .select(*[c for c in docs.columns if c != "_group"], "source_size", "target", "taken"))

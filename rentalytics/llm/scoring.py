@@ -23,6 +23,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -43,6 +44,8 @@ FOLD = bytes.maketrans(bytes(range(65, 91)) + b"\t\n\r\x0b\x0c", bytes(range(97,
 #: Never part of UTF-8 text, so it can stand for the end of one.
 END = b"\xff"
 GROUP_BYTES = 1 << 18
+#: Tokens that are looked up at once.
+STEP = 1 << 17
 #: Text whose words are added up together.
 BUCKET_BYTES = 1 << 24
 UPPER = np.uint64(44)
@@ -67,27 +70,35 @@ def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words, an end after each text, and the position of each end.
 
     Hashes are differences of a running sum over all bytes, scaled back to the
-    start of the word, so no word is handled by itself.
+    start of the word, so no word is handled by itself.  Long texts are read in
+    pieces that end between words.
     """
-    data = np.frombuffer(b" " + b"".join(text.translate(FOLD) + b" " + END + b" " for text in texts), np.uint8)
-    blank = data == 32
-    edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
-    starts, ends = edges[::2], edges[1::2]
-    length = 1 << (len(data) - 1).bit_length()
-    running = np.cumsum(LETTER[data] * _powers(FACTOR, length)[:len(data)], dtype=np.uint64)
-    hashes = (running[ends - 1] - running[starts - 1]) * _powers(INVERSE, length)[starts]
-    return _mix(hashes), np.flatnonzero(data[starts] == END[0])
-
-
-def groups(texts: list[bytes]):
-    """(first, last) positions of runs of texts with about ``GROUP_BYTES`` together."""
-    first = 0
-    while first < len(texts):
+    whole, first, hashes, is_end = b" " + b"".join(text.translate(FOLD) + b" " + END + b" " for text in texts), 0, [], []
+    while first < len(whole) - 1:
+        # A piece begins and ends with a blank.
+        last = whole.find(b" ", first + 2 * GROUP_BYTES)
+        last = len(whole) - 1 if last < 0 else last
+        data = np.frombuffer(whole, np.uint8, last + 1 - first, first)
+        blank = data == 32
+        edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
+        starts, ends = edges[::2], edges[1::2]
+        length = 1 << (len(data) - 1).bit_length()
+        running = np.cumsum(LETTER[data] * _powers(FACTOR, length)[:len(data)], dtype=np.uint64)
+        hashes.append(_mix((running[ends - 1] - running[starts - 1]) * _powers(INVERSE, length)[starts]))
+        is_end.append(data[starts] == END[0])
+        first = last
+    return np.concatenate(hashes), np.flatnonzero(np.concatenate(is_end))
+
+
+def groups(texts: pa.Array) -> Iterator[tuple[int, int, list[bytes]]]:
+    """Runs of texts with about ``GROUP_BYTES`` together, each with its first and last position."""
+    first, sizes = 0, pc.binary_length(texts).to_pylist()
+    while first < len(sizes):
         last, held = first, 0
-        while last < len(texts) and held < GROUP_BYTES:
-            held += len(texts[last])
+        while last < len(sizes) and held < GROUP_BYTES:
+            held += sizes[last]
             last += 1
-        yield first, last
+        yield first, last, texts.slice(first, last - first).to_pylist()
         first = last
 
 
@@ -228,9 +239,8 @@ def _count(docs: DataFrame, keys, place, finish, schema: str) -> DataFrame:
     def count(batches):
         held = []
         for batch in batches:
-            texts = batch.column(0).to_pylist()
-            for first, last in groups(texts):
-                held.append(keys(texts[first:last]))
+            for _, _, texts in groups(batch.column(0)):
+                held.append(keys(texts))
                 if sum(part.shape[1] for part in held) > 500_000:
                     yield packed(held)
                     held = []
@@ -419,34 +429,39 @@ def _score_part(docs: DataFrame, frequent, part, slices: int) -> DataFrame:
         share = np.append(1 - head.stored / np.maximum(head.counts, 1), 1.0)
         known = np.append(np.log10(head.counts + 0.1), 0.0)
         for batch in batches:
-            texts = batch.column("_text").to_pylist()
-            for low, high in groups(texts):
-                hashes, ends = tokens(texts[low:high])
-                at = head.find(hashes)
-                before, before_at = np.roll(hashes, 1), np.roll(at, 1)
-                keys, times = pair_keys(before, hashes), head.times(before_at)
-                where = pair_slices(keys, before, times, slices) - first
-                mine = np.flatnonzero((where >= 0) & (where < len(own.bits)))
-                times, left = times[mine], share[before_at[mine]]
-                other = np.flatnonzero(before_at[mine] < 0)
-                times[other], left[other] = own.find(before[mine[other]].view(np.int64))
-                stored = stored_counts(keys[mine], where[mine], own.bits)
-                chance = np.where(times > 0, stored / np.maximum(times, 1), 0.0)
-                is_rare = at[mine] < 0
-                logs = np.zeros(len(keys))
-                logs[mine[~is_rare]] = np.log10((chance + left * single[at[mine]])[~is_rare])
-                rare = mine[is_rare]
-                items = pa.StructArray.from_arrays([
-                    pa.array(hashes[rare].view(np.int64)), pa.array(chance[is_rare].astype(np.float32)),
-                    pa.array(left[is_rare].astype(np.float32))], fields=list(rare_type))
+            for low, high, texts in groups(batch.column("_text")):
+                hashes, ends = tokens(texts)
+                frequent_ones = np.zeros(len(hashes), bool)
+                logs, base = np.zeros(len(hashes)), np.zeros(len(hashes))
+                found = []
+                for begin in range(0, len(hashes), STEP):
+                    step = slice(begin, begin + STEP)
+                    # The last token is an end, as is the one before any other text.
+                    now, before = hashes[step], np.take(hashes, np.arange(begin, min(begin + STEP, len(hashes))) - 1)
+                    at, before_at = head.find(now), head.find(before)
+                    frequent_ones[step], base[step] = at >= 0, known[at]
+                    keys, times = pair_keys(before, now), head.times(before_at)
+                    where = pair_slices(keys, before, times, slices) - first
+                    mine = np.flatnonzero((where >= 0) & (where < len(own.bits)))
+                    times, left = times[mine], share[before_at[mine]]
+                    other = np.flatnonzero(before_at[mine] < 0)
+                    times[other], left[other] = own.find(before[mine[other]].view(np.int64))
+                    stored = stored_counts(keys[mine], where[mine], own.bits)
+                    chance = np.where(times > 0, stored / np.maximum(times, 1), 0.0)
+                    is_rare = at[mine] < 0
+                    logs[begin + mine[~is_rare]] = np.log10((chance + left * single[at[mine]])[~is_rare])
+                    found.append((begin + mine[is_rare], chance[is_rare].astype(np.float32), left[is_rare].astype(np.float32)))
+                rare, chance, left = (np.concatenate(parts) for parts in zip(*found))
+                items = pa.StructArray.from_arrays(
+                    [pa.array(hashes[rare].view(np.int64)), pa.array(chance), pa.array(left)], fields=list(rare_type))
                 begins = np.concatenate([[0], ends[:-1] + 1])
                 empty = np.zeros(high - low, np.int64)
-                offsets = np.searchsorted(rare, np.append(begins, len(keys))).astype(np.int32)
+                offsets = np.searchsorted(rare, np.append(begins, len(hashes))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     *(batch.column(name).slice(low, high - low) for name in ("_row", "doc_id", "held_out")),
                     pa.array(ends + 1 - begins if first == 0 else empty),
-                    pa.array(np.add.reduceat((at >= 0).astype(np.int64), begins) if first == 0 else empty),
-                    pa.array(np.add.reduceat(known[at], begins) if first == 0 else empty.astype(float)),
+                    pa.array(np.add.reduceat(frequent_ones.astype(np.int64), begins) if first == 0 else empty),
+                    pa.array(np.add.reduceat(base, begins) if first == 0 else empty.astype(float)),
                     pa.array(np.add.reduceat(logs, begins)),
                     pa.ListArray.from_arrays(pa.array(offsets), items),
                 ], schema=schema)

@@ -346,6 +346,24 @@ def test_base_scores_match_exact_counts(docs, rows, none):
     assert scoring.score_texts(none, fold).count() == 0
 
 
+def test_long_texts_are_hashed_in_pieces(monkeypatch, rows):
+    texts = [(text or "").encode() for _, text, *_ in rows]
+    whole = scoring.tokens(texts)
+    monkeypatch.setattr(scoring, "GROUP_BYTES", 40)
+    for a, b in zip(whole, scoring.tokens(texts), strict=True):
+        assert (a == b).all()
+
+
+def test_long_texts_are_labelled_as_if_uncut(monkeypatch, rows):
+    samples = [("ab ba abba bab " * 30, "x"), ("cd dc dcd cddc " * 30, "y")] * 5
+    model = language.fit(sorted(samples))
+    texts = [text or "" for _, text, *_ in rows] + ["ab dc " * 200 + "cd " * 50]
+    whole = language.identify(texts, model)
+    monkeypatch.setattr(language, "PIECE", 30)
+    for (a, p, n), (b, q, m) in zip(whole, language.identify(texts, model), strict=True):
+        assert (a, n) == (b, m) and p == pytest.approx(q)
+
+
 def test_the_filter_gives_counts_back_as_powers_of_two():
     keys = np.arange(5000, dtype=np.int64)
     counts = np.where(keys % 2, 9, 2)
