@@ -17,11 +17,11 @@ import argparse
 from datetime import date
 
 from rentalytics.config import ReportConfig
+from rentalytics.jobs.booking_states import BookingStates
 from rentalytics.jobs.issue_report import publish_export_checks, publish_issue_report
 from rentalytics.jobs.landing import reservations_snapshot_landing
 from rentalytics.jobs.monthly_run import monthly_fleet_summary_run
 from rentalytics.jobs.quarantine import quarantine_run
-from rentalytics.jobs.revisions import RevisionStore
 from rentalytics.jobs.weekly_run import weekly_statistics_run
 from rentalytics.session import build_session
 from rentalytics.sources.issue_export import read_issue_export
@@ -84,9 +84,9 @@ def main(argv: list[str] | None = None):
                                                    args.snapshot_date or cfg.report_date)
             result = landed.groupBy("snapshot_date").count()
         else:
-            store = RevisionStore(spark, args.out)
-            store.merge(tables.reservations)
-            result = store.current_state().groupBy("is_deleted").count()
+            states = BookingStates(spark, args.out)
+            states.merge(tables.reservations)
+            result = states.current_state().groupBy("is_deleted").count()
     result.show(truncate=False)
     return result
 

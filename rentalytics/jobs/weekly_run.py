@@ -10,6 +10,8 @@ executor loss, unlike a cache).
 from __future__ import annotations
 
 import os
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rentalytics.config import ReportConfig
@@ -55,24 +57,34 @@ def sections(cfg: ReportConfig):
     ]
 
 
+def land_sources(spark: SparkSession, source: Tables, root: str, snapshot_date: date, parallelism: int = 4) -> Tables:
+    """Land the columns of all sources that the sections read, as the extract of ``snapshot_date``."""
+    return land_tables(spark, source, SOURCE_TABLES, os.path.join(root, "extracts"), snapshot_date,
+                       columns=SECTION_COLUMNS, parallelism=parallelism)
+
+
 def weekly_statistics_run(spark: SparkSession, source: Tables, root: str, cfg: ReportConfig,
-                          parallelism: int = 4, land: bool = True) -> DataFrame:
+                          parallelism: int = 4, land: bool = True, relation: DataFrame | None = None) -> DataFrame:
     """Run the bundle for ``cfg`` into ``root`` and return its manifest.
 
     Layout under ``root``: ``extracts/<table>/snapshot_date=...``,
-    ``work/<relation>_<profile>/run_date=...``, ``<section>/run_date=...``
-    and ``manifest_<profile>/run_date=...``.
+    ``work/<relation>_<profile>/run_date=...``, ``<section>/run_date=...``,
+    ``sources_<profile>/run_date=...`` with the rows that every source
+    delivered, and ``manifest_<profile>/run_date=...``.
 
     ``land=False`` skips the copy for sources that are immutable Parquet
     files: each table is listed once when the run starts and every section
     reads that same file set, which is as consistent as a landed copy without
     rewriting the largest tables every week.  Database or mutable sources
     need the landed copy.
+
+    ``relation`` is the booking relation if it is kept up to date elsewhere
+    (:class:`~rentalytics.jobs.booking_relation.BookingRelation`); the run then
+    does not join the booking history.
     """
     run_date = cfg.report_date
     if land:
-        landed = land_tables(spark, source, SOURCE_TABLES, os.path.join(root, "extracts"), run_date,
-                             columns=SECTION_COLUMNS, parallelism=parallelism)
+        landed = land_sources(spark, source, root, run_date, parallelism)
     else:
         landed = Tables(spark, None, {name: source[name].select(*SECTION_COLUMNS[name]) for name in SOURCE_TABLES})
 
@@ -81,7 +93,18 @@ def weekly_statistics_run(spark: SparkSession, source: Tables, root: str, cfg: R
         write_dated(plan(landed, cfg), path, "run_date", run_date)
         return (name, cfg), read_dated(spark, path, "run_date", run_date).drop("run_date")
 
+    def delivered(name):
+        # Parquet files know how many rows they have, so no data is read again.
+        return name, landed[name].count()
+
+    counts = spark.createDataFrame(run_concurrently([lambda n=n: delivered(n) for n in SOURCE_TABLES], parallelism),
+                                   "source string, row_count long")
+    write_dated(counts, os.path.join(root, f"sources_{cfg.profile}"), "run_date", run_date)
+
     shared = {"booking_facts": booking_facts, "fleet_relation": fleet.fleet_relation}
+    if relation is not None:
+        landed.derived["booking_facts", cfg] = relation
+        del shared["booking_facts"]
     landed.derived.update(run_concurrently([lambda n=n, p=p: keep(n, p) for n, p in shared.items()], parallelism))
 
     published = [(name, plan(landed, cfg)) for _, name, plan in sections(cfg)]

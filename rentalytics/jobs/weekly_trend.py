@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rentalytics.config import ReportConfig
 from rentalytics.functions.periods import date_lit
 from rentalytics.jobs.storage import read_dated, table_exists
-from rentalytics.jobs.weekly_run import sections, weekly_statistics_run
+from rentalytics.jobs.weekly_run import land_sources, sections, weekly_statistics_run
 from rentalytics.sources.tables import Tables
 
 # What the rows of a section are counted by; a section has some of these.
@@ -39,13 +39,17 @@ def weekly_statistics_trend(spark: SparkSession, source: Tables, root: str, cfg:
     """Every count of the weekly runs of ``run_dates`` with its change since the run before.
 
     Runs already published under ``root`` are read as they are; missing ones
-    are published first.  A count that a run lacks is 0 there.
+    are published first, all from one extract of the sources.  A count that a
+    run lacks is 0 there.
     """
     dates = sorted(set(run_dates))
-    for day in dates:
-        # The manifest is written last, so it tells a finished run.
-        if not table_exists(spark, os.path.join(root, f"manifest_{cfg.profile}", f"run_date={day.isoformat()}")):
-            weekly_statistics_run(spark, source, root, replace(cfg, as_of=day, run_date=day))
+    # The manifest is written last, so it tells a finished run.
+    missing = [day for day in dates if not table_exists(
+        spark, os.path.join(root, f"manifest_{cfg.profile}", f"run_date={day.isoformat()}"))]
+    if missing:
+        landed = land_sources(spark, source, root, missing[-1])
+        for day in missing:
+            weekly_statistics_run(spark, landed, root, replace(cfg, as_of=day, run_date=day), land=False)
     rows = reduce(DataFrame.unionByName, [_measures(spark, root, name, day)
                                           for day in dates for _, name, _ in sections(cfg)])
     values = [F.coalesce(F.sum(F.when(F.col("run_date") == date_lit(day), F.col("value"))), F.lit(0)) for day in dates]

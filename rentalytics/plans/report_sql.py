@@ -922,6 +922,15 @@ SELECT region, days, at_risk, resolved,
 FROM r WHERE resolved > 0
 """
 
+STREAMING_UNPAID_BOOKINGS_SQL = """
+WITH b AS (SELECT reservation_id, min(created_at) AS made_at, min(created_at) + INTERVAL 72 HOURS AS deadline
+           FROM reservations GROUP BY reservation_id)
+SELECT * FROM b
+WHERE deadline <= (SELECT max(created_at) FROM reservations)
+  AND NOT EXISTS (SELECT 1 FROM payment p WHERE p.reservation_id = b.reservation_id AND p.deleted_at IS NULL
+                  AND p.amount > 0 AND NOT isnan(p.amount) AND p.paid_at <= b.deadline)
+"""
+
 
 def booking_relation_refresh_sql(cfg: ReportConfig, run_dates: list[date]) -> str:
     """What the runs of ``run_dates`` report, from relations joined anew for every date."""

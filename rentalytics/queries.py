@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentalytics.config import ReportConfig
 from rentalytics.jobs import booking_relation as _booking_relation
+from rentalytics.jobs import booking_states as _booking_states
 from rentalytics.jobs import landing as _landing
 from rentalytics.jobs import monthly_run as _monthly_run
 from rentalytics.jobs import quarantine as _quarantine
@@ -328,19 +329,19 @@ def reservation_quarantine_run(spark: SparkSession, root: str) -> DataFrame:
     return _quarantine.quarantine_run(spark, t.reservations, t.business, _run_folder(spark, "quarantine", root))
 
 
-def _revision_store(spark: SparkSession, root: str, name: str):
-    """The revision store of ``root``'s extract, with all its rows merged; rows merged before change nothing."""
-    store = _revisions.RevisionStore(spark, _run_folder(spark, name, root))
-    store.merge(_t(spark, root).reservations)
-    return store
+def _merged_states(spark: SparkSession, root: str, name: str) -> _booking_states.BookingStates:
+    """The stored states of ``root``'s bookings, with all its revisions merged; those merged before change nothing."""
+    states = _booking_states.BookingStates(spark, _run_folder(spark, name, root))
+    states.merge(_t(spark, root).reservations)
+    return states
 
 
 def reservation_current_state_upsert(spark: SparkSession, root: str) -> DataFrame:
-    return _revision_store(spark, root, "bookings-state").current_state()
+    return _merged_states(spark, root, "bookings-state").current_state()
 
 
 def reservation_state_history_merge(spark: SparkSession, root: str) -> DataFrame:
-    return _revision_store(spark, root, "bookings-history").state_history()
+    return _merged_states(spark, root, "bookings-history").state_history()
 
 
 # Streaming jobs: each reads its table under ``root`` as a file stream, runs
@@ -380,6 +381,13 @@ def streaming_reservation_quarantine(spark: SparkSession, root: str) -> DataFram
     return _streaming.quarantine_table(spark, folder).select("id", "reservation_id", "rule")
 
 
+def streaming_unpaid_bookings(spark: SparkSession, root: str) -> DataFrame:
+    folder = _run_folder(spark, "stream-unpaid", root)
+    streams = [_stream_sources.table_stream(spark, root, table) for table in ("reservations", "payment")]
+    _streaming.start_unpaid_bookings(*streams, folder).awaitTermination()
+    return _streaming.unpaid_bookings_table(spark, folder)
+
+
 # Approximate dashboards.
 def approx_distinct_vehicles_by_country(spark: SparkSession, root: str) -> DataFrame:
     return _approximate.approx_distinct_vehicles_by_country(_t(spark, root), DEFAULT)

@@ -116,6 +116,53 @@ def payment_channel_latest_table(spark: SparkSession, root: str) -> DataFrame:
     return _payment_channel(spark, root).read()
 
 
+def _booking_payments(spark: SparkSession, root: str) -> AppendedTable:
+    """When each booking was made and first paid, and its latest revision, as known so far."""
+    return AppendedTable(
+        spark, os.path.join(root, "booking_payments"),
+        "reservation_id bigint, made_at timestamp_ntz, paid_at timestamp_ntz, seen_at timestamp_ntz", _first_and_last)
+
+
+def _first_and_last(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("reservation_id").agg(
+        F.min("made_at").alias("made_at"), F.min("paid_at").alias("paid_at"), F.max("seen_at").alias("seen_at"))
+
+
+def start_unpaid_bookings(reservations: DataFrame, payments: DataFrame, root: str, once: bool = True) -> StreamingQuery:
+    """Watch two streams for bookings that are made and for money that comes in.
+
+    Both streams feed one aggregate per booking, of the least and greatest times,
+    so a payment may arrive before its booking, twice, or long after its deadline
+    although it was made in time.
+    """
+    table, never = _booking_payments(reservations.sparkSession, root), F.lit(None).cast("timestamp_ntz")
+    made = reservations.select("reservation_id", F.col("created_at").alias("made_at"), never.alias("paid_at"),
+                               F.col("created_at").alias("seen_at"))
+    money = F.col("deleted_at").isNull() & (F.col("amount") > 0) & ~F.isnan("amount")
+    paid = payments.filter(money).select("reservation_id", never.alias("made_at"), "paid_at", never.alias("seen_at"))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if _due(batch_id):
+            table.compact()
+        table.append(batch)
+
+    return _start(_first_and_last(made.unionByName(paid)), apply, os.path.join(root, "_checkpoint_unpaid"), "update", once)
+
+
+def unpaid_bookings_table(spark: SparkSession, root: str, allowed_hours: int = 72) -> DataFrame:
+    """Bookings without money ``allowed_hours`` after they were made, once each.
+
+    Deadlines later than the latest revision seen are still running.  A booking
+    leaves the table if a payment made in time turns up late.
+    """
+    bookings = _booking_payments(spark, root).read()
+    deadline = F.col("made_at") + F.make_interval(hours=F.lit(allowed_hours))
+    now = bookings.agg(F.max("seen_at")).scalar()
+    return (bookings.withColumn("deadline", deadline)
+            .filter((F.col("paid_at").isNull() | (F.col("paid_at") > F.col("deadline"))) & (F.col("deadline") <= now))
+            .select("reservation_id", "made_at", "deadline"))
+
+
 def _add_copies(rows: DataFrame) -> DataFrame:
     """One row per revision with all its ``copies``; a batch that was written twice counts once."""
     others = [name for name in rows.columns if name not in ("id", "batch_id", "copies")]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rentalytics.config import ReportConfig
 from rentalytics.jobs.booking_relation import BookingRelation, refresh_booking_relation
+from rentalytics.jobs.weekly_run import read_section, weekly_statistics_run
 from rentalytics.plans.bookings import booking_facts
 from rentalytics.sources.tables import Tables
 from tests.builders import booking_world, revision
@@ -115,3 +116,19 @@ def test_revisions_that_show_up_late_are_found_in_the_overlap(spark, world):
     stored.refresh(booking_world(spark, rows + rows[:1]), replace(cfg, as_of=date(2023, 10, 18)))
     assert rows_of_spark(stored.relation()) == full_run(booking_world(spark, rows + rows[:1]), date(2023, 10, 18))
     assert stored.runs().orderBy(F.desc("run_date")).first().new_revisions == 2
+
+
+def test_weekly_run_takes_the_stored_relation(spark, sf0001):
+    cfg, root = ReportConfig(), tempfile.mkdtemp()
+    tables = Tables(spark, sf0001)
+    reached = tables.with_frames(reservations=tables.reservations.where("synced_at < '2023-11-15'"))
+    stored = BookingRelation(spark, os.path.join(root, "relation"), buckets=8)
+    stored.refresh(tables, cfg)
+    full = weekly_statistics_run(spark, reached, os.path.join(root, "full"), cfg, land=False)
+    quick = weekly_statistics_run(spark, reached, os.path.join(root, "quick"), cfg, land=False, relation=stored.relation())
+    assert rows_of_spark(quick) == rows_of_spark(full)
+    for section in ("rental_duration_buckets", "bookings_by_model", "weekly_reserved_days"):
+        assert (rows_of_spark(read_section(spark, os.path.join(root, "quick"), section, cfg.report_date))
+                == rows_of_spark(read_section(spark, os.path.join(root, "full"), section, cfg.report_date)))
+    counts = read_section(spark, os.path.join(root, "quick"), "sources_default", cfg.report_date)
+    assert {r.source: r.row_count for r in counts.collect()}["vehicles"] == tables.vehicles.count()

@@ -120,3 +120,17 @@ def test_compaction_between_batches_changes_nothing(spark, sf0001, monkeypatch):
 def test_quarantine_stream_matches_batch(spark, sf0001):
     got = rows_of_spark(q.streaming_reservation_quarantine(spark, sf0001))
     assert got == rows_of_spark(q.reservation_quarantine(spark, sf0001))
+
+
+def test_unpaid_bookings_do_not_depend_on_arrival(spark, sf001, duck001):
+    t = Tables(spark, sf001)
+    src, deliver_bookings = _two_drops(spark, t.reservations, "reservations", "synced_at")
+    paid, deliver_payments = _two_drops(spark, t.payment, "payment", "id")
+    out = tempfile.mkdtemp(prefix="unpaid-")
+    # Later payments arrive first, and some of them before their bookings.
+    for bookings, payments in (("first", "second"), ("second", "first")):
+        deliver_bookings(bookings)
+        deliver_payments(payments)
+        jobs.start_unpaid_bookings(sources.table_stream(spark, src, "reservations"),
+                                   sources.table_stream(spark, paid, "payment"), out).awaitTermination()
+    assert_same(jobs.unpaid_bookings_table(spark, out), duck001, ref.STREAMING_UNPAID_BOOKINGS_SQL)
