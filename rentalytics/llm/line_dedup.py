@@ -48,13 +48,15 @@ def drop_boilerplate_lines(docs: DataFrame, *, site: str = "source", ratio: floa
     docs = (docs.drop("lines_dropped")
             .withColumn("_site", F.coalesce(F.concat(F.lit("="), F.col(site)), F.lit(""))))
     lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda line: (F.trim(line) == "") | ~F.array_contains("_boilerplate", _line_key(line)))
+    # One pass finds the few lines of a text that count; only these are then looked for line by line.
+    found_here = F.array_intersect(F.transform(lines, _line_key), F.col("_boilerplate"))
+    kept = F.filter(lines, lambda line: (F.trim(line) == "") | ~F.array_contains("_here", _line_key(line)))
     checkpoint_dir(docs.sparkSession)
     found = boilerplate(docs, ratio, min_pages).checkpoint()
     hashes = found.agg(F.sum(F.size("_boilerplate"))).first()[0] or 0
     marked = docs.join(broadcast_if_small(found, hashes), "_site", "left")
     listed = F.col("_boilerplate").isNotNull() & F.col("text").isNotNull()
-    return (marked.withColumn("_kept", F.when(listed, kept))
+    return (marked.withColumn("_here", F.when(listed, found_here)).withColumn("_kept", F.when(listed, kept))
             .withColumn("lines_dropped", F.when(listed, F.size(lines) - F.size("_kept")).otherwise(0))
             .withColumn("text", F.when(F.col("lines_dropped") > 0, F.array_join("_kept", "\n")).otherwise(F.col("text")))
-            .drop("_site", "_boilerplate", "_kept"))
+            .drop("_site", "_boilerplate", "_here", "_kept"))

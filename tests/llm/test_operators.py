@@ -243,6 +243,44 @@ def test_quality_scores_separate_held_out_rows(spark, docs, none):
     assert quality.score_quality(none, labels, F.lit(False)).count() == 0
 
 
+def test_trees_are_walked_like_one_node_at_a_time():
+    rng = np.random.default_rng(7)
+    rows = rng.normal(size=(400, 5))
+    labels = ((rows[:, 1] > 0.3) ^ (rows[:, 4] > 0)).astype(float)
+    trees = quality.fit_trees(rows, labels, trees=12, depth=3)
+
+    def walk(tree, row, node=0):
+        if node >= trees.feature.shape[1]:
+            return trees.leaf[tree, node - trees.feature.shape[1]]
+        right = row[trees.feature[tree, node]] > trees.threshold[tree, node]
+        return walk(tree, row, 2 * node + 1 + right)
+
+    got = trees.probability(rows)
+    want = [1 / (1 + math.exp(-trees.base - sum(walk(tree, row) for tree in range(12)))) for row in rows]
+    assert got == pytest.approx(want) and ((got > 0.5) == labels).mean() > 0.95
+
+
+def test_boilerplate_lines_agree_with_brute_force(spark):
+    rng = random.Random(6)
+    lines = [words(rng, 4) for _ in range(40)] + ["", "  ", "menu", " menu ", "foot"]
+    made = [(i, "\n".join(rng.choices(lines, [1] * 40 + [9, 3, 12, 3, 8], k=rng.randint(1, 9))), rng.choice(["a", "a", "b", None]))
+            for i in range(150)]
+    made += [(150 + i, made[i][1], made[i][2]) for i in range(20)] + [(200, None, "a"), (201, "", "b")]
+    pages, holding = defaultdict(set), defaultdict(set)
+    for _, text, site in made:
+        pages[site].add(text)
+        for line in (text or "").split("\n"):
+            holding[site, line.strip()].add(text)
+    got = drop_boilerplate_lines(spark.createDataFrame(made, "doc_id long, text string, source string"), ratio=0.2, min_pages=4)
+    want = []
+    for i, text, site in made:
+        cut = {line for line in (text or "").split("\n")
+               if line.strip() and len(holding[site, line.strip()]) >= 4 and len(holding[site, line.strip()]) / len(pages[site]) > 0.2}
+        kept = None if text is None else "\n".join(line for line in text.split("\n") if line not in cut)
+        want.append((i, kept, sum(line in cut for line in (text or "").split("\n"))))
+    assert sorted((r.doc_id, r.text, r.lines_dropped) for r in got.collect()) == want
+
+
 def test_edited_copies_share_half_their_fingerprint(docs, rows, none):
     got = {r.doc_id: r for r in chunking.compare_with_edits(docs).collect()}
     assert len(got) == len(rows)
