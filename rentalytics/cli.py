@@ -18,7 +18,7 @@ from datetime import date
 
 from rentalytics.config import ReportConfig
 from rentalytics.jobs.booking_states import BookingStates
-from rentalytics.jobs.issue_report import publish_export_checks, publish_issue_report
+from rentalytics.jobs.issue_report import publish_broken_rows, publish_export_checks, publish_issue_report
 from rentalytics.jobs.landing import reservations_snapshot_landing
 from rentalytics.jobs.monthly_run import monthly_fleet_summary_run
 from rentalytics.jobs.quarantine import quarantine_run
@@ -70,6 +70,7 @@ def main(argv: list[str] | None = None):
         export = read_issue_export(spark, args.export)
         result = publish_issue_report(spark, export, args.out, cfg)
         publish_export_checks(spark, export, args.out, cfg)
+        publish_broken_rows(spark, args.export, args.out, cfg)
         result = result.groupBy("status").count()
     else:
         tables = Tables(spark, args.source)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentalytics.config import ReportConfig
 from rentalytics.jobs.publish import write_ordered_report
 from rentalytics.plans.issues import REPORT_COLUMNS, issue_export_validation, issue_status_report
+from rentalytics.sources.issue_export import broken_export_rows
 
 
 def _dated_folder(root: str, name: str, cfg: ReportConfig) -> str:
@@ -35,3 +36,10 @@ def publish_export_checks(spark: SparkSession, issues: DataFrame, root: str, cfg
     folder = _dated_folder(root, "issue_export_checks", cfg)
     issue_export_validation(issues, cfg).write.mode("overwrite").parquet(folder)
     return spark.read.parquet(folder)
+
+
+def publish_broken_rows(spark: SparkSession, export: str, root: str, cfg: ReportConfig) -> DataFrame:
+    """Write the rows of the ``export`` file that cannot be read beside the report and return them."""
+    folder = _dated_folder(root, "issue_export_broken", cfg)
+    broken_export_rows(spark, export).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)

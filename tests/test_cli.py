@@ -37,6 +37,7 @@ def test_issues_command_reads_a_csv_export(spark, sf0001):
     assert sum(by_status.values()) == read_table(spark, sf0001, "issues").count()
     assert os.path.isdir(os.path.join(out, "issue_status_report", "run_date=2023-11-13"))
     assert os.path.isdir(os.path.join(out, "issue_export_checks", "run_date=2023-11-13"))
+    assert spark.read.parquet(os.path.join(out, "issue_export_broken", "run_date=2023-11-13")).count() == 0
 
 
 def test_quarantine_and_land_commands(spark, sf0001):

@@ -116,3 +116,22 @@ def test_a_key_followed_by_a_line_break_is_reported(spark):
 
 def test_report_of_an_empty_export(spark):
     assert iss.issue_status_report(_issues(spark, []), ReportConfig()).count() == 0
+
+
+def test_an_open_quote_costs_one_row(spark, tmp_path):
+    from rentalytics.sources.issue_export import broken_export_rows, read_issue_export
+
+    def row(key, summary, status="New"):
+        return f'{key},North,Bug,{summary},ann,{status},2023-10-01,2023-10-02'
+
+    # The third row is made up with a quote that is never closed.
+    rows = ["Issue key,Security Level,Issue Type,Summary,Reporter,Status,Created,Updated", row("TASK-1", '"two\nlines, ""quoted"""'),
+            row("TASK-2", "plain"), row("TASK-3", '"open'), row("TASK-4", '"with, comma"', "Done"), row("odd key", "kept"),
+            row("TASK-5", '"a\n\nb"'), row("TASK-6", "last")]
+    (tmp_path / "export.csv").write_text("\n".join(rows) + "\n")
+    got = {r.issue_key: (r.summary, r.status) for r in read_issue_export(spark, str(tmp_path / "export.csv")).collect()}
+    assert got == {"TASK-1": ('two\nlines, "quoted"', "New"), "TASK-2": ("plain", "New"), "TASK-4": ("with, comma", "Done"),
+                   "odd key": ("kept", "New"), "TASK-5": ("a\n\nb", "New"), "TASK-6": ("last", "New")}
+    assert [(r.line, r.text) for r in broken_export_rows(spark, str(tmp_path / "export.csv")).collect()] == [(5, rows[3])]
+    (tmp_path / "export.csv").write_text("\n".join(rows[:3] + rows[4:]) + "\n")
+    assert broken_export_rows(spark, str(tmp_path / "export.csv")).count() == 0
