@@ -47,15 +47,17 @@ def next_in_key(df: DataFrame, key: str, order: list[str], value: str, name: str
 
 def running(df: DataFrame, keys: list[str], order: list[str], value: str, name: str, how: str = "sum",
             num_partitions: int | None = None) -> DataFrame:
-    """Add ``name``: the sum of ``value``, or its last value that is not null, up to each row of a key in ``order``.
+    """Add ``name``: ``value`` gathered up to each row of a key in ``order``.
+
+    ``how`` is ``sum``, ``max``, or ``last`` for the last value that is not null.
 
     Rows are cut into slices as in :func:`next_in_key`.  What a slice leaves to
     the next one of the same key is a single row, so a key with a large share
     of the rows is spread over tasks.  Rows that agree in ``keys`` and ``order``
     may come in any sequence.
     """
-    if how not in ("sum", "last"):
-        raise ValueError(f"how must be 'sum' or 'last', not {how!r}")
+    if how not in ("sum", "max", "last"):
+        raise ValueError(f"how must be 'sum', 'max' or 'last', not {how!r}")
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -65,7 +67,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], value: str, name:
               .checkpoint(eager=True))
 
     def collected(column, window=None):
-        total = F.sum(column) if how == "sum" else F.last(column, ignorenulls=True)
+        total = {"sum": F.sum, "max": F.max}.get(how, lambda c: F.last(c, ignorenulls=True))(column)
         return total if window is None else total.over(window)
 
     so_far = Window.partitionBy(*keys, "_slice").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
@@ -82,5 +84,12 @@ def running(df: DataFrame, keys: list[str], order: list[str], value: str, name:
     carried = before.select("_slice", "_first_key", F.lag(F.struct("_key", "_left")).over(in_order).alias("_before"))
     joined = within.join(F.broadcast(carried), "_slice")
     carry = F.when(key.eqNullSafe(F.col("_first_key")) & F.col("_first_key").eqNullSafe(F.col("_before._key")), F.col("_before._left"))
-    whole = F.col(name) + F.coalesce(carry, F.lit(0)) if how == "sum" else F.coalesce(F.col(name), carry)
+    here = F.col(name)
+    if how == "sum":
+        whole = here + F.coalesce(carry, F.lit(0))
+    elif how == "max":
+        # Not ``greatest``, which does not take structs.
+        whole = F.when(here.isNull() | (carry > here), carry).otherwise(here)
+    else:
+        whole = F.coalesce(here, carry)
     return joined.withColumn(name, whole).drop("_slice", "_row", "_first_key", "_before")

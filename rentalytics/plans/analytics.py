@@ -193,6 +193,18 @@ def payment_channel_share_by_country(t: Tables, cfg: ReportConfig) -> DataFrame:
 BLOCK_HOURS = (1, 24, 720, 43_200)
 
 
+def current_assignments(t: Tables) -> DataFrame:
+    """Vehicles of confirmed and running bookings, once each, with the booking's start and end."""
+    state = current_state_with_deleted_at(t.reservations)
+    start, end = F.col("reservation_start_time"), F.col("reservation_end_time")
+    current = (state.filter(F.col("deleted_at").isNull()
+                            & F.col("reservation_status").isin("CONFIRMED", "INUSE")
+                            & start.isNotNull() & end.isNotNull() & (end >= start))
+               .select("reservation_id", "reservation_start_time", "reservation_end_time"))
+    return (live(t.rental_vehicles).select("reservation_id", "vehicle_id").distinct()
+            .join(current, "reservation_id", "inner"))
+
+
 def double_booked_vehicles(t: Tables, cfg: ReportConfig) -> DataFrame:
     """Pairs of current bookings holding one vehicle over overlapping times.
 
@@ -206,14 +218,8 @@ def double_booked_vehicles(t: Tables, cfg: ReportConfig) -> DataFrame:
     in a booking's first or last block outside its interval, so even a vehicle
     with many short bookings on one day is never paired all-to-all.
     """
-    state = current_state_with_deleted_at(t.reservations)
     start, end = F.col("reservation_start_time"), F.col("reservation_end_time")
-    current = (state.filter(F.col("deleted_at").isNull()
-                            & F.col("reservation_status").isin("CONFIRMED", "INUSE")
-                            & start.isNotNull() & end.isNotNull() & (end >= start))
-               .select("reservation_id", "reservation_start_time", "reservation_end_time"))
-    held = (live(t.rental_vehicles).select("reservation_id", "vehicle_id").distinct()
-            .join(current, "reservation_id", "inner"))
+    held = current_assignments(t)
 
     def block(c, hours):
         """Number of the ``hours``-long block that holds ``c``."""

@@ -35,6 +35,7 @@ from rentalytics.plans import issues as _issues
 from rentalytics.plans import monthly as _monthly
 from rentalytics.plans import payments as _payments
 from rentalytics.plans import quality as _quality
+from rentalytics.plans import reassignment as _reassignment
 from rentalytics.plans import sites as _sites
 from rentalytics.plans import weekly as _weekly
 from rentalytics.sources.tables import Tables
@@ -450,6 +451,10 @@ def peak_vehicles_out(spark: SparkSession, root: str) -> DataFrame:
     return _demand.peak_vehicles_out(_t(spark, root))
 
 
+def double_booking_reassignment(spark: SparkSession, root: str) -> DataFrame:
+    return _reassignment.double_booking_reassignment(_t(spark, root))
+
+
 def fleet_rollup(spark: SparkSession, root: str) -> DataFrame:
     return _fleet.fleet_rollup(_t(spark, root), DEFAULT)
 
