@@ -101,7 +101,8 @@ def mix_sources(docs: DataFrame, *, weights=cyclic_weights, budget_share: float
     checkpoint_dir(docs.sparkSession)
     docs = (docs.drop("source_size", "target", "taken")
             .withColumn("_group", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))))
-    sources = (docs.groupBy("_group").agg(F.first("source").alias("source"), F.sum("size").alias("source_size"))
+    sizes = docs.select("_group", "source", "doc_id", "size").checkpoint()
+    sources = (sizes.groupBy("_group").agg(F.first("source").alias("source"), F.sum("size").alias("source_size"))
                .checkpoint())
     total = sources.agg(F.sum("source_size")).first()[0] or 0
     shards = -(-total // shard_words) or 1
@@ -110,10 +111,14 @@ def mix_sources(docs: DataFrame, *, weights=cyclic_weights, budget_share: float
                .select("_group", "source_size", "target", spread.alias("_spread")).checkpoint())
 
     shard = F.pmod(F.xxhash64("_group") % shards + F.pmod("_lot", "_spread"), F.lit(shards))
-    named = (docs.join(broadcast_if_small(planned, planned.count()), "_group")
-             .withColumn("_lot", F.xxhash64(F.lit(seed), "doc_id", "size")).withColumn("_shard", shard))
+    planned = broadcast_if_small(planned, planned.count())
+
+    def named(rows: DataFrame) -> DataFrame:
+        return (rows.join(planned, "_group").withColumn("_lot", F.xxhash64(F.lit(seed), "doc_id", "size"))
+                .withColumn("_shard", shard))
+
     # Dealt by source and shard: by source alone, the largest one would be a single task's work.
-    dealt = (named.groupBy("_group", "_shard", "_lot", "doc_id", "target", "source_size")
+    dealt = (named(sizes).groupBy("_group", "_shard", "_lot", "doc_id", "target", "source_size")
              .agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("_rows")).repartition("_group", "_shard"))
     cells = (dealt.groupBy("_shard", "_group")
              .agg(F.sum("size").alias("_cell"), F.first("target").alias("target"), F.first("source_size").alias("held")))
@@ -137,6 +142,6 @@ def mix_sources(docs: DataFrame, *, weights=cyclic_weights, budget_share: float
     place = F.struct("_lot", "doc_id")
     more = (F.when(place < F.col("_last.place"), F.col("size")).when(place == F.col("_last.place"), F.col("_last.part"))
             .otherwise(0))
-    return (named.join(broadcast_if_small(stops, stops.count()), ["_group", "_shard"])
+    return (named(docs).join(broadcast_if_small(stops, stops.count()), ["_group", "_shard"])
             .withColumn("taken", (F.col("_passes") * F.col("size") + more).cast("long"))
             .select(*[c for c in docs.columns if c != "_group"], "source_size", "target", "taken"))

@@ -199,20 +199,37 @@ def _added_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndar
     return held[:, index], np.bincount(where, np.concatenate(counts), len(index)).astype(np.int64)
 
 
-def _to_bytes(keys: np.ndarray) -> bytes:
-    """Words, or pairs with the word before: it has a pair's upper bytes, so five are enough for the pair."""
+def _small(values: np.ndarray) -> bytes:
+    """Whole numbers from 0 on in as few bytes each as the largest takes, which the first byte says."""
+    kind = np.min_scalar_type(int(values.max(initial=0)))
+    return bytes([kind.itemsize]) + values.astype(kind).tobytes()
+
+
+def _from_small(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, f"u{data[0]}", offset=1).astype(np.int64)
+
+
+def _to_bytes(keys: np.ndarray) -> list[bytes]:
+    """Words, or pairs and the words before them, each of these once for all pairs in a row.
+
+    A pair has the upper bytes of the word before it, so five more are enough.
+    """
     if len(keys) == 1:
-        return keys.tobytes()
-    return keys[1].tobytes() + np.ascontiguousarray(keys[0]).view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+        return [keys.tobytes(), b"\x01"]
+    begins = np.flatnonzero(np.r_[True, keys[1, 1:] != keys[1, :-1]])
+    lower = np.ascontiguousarray(keys[0]).view(np.uint8).reshape(-1, 8)[:, :5]
+    return [keys[1, begins].tobytes() + lower.tobytes(), _small(np.diff(np.r_[begins, keys.shape[1]]))]
 
 
-def _from_bytes(data: bytes, n: int) -> np.ndarray:
-    words = np.frombuffer(data, np.int64, n)
-    if len(data) == 8 * n:
+def _from_bytes(data: bytes, runs: bytes) -> np.ndarray:
+    runs = _from_small(runs)
+    words = np.frombuffer(data, np.int64, len(runs) or len(data) // 8)
+    if not len(runs):
         return words[None]
-    lower = np.zeros((n, 8), np.uint8)
-    lower[:, :5] = np.frombuffer(data, np.uint8, offset=8 * n).reshape(n, 5)
-    return np.stack([lower.view(np.int64)[:, 0] | (words >> 40 << 40), words])
+    lower = np.zeros((runs.sum(), 8), np.uint8)
+    lower[:, :5] = np.frombuffer(data, np.uint8, offset=8 * len(runs)).reshape(-1, 5)
+    before = np.repeat(words, runs)
+    return np.stack([lower.view(np.int64)[:, 0] | (before >> 40 << 40), before])
 
 
 def _count(docs: DataFrame, keys, place, finish, schema: str) -> DataFrame:
@@ -231,10 +248,10 @@ def _count(docs: DataFrame, keys, place, finish, schema: str) -> DataFrame:
         bucket = np.concatenate([place(found[:, at:at + 100_000]) for at in range(0, len(n), 100_000)])
         order = np.argsort(bucket, kind="stable")
         numbers, first = np.unique(bucket[order], return_index=True)
-        parts = ([_to_bytes(part) for part in np.split(found[:, order], first[1:], axis=1)],
-                 [part.tobytes() for part in np.split(n[order], first[1:])])
+        parts = (*zip(*map(_to_bytes, np.split(found[:, order], first[1:], axis=1))),
+                 list(map(_small, np.split(n[order], first[1:]))))
         return pa.RecordBatch.from_arrays([pa.array(numbers), *(pa.array(part, pa.binary()) for part in parts)],
-                                          names=["bucket", "keys", "counts"])
+                                          names=["bucket", "keys", "runs", "counts"])
 
     def count(batches):
         held = []
@@ -251,9 +268,9 @@ def _count(docs: DataFrame, keys, place, finish, schema: str) -> DataFrame:
         found, n, size, limit = [], [], 0, 1_000_000
         for batch in batches:
             bucket = batch.column("bucket")[0].as_py()
-            for values, counts in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist()):
-                n.append(np.frombuffer(counts, np.int64))
-                found.append(_from_bytes(values, len(n[-1])))
+            for values, runs, counts in zip(*(batch.column(name).to_pylist() for name in ("keys", "runs", "counts"))):
+                n.append(_from_small(counts))
+                found.append(_from_bytes(values, runs))
                 size += len(n[-1])
             if size > limit:
                 found, n = ([values] for values in _added_up(found, n))
@@ -261,7 +278,7 @@ def _count(docs: DataFrame, keys, place, finish, schema: str) -> DataFrame:
                 limit = max(limit, 2 * size)
         yield finish(bucket, *_added_up(found, n))
 
-    return (docs.select("_text").mapInArrow(count, "bucket long, keys binary, counts binary")
+    return (docs.select("_text").mapInArrow(count, "bucket long, keys binary, runs binary, counts binary")
             .groupBy("bucket").applyInArrow(merge, schema))
 
 
