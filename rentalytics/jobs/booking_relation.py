@@ -79,7 +79,8 @@ class BookingRelation:
     def refresh(self, source: Tables, cfg: ReportConfig) -> None:
         """Bring the relation to ``cfg.as_of``: revisions synced before that day, counted to the end of its last week.
 
-        Does nothing for a day that is not after the last run's.
+        Does nothing for a day that is not after the last run's.  Sites, vehicles, models
+        and plans may change between runs; give all runs the same cutover and statuses.
         """
         runs, store = self.store.note.get("runs", []), self.store
         columns = store.tables["relation"].schema.names

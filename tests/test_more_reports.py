@@ -6,12 +6,14 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from rentalytics import queries as q
 from rentalytics.config import DEFAULT_STATUS_MAP, ReportConfig
 from rentalytics.operators.sequence import running
 from rentalytics.plans import demand, fleet, issues, monthly, payments, quality, sites
+from rentalytics.plans import report_sql as ref
 from rentalytics.sources.tables import Tables
 from tests.builders import booking_world, frame, revision
-from tests.conftest import rows_of_spark
+from tests.conftest import assert_same, duck_for, rows_of_spark
 
 START = datetime(2023, 10, 1)
 
@@ -20,7 +22,21 @@ def hours(n):
     return START + timedelta(hours=n)
 
 
-@pytest.mark.parametrize("how", ["sum", "last"])
+@pytest.mark.parametrize("query,sql", [
+    (q.payments_by_booking_state, ref.PAYMENTS_BY_BOOKING_STATE_SQL),
+    (q.peak_vehicles_out, ref.PEAK_VEHICLES_OUT_SQL),
+    (q.fleet_rollup, ref.render(ref.FLEET_ROLLUP_SQL, q.DEFAULT)),
+    (q.issue_survival_by_region, ref.render_issues(ref.ISSUE_SURVIVAL_BY_REGION_SQL, q.DEFAULT)),
+], ids=["payments", "peaks", "rollup", "survival"])
+def test_reports_agree_with_their_sql(spark, sf001, duck001, query, sql):
+    assert_same(query(spark, sf001), duck001, sql)
+
+
+def test_relation_runs_agree_with_their_sql(spark, sf0001):
+    assert_same(q.booking_relation_refresh(spark, sf0001), duck_for(sf0001), ref.booking_relation_refresh_sql(q.DEFAULT, q.LAST_RUNS))
+
+
+@pytest.mark.parametrize("how", ["sum", "max", "last"])
 def test_running_values_carry_over_slices(spark, how):
     rng = random.Random(1)
     # One made-up key holds most rows; null values leave the last one as it is.
@@ -30,7 +46,12 @@ def test_running_values_carry_over_slices(spark, how):
     want, state = [], {}
     for key, i, value in rows:
         before = state.get(key)
-        state[key] = (before or 0) + value if how == "sum" else before if value is None else value
+        if how == "sum":
+            state[key] = (before or 0) + value
+        elif how == "max":
+            state[key] = value if before is None else max(before, value)
+        else:
+            state[key] = before if value is None else value
         want.append((key, i, value, state[key]))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
 
