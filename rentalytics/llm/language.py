@@ -13,7 +13,6 @@ together from stretches of several documents; that is where switches are learned
 from __future__ import annotations
 
 import re
-from collections import Counter
 from typing import NamedTuple
 
 import numpy as np

@@ -82,12 +82,14 @@ def path_templates(shapes: DataFrame, *, least_share: float = 0.01, confidence:
     parents = F.aggregate(segments, F.array(F.xxhash64("host")),
                           lambda done, segment: F.array_append(done, F.xxhash64(F.element_at(done, -1), segment)))
     steps = (shapes.select("host", "shape", "pages", "blocked", "allowed",
-                           F.posexplode(F.arrays_zip(segments.alias("segment"), parents.alias("parent"))).alias("place", "step"))
+                           F.posexplode(F.arrays_zip(segments.alias("segment"), parents.alias("parent")))
+                           .alias("place", "step"))
              .where(F.col("step.segment").isNotNull())
              .select("host", "shape", "pages", "blocked", "allowed", "place", "step.parent", "step.segment",
                      (F.col("place") == F.size(segments) - 1).alias("last")))
     branches = steps.groupBy("parent", "segment").agg(
-        *[F.sum(name).alias(name) for name in COUNTS[:3]], F.sum(F.when(F.col("last"), F.col("pages")).otherwise(0)).alias("ends"))
+        *[F.sum(name).alias(name) for name in COUNTS[:3]],
+        F.sum(F.when(F.col("last"), F.col("pages")).otherwise(0)).alias("ends"))
     whole = branches.groupBy("parent").agg(F.sum("pages").alias("_whole"))
     named = F.col("pages") >= F.col("_whole") * least_share
     sized = (branches.join(whole, "parent").withColumn("name", F.when(named, F.col("segment")).otherwise("*"))
@@ -96,7 +98,8 @@ def path_templates(shapes: DataFrame, *, least_share: float = 0.01, confidence:
     sorted_by = F.struct((F.col("blocked") / F.col("pages")).alias("b"), (F.col("allowed") / F.col("pages")).alias("a"),
                          F.col("name").alias("n"), branch.alias("branch"))
     merged = (sized.groupBy("parent").agg(F.sort_array(F.collect_list(sorted_by)).alias("sorted"))
-              .select("parent", F.explode(merged_branches(F.transform("sorted", lambda s: s["branch"]), confidence)).alias("m"))
+              .select("parent", F.transform("sorted", lambda s: s["branch"]).alias("sorted"))
+              .select("parent", F.explode(merged_branches(F.col("sorted"), confidence)).alias("m"))
               .select("parent", F.sort_array("m.names").alias("names")))
     title = (F.when(F.array_contains("names", "*"), F.lit("*")).when(F.size("names") == 1, F.get("names", F.lit(0)))
              .otherwise(F.concat(F.lit("{"), F.array_join("names", "|"), F.lit("}"))))
