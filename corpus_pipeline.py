@@ -76,7 +76,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str)
     keys = ["_doc", "_text_hash"]
     marked = near_duplicates(docs.select("doc_id", "text", *_identity()), shingle_words=3, max_distance=2,
                              columns=("doc_id", *keys))
-    rows = marked.groupBy("group", F.col("doc_id").isNull().alias("_no_id"), *keys).agg(F.count(F.lit(1)).alias("_rows")).checkpoint()
+    rows = (marked.groupBy("group", F.col("doc_id").isNull().alias("_no_id"), *keys)
+            .agg(F.count(F.lit(1)).alias("_rows")).checkpoint())
     first = rows.groupBy("group").agg(F.min(F.struct("_no_id", *keys)).alias("kept"))
     kept = first.select("kept._doc", "kept._text_hash")
     dropped = rows.join(kept, keys, "left_anti").select(*keys).checkpoint()

@@ -108,7 +108,8 @@ class BookingRelation:
             source = source.with_frames(
                 reservations=revisions.join(touched, "reservation_id", "left_semi"),
                 rental_vehicles=source.rental_vehicles.join(touched, "reservation_id", "left_semi"))
-            old = store.read("relation", store.buckets_of(touched, "reservation_id")).join(touched, "reservation_id", "left_semi")
+            old = (store.read("relation", store.buckets_of(touched, "reservation_id"))
+                   .join(touched, "reservation_id", "left_semi"))
             new = booking_facts(source, cfg).select(*columns).checkpoint()
             count = F.sum("sign")
             changed = (new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))

@@ -74,8 +74,9 @@ def running(df: DataFrame, keys: list[str], order: list[str], value: str, name:
     within = ranged.withColumn(name, collected(F.col(value), so_far))
     key = F.struct(*keys)
     # One row per slice: its first and last key, and what the last key has gathered in it.
-    ends = (within.groupBy("_slice").agg(F.min_by(key, F.col("_row")).alias("_first_key"),
-                                         F.max_by(F.struct(key.alias("key"), F.col(name).alias("value")), F.col("_row")).alias("_end"))
+    end = F.struct(key.alias("key"), F.col(name).alias("value"))
+    ends = (within.groupBy("_slice")
+            .agg(F.min_by(key, F.col("_row")).alias("_first_key"), F.max_by(end, F.col("_row")).alias("_end"))
             .select("_slice", "_first_key", F.col("_end.key").alias("_key"), F.col("_end.value").alias("_left")))
     same_key = Window.partitionBy("_key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, 0)
     before = ends.withColumn("_left", collected(F.col("_left"), same_key))
@@ -83,7 +84,8 @@ def running(df: DataFrame, keys: list[str], order: list[str], value: str, name:
     in_order = Window.orderBy("_slice")
     carried = before.select("_slice", "_first_key", F.lag(F.struct("_key", "_left")).over(in_order).alias("_before"))
     joined = within.join(F.broadcast(carried), "_slice")
-    carry = F.when(key.eqNullSafe(F.col("_first_key")) & F.col("_first_key").eqNullSafe(F.col("_before._key")), F.col("_before._left"))
+    goes_on = key.eqNullSafe(F.col("_first_key")) & F.col("_first_key").eqNullSafe(F.col("_before._key"))
+    carry = F.when(goes_on, F.col("_before._left"))
     here = F.col(name)
     if how == "sum":
         whole = here + F.coalesce(carry, F.lit(0))

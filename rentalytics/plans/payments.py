@@ -105,7 +105,9 @@ def payments_by_booking_state(t: Tables) -> DataFrame:
         "reservation_id", F.col("created_at").alias("_at"), F.lit(0).alias("_kind"), F.col("id").alias("_id"),
         none.cast("struct<amount:double,currency:string>").alias("_payment"),
         F.struct("id", F.col("reservation_status").alias("status")).alias("_revision"))
-    states = running(payments.unionByName(revisions), ["reservation_id"], ["_at", "_kind", "_id"], "_revision", "_state", "last")
+    states = running(payments.unionByName(revisions), ["reservation_id"], ["_at", "_kind", "_id"],
+                     "_revision", "_state", "last")
     return (states.filter(F.col("_kind") == 1)
             .select(F.col("_id").alias("payment_id"), "reservation_id", F.col("_at").alias("paid_at"), "_payment.amount",
-                    "_payment.currency", F.col("_state.id").alias("revision_id"), F.col("_state.status").alias("reservation_status")))
+                    "_payment.currency", F.col("_state.id").alias("revision_id"),
+                    F.col("_state.status").alias("reservation_status")))

@@ -82,7 +82,8 @@ def assign(moves: DataFrame, pools: DataFrame, gaps: DataFrame) -> DataFrame:
                 "struct<vehicle_id:bigint,reservation_id:bigint,s:bigint,e:bigint>").alias("move"))
         wanted = dealt(asking, F.hash(*BOOKING)).select(
             *pool, "lot", F.col("s").alias("at"), F.lit(0).alias("kind"),
-            F.lit(None).cast("struct<until:bigint,vehicle:bigint,since:bigint>").alias("gap"), F.struct(*BOOKING, "s", "e").alias("move"))
+            F.lit(None).cast("struct<until:bigint,vehicle:bigint,since:bigint>").alias("gap"),
+            F.struct(*BOOKING, "s", "e").alias("move"))
         found = (running(offered.unionByName(wanted), [*pool, "lot"], ["at", "kind"], "gap", "best", "max")
                  .filter((F.col("kind") == 0) & (F.col("best.until") > F.col("move.e")))
                  .groupBy("move").agg(F.max_by("best", F.col("lot") >= 0).alias("gap")))
@@ -116,7 +117,8 @@ def double_booking_reassignment(t: Tables) -> DataFrame:
     moves = among.join(kept_bookings(among), BOOKING, "left_anti").checkpoint()
     fleet = (live(t.vehicles).filter(F.col("group_id").isNotNull() & F.col("model_id").isNotNull())
              .select("vehicle_id", "model_id", "group_id").distinct())
-    needed = fleet.join(moves.select("vehicle_id").distinct(), "vehicle_id", "left_semi").select("model_id", "group_id").distinct()
+    needed = (fleet.join(moves.select("vehicle_id").distinct(), "vehicle_id", "left_semi")
+              .select("model_id", "group_id").distinct())
     pools = fleet.join(needed, ["model_id", "group_id"], "left_semi").checkpoint()
     gaps = free_gaps(pools.select("vehicle_id").distinct(), held.join(moves, BOOKING, "left_anti"))
     found = assign(moves.select(*BOOKING, "s", "e"), pools, gaps.checkpoint())

@@ -81,7 +81,8 @@ def _rows_by_line(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     in_file = Window.partitionBy("file").orderBy("_id")
     so_far = in_file.rowsBetween(Window.unboundedPreceding, 0)
     before = Window.partitionBy("file", "_stretch").orderBy("_id").rowsBetween(Window.unboundedPreceding, -1)
-    lines = (spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("_id"))
+    lines = (spark.read.text(path)
+             .select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("_id"))
              .withColumn("line", F.row_number().over(in_file)))
     starts = F.col("value").rlike(rf"\A{_ROW_START}") | (F.col("line") <= 2)
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
@@ -93,8 +94,8 @@ def _rows_by_line(spark: SparkSession, path: str, columns: list[str]) -> DataFra
             .withColumn("text", F.array_join(F.transform("_lines", lambda part: part["value"]), "\n")))
     schema = ", ".join(f"`{name}` string" for name in [*columns, "_unreadable"])
     parsed = F.from_csv("text", schema, {"escape": '"', "multiLine": "true", "columnNameOfCorruptRecord": "_unreadable"})
-    return (rows.withColumn("parsed", parsed)
-            .select("file", "line", "text", "parsed", ((F.col("_quotes") % 2 == 1) | F.col("parsed._unreadable").isNotNull()).alias("broken")))
+    broken = (F.col("_quotes") % 2 == 1) | F.col("parsed._unreadable").isNotNull()
+    return rows.withColumn("parsed", parsed).select("file", "line", "text", "parsed", broken.alias("broken"))
 
 
 def _first_column(raw: DataFrame, header: str, name: str) -> Column:
