@@ -46,6 +46,8 @@ END = b"\xff"
 GROUP_BYTES = 1 << 18
 #: Tokens that are looked up at once.
 STEP = 1 << 17
+#: Keys that a task counts before it sends them on; more of them repeat among many.
+PACKED = 1_500_000
 #: Text whose words are added up together.
 BUCKET_BYTES = 1 << 24
 UPPER = np.uint64(44)
@@ -258,7 +260,7 @@ def _count(docs: DataFrame, keys, place, finish, schema: str) -> DataFrame:
         for batch in batches:
             for _, _, texts in groups(batch.column(0)):
                 held.append(keys(texts))
-                if sum(part.shape[1] for part in held) > 500_000:
+                if sum(part.shape[1] for part in held) > PACKED:
                     yield packed(held)
                     held = []
         if held:
@@ -413,18 +415,18 @@ def score_texts(docs: DataFrame, held_out: Column, *, head_words: int = HEAD) ->
     once = F.coalesce("_at", F.lit(0)) == 0
     whole = ("doc_id", "held_out", "n_tokens", "_known", "_base", "score")
     rare = (scored.select("*", F.posexplode_outer("_rare").alias("_at", "_item"))
-            .select("_row", *(F.when(once, F.col(name)).alias(name) for name in whole), "_item.*")
+            .select("_row", F.when(once, F.struct(*whole)).alias("_text"), "_item.*")
             .join(counts, "token", "left"))
     n = F.coalesce("n", F.lit(0))
     chance = F.col("chance") + F.col("left") * F.greatest(n, F.lit(1)) / (head.total + 1)
     rare_base = F.when(F.col("token").isNotNull(), F.log10(n + 0.1))
     return (rare.groupBy("_row")
-            .agg(F.first("doc_id", True).alias("doc_id"), F.first("held_out", True).alias("held_out"),
-                 F.sum("n_tokens").alias("n_tokens"), (F.sum("_known") + F.count("n")).alias("n_known"),
+            .agg(F.first("_text.doc_id", True).alias("doc_id"), F.first("_text.held_out", True).alias("held_out"),
+                 F.sum("_text.n_tokens").alias("n_tokens"), (F.sum("_text._known") + F.count("n")).alias("n_known"),
                  F.lit(head.total).cast("long").alias("train_tokens"),
-                 (F.sum("_base") + F.coalesce(F.sum(rare_base), F.lit(0.0))
-                  - F.sum("n_tokens") * float(np.log10(smoothed))).alias("base_score"),
-                 (F.sum("score") + F.coalesce(F.sum(F.log10(chance)), F.lit(0.0))).alias("score"))
+                 (F.sum("_text._base") + F.coalesce(F.sum(rare_base), F.lit(0.0))
+                  - F.sum("_text.n_tokens") * float(np.log10(smoothed))).alias("base_score"),
+                 (F.sum("_text.score") + F.coalesce(F.sum(F.log10(chance)), F.lit(0.0))).alias("score"))
             .drop("_row"))
 
 
