@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentalytics.config import CANONICAL_STATUSES, ReportConfig
@@ -23,17 +23,11 @@ from rentalytics.sources.tables import Tables
 QUARANTINE_RULES = ["bad_status", "null_end", "end_before_start", "null_group", "unknown_group", "repeated_row"]
 
 
-def reservation_rule_checks(reservations: DataFrame, business: DataFrame) -> DataFrame:
-    """Distinct reservation rows with ``copies`` and the array of rules each breaks.
+def own_rule_checks(reservations: DataFrame, business: DataFrame) -> DataFrame:
+    """Every reservation row with the array of ``rules`` that its own values break.
 
-    Rows equal in ``id`` are copies.  Copies are counted on the ids alone, so
-    that only repeated rows, few as a rule, are compared with their notes.
+    The ids of the dealer groups are sent to all tasks, so the rows stay where they are.
     """
-    cols = reservations.columns
-    copies = reservations.groupBy("id").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
-    single = reservations.join(copies, "id", "left_anti").withColumn("copies", F.lit(1).cast("long"))
-    repeated = reservations.join(copies, "id", "left_semi").dropDuplicates(["id"]).join(copies, "id")
-    distinct = single.unionByName(repeated)
     known = business.select(F.col("id").alias("_known_group")).distinct()
     status, start, end, group = (F.col("reservation_status"), F.col("reservation_start_time"),
                                  F.col("reservation_end_time"), F.col("group_id"))
@@ -43,10 +37,28 @@ def reservation_rule_checks(reservations: DataFrame, business: DataFrame) -> Dat
         F.when(end < start, F.lit("end_before_start")),
         F.when(group.isNull(), F.lit("null_group")),
         F.when(group.isNotNull() & F.col("_known_group").isNull(), F.lit("unknown_group")),
-        F.when(F.col("copies") > 1, F.lit("repeated_row")),
     ))
-    return (distinct.join(known, distinct["group_id"] == known["_known_group"], "left")
-            .select(*cols, "copies", rules.alias("rules")))
+    return (reservations.join(F.broadcast(known), reservations["group_id"] == known["_known_group"], "left")
+            .select(*reservations.columns, rules.alias("rules")))
+
+
+def with_repeats(rules: Column, copies: Column) -> Column:
+    """``rules`` and, for a row with several ``copies``, ``repeated_row``."""
+    return F.concat(rules, F.when(copies > 1, F.array(F.lit("repeated_row")))
+                    .otherwise(F.array().cast("array<string>")))
+
+
+def reservation_rule_checks(reservations: DataFrame, business: DataFrame) -> DataFrame:
+    """Distinct reservation rows with ``copies`` and the array of rules each breaks.
+
+    Rows equal in ``id`` are copies.  Copies are counted on the ids alone, so
+    that only repeated rows, few as a rule, are compared with their notes.
+    """
+    copies = reservations.groupBy("id").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
+    single = reservations.join(copies, "id", "left_anti").withColumn("copies", F.lit(1).cast("long"))
+    repeated = reservations.join(copies, "id", "left_semi").dropDuplicates(["id"]).join(copies, "id")
+    return (own_rule_checks(single.unionByName(repeated), business)
+            .withColumn("rules", with_repeats(F.col("rules"), F.col("copies"))))
 
 
 def reservation_quarantine(reservations: DataFrame, business: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ RocksDB state store (``spark.sql.streaming.stateStore.providerClass``).
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from rentalytics.config import ReportConfig
 from rentalytics.functions.periods import ts_lit, week_start
 from rentalytics.jobs.appended import AppendedTable
 from rentalytics.jobs.revisions import RevisionStore
-from rentalytics.plans.quality import reservation_rule_checks
+from rentalytics.plans.quality import own_rule_checks, with_repeats
 from rentalytics.sources.tables import SCHEMAS
 
 # Micro-batch interval of the jobs when they run continuously (``once=False``).
@@ -164,19 +165,26 @@ def unpaid_bookings_table(spark: SparkSession, root: str, allowed_hours: int = 7
 
 
 def _add_copies(rows: DataFrame) -> DataFrame:
-    """One row per revision with all its ``copies``; a batch that was written twice counts once."""
-    others = [name for name in rows.columns if name not in ("id", "batch_id", "copies")]
-    once = rows.dropDuplicates(["id", "batch_id"])
-    return (once.groupBy("id").agg(F.first(F.struct(*others)).alias("row"), F.max("batch_id").alias("batch_id"),
-                                   F.sum("copies").alias("copies"))
-            .select("id", "row.*", "batch_id", "copies").select(*rows.columns))
+    """One row per revision with all its ``copies``; of a batch that was written twice, the last attempt counts.
+
+    Every column is folded by itself, so that readers only shuffle the columns they use.
+    """
+    others = [name for name in rows.columns if name not in ("id", "copies", "batch_id", "attempt")]
+    last = rows.groupBy(F.col("batch_id").alias("_batch")).agg(F.max("attempt").alias("_attempt"))
+    counted = rows.join(F.broadcast(last), (F.col("batch_id") == F.col("_batch"))
+                        & F.col("attempt").eqNullSafe(F.col("_attempt")), "left_semi")
+    # Folded rows stem from several attempts, all of which count.
+    return (counted.groupBy("id").agg(*[F.first(name).alias(name) for name in others], F.sum("copies").alias("copies"),
+                                      F.max("batch_id").alias("batch_id"))
+            .withColumn("attempt", F.lit(None).cast("long")).select(*rows.columns))
 
 
 def _sink(spark: SparkSession, root: str, name: str) -> AppendedTable:
     schema = StructType(SCHEMAS["reservations"].fields[:]).add("copies", LongType())
     if name == "quarantine":
         schema = schema.add("rules", ArrayType(StringType()))
-    return AppendedTable(spark, os.path.join(root, name), schema.add("batch_id", LongType()), _add_copies)
+    return AppendedTable(spark, os.path.join(root, name), schema.add("batch_id", LongType()).add("attempt", LongType()),
+                         _add_copies)
 
 
 def start_reservation_quarantine(stream: DataFrame, business: DataFrame, root: str,
@@ -184,8 +192,9 @@ def start_reservation_quarantine(stream: DataFrame, business: DataFrame, root: s
     """Validate revisions as they arrive into a ``validated`` and a ``quarantine`` sink.
 
     A revision's own values decide its sink, so all its copies reach the same
-    one.  Copies are added up on reading: a repeated revision then leaves the
-    validated table for the quarantine, however the stream was cut into batches.
+    one, and a batch is written as it comes, without a shuffle.  Copies are added
+    up on reading: a repeated revision then leaves the validated table for the
+    quarantine, however the stream was cut into batches.
     """
     spark = stream.sparkSession
     validated, quarantine = _sink(spark, root, "validated"), _sink(spark, root, "quarantine")
@@ -195,9 +204,9 @@ def start_reservation_quarantine(stream: DataFrame, business: DataFrame, root: s
             for sink in (validated, quarantine):
                 # Rows that a failed attempt at this batch left behind will be written again.
                 sink.compact(lambda rows: rows.filter(F.col("batch_id") < batch_id))
-        own = F.array_remove("rules", "repeated_row")
-        checked = (reservation_rule_checks(batch, business).withColumn("rules", own)
-                   .withColumn("batch_id", F.lit(batch_id).cast("long")))
+        checked = (own_rule_checks(batch, business).withColumn("copies", F.lit(1).cast("long"))
+                   .withColumn("batch_id", F.lit(batch_id).cast("long"))
+                   .withColumn("attempt", F.lit(time.time_ns()).cast("long")))
         validated.append(checked.filter(F.size("rules") == 0).drop("rules"))
         quarantine.append(checked.filter(F.size("rules") > 0))
 
@@ -206,12 +215,12 @@ def start_reservation_quarantine(stream: DataFrame, business: DataFrame, root: s
 
 def validated_table(spark: SparkSession, root: str) -> DataFrame:
     """Revisions that break no rule, once each."""
-    return _sink(spark, root, "validated").read().filter(F.col("copies") == 1).drop("copies", "batch_id")
+    return _sink(spark, root, "validated").read().filter(F.col("copies") == 1).drop("copies", "batch_id", "attempt")
 
 
 def quarantine_table(spark: SparkSession, root: str) -> DataFrame:
     """Every revision that breaks a rule, with its values, once for each ``rule``."""
-    repeated = F.when(F.col("copies") > 1, F.array(F.lit("repeated_row"))).otherwise(F.array().cast("array<string>"))
     rows = _sink(spark, root, "quarantine").read().unionByName(
         _sink(spark, root, "validated").read().withColumn("rules", F.array().cast("array<string>")))
-    return (rows.withColumn("rule", F.explode(F.concat("rules", repeated))).drop("copies", "batch_id", "rules"))
+    return (rows.withColumn("rule", F.explode(with_repeats(F.col("rules"), F.col("copies"))))
+            .drop("copies", "batch_id", "attempt", "rules"))

@@ -1,7 +1,10 @@
 """Streaming jobs: restart after a stop, late and repeated rows, against batch results."""
 
+import contextlib
 import datetime as dt
+import io
 import os
+import re
 import tempfile
 
 from pyspark.sql import functions as F
@@ -97,6 +100,66 @@ def test_quarantine_stream_reports_a_late_copy_once(spark):
     assert (2, "repeated_row") in {(r.id, r.rule) for r in jobs.quarantine_table(spark, out).collect()}
 
 
+def _shuffled(df):
+    """What the plan of ``df`` says about its shuffles, with their columns."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return [part for part in out.getvalue().split("\n\n") if re.search(r"\) Exchange\b", part)]
+
+
+def _five_revisions(spark):
+    """A source folder with revisions 1 to 4, the first of them twice, and their dealer group."""
+    T = dt.datetime
+    values = dict(group_id=5, reservation_status="CONFIRMED", reservation_start_time=T(2021, 1, 1),
+                  reservation_end_time=T(2021, 1, 2), created_at=T(2021, 1, 1), synced_at=T(2021, 1, 1), note="late")
+    rows = [dict(values, id=i, reservation_id=i) for i in (1, 1, 2, 3)]
+    rows.append(dict(values, id=4, reservation_id=4, group_id=6))
+    schema, src = SCHEMAS["reservations"], tempfile.mkdtemp(prefix="five-in-")
+    (spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema).repartition(2)
+     .write.parquet(os.path.join(src, "reservations.parquet")))
+    return src, spark.createDataFrame([(5, "Dealer", None, T(2020, 1, 1), None)], SCHEMAS["business"])
+
+
+def test_quarantine_stream_shuffles_no_notes(spark, monkeypatch):
+    """Batches are written without a shuffle of revisions, and ids and rules are read without one of notes."""
+    src, business = _five_revisions(spark)
+    out, seen, append = tempfile.mkdtemp(prefix="narrow-out-"), [], jobs.AppendedTable.append
+    monkeypatch.setattr(jobs.AppendedTable, "append",
+                        lambda self, rows: (seen.append(_shuffled(rows)), append(self, rows)))
+    stream = sources.table_stream(spark, src, "reservations")
+    jobs.start_reservation_quarantine(stream, business, out).awaitTermination()
+    assert len(seen) == 2 and not [part for plan in seen for part in plan if "reservation_id" in part]
+    found = jobs.quarantine_table(spark, out).select("id", "reservation_id", "rule")
+    reading = _shuffled(found)
+    assert reading and not [part for part in reading if "note" in part]
+    assert rows_of_spark(found) == [(1, 1, "repeated_row"), (4, 4, "unknown_group")]
+
+
+def test_quarantine_stream_counts_a_batch_written_twice_once(spark, monkeypatch):
+    """A stream that stops between writing a batch and noting it down writes the batch again."""
+    src, business = _five_revisions(spark)
+    out = tempfile.mkdtemp(prefix="twice-out-")
+
+    def run():
+        stream = sources.table_stream(spark, src, "reservations")
+        jobs.start_reservation_quarantine(stream, business, out).awaitTermination()
+        return (rows_of_spark(jobs.quarantine_table(spark, out).select("id", "rule", "note")),
+                rows_of_spark(jobs.validated_table(spark, out).select("id", "note")))
+
+    once = run()
+    assert once == ([(1, "repeated_row", "late"), (4, "unknown_group", "late")], [(2, "late"), (3, "late")])
+    for name in ("0", ".0.crc"):
+        os.remove(os.path.join(out, "_checkpoint_quarantine", "commits", name))
+    assert run() == once
+    assert jobs._sink(spark, out, "validated").rows().count() == 8
+    # The next batch folds the table first; both attempts must still count as one.
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 1)
+    more = spark.read.schema(SCHEMAS["reservations"]).parquet(os.path.join(src, "reservations.parquet")).filter("id = 2")
+    more.withColumn("id", F.lit(7).cast("long")).write.mode("append").parquet(os.path.join(src, "reservations.parquet"))
+    assert run() == (once[0], once[1] + [(7, "late")])
+
+
 def test_compaction_between_batches_changes_nothing(spark, sf0001, monkeypatch):
     """With a compaction before every batch, three batches give the results of one."""
     monkeypatch.setattr(jobs, "COMPACT_EVERY", 1)
